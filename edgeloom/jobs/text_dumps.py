@@ -64,11 +64,11 @@ def dump_to_rank_stats(
 
 def import_dump(spark: SparkSession, *, vertex_file: str, edge_file: str, output: str) -> DataFrame:
     """Load the files into vertex and edge tables, quarantine the rest, and count every line."""
-    vertex_lines = materialize(_judge_vertex_lines(graph_text.read_lines(spark, vertex_file))).frame
+    vertex_text = graph_text.read_lines(spark, vertex_file)
+    edge_text = graph_text.read_lines(spark, edge_file)
+    vertex_lines = materialize(_judge_vertex_lines(vertex_text)).frame
     vertices = store_table(graph_text.loaded(vertex_lines).select("id", "name"), output, "vertices")
-    edge_lines = materialize(
-        _judge_edge_lines(graph_text.read_lines(spark, edge_file), vertices)
-    ).frame
+    edge_lines = materialize(_judge_edge_lines(edge_text, vertices)).frame
     store_table(graph_text.loaded(edge_lines).select("src", "dst"), output, "edges")
 
     lines = vertex_lines.selectExpr("'vertex' AS kind", "outcome", "line").union(

@@ -7,15 +7,23 @@ text readers accept in place of a single file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edgeloom.plans import files
 from edgeloom.plans.storage import scratch_path
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def unpack_file(lines: DataFrame) -> str:
     """Write the column ``line`` as text in the shared folder and return its path."""
     path = f"{scratch_path(lines.sparkSession, 'text')}/lines"
-    lines.select("line").write.text(path)
+    # Readers drop a byte-order mark at the start of a part, so a first line with one gets two.
+    starts_part = F.monotonically_increasing_id() == F.shiftleft(
+        F.spark_partition_id().cast("bigint"), 33
+    )
+    guard = F.when(starts_part & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines.select(F.concat_ws("", guard, "line")).write.text(path)
     return path
 
 
