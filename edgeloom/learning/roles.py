@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.ranks import comparable
@@ -31,11 +31,12 @@ def role_clusters(graph: Graph, clusters: int = 6, seed: int = 0) -> DataFrame:
     if not points.rows:
         return points.frame.selectExpr("id", "0 AS cluster")
 
-    def standardised(name: str):
+    def standardised(name: str) -> Column:
         mean, spread = points.metrics[f"{name}_mean"], points.metrics[f"{name}_spread"]
         return (F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0)
 
     features = array_to_vector(F.array(*map(standardised, traits))).alias("features")
     vectors = points.frame.select("id", features)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
-    return k_means.fit(vectors).transform(vectors).select("id", "cluster")
+    # Unlike the block solver, the row solver copes with fewer different points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(vectors)
+    return model.transform(vectors).selectExpr("id", "prediction AS cluster")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -13,6 +11,7 @@ from edgeloom.operators.propagation import age_of, spread
 from edgeloom.plans.adjacency import Adjacency, last, own
 from edgeloom.plans.joins import attach, lookup
 from edgeloom.plans.storage import materialize
+from edgeloom.plans.unions import concatenate
 
 STEPS_BEFORE_CONTRACTION = 8
 TRIM_STEPS = 6
@@ -69,7 +68,7 @@ def strong_components(graph: Graph) -> DataFrame:
             previous.release()
 
     if found:
-        merged = labels.join(reduce(DataFrame.union, found), "id", "left")
+        merged = labels.join(concatenate(found), "id", "left")
         labels = materialize(merged.selectExpr("id", "coalesce(pivot, label) AS label")).frame
     leaking = (
         attach(pairs.frame, labels, "src", "dst")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.plans.joins import attach
+from edgeloom.plans.unions import concatenate
 
 
 def degrees(graph: Graph) -> DataFrame:
@@ -50,7 +51,7 @@ def most_linked(graph: Graph) -> Any:
     """The id with the most incoming edges, the smallest among equals; ``None`` without vertices."""
     mentions = graph.edges.selectExpr("dst AS id", "1 AS links")
     leader = (
-        mentions.union(graph.vertices.selectExpr("id", "0"))
+        concatenate([mentions, graph.vertices.selectExpr("id", "0")])
         .groupBy("id")
         .agg(F.sum("links").alias("links"))
         .orderBy(F.desc("links"), "id")

@@ -7,7 +7,6 @@ one block share their supersteps, one column each, so the state keeps one row pe
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from edgeloom.operators.propagation import age_of, spread
 from edgeloom.plans.adjacency import Adjacency, last, own
 from edgeloom.plans.joins import attach
 from edgeloom.plans.storage import materialize
+from edgeloom.plans.unions import concatenate
 
 ORIGINS_PER_BLOCK = 12
 LEVELS_PER_CHECKPOINT = 5
@@ -30,7 +30,8 @@ def origin_blocks(graph: Graph, landmarks: DataFrame) -> Iterator[list[Column]]:
     Without any, the only block holds a null, which matches no vertex.
     """
     id_type = graph.vertices.schema["id"].dataType
-    remaining = origins = graph.ids.join(landmarks.select("id").distinct(), "id", "left_semi")
+    listed = graph.ids.join(landmarks.select("id").distinct(), "id", "left_semi")
+    remaining = origins = materialize(listed).frame
     while True:
         page = [row["id"] for row in remaining.orderBy("id").take(ORIGINS_PER_BLOCK + 1)]
         yield [F.lit(origin).cast(id_type) for origin in page[:ORIGINS_PER_BLOCK] or [None]]
@@ -57,7 +58,7 @@ def landmark_costs(graph: Graph, landmarks: DataFrame, weight: str = "weight") -
                 for lane, origin in enumerate(origins)
             )
             blocks.append(_distances(graph, adjacency, origins, weight).select(by_origin))
-    return reduce(DataFrame.union, blocks).where("cost IS NOT NULL")
+    return concatenate(blocks).where("cost IS NOT NULL")
 
 
 def nearest_landmark(graph: Graph, landmarks: DataFrame, weight: str = "weight") -> DataFrame:
@@ -86,7 +87,7 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame, weight: str = "weig
             distances = _distances(graph, adjacency, origins, weight)
             shares.append(_dependencies(adjacency.edges, distances, range(len(origins))))
     total = F.sum("betweenness").alias("betweenness")
-    return reduce(DataFrame.union, shares).groupBy("id").agg(total)
+    return concatenate(shares).groupBy("id").agg(total)
 
 
 def _distances(

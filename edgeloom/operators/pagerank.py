@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from edgeloom.operators.landmarks import origin_blocks, origin_rows
 from edgeloom.plans.adjacency import Adjacency, Progress, last, own, sent
 from edgeloom.plans.savepoints import Savepoints
 from edgeloom.plans.storage import Saved
+from edgeloom.plans.unions import concatenate
 
 # The standard run and the damping factors of the standard sweep.
 ITERATIONS = 11
@@ -123,8 +125,14 @@ class Ranker:
             for back in range(1, remember + 1):
                 first[earlier(name, back)] = F.expr("CAST(NULL AS double)")
                 following[earlier(name, back)] = own(earlier(name, back - 1))
-        step = self.adjacency.superstep([rank.alias(name) for name, rank in following.items()])
         sums = {name: F.sum(name) for name in following}
+        stays = None
+        if not remember and all(lane.origin is None for lane in lanes.values()):
+            # Whoever is linked to gets a message in every iteration, and needs nothing else.
+            first["_unlinked"], following["_unlinked"] = F.lit(True), F.expr("count(dst) = 0")
+            stays = F.col("_unlinked")
+        aggregates = [value.alias(name) for name, value in following.items()]
+        step = self.adjacency.superstep(aggregates, stays=stays)
         return self.adjacency.iterate(
             start.withColumns(first), step, stride=stride, limit=iterations, **sums, **metrics
         )
@@ -179,7 +187,7 @@ def pagerank_by_edge_set(
     """
     weights = {f"in_{name}": F.when(picked, 1).otherwise(0) for name, picked in edge_sets.items()}
     lanes = {name: Lane(1 - reset_prob, f"in_{name}") for name in edge_sets}
-    used = graph.where_edges(reduce(lambda a, b: a | b, edge_sets.values()))
+    used = graph.where_edges(reduce(or_, edge_sets.values()))
     with Ranker(used, weights) as ranker:
         return ranker.ranks(lanes, iterations)
 
@@ -233,7 +241,7 @@ def resumable_pagerank(
         allowed = remaining if stop_after is None else min(remaining, stop_after)
         lanes = {"pagerank": Lane(1 - reset_prob)}
         for steps, state in ranker.iterate(lanes, allowed, start=start):
-            savepoints.save(done + steps, state.frame)
+            savepoints.save(done + steps, state.frame.select("id", "pagerank"))
     return _final_ranks(state) if allowed == remaining else None
 
 
@@ -264,7 +272,7 @@ def personalized_pagerank(
                 for name, lane in lanes.items()
             )
             blocks.append(state.frame.select(by_origin))
-    return reduce(DataFrame.union, blocks).where("pagerank IS NOT NULL")
+    return concatenate(blocks).where("pagerank IS NOT NULL")
 
 
 def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:

@@ -39,7 +39,8 @@ def rank_concentration(ranks: DataFrame) -> DataFrame:
     values = materialize(
         ranks.groupBy("damping", "pagerank").agg(F.count("*").alias("copies"))
     ).frame
-    sizes = values.groupBy("damping").agg(F.sum("copies").alias("n"))
+    # Damping factors have two decimals, which bounds this table.
+    sizes = F.broadcast(values.groupBy("damping").agg(F.sum("copies").alias("n")))
     # A value occupies the places from through - copies + 1 to through in ascending order.
     placed = running_total(values, ["damping"], ["pagerank"], F.col("copies"), "through")
     in_top = "greatest(0, least(copies, through - n + (n + 99) div 100))"

@@ -25,13 +25,13 @@ def similar_vertices(graph: Graph, threshold: float = 0.7, min_targets: int = 5)
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
     edges = materialize(graph.distinct_pairs()).frame
-    members = materialize(_group_identical_sets(edges, min_targets)).frame
-    leaders = members.where("id = leader")
-    targets = materialize(_rarest_first(attach(edges, leaders.select("id", "size"), "src"))).frame
+    sets = materialize(_group_identical_sets(edges, min_targets), largest=F.max("size"))
+    members, leaders = sets.frame, sets.frame.where("id = leader")
+    rare = materialize(_rare_targets(edges, leaders, threshold, sets.metrics["largest"])).frame
 
-    candidates = materialize(_candidates(targets, threshold)).frame
+    candidates = materialize(_candidates(rare, threshold)).frame
     identical = leaders.where("copies > 1").selectExpr("id", "id", "1D")
-    matches = materialize(_verified(candidates, targets, threshold).union(identical)).frame
+    matches = materialize(_verified(candidates, edges, threshold).union(identical)).frame
 
     first_ends = materialize(
         tiled_join(matches, members.selectExpr("leader AS small", "id AS one"), "small")
@@ -59,25 +59,32 @@ def _group_identical_sets(edges: DataFrame, min_targets: int) -> DataFrame:
     return lookup(sets, groups, digest).select("id", "size", "leader", "copies")
 
 
-def _rarest_first(edges: DataFrame) -> DataFrame:
-    """``(src, size, dst, position)``, numbering each set's targets from the least linked on."""
-    popularity = edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("links"))
-    numbered = positions(attach(edges, popularity, "dst"), ["src"], ["dst_links", "dst"])
-    return numbered.selectExpr("src", "src_size AS size", "dst", "position")
-
+def _rare_targets(
+    edges: DataFrame, sets: DataFrame, threshold: float, largest: int | None
+) -> DataFrame:
+    """``(src, size, remaining, dst)``: those targets that can be a match's rarest common one.
 
-def _candidates(targets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a ``small`` and a ``large`` set whose sizes and first common target allow a match."""
-    least = threshold - SLACK
-    overlap_share = least / (1 + least)
+    ``remaining`` counts the set's targets from this one on, in order of rising popularity.
+    """
+    popularity = edges.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("links"))
+    targets = attach(attach(edges, sets.select("id", "size"), "src"), popularity, "dst")
+    return (
+        positions(targets, ["src"], ["dst_links", "dst"], largest_group=largest)
+        .selectExpr("src", "src_size AS size", "src_size - position + 1 AS remaining", "dst")
+        .where(f"remaining >= {threshold - SLACK}D * size")
+    )
 
-    def rare_targets(name: str, overlap: float) -> DataFrame:
-        return targets.selectExpr(
-            f"src AS {name}", f"size AS {name}_size", f"size - position + 1 AS {name}_left", "dst"
-        ).where(f"{name}_left >= {overlap}D * {name}_size")
 
+def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a ``small`` and a ``large`` set whose rarest common target leaves room to match."""
+    overlap_share = threshold / (1 + threshold) - SLACK
+    as_small = rare.where(f"remaining >= {2 * overlap_share}D * size")
     return (
-        tiled_join(rare_targets("small", 2 * overlap_share), rare_targets("large", least), "dst")
+        tiled_join(
+            as_small.toDF("small", "small_size", "small_left", "dst"),
+            rare.toDF("large", "large_size", "large_left", "dst"),
+            "dst",
+        )
         .where(
             f"""(small_size < large_size OR small_size = large_size AND small < large)
                 AND least(small_left, large_left) >= {overlap_share}D * (small_size + large_size)"""
@@ -87,8 +94,10 @@ def _candidates(targets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+def _verified(candidates: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
     """``(small, large, jaccard)``. Overlaps come from joins, so no set has to fit in one row."""
+    involved = candidates.selectExpr("explode(array(small, large)) AS id").distinct()
+    targets = materialize(attach(edges, involved, "src", how="left_semi")).frame
     probes = tiled_join(candidates, targets.selectExpr("src AS small", "dst"), "small")
     return (
         lookup(probes, targets.selectExpr("src AS large", "dst"), ["large", "dst"], "left_semi")

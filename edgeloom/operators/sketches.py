@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions.rows import summary_table
 from edgeloom.graph import Graph
 from edgeloom.plans.adjacency import Adjacency, Progress, last, own
+from edgeloom.plans.unions import concatenate
 
 # HyperLogLog with 2^precision registers has a standard error of 1.04 / sqrt(2^precision).
 LINKER_PRECISION = 13
@@ -43,7 +43,7 @@ def heavy_vertices(edges: DataFrame, share: float = 0.003) -> DataFrame:
         sides.append(matched.select(F.lit(side).alias("side"), F.col("proposed").alias("id")))
     total = F.sum("link_count").over(Window.partitionBy("side"))
     return (
-        reduce(DataFrame.union, sides)
+        concatenate(sides)
         .groupBy("side", "id")
         .agg(F.count("*").alias("link_count"))
         .withColumn("total", total)

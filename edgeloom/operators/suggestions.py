@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.plans.joins import attach, lookup, tiled_join
+from edgeloom.plans.joins import attach, fan_out_width, lookup, tiled_join
 from edgeloom.plans.ordering import top_per_group
 from edgeloom.plans.storage import materialize
 
@@ -29,17 +29,15 @@ def friend_suggestions(graph: Graph, k: int = 10, hub_degree: int = HUB_DEGREE)
     if hubs.rows:
         counts = _counts_around_hubs(friends, degrees, hubs.frame, k)
     else:
-        paths = friends.toDF("middle", "id").join(friends.toDF("middle", "candidate"), "middle")
-        counts = _count_paths(paths.selectExpr("id", "candidate", "1L AS paths"), friends)
+        counts = _counts_without_hubs(friends)
     best = top_per_group(counts, ["id"], [F.desc("common_friends"), "candidate"], k)
     return best.select("id", "position", "candidate", "common_friends")
 
 
-def _count_paths(paths: DataFrame, friends: DataFrame) -> DataFrame:
-    """Sum ``(id, candidate, paths)`` for the pairs of different persons who are not friends."""
+def _count_paths(paths: DataFrame) -> DataFrame:
+    """Sum ``(id, candidate, paths)`` per pair of different persons; a null marks two friends."""
     return (
         paths.where("id <> candidate")
-        .union(friends.selectExpr("src", "dst", "NULL"))
         .groupBy("id", "candidate")
         .agg(F.sum("paths").alias("common_friends"), F.expr("bool_or(paths IS NULL) AS friends"))
         .where("NOT friends")
@@ -47,6 +45,17 @@ def _count_paths(paths: DataFrame, friends: DataFrame) -> DataFrame:
     )
 
 
+def _counts_without_hubs(friends: DataFrame) -> DataFrame:
+    """Every list of friends is short, so lists travel whole and are unpacked where they are used."""
+    lists = friends.groupBy("src").agg(F.collect_list("dst").alias("others"))
+    paths = (
+        lists.selectExpr("src", "others", "explode(array_append(others, src)) AS id")
+        .repartition(fan_out_width(friends), "id")
+        .selectExpr("id", "explode(others) AS candidate", "IF(id = src, NULL, 1L) AS paths")
+    )
+    return _count_paths(paths)
+
+
 def _counts_around_hubs(
     friends: DataFrame, degrees: DataFrame, hubs: DataFrame, k: int
 ) -> DataFrame:
@@ -73,7 +82,8 @@ def _counts_around_hubs(
         degree=F.max("degree"),
     )
     shortlist = _shortlist(fans.frame, k, longest=k + 1 + (fans.metrics["degree"] or 0))
-    counts = _count_paths(paths.union(shortlist.withColumn("paths", F.lit(0))), friends)
+    already_friends = friends.selectExpr("src", "dst", "NULL")
+    counts = _count_paths(paths.union(shortlist.selectExpr("*", "0")).union(already_friends))
     return attach(counts, fans.frame.drop("degree"), "id", "candidate", how="left").selectExpr(
         "id",
         "candidate",

@@ -11,6 +11,7 @@ from edgeloom.plans.ordering import positions
 from edgeloom.plans.storage import materialize
 
 STEPS_PER_CHECKPOINT = 10
+MOVES_PER_PAGE = 32
 
 
 def random_walks(graph: Graph, walks: int = 2, steps: int = 10, seed: int = 0) -> DataFrame:
@@ -18,33 +19,53 @@ def random_walks(graph: Graph, walks: int = 2, steps: int = 10, seed: int = 0) -
 
     Each move follows a uniformly drawn out-edge; a walk ends early only at a dead end. The draws
     are hashes of the seed, the walk and the step, so retries and reruns give the same rows. Edges
-    are numbered per source, which makes a move one lookup however many edges a vertex has.
+    are numbered per source and kept in short pages, which makes a move one lookup however many
+    edges a vertex has.
     """
     if walks < 1 or steps < 0:
         raise ValueError(f"walks must be positive and steps not negative, got {walks} and {steps}")
     pairs = materialize(graph.pairs).frame
-    out_degrees = pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
-    numbered = positions(pairs, ["src"], ["dst"], "choice")
-    moves = materialize(attach(numbered, out_degrees, "dst", how="left")).frame
+    out_degrees = materialize(
+        pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")),
+        largest=F.max("degree"),
+    )
+    numbered = positions(
+        attach(pairs, out_degrees.frame, "dst", how="left"),
+        ["src"],
+        ["dst"],
+        largest_group=out_degrees.metrics["largest"],
+    )
+    pages = materialize(
+        numbered.groupBy("src", F.expr(f"(position - 1) div {MOVES_PER_PAGE} AS page")).agg(
+            F.expr("sort_array(collect_list(struct(dst AS id, dst_degree AS degree))) AS moves")
+        )
+    ).frame
 
-    def draw(degree: str, step: str) -> str:
-        return f"pmod(xxhash64({seed}L, start_id, walk, {step}), {degree}) + 1 AS choice"
+    def arrive(vertex: str, degree: str, path: str) -> list[str]:
+        """The columns of a walker at ``vertex``, including the draw of its next move."""
+        choice = f"pmod(xxhash64({seed}L, start_id, walk, size({path})), {degree})"
+        return [
+            "start_id",
+            "walk",
+            f"{path} AS path",
+            f"{vertex} AS src",
+            f"{choice} div {MOVES_PER_PAGE} AS page",
+            f"int(pmod({choice}, {MOVES_PER_PAGE})) AS slot",
+        ]
 
     walkers = (
-        graph.ids.join(out_degrees, "id", "left")
+        graph.ids.join(out_degrees.frame, "id", "left")
         .selectExpr("id AS start_id", f"explode(sequence(1, {walks})) AS walk", "degree")
-        .selectExpr(
-            "start_id", "walk", "array(start_id) AS path", "start_id AS src", draw("degree", "0")
-        )
+        .selectExpr(*arrive("start_id", "degree", "array(start_id)"))
+    )
+    # A walk that has ended matches no page; it is keyed by its start to keep it spread out.
+    moved = arrive(
+        "coalesce(moves[slot].id, start_id)",
+        "moves[slot].degree",
+        "IF(moves IS NULL, path, array_append(path, moves[slot].id))",
     )
     for step in range(steps):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             walkers = materialize(walkers).frame
-        walkers = lookup(walkers, moves, ["src", "choice"], "left").selectExpr(
-            "start_id",
-            "walk",
-            "IF(dst IS NULL, path, array_append(path, dst)) AS path",
-            "coalesce(dst, start_id) AS src",
-            draw("dst_degree", "size(path)"),
-        )
+        walkers = lookup(walkers, pages, ["src", "page"], "left").selectExpr(*moved)
     return walkers.selectExpr("start_id", "walk", "posexplode(path) AS (step, id)")

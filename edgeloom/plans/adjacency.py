@@ -67,12 +67,7 @@ class Adjacency:
         sums = {"out_degree": F.expr("count(1)"), **{f"out_{n}": F.sum(n) for n in totals}}
 
         edges = edges.withColumnRenamed("src", "id")
-        if is_small(edges):
-            self._lists = self._group(edges, sums)
-        else:
-            stored, sums = self._size_and_shard(edges, sums)
-            self._lists = self._group(stored.frame, sums)
-            stored.release()
+        self._lists = self._group(edges, sums) if is_small(edges) else self._place(edges, sums)
         self._sorted_lists = self._lists.frame.persist().hint("merge")
 
     def __enter__(self) -> Adjacency:
@@ -103,13 +98,17 @@ class Adjacency:
         """The edges as rows again: ``src``, ``dst`` and the attributes."""
         return self.lists.select(F.col("id").alias("src"), self._unpack(F.col("targets")))
 
-    def scatter(self, active: Column | None = None) -> Step:
+    def scatter(self, active: Column | None = None, stays: Column | None = None) -> Step:
         """Make a function that gives each state row once per out-edge and once for itself.
 
         The rows have the state's columns, the totals, and the edge's ``dst`` and attributes,
         which are null on the vertex's own row. Only vertices that are ``active`` get edge rows.
+        Where ``stays`` is false, a vertex that sends saves its own row, and is in the next state
+        only if something is sent to it.
         """
         targets = F.expr("array_append(targets, NULL)")
+        if stays is not None:
+            targets = F.when(stays, targets).otherwise(F.col("targets"))
         edge = self._unpack(targets if active is None else F.when(active, targets))
         everything = F.expr("*")
 
@@ -128,13 +127,18 @@ class Adjacency:
 
         return across_shards
 
-    def superstep(self, aggregates: Sequence[Column], active: Column | None = None) -> Step:
+    def superstep(
+        self,
+        aggregates: Sequence[Column],
+        active: Column | None = None,
+        stays: Column | None = None,
+    ) -> Step:
         """Make a function from one state to the next: ``id`` and the named ``aggregates``.
 
         The aggregates run over a vertex's own row and its incoming edges; see :func:`own` and
         :func:`sent`.
         """
-        scatter = self.scatter(active)
+        scatter = self.scatter(active, stays)
         receiver = F.expr("coalesce(dst, id) AS id")
         return lambda state: scatter(state).groupBy(receiver).agg(*aggregates)
 
@@ -157,9 +161,7 @@ class Adjacency:
             done, previous, state = done + steps, saved, saved.frame
             yield Progress(done, saved)
 
-    def _size_and_shard(
-        self, edges: DataFrame, sums: dict[str, Column]
-    ) -> tuple[Saved, dict[str, Column]]:
+    def _place(self, edges: DataFrame, sums: dict[str, Column]) -> Saved:
         """Choose the partition count from the number of edges, and deal hubs' edges to shards."""
         stored = materialize(edges)
         self.partitions = max(self.partitions, math.ceil(stored.rows / EDGES_PER_PARTITION))
@@ -171,19 +173,24 @@ class Adjacency:
             .withColumn("shards", F.ceil(F.col("out_degree") / longest).cast("int"))
             .where("shards > 1")
         )
-        if not hubs.rows:
-            hubs.release()
-            return stored, sums
-
-        # Row numbers of a stored table repeat on a retry, and they also part copies of one edge.
-        numbered = stored.frame.withColumn("_row", F.monotonically_increasing_id())
-        shard = F.expr("pmod(hash(_row), coalesce(shards, 1))")
-        sharded = materialize(
-            lookup(numbered, hubs.frame, "id", "left").withColumn("shard", shard).drop("_row")
-        )
-        stored.release()
-        self._hubs, self._keys = hubs, ["id", "shard"]
-        return sharded, {name: F.coalesce(F.max(name), total) for name, total in sums.items()}
+        spent, edges = [stored], stored.frame
+        if hubs.rows:
+            self._hubs, self._keys = hubs, ["id", "shard"]
+            sums = {name: F.coalesce(F.max(name), total) for name, total in sums.items()}
+            # Row numbers of a stored table repeat on a retry, and also part copies of one edge.
+            numbered = edges.withColumn("shard", F.hash(F.monotonically_increasing_id()))
+            shard = F.expr("pmod(shard, coalesce(shards, 1))")
+            edges = lookup(numbered, hubs.frame, "id", "left").withColumn("shard", shard)
+            if not is_small(hubs.frame):
+                # Without a broadcast, the lookup needs adaptive execution to split the hubs.
+                spent.append(materialize(edges))
+                edges = spent[-1].frame
+        else:
+            spent.append(hubs)
+        lists = self._group(edges, sums)
+        for table in spent:
+            table.release()
+        return lists
 
     def _group(self, edges: DataFrame, sums: dict[str, Column]) -> Saved:
         target = F.struct("dst", *self._attributes) if self._attributes else F.col("dst")

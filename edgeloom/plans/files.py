@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
 
@@ -48,15 +49,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Record that ``folder`` has been written in full. Spark's readers skip the marker."""
-    file_system, marker = locate(spark, f"{folder}/{_COMPLETE}")
+def write_once(frame: DataFrame, folder: str) -> str | None:
+    """Write ``frame`` as a table below ``folder``, unless one is complete there already.
+
+    Every attempt gets a subfolder of its own and is marked when it is done, so neither the remains
+    of a crashed attempt nor its stray tasks can mix with a later one. Returns the new subfolder.
+    """
+    spark = frame.sparkSession
+    if written_table(spark, folder):
+        return None
+    attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
+    frame.write.parquet(attempt)
+    file_system, marker = locate(spark, f"{attempt}/{_COMPLETE}")
     file_system.create(marker).close()
+    return attempt
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether :func:`mark_complete` was reached for ``folder``."""
-    return exists(spark, f"{folder}/{_COMPLETE}")
+def written_table(spark: SparkSession, folder: str) -> str | None:
+    """The path of the table that :func:`write_once` completed below ``folder``, if any."""
+    attempts = (f"{folder}/{entry.name}" for entry in entries(spark, folder) if entry.is_folder)
+    return next((path for path in attempts if exists(spark, f"{path}/{_COMPLETE}")), None)
 
 
 def numbered_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:

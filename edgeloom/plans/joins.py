@@ -24,6 +24,17 @@ def is_small(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def fan_out_width(*inputs: DataFrame) -> int:
+    """The partition count for a step that multiplies its rows.
+
+    Adaptive execution would size that step by its input and leave it to too few tasks.
+    """
+    spark = inputs[0].sparkSession
+    if all(map(is_small, inputs)):
+        return parallelism(spark)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -73,13 +84,11 @@ def tiled_join(
         )
         .where("_rows * _columns > 1")
     )
-    keys = [on]
+    keys, width = [on], fan_out_width(left, right)
     if tiling.rows:
         keys += ["_row", "_column"]
         left = _deal(left, tiling.frame, on, own="_row", every="_column")
         right = _deal(right, tiling.frame, on, own="_column", every="_row")
-    # The output can be far larger than the input, so the width must not shrink with the input.
-    width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     joined = left.repartition(width, *keys).join(right.repartition(width, *keys), keys)
     return joined.drop("_row", "_column")
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.plans.storage import materialize
 
+ROWS_PER_WINDOW = 100_000
+
 
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
@@ -61,7 +63,17 @@ def running_total(
 
 
 def positions(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "position"
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "position",
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Number all rows of each group from 1, without bringing a whole group to one task."""
-    return running_total(frame, group, order, F.lit(1), name)
+    """Number all rows of each group from 1, without bringing a large group to one task.
+
+    If the caller has measured the ``largest_group`` and it is small, a plain window does.
+    """
+    if largest_group is None or largest_group > ROWS_PER_WINDOW:
+        return running_total(frame, group, order, F.lit(1), name)
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return frame.withColumn(name, position.cast("bigint"))

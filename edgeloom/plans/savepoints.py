@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans import files
+from edgeloom.plans.unions import concatenate
 
 
 class Savepoints:
@@ -16,27 +16,31 @@ class Savepoints:
 
     The fingerprint covers ``parameters`` and every row of ``inputs``, in any order, so a run
     never continues from progress that was made on other data. A state counts only once it is
-    marked complete; one that a crash left half-written is passed over.
+    marked complete; one that a crash left half-written is passed over. Of the states that one
+    run saves, only the latest is kept.
     """
 
     def __init__(self, folder: str, inputs: list[DataFrame], parameters: tuple):
         self._spark = inputs[0].sparkSession
         self.folder = f"{folder}/{_fingerprint(inputs, parameters)}"
+        self._last_written: str | None = None
 
     def latest(self, at_most: int | None = None) -> tuple[int, DataFrame | None]:
         """The furthest complete state and its step, or ``(0, None)`` if there is none."""
         for step in reversed(files.numbered_folders(self._spark, self.folder, "step=")):
-            path = self._path(step)
-            if (at_most is None or step <= at_most) and files.is_complete(self._spark, path):
+            if at_most is not None and step > at_most:
+                continue
+            if path := files.written_table(self._spark, self._path(step)):
                 return step, self._spark.read.parquet(path)
         return 0, None
 
     def save(self, step: int, state: DataFrame) -> None:
         """Keep ``state`` as the one after ``step`` steps, unless that one is saved already."""
-        path = self._path(step)
-        if not files.is_complete(self._spark, path):
-            state.write.mode("overwrite").parquet(path)
-            files.mark_complete(self._spark, path)
+        written = files.write_once(state, self._path(step))
+        if written and self._last_written:
+            file_system, superseded = files.locate(self._spark, self._last_written)
+            file_system.delete(superseded, True)
+        self._last_written = written or self._last_written
 
     def _path(self, step: int) -> str:
         return f"{self.folder}/step={step}"
@@ -48,7 +52,7 @@ def _fingerprint(inputs: list[DataFrame], parameters: tuple) -> str:
         for index, frame in enumerate(inputs)
     )
     digests = (
-        reduce(DataFrame.union, hashed)
+        concatenate(hashed)
         .groupBy("input")
         .agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20,0)")))
     )

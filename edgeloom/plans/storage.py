@@ -45,16 +45,19 @@ class Saved:
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Without that setting, the context's own checkpoint folder serves. Only a single-machine session
+    may have neither; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder:
-            if context.master != "local" and not context.master.startswith("local["):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="edgeloom-")
-        context.setCheckpointDir(folder)
+    current = context.getCheckpointDir()
+    if named := spark.conf.get(CHECKPOINT_SETTING, None):
+        file_system, location = files.locate(spark, named)
+        if not (current or "").startswith(file_system.makeQualified(location).toString()):
+            context.setCheckpointDir(named)
+    elif current is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="edgeloom-"))
     return context.getCheckpointDir()
 
 

@@ -91,8 +91,12 @@ def damping_rank_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 RANK_AGREEMENT_SQL = f"""
-WITH RECURSIVE {_PLACED}
-SELECT a.damping AS damping_a, b.damping AS damping_b,
+WITH RECURSIVE {_PLACED},
+swept AS (SELECT unnest([{SWEEP}]) AS damping)
+SELECT low.damping AS damping_a, high.damping AS damping_b,
        IF(count(*) > 1, corr(a.place, b.place), NULL) AS correlation,
        (count(*) FILTER (a.place <= 10 AND b.place <= 10))::INT AS top_overlap
-FROM placed a JOIN placed b ON a.id = b.id AND a.damping < b.damping GROUP BY ALL"""
+FROM swept low JOIN swept high ON low.damping < high.damping
+LEFT JOIN placed a ON a.damping = low.damping
+LEFT JOIN placed b ON b.damping = high.damping AND b.id = a.id
+GROUP BY ALL"""

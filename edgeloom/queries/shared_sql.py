@@ -158,7 +158,11 @@ leaders AS MATERIALIZED (
 lists AS (
     SELECT damping, iteration,
            ids = lag(ids) OVER (PARTITION BY damping ORDER BY iteration) AS repeats
-    FROM (SELECT damping, iteration, list(id ORDER BY position) AS ids FROM leaders GROUP BY ALL))"""
+    FROM (
+        SELECT damping, iteration, list(id ORDER BY position) AS ids
+        FROM (SELECT damping, unnest(range(1, 20))::INT AS iteration
+              FROM unnest([{dampings}]) AS swept(damping))
+        LEFT JOIN leaders USING (damping, iteration) GROUP BY ALL))"""
 
 
 # The end of a statement that lists the top ten of each iteration up to the first repeat.

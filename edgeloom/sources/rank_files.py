@@ -7,7 +7,6 @@ A folder of distributions holds, for each damping D with two decimals, either a
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from edgeloom.functions.ranks import DAMPING_TYPE, damping_literal
 from edgeloom.functions.rows import summary_table
 from edgeloom.functions.text import parse_rank
 from edgeloom.plans import files
+from edgeloom.plans.unions import concatenate
 
 _FILE_NAME = re.compile(r"dist_([0-9]\.[0-9]{2})\.txt")
 _PARTITION_NAME = re.compile(r"damping=([0-9]\.[0-9]{2})")
@@ -53,7 +53,7 @@ def read_rank_distributions(spark: SparkSession, folder: str) -> DataFrame:
     ]
     if not distributions:
         return summary_table(spark, [], f"damping {DAMPING_TYPE}, pagerank double")
-    return _ranks_on(reduce(DataFrame.union, distributions))
+    return _ranks_on(concatenate(distributions))
 
 
 def parse_rank_lines(lines: DataFrame) -> DataFrame:

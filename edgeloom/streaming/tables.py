@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans import files
+from edgeloom.plans.unions import concatenate
 
 UPSERTS_PER_SNAPSHOT = 8
 
@@ -57,20 +57,17 @@ class BatchTable:
         upserts = [
             scan("upserts", number).withColumn("_version", F.lit(number))
             for number in later
-            if files.is_complete(self._spark, self._path("upserts", number))
+            if self._written("upserts", number)
         ]
         snapshot = scan("snapshot", base)
         if not upserts:
             return snapshot
-        newest = (
-            reduce(DataFrame.union, upserts)
-            .groupBy(*self._keys)
-            .agg(F.max_by(F.struct(*self._schema.names), "_version").alias("_row"))
-            .select("_row.*")
-            if len(upserts) > 1
-            else upserts[0].drop("_version")
-        )
-        return snapshot.join(newest, self._keys, "left_anti").unionByName(newest)
+        newest = concatenate(upserts)
+        if len(upserts) > 1:
+            latest = F.max_by(F.struct(*self._schema.names), "_version").alias("latest")
+            newest = newest.groupBy(*self._keys).agg(latest).select("latest.*")
+        untouched = snapshot.join(newest, self._keys, "left_anti")
+        return concatenate(rows.select(self._schema.names) for rows in (untouched, newest))
 
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a retried batch need any more, for housekeeping."""
@@ -83,7 +80,7 @@ class BatchTable:
 
     def _latest_snapshot(self, at_most: int | None) -> int | None:
         for number in reversed(self._versions("snapshot", at_most)):
-            if files.is_complete(self._spark, self._path("snapshot", number)):
+            if self._written("snapshot", number):
                 return number
         return None
 
@@ -92,13 +89,13 @@ class BatchTable:
         return [number for number in numbers if at_most is None or number <= at_most]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        path = self._path(kind, version)
-        if not files.is_complete(self._spark, path):
-            rows.select(*self._schema.names).write.mode("overwrite").parquet(path)
-            files.mark_complete(self._spark, path)
+        files.write_once(rows.select(*self._schema.names), self._path(kind, version))
+
+    def _written(self, kind: str, version: int) -> str | None:
+        return files.written_table(self._spark, self._path(kind, version))
 
     def _read(self, kind: str, version: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._path(kind, version))
+        return self._spark.read.schema(self._schema).parquet(self._written(kind, version))
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self._folder}/{kind}-{version}"

@@ -123,10 +123,12 @@ def test_savepoints_skip_half_written_states_and_other_inputs(spark, tmp_path):
     savepoints = Savepoints(str(tmp_path), [numbers], ("job", 1))
     assert savepoints.latest() == (0, None)
     savepoints.save(2, numbers)
-    savepoints.save(10, spark.range(1))
+    later_run = Savepoints(str(tmp_path), [numbers], ("job", 1))
+    later_run.save(6, spark.range(2))
+    later_run.save(10, spark.range(1))
     # A made-up remnant of a crash.
-    remnant = Path(savepoints.folder, "step=11")
-    remnant.mkdir()
+    remnant = Path(savepoints.folder, "step=11", "attempt-0")
+    remnant.mkdir(parents=True)
     (remnant / "part-0.parquet").write_text("cut short")
 
     reordered = Savepoints(str(tmp_path), [numbers.orderBy(F.desc("id"))], ("job", 1))

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from edgeloom.plans.storage import session_settings
+from edgeloom.plans.storage import materialize, session_settings
 from edgeloom.streaming import tables
 from edgeloom.streaming.activity import LinkActivity, TrendingTargets
 from edgeloom.streaming.growing_graph import FriendComponents, ShortestCosts
 from edgeloom.streaming.ingest import EdgeIngest
-from edgeloom.streaming.link_state import InDegrees
+from edgeloom.streaming.link_state import InDegrees, LinkState
 from edgeloom.streaming.tables import BatchTable
 from tests.samples import id_table, keyed, rows, table
 
@@ -19,7 +19,7 @@ CHANGES = "change_id bigint, changed_at timestamp, op string, src string, dst st
 MIDNIGHT = datetime(2024, 3, 5, tzinfo=UTC)
 
 
-def change(change_id: int, minute: int, op: str | None, pair: str) -> tuple:
+def change(change_id: int, minute: int, op: str | None, pair) -> tuple:
     return change_id, MIDNIGHT + timedelta(minutes=minute), op, *pair
 
 
@@ -47,8 +47,8 @@ def test_a_batch_table_reads_any_version_and_ignores_rewrites(spark, tmp_path, m
         stored.upsert(frame(a=version, c=-version) if version % 2 else frame(a=version), version)
     stored.upsert(frame(a=99), 2)
     # A made-up remnant of a crash.
-    (tmp_path / "upserts-7").mkdir()
-    (tmp_path / "upserts-7" / "part-0.parquet").write_text("cut short")
+    (tmp_path / "upserts-7/attempt-0").mkdir(parents=True)
+    (tmp_path / "upserts-7/attempt-0/part-0.parquet").write_text("cut short")
 
     reopened = BatchTable(str(tmp_path), ["key"], frame(z=1))
     assert keyed(reopened.read()) == {"a": 6, "b": 0, "c": -5}
@@ -83,6 +83,15 @@ def test_late_and_repeated_changes_and_a_crash_between_two_tables(spark, tmp_pat
     assert keyed(restarted().result()) == {"x": 2, "y": 1}
 
 
+def test_a_late_change_loses_to_the_newest_of_several_stored_ones(spark, tmp_path, nothing_is_small):
+    pairs = [(str(n), "x") for n in range(20)]
+    consumer = LinkState(str(tmp_path), table(spark, pairs, "src string, dst string"))
+    for version, (minute, op) in enumerate([(1, "add"), (9, "add"), (5, "remove")], start=1):
+        batch = [change(100 * version + n, minute, op, pair) for n, pair in enumerate(pairs)]
+        consumer.apply(materialize(table(spark, batch, CHANGES)).frame, version)
+    assert rows(consumer.result()) == sorted((*pair, 200 + n) for n, pair in enumerate(pairs))
+
+
 def test_hours_are_utc_and_late_changes_count_once(spark, tmp_path, deliver):
     first = [change(1, 0, "add", "ax"), change(2, 9000, "remove", "ax")]
     late = [change(1, 0, "add", "ax"), change(3, 59, "remove", "ay"), change(4, 1, None, "by")]
