@@ -1,4 +1,4 @@
-"""Statistics of a folder of rank distributions: ``python -m edgeloom.jobs.rank_file_stats FOLDER``."""
+"""Statistics of stored rank distributions: ``python -m edgeloom.jobs.rank_file_stats FOLDER``."""
 
 from __future__ import annotations
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.graph import build_graph
+from edgeloom.graph import Graph, build_graph
 from edgeloom.jobs.output import preview, store_table
 from edgeloom.operators.changes import is_valid_change, merge_outcomes
 from edgeloom.operators.pagerank import ITERATIONS, RESET_PROBABILITY, resumable_pagerank
 from edgeloom.sources.tables import people_graph
 
 
-def social_graph(spark: SparkSession, *, people: str, relationships: str) -> DataFrame:
-    """Build a property graph of people, preview it, and return its vertices and edges together."""
-    graph = people_graph(spark.read.parquet(people), spark.read.parquet(relationships))
+def social_graph(spark: SparkSession, *, people: str, relationships: str, output: str) -> DataFrame:
+    """Build a property graph of people, store and preview it, and return its vertices and edges."""
+    built = people_graph(spark.read.parquet(people), spark.read.parquet(relationships))
+    graph = Graph(
+        store_table(built.vertices, output, "vertices"), store_table(built.edges, output, "edges")
+    )
     preview(graph)
     vertices = graph.vertices.selectExpr("'vertex' AS element", "*")
     edges = graph.edges.selectExpr("'edge' AS element", "*")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, build_graph
 from edgeloom.jobs.output import preview, store_table
-from edgeloom.operators.pagerank import DAMPINGS, ITERATIONS, Ranker
+from edgeloom.operators.pagerank import DAMPINGS, ITERATIONS, Ranker, damping_sweep
 from edgeloom.operators.rank_statistics import rank_distribution_stats
-from edgeloom.operators.rank_tuning import MAX_ITERATIONS, search_stable_top
+from edgeloom.operators.rank_tuning import MAX_ITERATIONS, stability_and_sweep
 from edgeloom.plans.joins import attach, lookup
 from edgeloom.plans.storage import materialize
 from edgeloom.sources import graph_text
@@ -33,16 +33,16 @@ def link_ranking(
 ) -> DataFrame:
     """Find when the top of the ranking settles, then write the ranks of a damping sweep."""
     graph = _load(spark, vertex_file, edge_file)
-    preview(graph)
     with Ranker(graph) as ranker:
-        listing, stable = search_stable_top(ranker, top, max_iterations)
-        listing = store_table(listing, output, "top_by_iteration")
-        if stable is None:
-            print(f"The top {top} does not settle within {max_iterations} iterations")
-        else:
-            print(f"The top {top} settles at iteration {stable}")
-            listing.where("is_stable").orderBy("position").show(top)
-        write_rank_distributions(ranker.sweep(dampings, sweep_iterations), output)
+        preview(Graph(graph.vertices, ranker.adjacency.edges))
+        tuning = stability_and_sweep(ranker, top, max_iterations, dampings, sweep_iterations)
+    listing = store_table(tuning.listing, output, "top_by_iteration")
+    if tuning.stable_iteration is None:
+        print(f"The top {top} does not settle within {max_iterations} iterations")
+    else:
+        print(f"The top {top} settles at iteration {tuning.stable_iteration}")
+        listing.where("is_stable").orderBy("position").show(top)
+    write_rank_distributions(tuning.sweep, output)
     return listing
 
 
@@ -56,8 +56,8 @@ def dump_to_rank_stats(
     dampings: Sequence[float] = DAMPINGS,
 ) -> DataFrame:
     """Write the ranks of a damping sweep, and take their statistics from the written files."""
-    with Ranker(_load(spark, vertex_file, edge_file)) as ranker:
-        folder = write_rank_distributions(ranker.sweep(dampings, iterations), output)
+    sweep = damping_sweep(_load(spark, vertex_file, edge_file), dampings, iterations)
+    folder = write_rank_distributions(sweep, output)
     stats = rank_distribution_stats(read_rank_distributions(spark, folder))
     return store_table(stats, output, "statistics")
 

@@ -24,7 +24,13 @@ def max_value(spark: SparkSession, *, nodes: str, arcs: str) -> DataFrame:
 
 
 def cost_report(
-    spark: SparkSession, *, nodes: str, arcs: str, labels: str, output: str, source: int | None = None
+    spark: SparkSession,
+    *,
+    nodes: str,
+    arcs: str,
+    labels: str,
+    output: str,
+    source: int | None = None,
 ) -> DataFrame:
     """Write the least cost from the source to every vertex as a labelled report."""
     graph, source = _load(spark, nodes, arcs, output, source)
@@ -33,7 +39,13 @@ def cost_report(
 
 
 def path_report(
-    spark: SparkSession, *, nodes: str, arcs: str, labels: str, output: str, source: int | None = None
+    spark: SparkSession,
+    *,
+    nodes: str,
+    arcs: str,
+    labels: str,
+    output: str,
+    source: int | None = None,
 ) -> DataFrame:
     """Write the cheapest route from the source to every vertex, with the labels of its stops."""
     graph, source = _load(spark, nodes, arcs, output, source)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
@@ -59,16 +59,18 @@ def infer_ages(graph: Graph, folds: int = 3) -> AgeEstimates:
             F.expr("median(dst_known_age) AS contact_median"),
         )
     )
-    examples = materialize(persons.select("*", every_model).join(surroundings, ["id", "model"], "left"))
+    per_model = persons.select("*", every_model)
+    examples = materialize(per_model.join(surroundings, ["id", "model"], "left"))
 
-    def fit_without(fold: int):
-        training = examples.frame.where(f"model = {fold} AND fold <> {fold} AND known_age IS NOT NULL")
-        return fit_regression(training, FEATURES, "known_age")
+    def fit_without(fold: int) -> Column:
+        others = examples.frame.where(f"model = {fold} AND fold <> {fold}")
+        return fit_regression(others.where("known_age IS NOT NULL"), FEATURES, "known_age")
 
     estimate = F.coalesce(out_of_fold(folds, fit_without), F.lit(FALLBACK_AGE))
     plausible = F.greatest(F.lit(0.0), F.least(estimate, F.lit(float(OLDEST_PLAUSIBLE_AGE))))
+    held_out = examples.frame.where("model = fold")
     ages = materialize(
-        examples.frame.where("model = fold").select("id", "known_age", plausible.alias("predicted_age")),
+        held_out.select("id", "known_age", plausible.alias("predicted_age")),
         error=F.expr("avg(abs(predicted_age - known_age))"),
     )
     examples.release()

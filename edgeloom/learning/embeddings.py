@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.plans.adjacency import Adjacency, last
+from edgeloom.plans.adjacency import Adjacency
 
 
 def embed_vertices(
@@ -25,11 +25,11 @@ def embed_vertices(
     noise = (
         f"xxhash64(id, {seed}L, {index}) / pow(2, 63) AS {axis}" for index, axis in enumerate(axes)
     )
-    # Dividing at the sender alone differs from symmetric normalisation only by each vector's length.
+    # Dividing at the sender alone differs from symmetric normalisation only in vector lengths.
     mix = [F.expr(f"sum({axis} / (out_degree + 1)) AS {axis}") for axis in axes]
     with Adjacency(both_ways(graph.undirected_pairs())) as adjacency:
         start = adjacency.lists.select("id").distinct().selectExpr("id", *noise)
-        _, state = last(adjacency.iterate(start, adjacency.superstep(mix), stride=4, limit=iterations))
+        state = adjacency.repeat(start, adjacency.superstep(mix), iterations)
     length = "sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")"
     unit = ", ".join(f"{axis} / length" for axis in axes)
     return state.frame.selectExpr("*", f"{length} AS length").selectExpr(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Graph, both_ways
+from edgeloom.graph import Graph, both_ways, reverse
 from edgeloom.learning.linear import fit_probability, fold_of, out_of_fold
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.social import FOLLOW, FRIEND
@@ -17,8 +17,8 @@ from edgeloom.plans.storage import materialize
 
 FEATURES = (
     "answered",
-    f"answer_kind <=> '{FRIEND}'",
-    f"answer_kind <=> '{FOLLOW}'",
+    f"answer <=> '{FRIEND}'",
+    f"answer <=> '{FOLLOW}'",
     "shared > 0",
     "ln(1 + shared)",
     "ln(1 + src_in_degree)",
@@ -46,7 +46,7 @@ def classify_relationships(graph: Graph, folds: int = 2) -> Classification:
     """
     examples = materialize(_examples(graph, folds))
 
-    def fit_without(fold: int):
+    def fit_without(fold: int) -> Column:
         training = examples.frame.where(f"fold <> {fold} AND known_kind IS NOT NULL")
         return fit_probability(training, FEATURES, F.col("known_kind") == FRIEND)
 
@@ -62,13 +62,13 @@ def classify_relationships(graph: Graph, folds: int = 2) -> Classification:
 
 def _examples(graph: Graph, folds: int) -> DataFrame:
     friend, follow = (f"bool_or(relationship <=> '{kind}')" for kind in (FRIEND, FOLLOW))
-    known_kind = f"IF({friend} = {follow}, NULL, IF({friend}, '{FRIEND}', '{FOLLOW}')) AS known_kind"
-    pairs = materialize(
-        graph.edges.where("src <> dst").groupBy("src", "dst").agg(F.expr(known_kind))
-    ).frame
-    answers = pairs.selectExpr("dst AS src", "src AS dst", "known_kind AS answer_kind", "true AS answered")
+    kind = f"IF({friend} = {follow}, NULL, IF({friend}, '{FRIEND}', '{FOLLOW}')) AS known_kind"
+    between_persons = graph.edges.where("src <> dst")
+    pairs = materialize(between_persons.groupBy("src", "dst").agg(F.expr(kind))).frame
+    answers = reverse(pairs).selectExpr("src", "dst", "known_kind AS answer", "true AS answered")
     shared_contacts = directed(Neighbours(both_ways(pairs.select("src", "dst"))).shared_linkers())
-    persons = degrees(Graph(graph.vertices, pairs)).join(graph.vertices.select("id", "known_age"), "id")
+    ages = graph.vertices.select("id", "known_age")
+    persons = degrees(Graph(ages, pairs)).join(ages, "id")
     described = (
         pairs.join(shared_contacts, ["src", "dst"])
         .join(answers, ["src", "dst"], "left")

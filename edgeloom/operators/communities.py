@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.components import connected_components, random_labels
-from edgeloom.plans.adjacency import Adjacency, last
+from edgeloom.plans.adjacency import Adjacency
 from edgeloom.plans.joins import attach, lookup
 from edgeloom.plans.storage import materialize
 
 log = logging.getLogger(__name__)
 
-STEPS_PER_CHECKPOINT = 5
-
 
 def core_numbers(graph: Graph) -> DataFrame:
     """``(id, core)``: the largest k for which the vertex is in a set where all have k neighbours.
@@ -40,9 +38,7 @@ def core_numbers(graph: Graph) -> DataFrame:
             return tallies.withColumn("support", support).groupBy("id").agg(*settle)
 
         start = adjacency.lists.groupBy("id").agg(F.max("out_degree").alias("core"))
-        for _, state in adjacency.iterate(
-            start, step, stride=STEPS_PER_CHECKPOINT, limit=None, fell=F.count_if("fell")
-        ):
+        for _, state in adjacency.iterate(start, step, fell=F.count_if("fell")):
             if not state.metrics["fell"]:
                 break
     return graph.ids.join(state.frame, "id", "left").selectExpr("id", "coalesce(core, 0) AS core")
@@ -63,7 +59,7 @@ def label_communities(graph: Graph, iterations: int = 5) -> DataFrame:
             return scatter(state).groupBy(receiver, "community").count().groupBy("id").agg(winner)
 
         start = graph.vertices.selectExpr("id", "id AS community")
-        _, state = last(adjacency.iterate(start, step, stride=STEPS_PER_CHECKPOINT, limit=iterations))
+        state = adjacency.repeat(start, step, iterations)
     sizes = state.frame.groupBy("community").agg(F.count("*").alias("members"))
     return lookup(state.frame, sizes, "community")
 
@@ -163,8 +159,8 @@ def _move_vertices(
         stalled = move >= 2 and history[-1][0] - history[-3][0] < min_gain
         if stalled or move == moves:
             break
-        towards = "greatest" if move % 2 else "least"
-        state = scored.frame.selectExpr("id", "strength", f"{towards}(best, community) AS community")
+        moved = (F.greatest if move % 2 else F.least)("best", "community")
+        state = scored.frame.select("id", "strength", moved.alias("community"))
 
     reached, best = max(history, key=lambda entry: entry[0])
     for _, scored in history:

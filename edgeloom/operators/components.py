@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.propagation import age_of, spread
-from edgeloom.plans.adjacency import Adjacency, last, own
+from edgeloom.plans.adjacency import Adjacency, own
 from edgeloom.plans.joins import attach, lookup
 from edgeloom.plans.storage import materialize
 from edgeloom.plans.unions import concatenate
@@ -25,7 +25,8 @@ def random_labels(ids: DataFrame) -> DataFrame:
     """
     if isinstance(ids.schema["id"].dataType, IntegralType):
         return ids.selectExpr("id", "xxhash64(bigint(id)) AS label")
-    return materialize(ids.selectExpr("id", "xxhash64(monotonically_increasing_id()) AS label")).frame
+    labelled = ids.selectExpr("id", "xxhash64(monotonically_increasing_id()) AS label")
+    return materialize(labelled).frame
 
 
 def name_groups(labels: DataFrame, name: str) -> DataFrame:
@@ -58,7 +59,7 @@ def strong_components(graph: Graph) -> DataFrame:
             pivots = labels.join(_trim(adjacency), "id", "left_semi") if found else labels
             extremes = _least_labels_both_ways(adjacency, pivots)
         found.append(extremes.where("above = below").selectExpr("id", "above AS pivot"))
-        undecided = extremes.where("above <> below").selectExpr("id", "struct(above, below) AS side")
+        undecided = extremes.where("above <> below").selectExpr("id", "(above, below) AS side")
         previous, open_edges = open_edges, materialize(
             attach(open_edges.frame, undecided, "src", "dst")
             .where("src_side = dst_side")
@@ -120,8 +121,8 @@ def _least_labels_both_ways(adjacency: Adjacency, pivots: DataFrame) -> DataFram
         "above": F.expr("IF(forward, above, NULL)"),
         "below": F.expr("IF(forward, NULL, below)"),
     }
-    _, state = spread(adjacency, pivots.selectExpr("id", "label AS above", "label AS below"), offers)
-    return state.frame
+    start = pivots.selectExpr("id", "label AS above", "label AS below")
+    return spread(adjacency, start, offers).state.frame
 
 
 def _trim(adjacency: Adjacency) -> DataFrame:
@@ -129,5 +130,4 @@ def _trim(adjacency: Adjacency) -> DataFrame:
     on_a_path = own("alive") & F.expr("bool_or(forward) AND NOT bool_and(forward)")
     step = adjacency.superstep([on_a_path.alias("alive")], F.col("alive"))
     start = adjacency.lists.select("id").distinct().withColumn("alive", F.lit(True))
-    _, state = last(adjacency.iterate(start, step, stride=TRIM_STEPS, limit=TRIM_STEPS))
-    return state.frame.where("alive").select("id")
+    return adjacency.repeat(start, step, TRIM_STEPS).frame.where("alive").select("id")

@@ -15,13 +15,12 @@ from edgeloom.functions.rows import one_row_each
 from edgeloom.graph import Graph, reverse
 from edgeloom.operators.paths import checked_edges, zero_cost
 from edgeloom.operators.propagation import age_of, spread
-from edgeloom.plans.adjacency import Adjacency, last, own
+from edgeloom.plans.adjacency import Adjacency
 from edgeloom.plans.joins import attach
 from edgeloom.plans.storage import materialize
 from edgeloom.plans.unions import concatenate
 
 ORIGINS_PER_BLOCK = 12
-LEVELS_PER_CHECKPOINT = 5
 
 
 def origin_blocks(graph: Graph, landmarks: DataFrame) -> Iterator[list[Column]]:
@@ -40,6 +39,12 @@ def origin_blocks(graph: Graph, landmarks: DataFrame) -> Iterator[list[Column]]:
         remaining = origins.where(F.col("id") >= page[-1])
 
 
+def origin_rows(graph: Graph, origins: Sequence[Column]) -> DataFrame:
+    """One block of :func:`origin_blocks` as a table of ``id``."""
+    single_row = graph.vertices.sparkSession.range(0, 1, 1, 1)
+    return single_row.select(F.explode(F.array(*origins)).alias("id")).where("id IS NOT NULL")
+
+
 def landmark_costs(graph: Graph, landmarks: DataFrame, weight: str = "weight") -> DataFrame:
     """``(landmark, id, cost, hops)`` for each vertex that a landmark reaches.
 
@@ -85,7 +90,7 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame, weight: str = "weig
     with Adjacency(checked_edges(graph, weight)) as adjacency:
         for origins in origin_blocks(graph, landmarks):
             distances = _distances(graph, adjacency, origins, weight)
-            shares.append(_dependencies(adjacency.edges, distances, range(len(origins))))
+            shares.append(_dependencies(adjacency.edges, distances, origins))
     total = F.sum("betweenness").alias("betweenness")
     return concatenate(shares).groupBy("id").agg(total)
 
@@ -105,72 +110,58 @@ def _distances(
     return state.frame.selectExpr("id", *names, *hops)
 
 
-def origin_rows(graph: Graph, origins: Sequence[Column]) -> DataFrame:
-    """One block of :func:`origin_blocks` as a table of ``id``."""
-    single_row = graph.vertices.sparkSession.range(0, 1, 1, 1)
-    return single_row.select(F.explode(F.array(*origins)).alias("id")).where("id IS NOT NULL")
-
-
-def _dependencies(edges: DataFrame, distances: DataFrame, lanes: range) -> DataFrame:
+def _dependencies(edges: DataFrame, distances: DataFrame, origins: Sequence[Column]) -> DataFrame:
     """``(id, betweenness)`` for one block of origins."""
+    lanes = range(len(origins))
     deepest = F.max(F.greatest(F.lit(0), *(f"hops_{lane}" for lane in lanes)))
     known = materialize(distances, depth=deepest)
     depth = known.metrics["depth"] or 0
     best_edges = materialize(_best_path_edges(edges, known.frame, lanes))
 
-    # Forward, total_N becomes the number of best paths from the origin.
-    forward = known.frame.selectExpr(
-        "id",
-        *(f"IF(hops_{lane} = 0, 1D, 0D) AS total_{lane}" for lane in lanes),
-        *(f"hops_{lane} AS wait_{lane}" for lane in lanes),
-    )
-    counted = _sum_by_level(best_edges.frame, forward, lanes, depth)
-    # Backward, it becomes the sum over later vertices t of (paths from here to t) / (paths to t).
-    backward = counted.selectExpr(
-        "id",
-        *(f"try_divide(1D, total_{lane}) AS total_{lane}" for lane in lanes),
-        *(f"-wait_{lane} AS wait_{lane}" for lane in lanes),
-    )
-    onward = _sum_by_level(reverse(best_edges.frame), backward, lanes, max(depth - 1, 0))
+    # Outward, the totals become the number of best paths from each origin.
+    one_path = [(F.col("id") == origin).cast("double") for origin in origins]
+    paths = _sum_by_level(best_edges.frame, known.frame, one_path, range(depth))
+    # Inward, they become the sum over targets t of (paths from here to t) / (paths to t).
+    as_target = [F.expr(f"try_divide(1D, total_{lane})") for lane in lanes]
+    onward = _sum_by_level(reverse(best_edges.frame), paths, as_target, range(depth - 1, 0, -1))
     best_edges.release()
     known.release()
 
-    shares = " + ".join(
-        f"""IF(paths.wait_{lane} > {-depth},
-               paths.total_{lane} * (onward.total_{lane} - 1D / paths.total_{lane}), 0D)"""
-        for lane in lanes
-    )
-    both = counted.alias("paths").join(onward.alias("onward"), "id")
-    return both.selectExpr("id", f"{shares} AS betweenness")
+    def share(lane: int) -> Column:
+        to_here, from_here = F.col(f"paths.total_{lane}"), F.col(f"onward.total_{lane}")
+        between = (to_here > 0) & (F.col("id") != origins[lane])
+        return F.when(between, to_here * (from_here - 1 / to_here)).otherwise(0.0)
+
+    both = paths.alias("paths").join(onward.alias("onward"), "id")
+    return both.select("id", sum(map(share, lanes)).alias("betweenness"))
 
 
 def _best_path_edges(edges: DataFrame, distances: DataFrame, lanes: range) -> DataFrame:
-    """``(src, dst, lanes)``, with bit N of ``lanes`` set if a best path from origin N uses it."""
-    bits = " + ".join(
+    """``(src, dst, levels)``: per origin, after how many hops its best paths take the edge."""
+    levels = ", ".join(
         f"""IF(src_cost_{lane} + weight = dst_cost_{lane}
-               AND src_hops_{lane} + 1 = dst_hops_{lane}, {1 << lane}, 0)"""
+               AND src_hops_{lane} + 1 = dst_hops_{lane}, src_hops_{lane}, NULL)"""
         for lane in lanes
     )
+    cheapest = edges.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
     return (
-        attach(edges, distances, "src", "dst")
-        .groupBy("src", "dst")
-        .agg(F.bit_or(F.expr(bits)).alias("lanes"))
-        .where("lanes <> 0")
+        attach(cheapest, distances, "src", "dst")
+        .selectExpr("src", "dst", f"array({levels}) AS levels")
+        .where("array_max(levels) IS NOT NULL")
     )
 
 
-def _sum_by_level(edges: DataFrame, start: DataFrame, lanes: range, levels: int) -> DataFrame:
-    """Count each ``wait_N`` down; at zero, a vertex adds its ``total_N`` to its successors'."""
-    aggregates = []
-    for lane in lanes:
-        due = f"wait_{lane} = 0 AND getbit(lanes, {lane}) = 1"
-        incoming = F.expr(f"sum(IF({due}, total_{lane}, 0D))")
-        aggregates += [
-            (own(f"total_{lane}") + incoming).alias(f"total_{lane}"),
-            (own(f"wait_{lane}") - 1).alias(f"wait_{lane}"),
-        ]
-    any_due = F.expr(" OR ".join(f"wait_{lane} = 0" for lane in lanes))
+def _sum_by_level(
+    edges: DataFrame, vertices: DataFrame, amounts: Sequence[Column], levels: range
+) -> DataFrame:
+    """``id`` and ``total_N``, which starts as the N-th amount and is added along each edge in turn
+    as its N-th level comes up."""
+    totals = [f"total_{lane}" for lane in range(len(amounts))]
+    start = vertices.select("id", F.lit(levels.start), *amounts).toDF("id", "level", *totals)
+    sums = (
+        F.expr(f"sum(IF(dst IS NULL OR levels[{lane}] = level, {total}, NULL)) AS {total}")
+        for lane, total in enumerate(totals)
+    )
     with Adjacency(edges) as adjacency:
-        step = adjacency.superstep(aggregates, any_due)
-        summed = last(adjacency.iterate(start, step, stride=LEVELS_PER_CHECKPOINT, limit=levels))
-    return summed.state.frame
+        step = adjacency.superstep([(F.max("level") + levels.step).alias("level"), *sums])
+        return adjacency.repeat(start, step, len(levels)).frame

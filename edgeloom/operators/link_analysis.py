@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.ranks import best_first
@@ -11,7 +11,7 @@ from edgeloom.operators.degrees import most_linked
 from edgeloom.operators.pagerank import ITERATIONS, Lane, Ranker, pagerank
 from edgeloom.operators.paths import breadth_first_tree
 from edgeloom.operators.propagation import spread
-from edgeloom.plans.adjacency import Adjacency, last, own, sent
+from edgeloom.plans.adjacency import Adjacency, own, sent
 from edgeloom.plans.ordering import top_per_group
 from edgeloom.plans.storage import materialize
 
@@ -42,7 +42,7 @@ def hubs_and_authorities(graph: Graph, iterations: int = ITERATIONS) -> DataFram
     if iterations < 1:
         raise ValueError(f"iterations must be positive, got {iterations}")
 
-    def received(score: str):
+    def received(score: str) -> Column:
         return F.coalesce(F.sum(sent(score)), F.lit(0.0))
 
     pairs = materialize(graph.pairs)
@@ -56,11 +56,7 @@ def hubs_and_authorities(graph: Graph, iterations: int = ITERATIONS) -> DataFram
         )
         for done in range(0, iterations, ITERATIONS_PER_RESCALE):
             steps = min(ITERATIONS_PER_RESCALE, iterations - done)
-            _, state = last(
-                outgoing.iterate(
-                    scores, lambda now: credit(endorse(now)), stride=steps, limit=steps, **sums
-                )
-            )
+            state = outgoing.repeat(scores, lambda now: credit(endorse(now)), steps, **sums)
             if previous:
                 previous.release()
             previous = state
@@ -114,7 +110,7 @@ def bow_tie_rank_shares(graph: Graph, iterations: int = ITERATIONS) -> DataFrame
         .agg(F.count("*").alias("vertices"), F.sum("pagerank").alias("rank"))
     )
     # There are at most five regions.
-    together = regions.agg(F.expr("collect_list(struct(*)) AS regions"), F.expr("sum(rank) AS total"))
+    together = regions.selectExpr("collect_list(struct(*)) AS regions", "sum(rank) AS total")
     return together.selectExpr("inline(regions)", "total").selectExpr(
         "region", "vertices", "rank / total AS rank_share"
     )

@@ -84,9 +84,9 @@ def detect_link_farms(
 
 def _rank_flows(graph: Graph) -> DataFrame:
     """``(id, pagerank, passed)``, where ``passed`` is what each out-edge added to its target."""
-    lane = Lane()
+    lane = Lane(remember=1)
     with Ranker(graph) as ranker:
-        _, state = last(ranker.iterate({"rank": lane}, ITERATIONS, remember=1))
+        _, state = last(ranker.iterate({"rank": lane}, ITERATIONS))
     out_degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("links"))
     rank = rescaled(state, "rank")
     passed = lane.damping * F.col(earlier("rank", 1)) / F.col("links") * rank / F.col("rank")

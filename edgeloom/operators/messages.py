@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, triplets
+from edgeloom.plans.adjacency import Adjacency
+from edgeloom.plans.joins import attach
 from edgeloom.plans.storage import materialize
 
 Merge = Callable[[Column], Column]
@@ -40,35 +42,42 @@ def pregel(
     superstep; later, only those that received something in the one before.
 
     Returns ``(id, state, last_change)``, where ``last_change`` is the last superstep, from 1,
-    that changed the state, or 0. A program that merely keeps the least or greatest value runs
-    faster through :func:`edgeloom.operators.propagation.spread`, which never moves the edges.
+    that changed the state, or 0.
+
+    The edges are placed once, and only those of sending vertices travel to meet their target's
+    state. A program that merely keeps the least or greatest value does not need that state, and
+    runs faster through :func:`edgeloom.operators.propagation.spread`.
     """
     if max_iter is not None and max_iter < 0:
         raise ValueError(f"max_iter must not be negative, got {max_iter}")
-    edges = materialize(graph.edges)
     start = {"state": initial, "last_change": F.lit(0), "_active": F.lit(True)}
     vertices = materialize(graph.vertices.withColumns(start))
+    with Adjacency(graph.edges.selectExpr("src", "dst", "struct(*) AS edge")) as adjacency:
+        scatter = adjacency.scatter()
+        for superstep in count(1) if max_iter is None else range(1, max_iter + 1):
+            packed = vertices.frame.selectExpr("id", "struct(*) AS vertex")
+            leaving = scatter(packed.where("vertex._active")).where("dst IS NOT NULL")
+            sending = attach(leaving, packed, "dst").selectExpr(
+                "vertex AS src", "edge", "dst_vertex AS dst"
+            )
+            updated = _receive(vertices.frame, _deliver(sending, send, merge), update, superstep)
+            previous, vertices = vertices, materialize(updated, active=F.count_if("_active"))
+            previous.release()
+            if not vertices.metrics["active"]:
+                break
+    return vertices.frame.select("id", "state", "last_change")
 
+
+def _receive(vertices: DataFrame, inboxes: DataFrame, update: Column, superstep: int) -> DataFrame:
     received = F.isnotnull("messages")
-    new_state = F.when(received, update).otherwise(F.col("state"))
-    for superstep in count(1) if max_iter is None else range(1, max_iter + 1):
-        sending = triplets(Graph(vertices.frame, edges.frame)).where("src._active")
-        unchanged = new_state.eqNullSafe(F.col("state"))
-        changes = {
-            "state": new_state,
-            "last_change": F.when(unchanged, F.col("last_change")).otherwise(superstep),
-            "_active": received,
-        }
-        inboxes = vertices.frame.join(_deliver(sending, send, merge), "id", "left")
-        updated = materialize(
-            inboxes.withColumns(changes).drop("msg", "messages"), active=F.count_if("_active")
-        )
-        vertices.release()
-        vertices = updated
-        if not vertices.metrics["active"]:
-            break
-    edges.release()
-    return vertices.frame.select("id", "state", "last_change")
+    state = F.when(received, update).otherwise(F.col("state"))
+    unchanged = state.eqNullSafe(F.col("state"))
+    changes = {
+        "state": state,
+        "last_change": F.when(unchanged, F.col("last_change")).otherwise(superstep),
+        "_active": received,
+    }
+    return vertices.join(inboxes, "id", "left").withColumns(changes).drop("msg", "messages")
 
 
 def _deliver(edge_triplets: DataFrame, send: Column, merge: Merge) -> DataFrame:

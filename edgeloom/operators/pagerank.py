@@ -29,20 +29,20 @@ ITERATIONS = 11
 RESET_PROBABILITY = 0.15
 DAMPINGS = (0.70, 0.75, 0.80, 0.85, 0.90, 0.95)
 
-ITERATIONS_PER_CHECKPOINT = 6
-
 
 @dataclass(frozen=True)
 class Lane:
     """One of several rankings that share their supersteps, each in a column of its own.
 
     ``weight`` names an edge attribute in proportion to which rank is divided. With an ``origin``,
-    rank starts and resets at that vertex alone, and is null wherever it has not arrived.
+    rank starts and resets at that vertex alone, and is null wherever it has not arrived. The ranks
+    of the last ``remember`` iterations are carried along as well; see :func:`earlier`.
     """
 
     damping: float = 1 - RESET_PROBABILITY
     weight: str | None = None
     origin: Column | None = None
+    remember: int = 0
 
     def __post_init__(self) -> None:
         if not 0 <= self.damping < 1:
@@ -74,11 +74,25 @@ def rescaled(state: Saved, name: str) -> Column:
     return F.col(name) / mean
 
 
-def damping_lanes(dampings: Sequence[float]) -> dict[str, Lane]:
+def damping_lanes(dampings: Sequence[float], remember: int = 0) -> dict[str, Lane]:
     """One lane per damping factor."""
     if not dampings or len({damping_value(damping) for damping in dampings}) < len(dampings):
         raise ValueError(f"dampings must be one or more different values, got {dampings}")
-    return {f"rank_{index}": Lane(float(damping)) for index, damping in enumerate(dampings)}
+    lanes = (Lane(float(damping), remember=remember) for damping in dampings)
+    return {f"rank_{index}": lane for index, lane in enumerate(lanes)}
+
+
+def ranks_by_damping(state: Saved, lanes: Mapping[str, Lane]) -> DataFrame:
+    """``(damping, id, pagerank)`` from a state with :func:`damping_lanes`."""
+    records = (
+        {
+            "damping": damping_literal(lane.damping),
+            "id": F.col("id"),
+            "pagerank": rescaled(state, name),
+        }
+        for name, lane in lanes.items()
+    )
+    return state.frame.select(one_row_each(records))
 
 
 class Ranker:
@@ -105,13 +119,10 @@ class Ranker:
         iterations: int | None,
         *,
         start: DataFrame | None = None,
-        remember: int = 0,
-        stride: int = ITERATIONS_PER_CHECKPOINT,
         **metrics: Column,
     ) -> Iterator[Progress]:
-        """Yield the raw ranks after every ``stride`` iterations, and after the last.
+        """Yield the raw ranks at every checkpoint, the last of them after ``iterations``.
 
-        The state also keeps the ranks of the ``remember`` iterations before; see :func:`earlier`.
         The sum of each rank column is measured under the column's name. ``start`` gives the
         vertices to begin with, and their ranks where it has a lane's column.
         """
@@ -122,19 +133,19 @@ class Ranker:
         for name, lane in lanes.items():
             first[name] = F.col(name) if name in start.columns else lane.first_rank()
             following[name] = lane.next_rank(name)
-            for back in range(1, remember + 1):
+            for back in range(1, lane.remember + 1):
                 first[earlier(name, back)] = F.expr("CAST(NULL AS double)")
                 following[earlier(name, back)] = own(earlier(name, back - 1))
         sums = {name: F.sum(name) for name in following}
         stays = None
-        if not remember and all(lane.origin is None for lane in lanes.values()):
+        if all(lane.origin is None and not lane.remember for lane in lanes.values()):
             # Whoever is linked to gets a message in every iteration, and needs nothing else.
             first["_unlinked"], following["_unlinked"] = F.lit(True), F.expr("count(dst) = 0")
             stays = F.col("_unlinked")
         aggregates = [value.alias(name) for name, value in following.items()]
         step = self.adjacency.superstep(aggregates, stays=stays)
         return self.adjacency.iterate(
-            start.withColumns(first), step, stride=stride, limit=iterations, **sums, **metrics
+            start.withColumns(first), step, limit=iterations, **sums, **metrics
         )
 
     def ranks(self, lanes: Mapping[str, Lane], iterations: int = ITERATIONS) -> DataFrame:
@@ -142,17 +153,6 @@ class Ranker:
         _, state = last(self.iterate(lanes, iterations))
         return state.frame.select("id", *(rescaled(state, name).alias(name) for name in lanes))
 
-    def sweep(
-        self, dampings: Sequence[float] = DAMPINGS, iterations: int = ITERATIONS
-    ) -> DataFrame:
-        """``(damping, id, pagerank)`` for all ``dampings``, in the supersteps of a single run."""
-        lanes = damping_lanes(dampings)
-        by_damping = one_row_each(
-            {"damping": damping_literal(lane.damping), "id": F.col("id"), "pagerank": F.col(name)}
-            for name, lane in lanes.items()
-        )
-        return self.ranks(lanes, iterations).select(by_damping)
-
 
 def pagerank(
     graph: Graph,
@@ -172,7 +172,7 @@ def pagerank(
     lane = Lane(1 - reset_prob, "weight" if weight else None)
     with Ranker(graph, weights) as ranker:
         ranks = ranker.ranks({"pagerank": lane}, iterations)
-    return with_attributes(ranks, graph)
+    return _with_attributes(ranks, graph)
 
 
 def pagerank_by_edge_set(
@@ -196,8 +196,9 @@ def damping_sweep(
     graph: Graph, dampings: Sequence[float] = DAMPINGS, iterations: int = ITERATIONS
 ) -> DataFrame:
     """``(damping, id, pagerank)``: every vertex ranked under each damping factor."""
+    lanes = damping_lanes(dampings)
     with Ranker(graph) as ranker:
-        return ranker.sweep(dampings, iterations)
+        return ranks_by_damping(last(ranker.iterate(lanes, iterations)).state, lanes)
 
 
 def converged_pagerank(
@@ -214,11 +215,11 @@ def converged_pagerank(
     start = graph.ids.withColumn("pagerank", F.lit(float(reset_prob)))
     rise = F.max(F.col("pagerank") / F.col(earlier("pagerank", 1)) - 1)
     with Ranker(graph) as ranker:
-        lanes = {"pagerank": Lane(1 - reset_prob)}
-        for done, state in ranker.iterate(lanes, None, start=start, remember=1, rise=rise):
+        lanes = {"pagerank": Lane(1 - reset_prob, remember=1)}
+        for done, state in ranker.iterate(lanes, None, start=start, rise=rise):
             if done * (state.metrics["rise"] or 0) <= tolerance / (1 + tolerance):
                 break
-    return with_attributes(_final_ranks(state), graph)
+    return _with_attributes(_final_ranks(state), graph)
 
 
 def resumable_pagerank(
@@ -289,7 +290,16 @@ def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def with_attributes(ranks: DataFrame, graph: Graph) -> DataFrame:
+def top_vertices(
+    graph: Graph, k: int = 10, iterations: int = ITERATIONS, reset_prob: float = RESET_PROBABILITY
+) -> DataFrame:
+    """:func:`top_ranked` of :func:`pagerank`, reading the attributes of the winners only."""
+    ranks = pagerank(graph, iterations, reset_prob)
+    winners = ranks.select("id", "pagerank").orderBy(*best_first()).take(k)
+    return top_ranked(ranks.where(F.col("id").isin([row["id"] for row in winners])), k)
+
+
+def _with_attributes(ranks: DataFrame, graph: Graph) -> DataFrame:
     """The vertex columns and then the others. Spark drops the join if no attribute is used."""
     scores = [name for name in ranks.columns if name != "id"]
     vertices = graph.vertices.drop(*scores)

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegralType
 from edgeloom.functions.rows import one_row_each
 from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.propagation import spread, spread_in_stages
-from edgeloom.plans.adjacency import Adjacency, last, own
+from edgeloom.plans.adjacency import Adjacency, own
 from edgeloom.plans.joins import attach
 from edgeloom.plans.savepoints import Savepoints
 from edgeloom.plans.storage import Saved
@@ -112,7 +112,7 @@ def hop_limited_costs(
         shifted = [own(later).alias(name) for name, later in pairwise(names)]
         cheapest = F.min(F.col(names[-1]) + F.coalesce("weight", F.lit(0))).alias(names[-1])
         step = adjacency.superstep([*shifted, cheapest])
-        _, state = last(adjacency.iterate(start, step, stride=8, limit=max_hops))
+        state = adjacency.repeat(start, step, max_hops)
     if source is not None and not state.rows:
         raise _unknown(source)
     by_limit = one_row_each(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
-from edgeloom.plans.adjacency import Adjacency, Progress, last, own, sent
+from edgeloom.plans.adjacency import Adjacency, Progress, last, own
 
 STEPS_PER_CHECKPOINT = 4
 
@@ -37,13 +37,11 @@ def spread_in_stages(
     """
     aggregates = []
     for name, offer in offers.items():
-        fresh = sent(F.when(F.expr(f"{age_of(name)} = 0"), offer))
-        best, held = (F.max if greatest else F.min)(fresh), own(name)
-        improved = F.coalesce(best > held if greatest else best < held, F.isnotnull(best))
-        aggregates += [
-            F.when(improved, best).otherwise(held).alias(name),
-            F.when(improved, 0).otherwise(own(age_of(name)) + 1).alias(age_of(name)),
-        ]
+        offered = F.when(F.expr(f"dst IS NOT NULL AND {age_of(name)} = 0"), offer)
+        held = own(name)
+        best = F.greatest(held, F.max(offered)) if greatest else F.least(held, F.min(offered))
+        age = F.when(best.eqNullSafe(held), own(age_of(name)) + 1).otherwise(0)
+        aggregates += [best.alias(name), age.alias(age_of(name))]
     active = F.expr(" OR ".join(f"{age_of(name)} = 0" for name in offers))
     reached = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in offers))
     first_ages = {

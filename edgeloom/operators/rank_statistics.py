@@ -1,4 +1,4 @@
-"""The shape of rank distributions. Each function takes a table with ``damping`` and ``pagerank``."""
+"""The shape of rank distributions. Each function takes a table of ``damping`` and ``pagerank``."""
 
 from __future__ import annotations
 

@@ -6,9 +6,9 @@ one, and all damping factors share the same supersteps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations, pairwise
-from typing import Any
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import chain, combinations, islice, pairwise
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from edgeloom.functions.ranks import (
     damping_literal,
     damping_value,
 )
-from edgeloom.functions.rows import one_row_each, summary_table
+from edgeloom.functions.rows import summary_table
 from edgeloom.graph import Graph
 from edgeloom.operators.pagerank import (
     DAMPINGS,
@@ -32,8 +32,10 @@ from edgeloom.operators.pagerank import (
     damping_lanes,
     damping_sweep,
     earlier,
+    ranks_by_damping,
     rescaled,
 )
+from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Progress, last
 from edgeloom.plans.ordering import positions, top_per_group
 from edgeloom.plans.storage import Saved
 
@@ -42,11 +44,17 @@ MAX_ITERATIONS = 19
 # Smaller movements of a rank count as none.
 NOISE = 1e-9
 
-ITERATIONS_PER_LOOK = 5
-
 TopList = list[tuple[Any, float]]
 
 
+class Tuning(NamedTuple):
+    """The listing of :func:`ranking_stability`, its stable iteration if any, and a sweep."""
+
+    listing: DataFrame
+    stable_iteration: int | None
+    sweep: DataFrame
+
+
 def ranking_stability(
     graph: Graph,
     k: int = 10,
@@ -58,34 +66,37 @@ def ranking_stability(
     Returns ``iteration``, ``position``, the vertex columns, ``pagerank`` and ``is_stable``, which
     is true on the rows of the repeating iteration only. The order may still change later on.
     """
+    lanes = {"pagerank": Lane(1 - reset_prob, remember=STEPS_PER_CHECKPOINT - 1)}
     with Ranker(graph) as ranker:
-        return search_stable_top(ranker, k, max_iter, reset_prob)[0]
+        return _list_until_stable(graph, ranker.iterate(lanes, max_iter), k, max_iter)[0]
 
 
-def search_stable_top(
+def stability_and_sweep(
     ranker: Ranker,
     k: int = 10,
     max_iter: int = MAX_ITERATIONS,
-    reset_prob: float = RESET_PROBABILITY,
-) -> tuple[DataFrame, int | None]:
-    """:func:`ranking_stability` on placed edges, together with the stable iteration, if any."""
-    rows, previous, stable = [], None, None
-    for iteration, tops in _top_lists(ranker, {"pagerank": Lane(1 - reset_prob)}, k, max_iter):
-        top = tops["pagerank"]
-        repeats = _ids(top) == previous
-        rows += [(iteration, place, *entry, repeats) for place, entry in enumerate(top, start=1)]
-        if repeats:
-            stable = iteration
-            break
-        previous = _ids(top)
+    dampings: Sequence[float] = DAMPINGS,
+    sweep_iterations: int = ITERATIONS,
+) -> Tuning:
+    """:func:`ranking_stability` and a damping sweep in shared supersteps.
 
-    vertices = ranker.graph.vertices.drop("pagerank")
-    id_type = vertices.schema["id"].dataType.simpleString()
-    schema = f"iteration int, position int, id {id_type}, pagerank double, is_stable boolean"
-    listing = summary_table(vertices.sparkSession, rows, schema)
-    listed = vertices.where(F.col("id").isin(list({row[2] for row in rows})))
-    columns = ["iteration", "position", *vertices.columns, "pagerank", "is_stable"]
-    return listing.join(listed, "id").select(columns), stable
+    The search goes on alone only if the sweep ends before the top has settled.
+    """
+    watched = {"pagerank": Lane(remember=STEPS_PER_CHECKPOINT - 1)}
+    swept = damping_lanes(dampings)
+    shared = ranker.iterate(watched | swept, sweep_iterations)
+    seen: list[Progress] = []
+
+    def run() -> Iterator[Progress]:
+        for progress in shared:
+            seen.append(progress)
+            yield progress
+        start = seen[-1].state.frame.select("id", "pagerank")
+        for more, state in ranker.iterate(watched, max_iter - sweep_iterations, start=start):
+            yield Progress(sweep_iterations + more, state)
+
+    listing, stable = _list_until_stable(ranker.graph, run(), k, max_iter)
+    return Tuning(listing, stable, ranks_by_damping(last(chain(seen, shared)).state, swept))
 
 
 def stability_by_damping(
@@ -93,9 +104,9 @@ def stability_by_damping(
 ) -> DataFrame:
     """``(damping, stable_iteration, last_change)``: when the top ``k`` first repeats, and when it
     last differs from the iteration before. Either is null if that never happens."""
-    lanes = damping_lanes(dampings)
+    lanes = damping_lanes(dampings, remember=STEPS_PER_CHECKPOINT - 1)
     with Ranker(graph) as ranker:
-        history = list(_top_lists(ranker, lanes, k, max_iter))
+        history = list(_top_lists(ranker.iterate(lanes, max_iter), lanes, k))
     rows = []
     for name, lane in lanes.items():
         repeats = {
@@ -117,7 +128,7 @@ def convergence_trace(
     ``total_rank`` falls short of the number of vertices by what has leaked at dead ends.
     """
     changes = {}
-    for back in range(ITERATIONS_PER_LOOK):
+    for back in range(STEPS_PER_CHECKPOINT):
         moved = f"abs({earlier('pagerank', back)} - {earlier('pagerank', back + 1)})"
         change = f"IF({moved} < {NOISE}, 0D, {moved})"
         changes[f"mean_change_{back}"] = F.expr(f"avg({change})")
@@ -125,13 +136,8 @@ def convergence_trace(
 
     rows = []
     with Ranker(graph) as ranker:
-        for done, state in ranker.iterate(
-            {"pagerank": Lane(1 - reset_prob)},
-            iterations,
-            remember=ITERATIONS_PER_LOOK,
-            stride=ITERATIONS_PER_LOOK,
-            **changes,
-        ):
+        lanes = {"pagerank": Lane(1 - reset_prob, remember=STEPS_PER_CHECKPOINT)}
+        for done, state in ranker.iterate(lanes, iterations, **changes):
             if not state.rows:
                 break
             for iteration in range(len(rows) + 1, done + 1):
@@ -199,16 +205,38 @@ def rank_agreement(
     return side_by_side.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
 
 
+def _list_until_stable(
+    graph: Graph, run: Iterable[Progress], k: int, max_iter: int
+) -> tuple[DataFrame, int | None]:
+    rows, previous, stable = [], None, None
+    for iteration, tops in islice(_top_lists(run, ["pagerank"], k), max_iter):
+        top = tops["pagerank"]
+        repeats = _ids(top) == previous
+        rows += [(iteration, place, *entry, repeats) for place, entry in enumerate(top, start=1)]
+        if repeats:
+            stable = iteration
+            break
+        previous = _ids(top)
+
+    vertices = graph.vertices.drop("pagerank")
+    id_type = vertices.schema["id"].dataType.simpleString()
+    schema = f"iteration int, position int, id {id_type}, pagerank double, is_stable boolean"
+    listing = summary_table(vertices.sparkSession, rows, schema)
+    listed = vertices.where(F.col("id").isin(list({row[2] for row in rows})))
+    columns = ["iteration", "position", *vertices.columns, "pagerank", "is_stable"]
+    return listing.join(listed, "id").select(columns), stable
+
+
 def _top_lists(
-    ranker: Ranker, lanes: Mapping[str, Lane], k: int, iterations: int
+    run: Iterable[Progress], lanes: Collection[str], k: int
 ) -> Iterator[tuple[int, dict[str, TopList]]]:
     """Yield each iteration, from 1, with the ``k`` best ``(id, pagerank)`` of every lane."""
-    if k < 1 or iterations < 1:
-        raise ValueError(f"k and the iteration limit must be positive, got {k} and {iterations}")
+    if k < 1:
+        raise ValueError(f"k must be positive, got {k}")
     seen = 0
-    for done, state in ranker.iterate(
-        lanes, iterations, remember=ITERATIONS_PER_LOOK - 1, stride=ITERATIONS_PER_LOOK
-    ):
+    for done, state in run:
+        if done == seen:
+            continue
         columns = [earlier(name, back) for name in lanes for back in range(done - seen)]
         tops = _top_of_each(state, columns, k)
         for iteration in range(seen + 1, done + 1):

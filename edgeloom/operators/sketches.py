@@ -30,7 +30,7 @@ def approx_distinct_linkers(edges: DataFrame, precision: int = LINKER_PRECISION)
 
 
 def heavy_vertices(edges: DataFrame, share: float = 0.003) -> DataFrame:
-    """``(side, id, link_count)`` for the ids on at least ``share`` of the rows of ``src`` or ``dst``.
+    """``(side, id, link_count)`` for the ids that make up at least ``share`` of ``src`` or ``dst``.
 
     A frequent-items summary proposes at most 2 / ``share`` ids per side, among them every heavy
     one, and a second scan counts just those. Neither scan shuffles the edges.

@@ -62,5 +62,5 @@ def mutual_follows(graph: Graph) -> DataFrame:
 def rank_by_relationship(graph: Graph) -> DataFrame:
     """``(relationship, id, pagerank)``: everyone ranked on the friend and on the follow edges."""
     kinds = {kind: F.col("relationship") == kind for kind in (FRIEND, FOLLOW)}
-    ranks = pagerank_by_edge_set(graph, kinds).unpivot("id", list(kinds), "relationship", "pagerank")
+    ranks = pagerank_by_edge_set(graph, kinds).unpivot("id", None, "relationship", "pagerank")
     return ranks.select("relationship", "id", "pagerank")

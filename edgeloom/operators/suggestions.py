@@ -46,7 +46,7 @@ def _count_paths(paths: DataFrame) -> DataFrame:
 
 
 def _counts_without_hubs(friends: DataFrame) -> DataFrame:
-    """Every list of friends is short, so lists travel whole and are unpacked where they are used."""
+    """Every list of friends is short, so it travels whole and is unpacked where it is used."""
     lists = friends.groupBy("src").agg(F.collect_list("dst").alias("others"))
     paths = (
         lists.selectExpr("src", "others", "explode(array_append(others, src)) AS id")

@@ -21,7 +21,7 @@ SAMPLE_GROWTH = 8
 
 
 class Neighbours:
-    """The pairs of different vertices that ``edges`` joins, in any direction and any number of times.
+    """The pairs of different vertices that ``edges`` joins, in any direction and however often.
 
     ``degrees`` is ``(id, degree)``. ``pairs`` has each pair once, with the lower-degree end as
     ``id`` and the other as ``other``; ``outward`` and ``inward`` tell in which directions it is

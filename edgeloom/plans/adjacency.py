@@ -20,7 +20,8 @@ from edgeloom.plans.storage import Saved, checkpoint, materialize
 
 EDGES_PER_PARTITION = 2_000_000
 LONGEST_LIST = 250_000
-SHORTEST_SPLIT_LIST = 64
+SHORTEST_SPLIT_LIST = 20_000
+STEPS_PER_CHECKPOINT = 6
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -67,7 +68,7 @@ class Adjacency:
         sums = {"out_degree": F.expr("count(1)"), **{f"out_{n}": F.sum(n) for n in totals}}
 
         edges = edges.withColumnRenamed("src", "id")
-        self._lists = self._group(edges, sums) if is_small(edges) else self._place(edges, sums)
+        self._lists = self._place_small(edges, sums) or self._place(edges, sums)
         self._sorted_lists = self._lists.frame.persist().hint("merge")
 
     def __enter__(self) -> Adjacency:
@@ -83,11 +84,6 @@ class Adjacency:
         if self._hubs:
             self._hubs.release()
 
-    @property
-    def edge_count(self) -> int:
-        """The number of edges."""
-        return self._lists.metrics["edges"] or 0
-
     @property
     def lists(self) -> DataFrame:
         """The stored lists: ``id``, the array ``targets``, the totals and, with hubs, ``shard``."""
@@ -143,7 +139,13 @@ class Adjacency:
         return lambda state: scatter(state).groupBy(receiver).agg(*aggregates)
 
     def iterate(
-        self, state: DataFrame, step: Step, *, stride: int, limit: int | None, **metrics: Column
+        self,
+        state: DataFrame,
+        step: Step,
+        *,
+        limit: int | None = None,
+        stride: int = STEPS_PER_CHECKPOINT,
+        **metrics: Column,
     ) -> Iterator[Progress]:
         """Apply ``step`` up to ``limit`` times, with a checkpoint after every ``stride`` steps.
 
@@ -161,12 +163,29 @@ class Adjacency:
             done, previous, state = done + steps, saved, saved.frame
             yield Progress(done, saved)
 
+    def repeat(self, state: DataFrame, step: Step, times: int, **metrics: Column) -> Saved:
+        """The state after applying ``step`` a fixed number of ``times``."""
+        return last(self.iterate(state, step, limit=times, **metrics)).state
+
+    def _longest_list(self, edge_count: int) -> int:
+        half_share = math.ceil(edge_count / (2 * self.partitions))
+        return max(SHORTEST_SPLIT_LIST, min(LONGEST_LIST, half_share))
+
+    def _place_small(self, edges: DataFrame, sums: dict[str, Column]) -> Saved | None:
+        """Group edges that one task could hold without counting them first; give up on a hub."""
+        if not is_small(edges):
+            return None
+        lists = self._group(edges, sums)
+        if not lists.rows or lists.metrics["longest"] <= self._longest_list(lists.metrics["edges"]):
+            return lists
+        lists.release()
+        return None
+
     def _place(self, edges: DataFrame, sums: dict[str, Column]) -> Saved:
         """Choose the partition count from the number of edges, and deal hubs' edges to shards."""
         stored = materialize(edges)
         self.partitions = max(self.partitions, math.ceil(stored.rows / EDGES_PER_PARTITION))
-        half_share = math.ceil(stored.rows / (2 * self.partitions))
-        longest = max(SHORTEST_SPLIT_LIST, min(LONGEST_LIST, half_share))
+        longest = self._longest_list(stored.rows)
         hubs = materialize(
             stored.frame.groupBy("id")
             .agg(*(total.alias(name) for name, total in sums.items()))
@@ -203,7 +222,8 @@ class Adjacency:
             )
             .sortWithinPartitions(*self._keys)
         )
-        return checkpoint(lists, self.partitions, edges=F.expr("sum(size(targets))"))
+        length = F.size("targets")
+        return checkpoint(lists, self.partitions, edges=F.sum(length), longest=F.max(length))
 
     def _unpack(self, targets: Column) -> Column:
         if self._attributes:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom import graph as graphs
 from edgeloom.jobs.launcher import run_job
+from edgeloom.plans.storage import scratch_path
 from edgeloom.queries.shared_sql import LINK_GRAPH, SOCIAL_GRAPH, WEIGHTED_GRAPH
 from edgeloom.sources.tables import (
     read_link_graph,
@@ -70,7 +71,7 @@ FROM e JOIN v a ON a.id = src JOIN v b ON b.id = dst"""
 def social_graph_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the ``social-graph`` job: preview the graph and return its vertices and edges."""
     inputs = {name: table_path(sf_dir, name) for name in ("people", "relationships")}
-    return run_job(spark, "social-graph", **inputs)
+    return run_job(spark, "social-graph", **inputs, output=scratch_path(spark, "social-graph"))
 
 
 SOCIAL_ELEMENTS_SQL = f"""

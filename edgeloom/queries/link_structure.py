@@ -167,10 +167,12 @@ def approx_similar_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Such a pair shares five targets or more, so it also shares one that is not the centre.
 SIMILAR_ARTICLES_SQL = f"""
 WITH {SIMPLE_LINK_GRAPH}, {CENTRE},
-lists AS MATERIALIZED (SELECT src, list(dst) AS targets FROM simple GROUP BY src HAVING count(*) >= 5),
+lists AS MATERIALIZED (
+    SELECT src, list(dst) AS targets FROM simple GROUP BY src HAVING count(*) >= 5),
 others AS (FROM simple WHERE src IN (SELECT src FROM lists) AND dst NOT IN (FROM centre)),
 overlapping AS (
-    SELECT a.src AS id_a, b.src AS id_b FROM others a JOIN others b ON a.dst = b.dst AND a.src < b.src
+    SELECT a.src AS id_a, b.src AS id_b
+    FROM others a JOIN others b ON a.dst = b.dst AND a.src < b.src
     GROUP BY ALL HAVING count(*) >= 4)
 SELECT id_a, id_b,
        len(list_intersect(a.targets, b.targets)) / list_unique(a.targets || b.targets) AS jaccard

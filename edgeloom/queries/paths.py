@@ -52,7 +52,8 @@ def cost_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The least costs as labelled sentences, in id order."""
     graph, source = _graph_and_source(spark, sf_dir)
     costs = paths.shortest_path_costs(graph, source)
-    return reports.cost_report(costs, read_table(spark, sf_dir, "node_labels"), source).orderBy("id")
+    labels = read_table(spark, sf_dir, "node_labels")
+    return reports.cost_report(costs, labels, source).orderBy("id")
 
 
 def cost_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,8 +63,8 @@ def cost_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 COST_REPORT_SQL = f"""
 WITH RECURSIVE {_LABELLED}
-SELECT *,
-       'Minimum cost to get from ' || source_label || ' to ' || target_label || ' is ' || cost AS line
+SELECT *, 'Minimum cost to get from ' || source_label || ' to ' || target_label
+              || ' is ' || cost AS line
 FROM labelled"""
 
 
@@ -71,7 +72,8 @@ def path_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cheapest routes as labelled sentences, in id order."""
     graph, source = _graph_and_source(spark, sf_dir)
     routes = paths.shortest_paths(graph, source)
-    return reports.path_report(routes, read_table(spark, sf_dir, "node_labels"), source).orderBy("id")
+    labels = read_table(spark, sf_dir, "node_labels")
+    return reports.path_report(routes, labels, source).orderBy("id")
 
 
 def path_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ STORED_RANKS_SQL = f"WITH {STORED_RANKS} SELECT damping, pagerank FROM ranks"
 
 def write_rank_distributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the ranks out as text, and count each value in the files that were written."""
-    folder = rank_files.write_rank_distributions(_ranks(spark, sf_dir), scratch_path(spark, "ranks"))
+    output = scratch_path(spark, "ranks")
+    folder = rank_files.write_rank_distributions(_ranks(spark, sf_dir), output)
     written = rank_files.read_rank_distributions(spark, folder)
     return written.groupBy("damping", "pagerank").agg(F.count("*").alias("copies"))
 

@@ -19,7 +19,8 @@ from edgeloom.sources.tables import read_link_graph
 _SWEPT = f"{LINK_GRAPH}, {page_ranks('ranks', dampings=SWEEP)}"
 _PLACED = f"""{_SWEPT},
 placed AS MATERIALIZED (
-    SELECT damping, id, row_number() OVER (PARTITION BY damping {BEST_FIRST}) AS place FROM ranks)"""
+    SELECT damping, id, row_number() OVER (PARTITION BY damping {BEST_FIRST}) AS place
+    FROM ranks)"""
 
 
 def ranking_stability(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ PAGERANK_SQL = f"WITH RECURSIVE {_RANKED} SELECT id, name, pagerank FROM ranked
 
 def top_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most important articles."""
-    return ranks.top_ranked(pagerank(spark, sf_dir))
+    return ranks.top_vertices(read_link_graph(spark, sf_dir))
 
 
 TOP_RANKED_SQL = f"""

@@ -121,7 +121,7 @@ def page_ranks(
 
 
 def least_costs(name: str = "costs", origins: str = "source", edges: str = "e") -> str:
-    """``<name>(origin, id, cost, hops, path)``: the best route from each origin to what it reaches."""
+    """``<name>(origin, id, cost, hops, path)``: the best routes from each origin."""
     return f"""
 {name}(origin, id, cost, hops, path) USING KEY (origin, id) AS (
     SELECT id, id, 0::BIGINT, 0, [id] FROM {origins}
@@ -132,7 +132,8 @@ def least_costs(name: str = "costs", origins: str = "source", edges: str = "e")
         JOIN {edges} arc ON arc.src = here.id
         LEFT JOIN recurring.{name} known ON known.origin = here.origin AND known.id = arc.dst
         WHERE known.cost IS NULL OR total < known.cost
-        QUALIFY row_number() OVER (PARTITION BY here.origin, arc.dst ORDER BY total, longer) = 1))"""
+        QUALIFY row_number() OVER (
+            PARTITION BY here.origin, arc.dst ORDER BY total, longer) = 1))"""
 
 
 def least_labels(name: str, start: str, edges: str) -> str:

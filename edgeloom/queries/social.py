@@ -65,7 +65,8 @@ shared AS (
     SELECT a.src AS id, b.dst AS candidate, count(*) AS common_friends
     FROM friends a JOIN friends b ON a.dst = b.src AND a.src <> b.dst GROUP BY ALL)
 SELECT id,
-       (row_number() OVER (PARTITION BY id ORDER BY common_friends DESC, candidate))::INT AS position,
+       (row_number() OVER (PARTITION BY id ORDER BY common_friends DESC, candidate))::INT
+           AS position,
        candidate, common_friends
 FROM shared ANTI JOIN friends ON src = id AND dst = candidate
 QUALIFY position <= 10"""
@@ -97,7 +98,7 @@ def core_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def label_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Communities from five steps of everyone adopting the most common label among their friends."""
+    """Communities from five steps of everyone adopting the commonest label among their friends."""
     return communities.label_communities(_friend_graph(spark, sf_dir))
 
 

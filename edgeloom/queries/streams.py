@@ -102,7 +102,8 @@ def stream_shortest_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 FINAL_COSTS_SQL = f"""
-WITH RECURSIVE {WEIGHTED_GRAPH}, {least_costs()} SELECT id, cost FROM v LEFT JOIN costs USING (id)"""
+WITH RECURSIVE {WEIGHTED_GRAPH}, {least_costs()}
+SELECT id, cost FROM v LEFT JOIN costs USING (id)"""
 
 
 def stream_friend_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ class ShortestCosts(BatchConsumer):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         batch = batch.where("src IS NOT NULL AND dst IS NOT NULL")
-        usable = batch.where(is_usable("weight")).selectExpr("src", "dst", "bigint(weight) AS weight")
-        self.edges.upsert(usable.distinct(), version)
+        weighted = batch.selectExpr("src", "dst", "bigint(weight) AS weight")
+        self.edges.upsert(weighted.where(is_usable("weight")).distinct(), version)
 
         stored = self.costs.read(version - 1)
         ends = batch.selectExpr("stack(2, src, 0, dst, 1) AS (id, age)", "bigint(NULL) AS cost")

@@ -70,8 +70,8 @@ class InDegrees(LinkState):
             .where("move <> 0")
         )
         stored = self.counts.read(version - 1, keys=moves.select("dst"))
-        moved = moves.join(stored, "dst", "left")
-        self.counts.upsert(moved.selectExpr("dst", "coalesce(in_degree, 0) + move AS in_degree"), version)
+        in_degree = F.expr("coalesce(in_degree, 0) + move AS in_degree")
+        self.counts.upsert(moves.join(stored, "dst", "left").select("dst", in_degree), version)
 
     def result(self) -> DataFrame:
         """``(dst, in_degree)`` for the targets with at least one live link."""

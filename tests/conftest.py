@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from edgeloom.plans import adjacency
 from edgeloom.plans.storage import session_settings
 from edgeloom.session import build_session
 
@@ -33,7 +34,8 @@ def tables() -> str:
 
 
 @pytest.fixture
-def nothing_is_small(spark):
+def nothing_is_small(spark, monkeypatch):
     """Make tiny inputs take the paths of large ones: no broadcasts, and hubs are split."""
+    monkeypatch.setattr(adjacency, "SHORTEST_SPLIT_LIST", 64)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

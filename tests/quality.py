@@ -44,8 +44,8 @@ def core_numbers(rows, database):
 
 
 def approx_rank_quantiles(rows, database):
-    sql = f"WITH {STORED_RANKS} SELECT damping, list(pagerank ORDER BY pagerank) FROM ranks GROUP BY 1"
-    ranks = dict(database.sql(sql).fetchall())
+    in_order = "SELECT damping, list(pagerank ORDER BY pagerank) FROM ranks GROUP BY damping"
+    ranks = dict(database.sql(f"WITH {STORED_RANKS} {in_order}").fetchall())
     assert len(rows) == len({(row["damping"], row["pct"]) for row in rows}) == 5 * len(ranks)
     for row in rows:
         values, share = ranks[row["damping"]], row["pct"] / 100
@@ -179,7 +179,8 @@ def age_inference(rows, database):
 def relationship_classifier(rows, database):
     kinds = database.sql(
         f"""WITH {SOCIAL_GRAPH}
-            SELECT src, dst, list(DISTINCT relationship) FILTER (relationship IN ('friend', 'follow'))
+            SELECT src, dst,
+                   list(DISTINCT relationship) FILTER (relationship IN ('friend', 'follow'))
             FROM e WHERE src <> dst GROUP BY src, dst"""
     ).fetchall()
     assert len(rows) == len(kinds)

@@ -21,7 +21,7 @@ CIRCLE_EDGES = [tuple(pair) for pair in ("ab", "bc", "cb", "fc", "ef", "ed", "da
 
 
 def graph_of(spark, edges, ids=None, weight: str = "int") -> Graph:
-    """A graph of ``(src, dst)`` or ``(src, dst, weight)``; by default its ids are the edges' ends."""
+    """A graph of ``(src, dst)`` or ``(src, dst, weight)``; its ids default to the edges' ends."""
     ids = sorted({end for edge in edges for end in edge[:2]}) if ids is None else list(ids)
     kind = "string" if ids and isinstance(ids[0], str) else "bigint"
     weighted = [edge if len(edge) == 3 else (*edge, 1) for edge in edges]

@@ -56,11 +56,11 @@ def test_the_cost_report_from_the_command_line(spark, store, tmp_path, capsys):
     ]
 
 
-def test_the_social_graph_job_needs_its_key_columns(spark, store):
+def test_the_social_graph_job_needs_its_key_columns(spark, store, tmp_path):
     people = store("people", [("a", "Ann", 3)], "id string, name string, age int")
     relationships = store("relationships", [("a",)], "src string")
     with pytest.raises(ValueError, match="dst"):
-        run_job(spark, "social-graph", people=people, relationships=relationships)
+        run_job(spark, "social-graph", people=people, relationships=relationships, output=tmp_path)
 
 
 def test_link_ranking_reports_and_its_files_feed_the_statistics_job(spark, dump, capsys):

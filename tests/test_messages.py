@@ -46,7 +46,8 @@ def test_only_receivers_send_again(spark, nothing_is_small):
 def test_the_maximum_reaches_every_vertex_of_a_cycle(spark):
     values = propagate_max(valued(spark, VALUES, VALUE_EDGES), "value")
     assert keyed(values) == {1: 9, 2: 9, 3: 9, 4: 9}
-    assert rows(max_value_report(values, "value")) == [(9, 4, "9 is the maximum value in the graph")]
+    report = max_value_report(values, "value")
+    assert rows(report) == [(9, 4, "9 is the maximum value in the graph")]
 
 
 def test_values_flow_only_forward_and_extremes_are_ordinary(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.propagation import spread_in_stages
 from edgeloom.plans import files
-from edgeloom.plans.adjacency import Adjacency, last, own, sent
+from edgeloom.plans.adjacency import Adjacency, own, sent
 from edgeloom.plans.joins import lookup, tiled_join
 from edgeloom.plans.ordering import positions, running_total, top_per_group
 from edgeloom.plans.savepoints import Savepoints
@@ -82,19 +82,22 @@ def test_a_superstep_shuffles_only_combined_messages(spark):
     graph = graph_of(spark, hub_edges(1))
     with Adjacency(graph.pairs) as adjacency:
         step = adjacency.superstep([F.sum(sent("n")).alias("n")])
-        _, state = last(adjacency.iterate(graph.ids.selectExpr("id", "1L AS n"), step, stride=1, limit=1))
+        state = adjacency.repeat(graph.ids.selectExpr("id", "1L AS n"), step, 1)
         plan = plan_of(step(state.frame))
     assert plan.count("Exchange") == 1 and "partial_sum" in plan
 
 
-def test_hubs_and_copies_of_one_edge_are_cut_into_shards(spark, nothing_is_small):
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+def test_hubs_and_copies_of_one_edge_are_sharded(spark, nothing_is_small, broadcast_threshold):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     edges = hub_edges(2, vertices=600) + [(5, 6, 2)] * 900
     graph = graph_of(spark, edges)
     with Adjacency(graph.edges, ["weight"]) as adjacency:
         lists = adjacency.lists.selectExpr("spark_partition_id()", "size(targets)").collect()
         assert rows(adjacency.edges) == sorted(edges)
-        aggregates = [F.count("dst"), F.count_if(F.isnull("dst")), own("out_degree"), own("out_weight")]
-        seen = keyed(adjacency.superstep(aggregates)(graph.ids))
+        counts = [F.count("dst"), F.count_if(F.isnull("dst"))]
+        step = adjacency.superstep([*counts, own("out_degree"), own("out_weight")])
+        seen = keyed(step(graph.ids))
 
     per_partition = Counter()
     for partition, size in lists:

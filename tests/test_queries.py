@@ -17,6 +17,7 @@ from edgeloom.queries import (
     streams,
     text_dumps,
 )
+from edgeloom.queries.__main__ import catalogue, main
 from tests import quality
 from tests.compare import assert_matches_sql, connect
 
@@ -132,3 +133,13 @@ def test_query_equals_its_sql(spark, tables, database, query):
 def test_query_is_good_enough(spark, tables, database, query):
     check = getattr(quality, query.__name__)
     check(query(spark, tables).toArrow().to_pylist(), database)
+
+
+def test_every_query_is_checked_here():
+    assert set(catalogue().values()) == {*EXACT, *CHECKED_BY_BRUTE_FORCE}
+
+
+def test_a_query_runs_from_the_command_line(spark, tables, database, tmp_path):
+    main(["max_value", tables, "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "max_value"))
+    assert_matches_sql(stored, database, propagation.MAX_VALUE_SQL)

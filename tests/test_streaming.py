@@ -83,7 +83,7 @@ def test_late_and_repeated_changes_and_a_crash_between_two_tables(spark, tmp_pat
     assert keyed(restarted().result()) == {"x": 2, "y": 1}
 
 
-def test_a_late_change_loses_to_the_newest_of_several_stored_ones(spark, tmp_path, nothing_is_small):
+def test_a_late_change_loses_to_the_newest_stored_one(spark, tmp_path, nothing_is_small):
     pairs = [(str(n), "x") for n in range(20)]
     consumer = LinkState(str(tmp_path), table(spark, pairs, "src string, dst string"))
     for version, (minute, op) in enumerate([(1, "add"), (9, "add"), (5, "remove")], start=1):

@@ -47,7 +47,8 @@ def test_triangles_and_shared_linkers_around_a_hub(spark, nothing_is_small):
 def test_the_triangle_sample_grows_until_it_is_precise(spark, monkeypatch):
     monkeypatch.setattr(triangles, "FIRST_SAMPLE_PAIRS", 300)
     cliques = [(a + n, b + n) for n in range(0, 3000, 5) for a, b in combinations(range(5), 2)]
-    estimate = triangles.approx_triangle_count(graph_of(spark, cliques), relative_error=0.04).first()
+    graph = graph_of(spark, cliques)
+    estimate = triangles.approx_triangle_count(graph, relative_error=0.04).first()
     assert estimate["wedges"] == 18_000
     assert estimate["triangles"] == pytest.approx(6_000, rel=0.1)
 
