@@ -27,7 +27,7 @@ def embed_vertices(
     )
     # Dividing at the sender alone differs from symmetric normalisation only in vector lengths.
     mix = [F.expr(f"sum({axis} / (out_degree + 1)) AS {axis}") for axis in axes]
-    with Adjacency(both_ways(graph.undirected_pairs())) as adjacency:
+    with Adjacency(both_ways(graph.undirected_pairs()), message_bytes=8 * dimensions) as adjacency:
         start = adjacency.lists.select("id").distinct().selectExpr("id", *noise)
         state = adjacency.repeat(start, adjacency.superstep(mix), iterations)
     length = "sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")"

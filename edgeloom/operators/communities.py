@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.operators.components import connected_components, random_labels
 from edgeloom.plans.adjacency import Adjacency
-from edgeloom.plans.joins import attach, lookup
-from edgeloom.plans.storage import materialize
-
-log = logging.getLogger(__name__)
+from edgeloom.plans.joins import lookup
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -62,109 +55,3 @@ def label_communities(graph: Graph, iterations: int = 5) -> DataFrame:
         state = adjacency.repeat(start, step, iterations)
     sizes = state.frame.groupBy("community").agg(F.count("*").alias("members"))
     return lookup(state.frame, sizes, "community")
-
-
-def modularity(pairs: DataFrame, communities: DataFrame) -> float:
-    """The modularity of ``(id, community)`` on undirected ``pairs``, each listed once."""
-    ends = attach(pairs, communities.select("id", "community"), "src", "dst").selectExpr(
-        "explode(array(src_community, dst_community)) AS community",
-        "src_community = dst_community AS inside",
-    )
-    totals = ends.groupBy("community").agg(
-        F.count_if("inside").alias("inside"), F.count("*").alias("ends")
-    )
-    score = "sum(inside) / sum(ends) - sum(pow(ends, 2)) / pow(sum(ends), 2)"
-    return totals.selectExpr(score).first()[0] or 0.0
-
-
-def modularity_communities(
-    graph: Graph, moves_per_level: int = 6, min_gain: float = 0.02
-) -> tuple[DataFrame, float]:
-    """``(id, community)`` by the Louvain method, and the modularity reached.
-
-    Vertices move to the neighbouring community that suits them best; then the communities are
-    contracted to vertices and move in turn, until a level gains less than ``min_gain`` (Blondel et
-    al., "Fast unfolding of communities in large networks", 2008). Simultaneous moves can leave a
-    community in pieces, so each connected piece becomes a community, named by its smallest id.
-    """
-    pairs = materialize(graph.undirected_pairs())
-    membership = random_labels(graph.ids)
-    edges = both_ways(
-        attach(pairs.frame, membership, "src", "dst").selectExpr(
-            "src_label AS src", "dst_label AS dst", "1L AS weight"
-        )
-    )
-    while pairs.rows:
-        with Adjacency(edges, ["weight"]) as adjacency:
-            moved, gain = _move_vertices(adjacency, 2 * pairs.rows, moves_per_level, min_gain)
-            membership = lookup(membership, moved.toDF("label", "moved"), "label", "left")
-            membership = membership.selectExpr("id", "coalesce(moved, label) AS label")
-            if gain < min_gain:
-                break
-            edges = materialize(
-                attach(adjacency.edges, moved, "src", "dst")
-                .groupBy(F.col("src_community").alias("src"), F.col("dst_community").alias("dst"))
-                .agg(F.sum("weight").alias("weight"))
-            ).frame
-
-    inside = attach(pairs.frame, materialize(membership).frame, "src", "dst").where(
-        "src_label = dst_label"
-    )
-    pieces = connected_components(Graph(graph.ids, materialize(inside.select("src", "dst")).frame))
-    communities = materialize(pieces.selectExpr("id", "component AS community")).frame
-    reached = modularity(pairs.frame, communities)
-    pairs.release()
-    return communities, reached
-
-
-def _move_vertices(
-    adjacency: Adjacency, ends: int, moves: int, min_gain: float
-) -> tuple[DataFrame, float]:
-    """One level: the best ``(id, community)`` seen, and its gain over every vertex being alone.
-
-    Each superstep scores the communities that it starts from as a by-product. Vertices may move
-    only to a smaller label in one superstep and only to a larger one in the next, which keeps
-    neighbours from swapping places for ever.
-    """
-    strengths = adjacency.lists.groupBy("id").agg(F.max("out_weight").alias("strength"))
-    state = strengths.selectExpr("id", "strength", "id AS community")
-    scatter = adjacency.scatter()
-    score = F.expr(f"sum(own_links / {ends}D - strength / {ends}D * own_total / {ends}D)")
-    history = []
-    for move in count():
-        totals = state.groupBy("community").agg(F.sum("strength").alias("total"))
-        options = (
-            scatter(lookup(state, totals, "community"))
-            .groupBy(F.expr("coalesce(dst, id) AS id"), "community")
-            .agg(
-                F.expr("coalesce(sum(weight), 0) AS links"),
-                F.expr("sum(IF(dst = id, weight, 0)) AS loops"),
-                F.expr("max(total) AS total"),
-                F.expr("bool_or(dst IS NULL) AS own"),
-            )
-        )
-        gain = f"links - loops - strength / {ends}D * (total - IF(own, strength, 0))"
-        choices = (
-            lookup(options, state.select("id", "strength"), "id")
-            .groupBy("id", "strength")
-            .agg(
-                F.expr(f"max(struct({gain}, own, community)).community AS best"),
-                F.expr("max(IF(own, community, NULL)) AS community"),
-                F.expr("max(IF(own, links, NULL)) AS own_links"),
-                F.expr("max(IF(own, total, NULL)) AS own_total"),
-            )
-        )
-        scored = materialize(choices, modularity=score)
-        history.append((scored.metrics["modularity"], scored))
-        stalled = move >= 2 and history[-1][0] - history[-3][0] < min_gain
-        if stalled or move == moves:
-            break
-        moved = (F.greatest if move % 2 else F.least)("best", "community")
-        state = scored.frame.select("id", "strength", moved.alias("community"))
-
-    reached, best = max(history, key=lambda entry: entry[0])
-    for _, scored in history:
-        if scored is not best:
-            scored.release()
-    log.debug("modularity by move: %s", [round(entry[0], 4) for entry in history])
-    return best.frame.select("id", "community"), reached - history[0][0]

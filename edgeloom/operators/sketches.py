@@ -56,8 +56,7 @@ def approx_closeness(graph: Graph, precision: int = REACH_PRECISION) -> DataFram
     """``(id, reached_by, closeness)``: how many other vertices reach each one, and the sum of
     1 / distance over them (Boldi and Vigna, "In-core computation of geometric centralities with
     HyperBall", 2013)."""
-    with Adjacency(graph.distinct_pairs()) as adjacency:
-        _, state = last(_grow_balls(graph, adjacency, precision, stride=3, limit=None))
+    _, state = last(_grow_balls(graph, precision, stride=3, limit=None))
     return state.frame.selectExpr("id", "size - 1 AS reached_by", "closeness")
 
 
@@ -68,17 +67,14 @@ def approx_hop_distribution(
     included (Boldi, Rosa and Vigna, "HyperANF", 2011)."""
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, got {max_hops}")
-    with Adjacency(graph.distinct_pairs()) as adjacency:
-        balls = _grow_balls(graph, adjacency, precision, stride=1, limit=max_hops)
-        pairs = [state.metrics["pairs"] or 0 for _, state in balls]
+    balls = _grow_balls(graph, precision, stride=1, limit=max_hops)
+    pairs = [int(state.metrics["pairs"] or 0) for _, state in balls]
     pairs += pairs[-1:] * (max_hops - len(pairs))
     rows = enumerate(accumulate(pairs, max), start=1)
     return summary_table(graph.vertices.sparkSession, rows, "hops int, pairs bigint")
 
 
-def _grow_balls(
-    graph: Graph, adjacency: Adjacency, precision: int, stride: int, limit: int | None
-) -> Iterator[Progress]:
+def _grow_balls(graph: Graph, precision: int, stride: int, limit: int | None) -> Iterator[Progress]:
     """Each superstep widens every vertex's ``ball``, a sketch of who reaches it, by one edge."""
     start = graph.ids.groupBy("id").agg(F.hll_sketch_agg(F.xxhash64("id"), precision).alias("ball"))
     start = start.selectExpr(
@@ -87,19 +83,18 @@ def _grow_balls(
     ball = F.hll_union_agg("ball")
     estimate = F.hll_sketch_estimate(ball)
     size, radius = F.greatest(estimate, own("size")), own("radius") + 1
-    step = adjacency.superstep(
-        [
-            ball.alias("ball"),
-            estimate.alias("estimate"),
-            size.alias("size"),
-            radius.alias("radius"),
-            (own("closeness") + (size - own("size")) / radius).alias("closeness"),
-            (estimate != own("estimate")).alias("grew"),
-        ],
-        F.col("grew"),
-    )
-    metrics = {"growing": F.count_if("grew"), "pairs": F.sum("size")}
-    for progress in adjacency.iterate(start, step, stride=stride, limit=limit, **metrics):
-        yield progress
-        if not progress.state.metrics["growing"]:
-            return
+    aggregates = [
+        ball.alias("ball"),
+        estimate.alias("estimate"),
+        size.alias("size"),
+        radius.alias("radius"),
+        (own("closeness") + (size - own("size")) / radius).alias("closeness"),
+        (estimate != own("estimate")).alias("grew"),
+    ]
+    metrics = {"growing": F.count_if("grew"), "pairs": F.sum(F.col("size").cast("double"))}
+    with Adjacency(graph.distinct_pairs(), message_bytes=2**precision) as adjacency:
+        step = adjacency.superstep(aggregates, F.col("grew"))
+        for progress in adjacency.iterate(start, step, stride=stride, limit=limit, **metrics):
+            yield progress
+            if not progress.state.metrics["growing"]:
+                return

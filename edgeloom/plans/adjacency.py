@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from edgeloom.plans.joins import is_small, lookup, parallelism
 from edgeloom.plans.storage import Saved, checkpoint, materialize
 
-EDGES_PER_PARTITION = 2_000_000
+MESSAGE_BYTES_PER_PARTITION = 128 * 2**20
 LONGEST_LIST = 250_000
 SHORTEST_SPLIT_LIST = 20_000
 STEPS_PER_CHECKPOINT = 6
@@ -58,10 +58,14 @@ class Adjacency:
     A hub, meaning a vertex with more than half a partition's share of the edges or more than
     ``LONGEST_LIST`` of them, has its list cut into shards that lie in different partitions. Its
     state is then copied to each shard, at the price of one more vertex-sized shuffle per step.
+
+    There are enough partitions that one superstep's messages, of about ``message_bytes`` each,
+    come to no more than ``MESSAGE_BYTES_PER_PARTITION`` in each.
     """
 
-    def __init__(self, edges: DataFrame, totals: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame, totals: Sequence[str] = (), message_bytes: int = 64):
         self.partitions = parallelism(edges.sparkSession)
+        self._edges_per_partition = MESSAGE_BYTES_PER_PARTITION // message_bytes
         self._attributes = [name for name in edges.columns if name not in ("src", "dst")]
         self._hubs: Saved | None = None
         self._keys = ["id"]
@@ -184,7 +188,7 @@ class Adjacency:
     def _place(self, edges: DataFrame, sums: dict[str, Column]) -> Saved:
         """Choose the partition count from the number of edges, and deal hubs' edges to shards."""
         stored = materialize(edges)
-        self.partitions = max(self.partitions, math.ceil(stored.rows / EDGES_PER_PARTITION))
+        self.partitions = max(self.partitions, math.ceil(stored.rows / self._edges_per_partition))
         longest = self._longest_list(stored.rows)
         hubs = materialize(
             stored.frame.groupBy("id")

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -42,6 +43,25 @@ class Saved:
         file_system.cancelDeleteOnExit(location)
 
 
+_saved_in_block: ContextVar[list[Saved]] = ContextVar("saved_in_block")
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Release everything that is saved within the block when it ends.
+
+    A long-lived application wraps each unit of work in this, and writes its results out inside.
+    """
+    saved: list[Saved] = []
+    token = _saved_in_block.set(saved)
+    try:
+        yield
+    finally:
+        _saved_in_block.reset(token)
+        for result in saved:
+            result.release()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
@@ -79,7 +99,7 @@ def materialize(frame: DataFrame, read_in: SparkSession | None = None, **metrics
     path = scratch_path(spark, "table")
     observed, observation = _observe(frame, metrics)
     observed.write.mode("append").parquet(path)
-    return Saved(spark.read.schema(frame.schema).parquet(path), observation.get, path)
+    return _track(Saved(spark.read.schema(frame.schema).parquet(path), observation.get, path))
 
 
 def checkpoint(frame: DataFrame, partitions: int, **metrics: Column) -> Saved:
@@ -102,7 +122,7 @@ def checkpoint(frame: DataFrame, partitions: int, **metrics: Column) -> Saved:
     path = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
     file_system, location = files.locate(spark, path)
     file_system.deleteOnExit(location)
-    return Saved(saved, observation.get, path)
+    return _track(Saved(saved, observation.get, path))
 
 
 @contextmanager
@@ -121,6 +141,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def _track(saved: Saved) -> Saved:
+    _saved_in_block.get([]).append(saved)
+    return saved
+
+
 def _observe(frame: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
     """Measure at the very top of the plan, where Spark counts a retried task only once."""
     observation = Observation()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import Graph
-from edgeloom.operators import communities, social, suggestions, triangles
+from edgeloom.operators import communities, modularity, social, suggestions, triangles
 from edgeloom.queries.shared_sql import FRIEND_GRAPH, SOCIAL_GRAPH, page_ranks
 from edgeloom.sources.tables import read_aged_graph, read_social_graph
 
@@ -117,8 +117,8 @@ FROM adopted WHERE step = 5"""
 
 def modularity_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Circles with many more friendships inside than chance would give; prints the modularity."""
-    circles, modularity = communities.modularity_communities(_friend_graph(spark, sf_dir))
-    print(f"Modularity reached: {modularity:.4f}")
+    circles, reached = modularity.modularity_communities(_friend_graph(spark, sf_dir))
+    print(f"Modularity reached: {reached:.4f}")
     return circles
 
 

@@ -17,6 +17,8 @@ from edgeloom.functions.text import parse_rank
 from edgeloom.plans import files
 from edgeloom.plans.unions import concatenate
 
+SUBFOLDER = "distributions"
+
 _FILE_NAME = re.compile(r"dist_([0-9]\.[0-9]{2})\.txt")
 _PARTITION_NAME = re.compile(r"damping=([0-9]\.[0-9]{2})")
 
@@ -27,7 +29,7 @@ def write_rank_distributions(ranks: DataFrame, output: str) -> str:
     Tasks write their own parts, without a shuffle. Every rank reads back as the same double.
     The distributions of an earlier run are replaced; nothing else in ``output`` is touched.
     """
-    folder = f"{output}/distributions"
+    folder = f"{output}/{SUBFOLDER}"
     lines = ranks.select(
         F.col("damping").cast(DAMPING_TYPE).cast("string"), F.col("pagerank").cast("string")
     )
@@ -40,7 +42,8 @@ def read_rank_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of distributions as ``(damping, pagerank)``.
 
     Files with other names, and lines that are not one positive, finite number, are skipped.
-    A filter on ``damping`` leaves the other dampings' files unread.
+    A filter on ``damping`` leaves the other dampings' files unread. ``folder`` may also be the
+    ``output`` that :func:`write_rank_distributions` was given.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"no folder of rank distributions at {folder}")
@@ -52,6 +55,8 @@ def read_rank_distributions(spark: SparkSession, folder: str) -> DataFrame:
         if (damping := _damping_of(entry)) is not None
     ]
     if not distributions:
+        if files.exists(spark, f"{folder}/{SUBFOLDER}"):
+            return read_rank_distributions(spark, f"{folder}/{SUBFOLDER}")
         return summary_table(spark, [], f"damping {DAMPING_TYPE}, pagerank double")
     return _ranks_on(concatenate(distributions))
 

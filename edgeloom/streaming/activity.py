@@ -43,7 +43,7 @@ class LinkActivity(BatchConsumer):
             )
         )
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def _apply(self, batch: DataFrame, version: int) -> None:
         self.hours.upsert(batch, version)
 
     def result(self) -> DataFrame:
@@ -71,7 +71,7 @@ class TrendingTargets(BatchConsumer):
             .agg(F.count("*").alias("linkers"))
         )
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def _apply(self, batch: DataFrame, version: int) -> None:
         """Counts only rise, so a day's new leaders are among its old ones and the risen targets."""
         contenders = (
             self.top.read(version - 1)

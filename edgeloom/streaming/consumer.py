@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from edgeloom.plans import files
 from edgeloom.plans.joins import parallelism
-from edgeloom.plans.storage import materialize, scratch_path, session_settings
+from edgeloom.plans.storage import materialize, released_afterwards, scratch_path, session_settings
 
 
 class Consumer(ABC):
@@ -43,19 +43,18 @@ class BatchConsumer(Consumer):
     """A consumer that applies each micro-batch to its :class:`BatchTable` tables."""
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming steps before :meth:`apply`."""
+        """The streaming steps before :meth:`_apply`."""
         return stream
 
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def _apply(self, batch: DataFrame, version: int) -> None:
         """Write ``version`` of the tables from ``batch`` and version - 1. Safe to repeat."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # Saved once, the batch can be read repeatedly, and with adaptive execution.
-            saved = materialize(batch, read_in=self.spark)
-            self.apply(saved.frame, batch_id + 1)
-            saved.release()
+            with released_afterwards():
+                # Saved once, the batch can be read repeatedly, and with adaptive execution.
+                self._apply(materialize(batch, read_in=self.spark).frame, batch_id + 1)
 
         return self._prepare(stream).writeStream.outputMode("update").foreachBatch(handle)
 
@@ -63,7 +62,7 @@ class BatchConsumer(Consumer):
 def replay(consumer: Consumer, table_path: str, batches: int = 3) -> DataFrame:
     """Feed a Parquet table to a new ``consumer`` in slices, in row order, and return its result.
 
-    This is how a consumer is backfilled from history. The slices arrive as files, and the query is
+    This rebuilds a consumer's result from history. The slices arrive as files, and the query is
     stopped after each one and restarted from its saved progress for the next.
     """
     spark = consumer.spark

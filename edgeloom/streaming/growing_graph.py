@@ -35,7 +35,7 @@ class ShortestCosts(BatchConsumer):
         no_edges = ids.selectExpr("id AS src", "id AS dst", "0L AS weight").limit(0)
         self.edges = BatchTable(f"{folder}/edges", ["src", "dst", "weight"], no_edges)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def _apply(self, batch: DataFrame, version: int) -> None:
         batch = batch.where("src IS NOT NULL AND dst IS NOT NULL")
         weighted = batch.selectExpr("src", "dst", "bigint(weight) AS weight")
         self.edges.upsert(weighted.where(is_usable("weight")).distinct(), version)
@@ -50,7 +50,6 @@ class ShortestCosts(BatchConsumer):
         with Adjacency(self.edges.read(version)) as adjacency:
             _, state = spread(adjacency, start, {"cost": F.expr("cost + weight")})
         self.costs.upsert(state.frame.select("id", "cost").subtract(stored), version)
-        state.release()
 
     def result(self) -> DataFrame:
         return self.costs.read()
@@ -71,7 +70,7 @@ class FriendComponents(BatchConsumer):
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("relationship") == FRIEND).select("src", "dst")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def _apply(self, batch: DataFrame, version: int) -> None:
         stored = self.members.read(version - 1)
         joined = attach(batch, stored, "src", "dst").select("src_component", "dst_component")
         bridges = materialize(undirected(joined.toDF("src", "dst"))).frame

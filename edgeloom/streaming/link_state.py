@@ -1,7 +1,7 @@
 """Consumers of a link change feed that keep the edge table, and results derived from it, current.
 
-Changes may come late, out of order or twice. A pair stores the time and id of its deciding change,
-also after a removal, so an older change that arrives later is recognised and ignored.
+Changes may come late, out of order or twice. Spark's state store keeps the deciding change of every
+pair that was ever changed, also after a removal, so an older change that arrives later cannot win.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import build_graph
 from edgeloom.operators.changes import latest_changes, stored_pairs
 from edgeloom.operators.pagerank import pagerank, top_ranked
+from edgeloom.plans.unions import concatenate
 from edgeloom.streaming.consumer import BatchConsumer
 from edgeloom.streaming.tables import BatchTable
 
@@ -19,30 +20,18 @@ _PAIR = ["src", "dst"]
 
 
 class LinkState(BatchConsumer):
-    """The live links, starting from ``links``."""
+    """The live links, starting from ``links``. A batch is applied without reading the table."""
 
     def __init__(self, folder: str, links: DataFrame):
         super().__init__(links.sparkSession, folder)
-        initial = stored_pairs(links).selectExpr(
-            *_PAIR,
-            "timestamp(NULL) AS changed_at",
-            "bigint(NULL) AS change_id",
-            "true AS live",
-            "false AS was_live",
-        )
+        initial = stored_pairs(links).selectExpr("*", "bigint(NULL) AS change_id", "true AS live")
         self.pairs = BatchTable(f"{folder}/pairs", _PAIR, initial)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        changes = latest_changes(batch)
-        stored = self.pairs.read(version - 1, keys=changes.select(_PAIR)).selectExpr(
-            *_PAIR, "live AS was_live", "struct(changed_at, change_id) AS decided"
-        )
-        newer = (
-            changes.join(stored, _PAIR, "left")
-            .where("decided IS NULL OR struct(changed_at, change_id) > decided")
-            .fillna(False, ["was_live"])
-        )
-        self.pairs.upsert(newer, version)
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return latest_changes(stream)
+
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        self.pairs.upsert(batch, version)
 
     def live_links(self, version: int | None = None) -> DataFrame:
         """``(src, dst, last_change_id)`` of the live pairs."""
@@ -61,12 +50,14 @@ class InDegrees(LinkState):
         initial = self.live_links().groupBy("dst").agg(F.count("*").alias("in_degree"))
         self.counts = BatchTable(f"{folder}/in_degrees", ["dst"], initial)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        super().apply(batch, version)
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        super()._apply(batch, version)
+        before = self.pairs.read(version - 1, keys=batch.select(_PAIR))
+        gained = batch.selectExpr("dst", "int(live) AS move")
         moves = (
-            self.pairs.upserted(version)
+            concatenate([gained, before.selectExpr("dst", "-int(live)")])
             .groupBy("dst")
-            .agg(F.expr("sum(int(live) - int(was_live)) AS move"))
+            .agg(F.sum("move").alias("move"))
             .where("move <> 0")
         )
         stored = self.counts.read(version - 1, keys=moves.select("dst"))
@@ -87,8 +78,8 @@ class TopRanked(LinkState):
         unpublished = self._ids.selectExpr("0 AS position", "id", "0D AS pagerank").limit(0)
         self.top = BatchTable(f"{folder}/top", ["position"], unpublished)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        super().apply(batch, version)
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        super()._apply(batch, version)
         self.top.replace(self._rank(version), version)
 
     def result(self) -> DataFrame:

@@ -104,6 +104,19 @@ def test_a_search_that_runs_out_marks_nothing_stable(circle):
     assert [(row[0], row[-1]) for row in listing] == [(n // 2 + 1, False) for n in range(12)]
 
 
+@pytest.mark.parametrize("sweep_iterations", [0, 8])
+def test_search_and_sweep_agree_with_separate_runs_whichever_ends_first(spark, sweep_iterations):
+    edges = [(1, 2), (3, 2), (2, 4), (4, 4), (4, 1)]
+    graph = graph_of(spark, edges)
+    with pagerank.Ranker(graph) as ranker:
+        tuning = rank_tuning.stability_and_sweep(ranker, 1, 5, [0.6], sweep_iterations)
+    tops = [brute_force.page_ranks(range(1, 5), edges, n) for n in (1, 2, 3)]
+    assert [row[2] for row in rows(tuning.listing)] == [max(top, key=top.get) for top in tops]
+    assert tuning.stable_iteration == 3
+    expected = brute_force.page_ranks(range(1, 5), edges, sweep_iterations, 0.6)
+    assert keyed(tuning.sweep.drop("damping")) == pytest.approx(expected)
+
+
 def test_the_spread_is_the_population_deviation_of_rank_over_n(spark):
     stats = rank_statistics.rank_distribution_stats(distribution(spark, [0.5, 1.5]))
     assert rows(stats) == [(Decimal("0.85"), 2, 1.0, 0.25)]

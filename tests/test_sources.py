@@ -78,5 +78,6 @@ def test_written_ranks_read_back_exactly_and_replace_only_earlier_ranks(spark, t
     ranks = [(LOW, value) for value in (5e-324, 1e-7, 0.1 + 0.2, 1 / 3, 1 / 3, 1.5e300)]
     folder = write_rank_distributions(table(spark, ranks, schema), str(tmp_path))
     assert rows(read_rank_distributions(spark, folder)) == ranks
+    assert rows(read_rank_distributions(spark, str(tmp_path))) == ranks
     assert (tmp_path / "distributions" / "damping=0.70").is_dir()
     assert spark.read.text(notes).count() == 1

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from edgeloom.plans.storage import materialize, session_settings
+from edgeloom.plans import files
+from edgeloom.plans.storage import session_settings, shared_folder
 from edgeloom.streaming import tables
 from edgeloom.streaming.activity import LinkActivity, TrendingTargets
 from edgeloom.streaming.growing_graph import FriendComponents, ShortestCosts
 from edgeloom.streaming.ingest import EdgeIngest
-from edgeloom.streaming.link_state import InDegrees, LinkState
+from edgeloom.streaming.link_state import InDegrees
 from edgeloom.streaming.tables import BatchTable
 from tests.samples import id_table, keyed, rows, table
 
@@ -58,6 +59,15 @@ def test_a_batch_table_reads_any_version_and_ignores_rewrites(spark, tmp_path, m
     assert superseded == ["snapshot-0", "upserts-1", "upserts-2"]
 
 
+def test_a_keyed_read_merges_versions_that_were_shuffled_alike(spark, tmp_path, nothing_is_small):
+    stored = BatchTable(str(tmp_path), ["id"], spark.range(40).selectExpr("id", "0 AS n"))
+    for version in (1, 2):
+        stored.upsert(spark.range(30).selectExpr("id", f"{version} AS n"), version)
+    wanted = id_table(spark, range(20, 35)).distinct()
+    found = wanted.join(stored.read(keys=wanted), "id", "left")
+    assert keyed(found) == {key: 2 if key < 30 else 0 for key in range(20, 35)}
+
+
 def test_late_and_repeated_changes_and_a_crash_between_two_tables(spark, tmp_path, deliver):
     links = table(spark, ["ax", "ax", "bx", (None, "x")], "src string, dst string")
 
@@ -83,15 +93,6 @@ def test_late_and_repeated_changes_and_a_crash_between_two_tables(spark, tmp_pat
     assert keyed(restarted().result()) == {"x": 2, "y": 1}
 
 
-def test_a_late_change_loses_to_the_newest_stored_one(spark, tmp_path, nothing_is_small):
-    pairs = [(str(n), "x") for n in range(20)]
-    consumer = LinkState(str(tmp_path), table(spark, pairs, "src string, dst string"))
-    for version, (minute, op) in enumerate([(1, "add"), (9, "add"), (5, "remove")], start=1):
-        batch = [change(100 * version + n, minute, op, pair) for n, pair in enumerate(pairs)]
-        consumer.apply(materialize(table(spark, batch, CHANGES)).frame, version)
-    assert rows(consumer.result()) == sorted((*pair, 200 + n) for n, pair in enumerate(pairs))
-
-
 def test_hours_are_utc_and_late_changes_count_once(spark, tmp_path, deliver):
     first = [change(1, 0, "add", "ax"), change(2, 9000, "remove", "ax")]
     late = [change(1, 0, "add", "ax"), change(3, 59, "remove", "ay"), change(4, 1, None, "by")]
@@ -133,6 +134,8 @@ def test_components_merge_and_only_absorbed_members_are_rewritten(spark, tmp_pat
     schema = "src bigint, dst bigint, relationship string"
     consumer = FriendComponents(str(tmp_path / "state"), id_table(spark, [1, 2, 3, 4, 5, None]))
     deliver(consumer, [(2, 1, "friend"), (3, 4, "friend"), (5, 0, "friend")], schema)
+    scratch = files.entries(spark, shared_folder(spark))
     deliver(consumer, [(4, 2, "friend"), (0, 1, "friend"), (5, 1, "follow")], schema)
+    assert files.entries(spark, shared_folder(spark)) == scratch
     assert keyed(consumer.result()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5}
     assert keyed(consumer.members.upserted(2)) == {3: 1, 4: 1}

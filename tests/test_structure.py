@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 import pytest
 
 from edgeloom.operators import communities, components, sketches, triangles
+from edgeloom.operators.modularity import modularity_communities
 from edgeloom.operators.similarity import similar_vertices
 from edgeloom.operators.suggestions import friend_suggestions
 from edgeloom.operators.walks import random_walks
@@ -95,7 +96,7 @@ def test_cores_and_labels_around_a_split_hub(spark, nothing_is_small):
 def test_modularity_finds_cliques_that_hang_together_by_single_edges(spark):
     edges = [(a + n, b + n) for n in (0, 5, 10) for a, b in combinations(range(5), 2)]
     edges += [(4, 5), (9, 10), (0, 0)]
-    found, reached = communities.modularity_communities(graph_of(spark, edges, ids=range(16)))
+    found, reached = modularity_communities(graph_of(spark, edges, ids=range(16)))
     cliques = {vertex: vertex // 5 * 5 for vertex in range(16)}
     assert keyed(found) == cliques
     assert reached == pytest.approx(brute_force.modularity(edges, cliques))
