@@ -46,25 +46,28 @@ def strong_components(graph: Graph) -> DataFrame:
 
     A component is named by its smallest id, and is ``closed`` if no edge leaves it.
 
-    Each pass gives every vertex the least label among its ancestors and among its descendants.
-    Where the two agree, the vertex is in that label's component. Elsewhere only edges whose ends
-    agree in both can lie on a cycle, and the next pass runs on those alone. With random labels,
-    the expected number of passes is logarithmic.
+    Each pass gives every vertex the least pivot label among its ancestors and among its
+    descendants. Where the two agree, the vertex is in that pivot's component. Elsewhere only edges
+    whose ends agree in both can lie on a cycle, and the next pass runs on those alone. The first
+    pass has the best-connected vertex as its only pivot, which takes out a giant component at the
+    price of two searches. After that every vertex that survives trimming is a pivot, and with
+    random labels the expected number of passes is logarithmic.
     """
     labels = random_labels(graph.ids)
     pairs = open_edges = materialize(graph.pairs.where("src <> dst"))
     found = []
     while open_edges.rows:
+        first_pass = not found
         with Adjacency(both_ways(open_edges.frame, "forward")) as adjacency:
-            pivots = labels.join(_trim(adjacency), "id", "left_semi") if found else labels
-            extremes = _least_labels_both_ways(adjacency, pivots)
+            pivots = _best_connected(adjacency) if first_pass else _trim(adjacency)
+            extremes = _least_labels_both_ways(adjacency, labels.join(pivots, "id", "left_semi"))
         found.append(extremes.where("above = below").selectExpr("id", "above AS pivot"))
-        undecided = extremes.where("above <> below").selectExpr("id", "(above, below) AS side")
-        previous, open_edges = open_edges, materialize(
-            attach(open_edges.frame, undecided, "src", "dst")
-            .where("src_side = dst_side")
-            .select("src", "dst")
+        # After the first pass, only a vertex that was trimmed, and is on no cycle, lacks a label.
+        undecided = F.coalesce(F.expr("src_above <> src_below"), F.lit(first_pass))
+        still_open = attach(open_edges.frame, extremes, "src", "dst", how="left").where(
+            undecided & F.expr("src_above <=> dst_above AND src_below <=> dst_below")
         )
+        previous, open_edges = open_edges, materialize(still_open.select("src", "dst"))
         if previous is not pairs:
             previous.release()
 
@@ -122,7 +125,15 @@ def _least_labels_both_ways(adjacency: Adjacency, pivots: DataFrame) -> DataFram
         "below": F.expr("IF(forward, NULL, below)"),
     }
     start = pivots.selectExpr("id", "label AS above", "label AS below")
-    return spread(adjacency, start, offers).state.frame
+    return spread(adjacency, start, offers).state.frame.select("id", *offers)
+
+
+def _best_connected(adjacency: Adjacency) -> DataFrame:
+    """The one id with the most paths through it: incoming times outgoing edges."""
+    outgoing = "size(filter(targets, edge -> edge.forward))"
+    through = F.expr(f"double(sum({outgoing})) * sum(size(targets) - {outgoing}) AS through")
+    counted = adjacency.lists.groupBy("id").agg(through)
+    return counted.orderBy(F.desc("through"), "id").limit(1).select("id")
 
 
 def _trim(adjacency: Adjacency) -> DataFrame:

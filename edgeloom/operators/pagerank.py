@@ -19,7 +19,7 @@ from edgeloom.functions.ranks import best_first, comparable, damping_literal, da
 from edgeloom.functions.rows import one_row_each
 from edgeloom.graph import Graph
 from edgeloom.operators.landmarks import origin_blocks, origin_rows
-from edgeloom.plans.adjacency import Adjacency, Progress, last, own, sent
+from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Adjacency, Progress, last, own, sent
 from edgeloom.plans.savepoints import Savepoints
 from edgeloom.plans.storage import Saved
 from edgeloom.plans.unions import concatenate
@@ -119,9 +119,10 @@ class Ranker:
         iterations: int | None,
         *,
         start: DataFrame | None = None,
+        stride: int = STEPS_PER_CHECKPOINT,
         **metrics: Column,
     ) -> Iterator[Progress]:
-        """Yield the raw ranks at every checkpoint, the last of them after ``iterations``.
+        """Yield the raw ranks after every ``stride`` iterations, and after the last.
 
         The sum of each rank column is measured under the column's name. ``start`` gives the
         vertices to begin with, and their ranks where it has a lane's column.
@@ -145,7 +146,7 @@ class Ranker:
         aggregates = [value.alias(name) for name, value in following.items()]
         step = self.adjacency.superstep(aggregates, stays=stays)
         return self.adjacency.iterate(
-            start.withColumns(first), step, limit=iterations, **sums, **metrics
+            start.withColumns(first), step, limit=iterations, stride=stride, **sums, **metrics
         )
 
     def ranks(self, lanes: Mapping[str, Lane], iterations: int = ITERATIONS) -> DataFrame:

@@ -43,6 +43,8 @@ from edgeloom.plans.storage import Saved
 MAX_ITERATIONS = 19
 # Smaller movements of a rank count as none.
 NOISE = 1e-9
+# Remembered ranks widen every shuffled row, so a sweep that remembers takes shorter strides.
+SWEEP_STRIDE = 3
 
 TopList = list[tuple[Any, float]]
 
@@ -104,9 +106,9 @@ def stability_by_damping(
 ) -> DataFrame:
     """``(damping, stable_iteration, last_change)``: when the top ``k`` first repeats, and when it
     last differs from the iteration before. Either is null if that never happens."""
-    lanes = damping_lanes(dampings, remember=STEPS_PER_CHECKPOINT - 1)
+    lanes = damping_lanes(dampings, remember=SWEEP_STRIDE - 1)
     with Ranker(graph) as ranker:
-        history = list(_top_lists(ranker.iterate(lanes, max_iter), lanes, k))
+        history = list(_top_lists(ranker.iterate(lanes, max_iter, stride=SWEEP_STRIDE), lanes, k))
     rows = []
     for name, lane in lanes.items():
         repeats = {

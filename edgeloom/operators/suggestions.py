@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.plans.joins import attach, fan_out_width, lookup, tiled_join
+from edgeloom.plans.joins import attach, lookup, tiled_join
 from edgeloom.plans.ordering import top_per_group
+from edgeloom.plans.sizing import fan_out_width
 from edgeloom.plans.storage import materialize
 
 HUB_DEGREE = 500

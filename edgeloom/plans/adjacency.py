@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.joins import is_small, lookup, parallelism
+from edgeloom.plans.joins import lookup
+from edgeloom.plans.sizing import is_file_scan, is_small, parallelism
 from edgeloom.plans.storage import Saved, checkpoint, materialize
 
 MESSAGE_BYTES_PER_PARTITION = 128 * 2**20
@@ -187,16 +188,16 @@ class Adjacency:
 
     def _place(self, edges: DataFrame, sums: dict[str, Column]) -> Saved:
         """Choose the partition count from the number of edges, and deal hubs' edges to shards."""
-        stored = materialize(edges)
-        self.partitions = max(self.partitions, math.ceil(stored.rows / self._edges_per_partition))
-        longest = self._longest_list(stored.rows)
+        spent = [] if is_file_scan(edges) else [materialize(edges)]
+        edges, count = (spent[0].frame, spent[0].rows) if spent else (edges, edges.count())
+        self.partitions = max(self.partitions, math.ceil(count / self._edges_per_partition))
+        longest = self._longest_list(count)
         hubs = materialize(
-            stored.frame.groupBy("id")
+            edges.groupBy("id")
             .agg(*(total.alias(name) for name, total in sums.items()))
             .withColumn("shards", F.ceil(F.col("out_degree") / longest).cast("int"))
             .where("shards > 1")
         )
-        spent, edges = [stored], stored.frame
         if hubs.rows:
             self._hubs, self._keys = hubs, ["id", "shard"]
             sums = {name: F.coalesce(F.max(name), total) for name, total in sums.items()}

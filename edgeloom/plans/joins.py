@@ -4,37 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.plans.sizing import fan_out_width
 from edgeloom.plans.storage import materialize
 
 TILE_ROWS = 1024
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The number of partitions that keeps every core busy, within the session's shuffle width."""
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(width, spark.sparkContext.defaultParallelism)
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``frame`` is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def fan_out_width(*inputs: DataFrame) -> int:
-    """The partition count for a step that multiplies its rows.
-
-    Adaptive execution would size that step by its input and leave it to too few tasks.
-    """
-    spark = inputs[0].sparkSession
-    if all(map(is_small, inputs)):
-        return parallelism(spark)
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from edgeloom.plans import files
-from edgeloom.plans.joins import parallelism
+from edgeloom.plans.sizing import parallelism
 from edgeloom.plans.storage import materialize, released_afterwards, scratch_path, session_settings
 
 
