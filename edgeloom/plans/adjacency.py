@@ -10,16 +10,16 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans.joins import lookup
-from edgeloom.plans.sizing import is_file_scan, is_small, parallelism
+from edgeloom.plans.sizing import is_file_scan, is_small, loop_width, parallelism
 from edgeloom.plans.storage import Saved, checkpoint, materialize
 
-MESSAGE_BYTES_PER_PARTITION = 128 * 2**20
 LONGEST_LIST = 250_000
 SHORTEST_SPLIT_LIST = 20_000
 STEPS_PER_CHECKPOINT = 6
@@ -60,13 +60,13 @@ class Adjacency:
     ``LONGEST_LIST`` of them, has its list cut into shards that lie in different partitions. Its
     state is then copied to each shard, at the price of one more vertex-sized shuffle per step.
 
-    There are enough partitions that one superstep's messages, of about ``message_bytes`` each,
-    come to no more than ``MESSAGE_BYTES_PER_PARTITION`` in each.
+    The number of partitions follows from the number of edges and the rough ``message_bytes``.
     """
 
     def __init__(self, edges: DataFrame, totals: Sequence[str] = (), message_bytes: int = 64):
-        self.partitions = parallelism(edges.sparkSession)
-        self._edges_per_partition = MESSAGE_BYTES_PER_PARTITION // message_bytes
+        cores = parallelism(edges.sparkSession)
+        self._width_for = partial(loop_width, cores, message_bytes=message_bytes)
+        self.partitions = self._width_for(0)
         self._attributes = [name for name in edges.columns if name not in ("src", "dst")]
         self._hubs: Saved | None = None
         self._keys = ["id"]
@@ -104,8 +104,8 @@ class Adjacency:
 
         The rows have the state's columns, the totals, and the edge's ``dst`` and attributes,
         which are null on the vertex's own row. Only vertices that are ``active`` get edge rows.
-        Where ``stays`` is false, a vertex that sends saves its own row, and is in the next state
-        only if something is sent to it.
+        Where ``stays`` is false, a sending vertex goes without its own row, and is in the next
+        state only if something is sent to it.
         """
         targets = F.expr("array_append(targets, NULL)")
         if stays is not None:
@@ -190,7 +190,7 @@ class Adjacency:
         """Choose the partition count from the number of edges, and deal hubs' edges to shards."""
         spent = [] if is_file_scan(edges) else [materialize(edges)]
         edges, count = (spent[0].frame, spent[0].rows) if spent else (edges, edges.count())
-        self.partitions = max(self.partitions, math.ceil(count / self._edges_per_partition))
+        self.partitions = self._width_for(count)
         longest = self._longest_list(count)
         hubs = materialize(
             edges.groupBy("id")

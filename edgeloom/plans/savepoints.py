@@ -54,7 +54,7 @@ def _fingerprint(inputs: list[DataFrame], parameters: tuple) -> str:
     digests = (
         concatenate(hashed)
         .groupBy("input")
-        .agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20,0)")))
+        .agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28,0)")))
     )
     summary = sorted(tuple(row) for row in digests.collect())
     return hashlib.sha256(repr((parameters, summary)).encode()).hexdigest()[:16]

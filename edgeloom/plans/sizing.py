@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+SMALL_BYTES = 16 * 2**20
+MESSAGE_BYTES_PER_PARTITION = 128 * 2**20
+# A further core is worth its shuffle blocks only with this many edges to work on.
+EDGES_PER_CORE = 50_000
+CORES_FOR_ANY_LOOP = 64
+# A shuffle has width x width blocks. Beyond this width it is cheaper to let partitions spill.
+WIDEST_LOOP = 32_768
+
 _SCAN_OPERATORS = {"LogicalRelation", "Project", "Filter", "Generate"}
 
 
@@ -12,6 +22,13 @@ def parallelism(spark: SparkSession) -> int:
     return min(_shuffle_width(spark), spark.sparkContext.defaultParallelism)
 
 
+def loop_width(cores: int, edge_count: int, message_bytes: int) -> int:
+    """The partition count of a loop that sends one message along every edge in each step."""
+    busy = min(cores, max(CORES_FOR_ANY_LOOP, edge_count // EDGES_PER_CORE))
+    fitting = math.ceil(edge_count * message_bytes / MESSAGE_BYTES_PER_PARTITION)
+    return max(busy, min(fitting, WIDEST_LOOP))
+
+
 def fan_out_width(*inputs: DataFrame) -> int:
     """The partition count for a step that multiplies its rows.
 
@@ -22,8 +39,8 @@ def fan_out_width(*inputs: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``frame`` is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark's size estimate for ``frame`` is low enough for any one task to hold it."""
+    threshold = min(SMALL_BYTES, frame.sparkSession._jconf.autoBroadcastJoinThreshold())
     return _optimized_plan(frame).stats().sizeInBytes() <= threshold
 
 

@@ -22,6 +22,15 @@ from edgeloom.plans import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WHILE_CHECKPOINTING = {
+    # A checkpoint of an adaptive plan forgets how its rows are partitioned.
+    "spark.sql.adaptive.enabled": "false",
+    # Without stage numbers in their names, all supersteps run the same compiled classes.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A task's receivers far outnumber the small first-level map, which then only adds a probe.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -103,21 +112,12 @@ def materialize(frame: DataFrame, read_in: SparkSession | None = None, **metrics
 
 
 def checkpoint(frame: DataFrame, partitions: int, **metrics: Column) -> Saved:
-    """Checkpoint ``frame`` with all its shuffles at ``partitions``, measuring ``metrics``.
-
-    Adaptive execution is off for this one action because a checkpoint of an adaptive plan
-    forgets how its rows are partitioned. Leaving stage numbers out of generated class names
-    lets all supersteps of a loop run the same compiled code.
-    """
+    """Checkpoint ``frame`` with all its shuffles at ``partitions``, measuring ``metrics``."""
     spark = frame.sparkSession
     shared_folder(spark)
     observed, observation = _observe(frame, metrics)
-    fixed_layout = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    with session_settings(spark, fixed_layout):
+    width = {"spark.sql.shuffle.partitions": str(partitions)}
+    with session_settings(spark, _WHILE_CHECKPOINTING | width):
         saved = observed.checkpoint()
     path = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
     file_system, location = files.locate(spark, path)

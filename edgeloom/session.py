@@ -6,13 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Settings that suit loops of many similar steps. Library functions work in any session.
+# Settings that suit many similar steps over many keys. Library functions work in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

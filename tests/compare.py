@@ -7,7 +7,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -20,11 +19,6 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Assert equal column names, types and rows, in any row order."""
-    assert_same_table(frame.toArrow(), pa.table(database.sql(sql)))
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equal column names, types and rows; doubles may differ by summation order."""
     assert _columns(actual) == _columns(expected)

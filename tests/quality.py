@@ -1,6 +1,8 @@
 """Checks of the query results that no SQL states exactly, against brute force on the same tables.
 
-Each check takes the result's rows as dictionaries and a DuckDB connection to the tables.
+Each check takes the result's rows as dictionaries and a DuckDB connection to the tables. It asserts
+what holds on any input. Where quality depends on the graph having structure, it returns a
+:class:`Score` for the caller to judge.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from itertools import islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pytest
@@ -17,6 +20,13 @@ from edgeloom.queries.shared_sql import FRIEND_GRAPH, LINK_GRAPH, SOCIAL_GRAPH,
 from tests import brute_force
 
 
+class Score(NamedTuple):
+    """How good a result is, and how good it has to be on the sample tables."""
+
+    reached: float
+    needed: float
+
+
 def link_graph(database, simple: bool = False) -> tuple[list, list]:
     ids = [vertex for (vertex,) in database.sql(f"WITH {LINK_GRAPH} SELECT id FROM v").fetchall()]
     edges = database.sql(f"WITH {LINK_GRAPH} FROM e").fetchall()
@@ -134,7 +144,7 @@ def modularity_communities(rows, database):
     for name, size in Counter(community.values()).items():
         members = brute_force.reachable(name, inside)
         assert (min(members), len(members)) == (name, size)
-    assert brute_force.modularity(edges, community) >= 0.6
+    return Score(brute_force.modularity(edges, community), 0.6)
 
 
 def link_prediction(rows, database):
@@ -159,7 +169,7 @@ def link_prediction(rows, database):
         for src in ids
         for dst in islice((dst for dst in popular if dst != src and (src, dst) not in linked), 10)
     )
-    assert sum(row["added_later"] for row in rows) >= 1.5 * by_popularity
+    return Score(sum(row["added_later"] for row in rows), 1.5 * by_popularity)
 
 
 def age_inference(rows, database):
@@ -173,7 +183,7 @@ def age_inference(rows, database):
     ages = {person: age for person, age in known if age is not None}
     median = statistics.median(ages.values())
     error = sum(abs(predicted[person] - age) for person, age in ages.items())
-    assert error <= 0.8 * sum(abs(median - age) for age in ages.values())
+    return Score(1 - error / sum(abs(median - age) for age in ages.values()), 0.2)
 
 
 def relationship_classifier(rows, database):
@@ -192,7 +202,7 @@ def relationship_classifier(rows, database):
         assert row["predicted_kind"] == ("friend" if row["friend_probability"] >= 0.5 else "follow")
     known = Counter(row["known_kind"] for row in rows if row["known_kind"])
     correct = sum(row["known_kind"] == row["predicted_kind"] for row in rows)
-    assert correct / known.total() >= max(known.values()) / known.total() + 0.1
+    return Score(correct / known.total(), max(known.values()) / known.total() + 0.1)
 
 
 def article_embeddings(rows, database):
@@ -209,7 +219,7 @@ def article_embeddings(rows, database):
 
     strangers = np.random.default_rng(0).integers(len(vectors), size=(len(edges), 2))
     linked = np.array([(index[src], index[dst]) for src, dst in edges])
-    assert (dot_products(linked) > dot_products(strangers)).mean() >= 0.75
+    return Score((dot_products(linked) > dot_products(strangers)).mean(), 0.75)
 
 
 def article_role_clusters(rows, database):
@@ -230,9 +240,10 @@ def article_role_clusters(rows, database):
 def link_farm_detection(rows, database):
     ids, _ = link_graph(database)
     farm = by_id(rows, "farm")
-    assert farm.keys() <= set(ids) and len(farm) <= 0.1 * len(ids)
+    assert farm.keys() <= set(ids)
     sizes = Counter(farm.values())
     for row in rows:
         assert row["members"] == sizes[row["farm"]] and row["farm"] <= row["id"]
         assert farm[row["beneficiary"]] == row["farm"]
         assert row["inflation"] >= 2
+    return Score(1 - len(farm) / len(ids), 0.9)

@@ -14,6 +14,7 @@ from edgeloom.plans.adjacency import Adjacency, own, sent
 from edgeloom.plans.joins import lookup, tiled_join
 from edgeloom.plans.ordering import positions, running_total, top_per_group
 from edgeloom.plans.savepoints import Savepoints
+from edgeloom.plans.sizing import WIDEST_LOOP, is_file_scan, loop_width
 from edgeloom.plans.storage import checkpoint, materialize, session_settings, shared_folder
 from tests.samples import graph_of, hub_edges, keyed, plan_of, rows, table
 
@@ -37,6 +38,19 @@ def test_saved_results_lie_in_the_shared_folder_until_released(spark, save):
     assert spark.conf.getAll == settings
 
 
+def test_loops_widen_with_their_messages_up_to_a_limit():
+    assert loop_width(cores=8, edge_count=10**5, message_bytes=64) == 8
+    assert loop_width(cores=8, edge_count=2**24, message_bytes=512) == 64
+    assert loop_width(cores=8000, edge_count=10**7, message_bytes=64) == 200
+    assert loop_width(cores=8000, edge_count=10**12, message_bytes=64) == WIDEST_LOOP
+
+
+def test_only_a_repeatable_scan_of_files_counts_as_one(spark):
+    stored = materialize(spark.range(9)).frame
+    assert is_file_scan(stored.where("id > 2").selectExpr("explode(array(id, 1))"))
+    assert not any(map(is_file_scan, [stored.distinct(), stored.select(F.rand()), spark.range(9)]))
+
+
 def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, nothing_is_small):
     facts = spark.range(60_000).selectExpr("IF(id & 1 = 0, 0, id) AS key", "hash(id) AS payload")
     dimension = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
@@ -109,7 +123,7 @@ def test_hubs_and_copies_of_one_edge_are_sharded(spark, nothing_is_small, broadc
         assert figures == (sum(dst == vertex for _, dst, _ in edges), 1, len(weights), sum(weights))
 
 
-def test_a_loop_survives_the_loss_of_every_cached_block_and_keeps_one_checkpoint(spark):
+def test_a_loop_survives_losing_all_caches_and_shuffles_and_keeps_one_checkpoint(spark):
     graph = graph_of(spark, [(n, n + 1) for n in range(10)])
     before = files.entries(spark, shared_folder(spark))
     with Adjacency(graph.pairs) as adjacency:
@@ -117,6 +131,8 @@ def test_a_loop_survives_the_loss_of_every_cached_block_and_keeps_one_checkpoint
         for _, state in spread_in_stages(adjacency, start, {"low": F.col("low")}):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
+            executor = spark._jvm.org.apache.spark.SparkEnv.get()
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
     assert keyed(state.frame.select("id", "low")) == dict.fromkeys(range(11), 0)
     assert len(files.entries(spark, shared_folder(spark))) == len(before) + 1
 

@@ -1,5 +1,8 @@
-"""Every ready-made query on the sample tables, against its SQL or against brute force."""
+"""Every ready-made query, on the sample tables and on odd ones, against its SQL or brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from edgeloom.queries import (
@@ -19,7 +22,8 @@ from edgeloom.queries import (
 )
 from edgeloom.queries.__main__ import catalogue, main
 from tests import quality
-from tests.compare import assert_matches_sql, connect
+from tests.compare import assert_same_table, connect
+from tests.odd_tables import write_odd_tables
 
 EXACT = {
     construction.build_graph: construction.KNOWN_LINKS_SQL,
@@ -119,27 +123,46 @@ CHECKED_BY_BRUTE_FORCE = [
 
 
 @pytest.fixture(scope="module")
-def database(tables):
-    with connect(tables) as connection:
-        yield connection
+def folders(tables, tmp_path_factory) -> dict[str, str]:
+    return {"sample": tables, "odd": write_odd_tables(tmp_path_factory.mktemp("odd"), like=tables)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The results that the selected tests need, computed a few at a time in separate sessions."""
+
+    def run(query, data: str) -> pa.Table:
+        return query(spark.newSession(), folders[data]).toArrow()
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["query"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, tables, database, query):
-    assert_matches_sql(query(spark, tables), database, EXACT[query])
+def test_query_equals_its_sql(results, folders, query, data):
+    with connect(folders[data]) as database:
+        assert_same_table(results[query, data].result(), pa.table(database.sql(EXACT[query])))
 
 
+@pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("query", CHECKED_BY_BRUTE_FORCE, ids=lambda query: query.__name__)
-def test_query_is_good_enough(spark, tables, database, query):
+def test_query_is_good_enough(results, folders, query, data):
     check = getattr(quality, query.__name__)
-    check(query(spark, tables).toArrow().to_pylist(), database)
+    with connect(folders[data]) as database:
+        score = check(results[query, data].result().to_pylist(), database)
+    if score and data == "sample":
+        assert score.reached >= score.needed
 
 
 def test_every_query_is_checked_here():
     assert set(catalogue().values()) == {*EXACT, *CHECKED_BY_BRUTE_FORCE}
 
 
-def test_a_query_runs_from_the_command_line(spark, tables, database, tmp_path):
+def test_a_query_runs_from_the_command_line(spark, tables, tmp_path):
     main(["max_value", tables, "--output", str(tmp_path)])
     stored = spark.read.parquet(str(tmp_path / "max_value"))
-    assert_matches_sql(stored, database, propagation.MAX_VALUE_SQL)
+    assert stored.collect() == connect(tables).sql(propagation.MAX_VALUE_SQL).fetchall()
