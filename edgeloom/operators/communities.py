@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.plans.adjacency import Adjacency
+from edgeloom.plans.adjacency import Adjacency, last
 from edgeloom.plans.joins import lookup
 
 
@@ -21,19 +21,17 @@ def core_numbers(graph: Graph) -> DataFrame:
     # E edges allow only about sqrt(2E) different values, which bounds this window for a hub.
     support = F.sum("votes").over(Window.partitionBy("id").orderBy(F.desc("core")))
     h_index = "int(max(least(core, support)))"
-    settle = [F.expr(f"{h_index} AS core"), F.expr(f"{h_index} < max(IF(own, core, 0)) AS fell")]
+    lowered = [F.expr(f"{h_index} AS core"), F.expr(f"{h_index} < max(IF(own, core, 0)) AS fell")]
 
     with Adjacency(both_ways(graph.undirected_pairs())) as adjacency:
         scatter = adjacency.scatter()
 
         def step(state: DataFrame) -> DataFrame:
             tallies = scatter(state).groupBy(receiver, "core").agg(*tally)
-            return tallies.withColumn("support", support).groupBy("id").agg(*settle)
+            return tallies.withColumn("support", support).groupBy("id").agg(*lowered)
 
         start = adjacency.lists.groupBy("id").agg(F.max("out_degree").alias("core"))
-        for _, state in adjacency.iterate(start, step, fell=F.count_if("fell")):
-            if not state.metrics["fell"]:
-                break
+        _, state = last(adjacency.settle(start, step, F.col("fell")))
     return graph.ids.join(state.frame, "id", "left").selectExpr("id", "coalesce(core, 0) AS core")
 
 

@@ -8,13 +8,12 @@ from pyspark.sql.types import IntegralType
 
 from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.propagation import age_of, spread
-from edgeloom.plans.adjacency import Adjacency, own
+from edgeloom.plans.adjacency import Adjacency, last, own
 from edgeloom.plans.joins import attach, lookup
 from edgeloom.plans.storage import materialize
 from edgeloom.plans.unions import concatenate
 
 STEPS_BEFORE_CONTRACTION = 8
-TRIM_STEPS = 6
 
 
 def random_labels(ids: DataFrame) -> DataFrame:
@@ -138,7 +137,9 @@ def _best_connected(adjacency: Adjacency) -> DataFrame:
 
 def _trim(adjacency: Adjacency) -> DataFrame:
     """The ids that are left after peeling off vertices without an incoming or an outgoing edge."""
-    on_a_path = own("alive") & F.expr("bool_or(forward) AND NOT bool_and(forward)")
-    step = adjacency.superstep([on_a_path.alias("alive")], F.col("alive"))
+    alive = own("alive") & F.expr("bool_or(forward IS TRUE) AND bool_or(forward IS FALSE)")
+    peeled = own("alive") & ~alive
+    step = adjacency.superstep([alive.alias("alive"), peeled.alias("peeled")], F.col("alive"))
     start = adjacency.lists.select("id").distinct().withColumn("alive", F.lit(True))
-    return adjacency.repeat(start, step, TRIM_STEPS).frame.where("alive").select("id")
+    state = last(adjacency.settle(start, step, F.col("peeled"))).state
+    return state.frame.where("alive").select("id")

@@ -21,6 +21,7 @@ from edgeloom.plans.storage import materialize
 from edgeloom.plans.unions import concatenate
 
 ORIGINS_PER_BLOCK = 12
+MESSAGE_BYTES = 24 * ORIGINS_PER_BLOCK
 
 
 def origin_blocks(graph: Graph, landmarks: DataFrame) -> Iterator[list[Column]]:
@@ -51,7 +52,7 @@ def landmark_costs(graph: Graph, landmarks: DataFrame, weight: str = "weight") -
     ``hops`` is the fewest edges among the cheapest paths.
     """
     blocks = []
-    with Adjacency(checked_edges(graph, weight)) as adjacency:
+    with Adjacency(checked_edges(graph, weight), message_bytes=MESSAGE_BYTES) as adjacency:
         for origins in origin_blocks(graph, landmarks):
             by_origin = one_row_each(
                 {
@@ -87,7 +88,7 @@ def landmark_betweenness(graph: Graph, landmarks: DataFrame, weight: str = "weig
     centrality", 2001).
     """
     shares = [graph.ids.withColumn("betweenness", F.lit(0.0))]
-    with Adjacency(checked_edges(graph, weight)) as adjacency:
+    with Adjacency(checked_edges(graph, weight), message_bytes=MESSAGE_BYTES) as adjacency:
         for origins in origin_blocks(graph, landmarks):
             distances = _distances(graph, adjacency, origins, weight)
             shares.append(_dependencies(adjacency.edges, distances, origins))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 from edgeloom.plans.adjacency import Adjacency, Progress, last, own
 
+# The end is noticed only at a checkpoint, so these come sooner than in a loop of fixed length.
 STEPS_PER_CHECKPOINT = 4
 
 
@@ -49,17 +50,14 @@ def spread_in_stages(
         for name in offers
         if age_of(name) not in start.columns
     }
-    for progress in adjacency.iterate(
+    return adjacency.settle(
         start.withColumns(first_ages),
         adjacency.superstep(aggregates, active),
+        active,
         stride=STEPS_PER_CHECKPOINT,
         limit=limit,
-        active=F.count_if(active),
         reached=F.count_if(reached),
-    ):
-        yield progress
-        if not progress.state.metrics["active"]:
-            return
+    )
 
 
 def spread(

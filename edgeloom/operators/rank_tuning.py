@@ -98,14 +98,19 @@ def stability_and_sweep(
             yield Progress(sweep_iterations + more, state)
 
     listing, stable = _list_until_stable(ranker.graph, run(), k, max_iter)
-    return Tuning(listing, stable, ranks_by_damping(last(chain(seen, shared)).state, swept))
+    # If the search ended first, the shared run still has iterations to make for the sweep.
+    _, final = last(chain(seen, shared))
+    return Tuning(listing, stable, ranks_by_damping(final, swept))
 
 
 def stability_by_damping(
     graph: Graph, dampings: Sequence[float] = DAMPINGS, k: int = 10, max_iter: int = MAX_ITERATIONS
 ) -> DataFrame:
-    """``(damping, stable_iteration, last_change)``: when the top ``k`` first repeats, and when it
-    last differs from the iteration before. Either is null if that never happens."""
+    """``(damping, stable_iteration, last_change)`` for each damping factor.
+
+    These are the first iteration whose top ``k`` repeats the one before, and the last whose top
+    differs from it. Either is null if that never happens.
+    """
     lanes = damping_lanes(dampings, remember=SWEEP_STRIDE - 1)
     with Ranker(graph) as ranker:
         history = list(_top_lists(ranker.iterate(lanes, max_iter, stride=SWEEP_STRIDE), lanes, k))
@@ -162,8 +167,10 @@ def position_shift(
     baseline: float = 1 - RESET_PROBABILITY,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """``(id, position, best_position, worst_position)``: a vertex's place under the ``baseline``
-    damping, and its extremes over all ``dampings``."""
+    """``(id, position, best_position, worst_position)`` for every vertex.
+
+    These are its place under the ``baseline`` damping, and its extremes over all ``dampings``.
+    """
     if damping_value(baseline) not in map(damping_value, dampings):
         raise ValueError(f"the baseline {baseline} is not among the dampings {dampings}")
     at_baseline = F.when(F.col("damping") == damping_literal(baseline), F.col("position"))
@@ -181,8 +188,10 @@ def position_shift(
 def rank_agreement(
     graph: Graph, dampings: Sequence[float] = DAMPINGS, k: int = 10, iterations: int = ITERATIONS
 ) -> DataFrame:
-    """``(damping_a, damping_b, correlation, top_overlap)`` for every two dampings: the Pearson
-    correlation of all positions, and how many vertices are in the top ``k`` of both."""
+    """``(damping_a, damping_b, correlation, top_overlap)`` for every two dampings.
+
+    These are the Pearson correlation of all positions, and the vertices in the top ``k`` of both.
+    """
     dampings = sorted(dampings)
     if len(dampings) < 2:
         raise ValueError(f"agreement needs at least two dampings, got {dampings}")

@@ -53,9 +53,11 @@ def heavy_vertices(edges: DataFrame, share: float = 0.003) -> DataFrame:
 
 
 def approx_closeness(graph: Graph, precision: int = REACH_PRECISION) -> DataFrame:
-    """``(id, reached_by, closeness)``: how many other vertices reach each one, and the sum of
-    1 / distance over them (Boldi and Vigna, "In-core computation of geometric centralities with
-    HyperBall", 2013)."""
+    """``(id, reached_by, closeness)``: how many other vertices reach each one, and how nearly.
+
+    The closeness is the sum of 1 / distance over them (Boldi and Vigna, "In-core computation of
+    geometric centralities with HyperBall", 2013).
+    """
     _, state = last(_grow_balls(graph, precision, stride=3, limit=None))
     return state.frame.selectExpr("id", "size - 1 AS reached_by", "closeness")
 
@@ -63,8 +65,10 @@ def approx_closeness(graph: Graph, precision: int = REACH_PRECISION) -> DataFram
 def approx_hop_distribution(
     graph: Graph, max_hops: int = 10, precision: int = REACH_PRECISION
 ) -> DataFrame:
-    """``(hops, pairs)``: the ordered vertex pairs within each distance, a vertex and itself
-    included (Boldi, Rosa and Vigna, "HyperANF", 2011)."""
+    """``(hops, pairs)``: the ordered vertex pairs within each distance.
+
+    Every vertex counts as reaching itself (Boldi, Rosa and Vigna, "HyperANF", 2011).
+    """
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, got {max_hops}")
     balls = _grow_balls(graph, precision, stride=1, limit=max_hops)
@@ -91,10 +95,7 @@ def _grow_balls(graph: Graph, precision: int, stride: int, limit: int | None) ->
         (own("closeness") + (size - own("size")) / radius).alias("closeness"),
         (estimate != own("estimate")).alias("grew"),
     ]
-    metrics = {"growing": F.count_if("grew"), "pairs": F.sum(F.col("size").cast("double"))}
+    grew, pairs = F.col("grew"), F.sum(F.col("size").cast("double"))
     with Adjacency(graph.distinct_pairs(), message_bytes=2**precision) as adjacency:
-        step = adjacency.superstep(aggregates, F.col("grew"))
-        for progress in adjacency.iterate(start, step, stride=stride, limit=limit, **metrics):
-            yield progress
-            if not progress.state.metrics["growing"]:
-                return
+        step = adjacency.superstep(aggregates, grew)
+        yield from adjacency.settle(start, step, grew, stride=stride, limit=limit, pairs=pairs)

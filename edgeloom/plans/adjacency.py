@@ -168,6 +168,13 @@ class Adjacency:
             done, previous, state = done + steps, saved, saved.frame
             yield Progress(done, saved)
 
+    def settle(self, state: DataFrame, step: Step, active: Column, **options) -> Iterator[Progress]:
+        """:meth:`iterate` until no row is ``active``; their count is the metric of that name."""
+        for progress in self.iterate(state, step, active=F.count_if(active), **options):
+            yield progress
+            if not progress.state.metrics["active"]:
+                return
+
     def repeat(self, state: DataFrame, step: Step, times: int, **metrics: Column) -> Saved:
         """The state after applying ``step`` a fixed number of ``times``."""
         return last(self.iterate(state, step, limit=times, **metrics)).state

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,20 +50,28 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_once(frame: DataFrame, folder: str) -> str | None:
+def write_once(frame: DataFrame, folder: str) -> Callable[[], None] | None:
     """Write ``frame`` as a table below ``folder``, unless one is complete there already.
 
     Every attempt gets a subfolder of its own and is marked when it is done, so neither the remains
-    of a crashed attempt nor its stray tasks can mix with a later one. Returns the new subfolder.
+    of a crashed attempt nor its stray tasks can mix with a later one. If this call wrote the table,
+    it returns a function that removes it again.
     """
     spark = frame.sparkSession
     if written_table(spark, folder):
         return None
+    folder_is_new = not exists(spark, folder)
     attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
     frame.write.parquet(attempt)
     file_system, marker = locate(spark, f"{attempt}/{_COMPLETE}")
     file_system.create(marker).close()
-    return attempt
+
+    def remove() -> None:
+        file_system.delete(marker.getParent(), True)
+        if folder_is_new and not entries(spark, folder):
+            file_system.delete(marker.getParent().getParent(), False)
+
+    return remove
 
 
 def written_table(spark: SparkSession, folder: str) -> str | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ class Savepoints:
     def __init__(self, folder: str, inputs: list[DataFrame], parameters: tuple):
         self._spark = inputs[0].sparkSession
         self.folder = f"{folder}/{_fingerprint(inputs, parameters)}"
-        self._last_written: str | None = None
+        self._remove_last_written: Callable[[], None] | None = None
 
     def latest(self, at_most: int | None = None) -> tuple[int, DataFrame | None]:
         """The furthest complete state and its step, or ``(0, None)`` if there is none."""
@@ -36,11 +37,10 @@ class Savepoints:
 
     def save(self, step: int, state: DataFrame) -> None:
         """Keep ``state`` as the one after ``step`` steps, unless that one is saved already."""
-        written = files.write_once(state, self._path(step))
-        if written and self._last_written:
-            file_system, superseded = files.locate(self._spark, self._last_written)
-            file_system.delete(superseded, True)
-        self._last_written = written or self._last_written
+        if remove := files.write_once(state, self._path(step)):
+            if self._remove_last_written:
+                self._remove_last_written()
+            self._remove_last_written = remove
 
     def _path(self, step: int) -> str:
         return f"{self.folder}/step={step}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,15 @@ class BatchTable:
     what it changes. A version counts once it is marked complete and is never written again. A
     batch that is retried after a crash therefore reads the same earlier version as the first time,
     and leaves alone whatever that attempt finished.
+
+    Every few batches the upserts are folded into a new snapshot. Versions older than the snapshot
+    before that are then removed if this object wrote them; see :meth:`superseded` for the others.
     """
 
     def __init__(self, folder: str, keys: Sequence[str], initial: DataFrame):
         self._spark, self._schema = initial.sparkSession, initial.schema
         self._folder, self._keys = folder, list(keys)
+        self._removers: dict[str, Callable[[], None]] = {}
         if self._latest_snapshot(None) is None:
             self.replace(initial, 0)
 
@@ -37,6 +41,8 @@ class BatchTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, "snapshot", version)
+        for path in self._removers.keys() & self.superseded():
+            self._removers.pop(path)()
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that :meth:`upsert` wrote as ``version``."""
@@ -89,7 +95,9 @@ class BatchTable:
         return [number for number in numbers if at_most is None or number <= at_most]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        files.write_once(rows.select(*self._schema.names), self._path(kind, version))
+        path = self._path(kind, version)
+        if remove := files.write_once(rows.select(*self._schema.names), path):
+            self._removers[path] = remove
 
     def _written(self, kind: str, version: int) -> str | None:
         return files.written_table(self._spark, self._path(kind, version))

@@ -1,5 +1,6 @@
 """Every ready-made query, on the sample tables and on odd ones, against its SQL or brute force."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -130,13 +131,18 @@ def folders(tables, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The results that the selected tests need, computed a few at a time in separate sessions."""
+    worker = threading.local()
+
+    def open_session() -> None:
+        worker.session = spark.newSession()
+        worker.session.conf.set("spark.sql.shuffle.partitions", "2")
 
     def run(query, data: str) -> pa.Table:
-        return query(spark.newSession(), folders[data]).toArrow()
+        return query(worker.session, folders[data]).toArrow()
 
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["query"], item.callspec.params["data"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(4, initializer=open_session)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

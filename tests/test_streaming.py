@@ -43,10 +43,11 @@ def test_a_batch_table_reads_any_version_and_ignores_rewrites(spark, tmp_path, m
     def frame(**values):
         return table(spark, values.items(), "key string, n int")
 
-    stored = BatchTable(str(tmp_path), ["key"], frame(a=0, b=0))
-    for version in range(1, 7):
-        stored.upsert(frame(a=version, c=-version) if version % 2 else frame(a=version), version)
-    stored.upsert(frame(a=99), 2)
+    for run in ([1, 2], [3, 4, 5, 6]):
+        stored = BatchTable(str(tmp_path), ["key"], frame(a=0, b=0))
+        for n in run:
+            stored.upsert(frame(a=n, c=-n) if n % 2 else frame(a=n), version=n)
+    stored.upsert(frame(a=99), version=2)
     # A made-up remnant of a crash.
     (tmp_path / "upserts-7/attempt-0").mkdir(parents=True)
     (tmp_path / "upserts-7/attempt-0/part-0.parquet").write_text("cut short")
@@ -59,6 +60,14 @@ def test_a_batch_table_reads_any_version_and_ignores_rewrites(spark, tmp_path, m
     assert superseded == ["snapshot-0", "upserts-1", "upserts-2"]
 
 
+def test_a_batch_table_removes_only_old_versions_of_its_own_making(spark, tmp_path):
+    BatchTable(str(tmp_path), ["id"], spark.range(1))
+    stored = BatchTable(str(tmp_path), ["id"], spark.range(1))
+    for version in (1, 2, 3):
+        stored.replace(spark.range(version), version)
+    assert files.numbered_folders(spark, str(tmp_path), "snapshot-") == [0, 2, 3]
+
+
 def test_a_keyed_read_merges_versions_that_were_shuffled_alike(spark, tmp_path, nothing_is_small):
     stored = BatchTable(str(tmp_path), ["id"], spark.range(40).selectExpr("id", "0 AS n"))
     for version in (1, 2):
