@@ -116,7 +116,7 @@ class Ranker:
     def iterate(
         self,
         lanes: Mapping[str, Lane],
-        iterations: int | None,
+        iterations: int,
         *,
         start: DataFrame | None = None,
         stride: int = STEPS_PER_CHECKPOINT,
@@ -127,7 +127,7 @@ class Ranker:
         The sum of each rank column is measured under the column's name. ``start`` gives the
         vertices to begin with, and their ranks where it has a lane's column.
         """
-        if iterations is not None and iterations < 0:
+        if iterations < 0:
             raise ValueError(f"iterations must not be negative, got {iterations}")
         start = self.graph.ids if start is None else start
         first, following = {}, {}
@@ -207,19 +207,25 @@ def converged_pagerank(
 ) -> DataFrame:
     """The vertices with a ``pagerank`` whose relative error is provably within ``tolerance``.
 
-    Started from the reset probability, ranks only rise towards their limit. If iteration k raises
-    none by more than the fraction e of its previous value, then none lacks more than k * e of its
-    limit, and since the mean errs to the same side, rescaling adds no further error.
+    Ranks start at the reset probability and rise: a vertex passes on what it has gained, but only
+    once that exceeds ``tolerance`` times the reset probability, so settled parts of the graph stop
+    sending. If every vertex holds back at most that fraction of its starting rank, every rank
+    lacks at most that fraction of its limit. The mean errs to the same side, so rescaling is safe.
     """
-    if not 1e-12 <= tolerance < 1:
-        raise ValueError(f"tolerance must be from 1e-12 to below 1, got {tolerance}")
-    start = graph.ids.withColumn("pagerank", F.lit(float(reset_prob)))
-    rise = F.max(F.col("pagerank") / F.col(earlier("pagerank", 1)) - 1)
-    with Ranker(graph) as ranker:
-        lanes = {"pagerank": Lane(1 - reset_prob, remember=1)}
-        for done, state in ranker.iterate(lanes, None, start=start, rise=rise):
-            if done * (state.metrics["rise"] or 0) <= tolerance / (1 + tolerance):
-                break
+    if not 0 < tolerance < 1:
+        raise ValueError(f"tolerance must lie between 0 and 1, got {tolerance}")
+    damping = Lane(1 - reset_prob).damping
+    sends = F.col("gained") > reset_prob * tolerance / (1 + tolerance)
+    inflow = damping * F.coalesce(F.sum(sent(F.expr("gained / out_degree"))), F.lit(0.0))
+    held_back = own(F.when(sends, 0.0).otherwise(F.col("gained")))
+    aggregates = [
+        (own("pagerank") + inflow).alias("pagerank"),
+        (held_back + inflow).alias("gained"),
+    ]
+    start = graph.ids.withColumns(dict.fromkeys(["pagerank", "gained"], F.lit(float(reset_prob))))
+    with Adjacency(graph.pairs) as adjacency:
+        step = adjacency.superstep(aggregates, sends)
+        _, state = last(adjacency.settle(start, step, sends, pagerank=F.sum("pagerank")))
     return _with_attributes(_final_ranks(state), graph)
 
 

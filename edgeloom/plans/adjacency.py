@@ -21,7 +21,7 @@ from edgeloom.plans.sizing import is_file_scan, is_small, loop_width, parallelis
 from edgeloom.plans.storage import Saved, checkpoint, materialize
 
 LONGEST_LIST = 250_000
-SHORTEST_SPLIT_LIST = 20_000
+SHORTEST_SPLIT_LIST = 50_000
 STEPS_PER_CHECKPOINT = 6
 
 Step = Callable[[DataFrame], DataFrame]

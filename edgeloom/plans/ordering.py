@@ -38,6 +38,9 @@ def running_total(
     table of amounts to carry over has fewer rows than there are ranges, and is broadcast.
     Group columns must not be null.
     """
+    if not group:
+        one_group = frame.withColumn("_group", F.lit(0))
+        return running_total(one_group, ["_group"], order, amount, name).drop("_group")
     ranged = materialize(
         frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     ).frame
