@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph, both_ways
 from edgeloom.plans.joins import attach, lookup, tiled_join
 from edgeloom.plans.ordering import top_per_group
-from edgeloom.plans.sizing import fan_out_width
+from edgeloom.plans.sizing import parallelism, width_for
 from edgeloom.plans.storage import materialize
 
 HUB_DEGREE = 500
@@ -25,12 +25,17 @@ def friend_suggestions(graph: Graph, k: int = 10, hub_degree: int = HUB_DEGREE)
     but hubs enter through a shortlist that is long enough to hold every possible winner.
     """
     friends = materialize(both_ways(graph.undirected_pairs())).frame
-    degrees = friends.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
-    hubs = materialize(degrees.where(F.col("degree") > hub_degree).selectExpr("id", "true AS hub"))
-    if hubs.rows:
-        counts = _counts_around_hubs(friends, degrees, hubs.frame, k)
+    degrees = materialize(
+        friends.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")),
+        hubs=F.count_if(F.col("degree") > hub_degree),
+        paths=F.expr("coalesce(sum(pow(degree, 2)), 0)"),
+    )
+    if degrees.metrics["hubs"]:
+        hubs = degrees.frame.where(F.col("degree") > hub_degree).selectExpr("id", "true AS hub")
+        counts = _counts_around_hubs(friends, degrees.frame, hubs, k)
     else:
-        counts = _counts_without_hubs(friends)
+        width = width_for(parallelism(friends.sparkSession), int(degrees.metrics["paths"]))
+        counts = _counts_without_hubs(friends, width)
     best = top_per_group(counts, ["id"], [F.desc("common_friends"), "candidate"], k)
     return best.select("id", "position", "candidate", "common_friends")
 
@@ -46,12 +51,12 @@ def _count_paths(paths: DataFrame) -> DataFrame:
     )
 
 
-def _counts_without_hubs(friends: DataFrame) -> DataFrame:
+def _counts_without_hubs(friends: DataFrame, width: int) -> DataFrame:
     """Every list of friends is short, so it travels whole and is unpacked where it is used."""
     lists = friends.groupBy("src").agg(F.collect_list("dst").alias("others"))
     paths = (
         lists.selectExpr("src", "others", "explode(array_append(others, src)) AS id")
-        .repartition(fan_out_width(friends), "id")
+        .repartition(width, "id")
         .selectExpr("id", "explode(others) AS candidate", "IF(id = src, NULL, 1L) AS paths")
     )
     return _count_paths(paths)

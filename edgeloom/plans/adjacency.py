@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans.joins import lookup
-from edgeloom.plans.sizing import is_file_scan, is_small, loop_width, parallelism
+from edgeloom.plans.sizing import ROW_BYTES, is_file_scan, is_small, parallelism, width_for
 from edgeloom.plans.storage import Saved, checkpoint, materialize
 
 LONGEST_LIST = 250_000
@@ -63,9 +63,11 @@ class Adjacency:
     The number of partitions follows from the number of edges and the rough ``message_bytes``.
     """
 
-    def __init__(self, edges: DataFrame, totals: Sequence[str] = (), message_bytes: int = 64):
+    def __init__(
+        self, edges: DataFrame, totals: Sequence[str] = (), message_bytes: int = ROW_BYTES
+    ):
         cores = parallelism(edges.sparkSession)
-        self._width_for = partial(loop_width, cores, message_bytes=message_bytes)
+        self._width_for = partial(width_for, cores, row_bytes=message_bytes)
         self.partitions = self._width_for(0)
         self._attributes = [name for name in edges.columns if name not in ("src", "dst")]
         self._hubs: Saved | None = None

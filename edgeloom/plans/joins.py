@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.sizing import fan_out_width
+from edgeloom.plans.sizing import parallelism, width_for
 from edgeloom.plans.storage import materialize
+from edgeloom.plans.unions import concatenate
 
 TILE_ROWS = 1024
 
@@ -53,32 +54,30 @@ def tiled_join(
     The matches of such a key are cut into tiles of about ``tile_rows`` by ``tile_rows`` and the
     tiles are dealt to different tasks. Both inputs are read twice, so they should be saved ones.
     """
-    sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
-    tiling = materialize(
+    sides = concatenate([left.selectExpr(on, "true AS is_left"), right.selectExpr(on, "false")])
+    on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    matched = materialize(
         sides.groupBy(on)
         .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_rows"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_columns"),
+            F.ceil(on_left / tile_rows).alias("_rows"),
+            F.ceil(on_right / tile_rows).alias("_columns"),
+            (on_left.cast("double") * on_right).alias("matches"),
         )
-        .where("_rows * _columns > 1")
+        .where("matches > 0"),
+        matches=F.expr("coalesce(sum(matches), 0)"),
     )
-    keys, width = [on], fan_out_width(left, right)
-    if tiling.rows:
-        keys += ["_row", "_column"]
-        left = _deal(left, tiling.frame, on, own="_row", every="_column")
-        right = _deal(right, tiling.frame, on, own="_column", every="_row")
+    width = width_for(parallelism(left.sparkSession), int(matched.metrics["matches"]))
+    keys, tiling = [on, "_row", "_column"], matched.frame.drop("matches")
+    left = _deal(left, tiling, on, own="_row", every="_column")
+    right = _deal(right, tiling, on, own="_column", every="_row")
     joined = left.repartition(width, *keys).join(right.repartition(width, *keys), keys)
     return joined.drop("_row", "_column")
 
 
 def _deal(side: DataFrame, tiling: DataFrame, on: str, own: str, every: str) -> DataFrame:
-    """Put each row in one band of its key's tiles and copy it to every tile of that band."""
-
-    def bands(axis: str) -> Column:
-        return F.coalesce(F.col(f"{axis}s"), F.lit(1))
-
-    return lookup(side, tiling, on, "left").select(
+    """Put each row that has partners in one band of its key's tiles, with a copy per tile."""
+    return lookup(side, tiling, on).select(
         *side.columns,
-        F.pmod(F.xxhash64(*side.columns), bands(own)).alias(own),
-        F.explode(F.sequence(F.lit(0), bands(every) - 1)).alias(every),
+        F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
+        F.expr(f"explode(sequence(0L, {every}s - 1)) AS {every}"),
     )

@@ -7,35 +7,31 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 SMALL_BYTES = 16 * 2**20
-MESSAGE_BYTES_PER_PARTITION = 128 * 2**20
-# A further core is worth its shuffle blocks only with this many edges to work on.
-EDGES_PER_CORE = 50_000
-CORES_FOR_ANY_LOOP = 64
+BYTES_PER_PARTITION = 128 * 2**20
+ROW_BYTES = 64
+# A further core is worth its shuffle blocks only with this many rows to work on.
+ROWS_PER_CORE = 50_000
+CORES_FOR_ANY_STEP = 64
 # A shuffle has width x width blocks. Beyond this width it is cheaper to let partitions spill.
-WIDEST_LOOP = 32_768
+WIDEST_STEP = 32_768
 
 _SCAN_OPERATORS = {"LogicalRelation", "Project", "Filter", "Generate"}
 
 
 def parallelism(spark: SparkSession) -> int:
     """The number of partitions that keeps every core busy, within the session's shuffle width."""
-    return min(_shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism)
 
 
-def loop_width(cores: int, edge_count: int, message_bytes: int) -> int:
-    """The partition count of a loop that sends one message along every edge in each step."""
-    busy = min(cores, max(CORES_FOR_ANY_LOOP, edge_count // EDGES_PER_CORE))
-    fitting = math.ceil(edge_count * message_bytes / MESSAGE_BYTES_PER_PARTITION)
-    return max(busy, min(fitting, WIDEST_LOOP))
+def width_for(cores: int, rows: int, row_bytes: int = ROW_BYTES) -> int:
+    """The partition count of a step that multiplies its input to so many ``rows``.
 
-
-def fan_out_width(*inputs: DataFrame) -> int:
-    """The partition count for a step that multiplies its rows.
-
-    Adaptive execution would size that step by its input and leave it to too few tasks.
+    Adaptive execution would size such a step by its input and leave it to too few tasks.
     """
-    spark = inputs[0].sparkSession
-    return parallelism(spark) if all(map(is_small, inputs)) else _shuffle_width(spark)
+    busy = min(cores, max(CORES_FOR_ANY_STEP, rows // ROWS_PER_CORE))
+    fitting = math.ceil(rows * row_bytes / BYTES_PER_PARTITION)
+    return max(busy, min(fitting, WIDEST_STEP))
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -54,9 +50,5 @@ def is_file_scan(frame: DataFrame) -> bool:
     return False
 
 
-def _shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _optimized_plan(frame: DataFrame):
     return frame._jdf.queryExecution().optimizedPlan()

@@ -14,7 +14,7 @@ from edgeloom.plans.adjacency import Adjacency, own, sent
 from edgeloom.plans.joins import lookup, tiled_join
 from edgeloom.plans.ordering import positions, running_total, top_per_group
 from edgeloom.plans.savepoints import Savepoints
-from edgeloom.plans.sizing import WIDEST_LOOP, is_file_scan, loop_width
+from edgeloom.plans.sizing import WIDEST_STEP, is_file_scan, width_for
 from edgeloom.plans.storage import checkpoint, materialize, session_settings, shared_folder
 from tests.samples import graph_of, hub_edges, keyed, plan_of, rows, table
 
@@ -38,11 +38,11 @@ def test_saved_results_lie_in_the_shared_folder_until_released(spark, save):
     assert spark.conf.getAll == settings
 
 
-def test_loops_widen_with_their_messages_up_to_a_limit():
-    assert loop_width(cores=8, edge_count=10**5, message_bytes=64) == 8
-    assert loop_width(cores=8, edge_count=2**24, message_bytes=512) == 64
-    assert loop_width(cores=8000, edge_count=10**7, message_bytes=64) == 200
-    assert loop_width(cores=8000, edge_count=10**12, message_bytes=64) == WIDEST_LOOP
+def test_steps_widen_with_their_rows_up_to_a_limit():
+    assert width_for(cores=8, rows=10**5) == 8
+    assert width_for(cores=8, rows=2**24, row_bytes=512) == 64
+    assert width_for(cores=8000, rows=10**7) == 200
+    assert width_for(cores=8000, rows=10**12) == WIDEST_STEP
 
 
 def test_only_a_repeatable_scan_of_files_counts_as_one(spark):
