@@ -37,7 +37,12 @@ def width_for(cores: int, rows: int, row_bytes: int = ROW_BYTES) -> int:
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is low enough for any one task to hold it."""
     threshold = min(SMALL_BYTES, frame.sparkSession._jconf.autoBroadcastJoinThreshold())
-    return _optimized_plan(frame).stats().sizeInBytes() <= threshold
+    return estimated_bytes(frame) <= threshold
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the size of ``frame``, which errs on the high side after joins."""
+    return _optimized_plan(frame).stats().sizeInBytes()
 
 
 def is_file_scan(frame: DataFrame) -> bool:

@@ -9,19 +9,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.plans import files
+from edgeloom.plans.sessions import moved, with_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_Arguments = ParamSpec("_Arguments")
+
+# Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _WHILE_CHECKPOINTING = {
     # A checkpoint of an adaptive plan forgets how its rows are partitioned.
     "spark.sql.adaptive.enabled": "false",
@@ -45,6 +51,10 @@ class Saved:
         """The number of rows written."""
         return self.metrics["rows"]
 
+    @property
+    def _name(self) -> str:
+        return self._path.rpartition("/")[2]
+
     def release(self) -> None:
         """Remove the files written for this result. Its frame cannot be read afterwards."""
         file_system, location = files.locate(self.frame.sparkSession, self._path)
@@ -71,6 +81,22 @@ def released_afterwards() -> Iterator[None]:
             result.release()
 
 
+def tidy(operator: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Decorate ``operator`` so that a call leaves only the saved results that its frame reads."""
+
+    @wraps(operator)
+    def call(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        enclosing = _saved_in_block.get([])
+        with released_afterwards():
+            result = operator(*args, **kwargs)
+            saved, read = _saved_in_block.get(), _names_read_by(result)
+            enclosing.extend(table for table in saved if table._name in read)
+            saved[:] = [table for table in saved if table._name not in read]
+        return result
+
+    return call
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
@@ -106,7 +132,7 @@ def materialize(frame: DataFrame, read_in: SparkSession | None = None, **metrics
     """
     spark = read_in or frame.sparkSession
     path = scratch_path(spark, "table")
-    observed, observation = _observe(frame, metrics)
+    observed, observation = _observe(with_settings(frame, _WHILE_WRITING), metrics)
     observed.write.mode("append").parquet(path)
     return _track(Saved(spark.read.schema(frame.schema).parquet(path), observation.get, path))
 
@@ -115,30 +141,28 @@ def checkpoint(frame: DataFrame, partitions: int, **metrics: Column) -> Saved:
     """Checkpoint ``frame`` with all its shuffles at ``partitions``, measuring ``metrics``."""
     spark = frame.sparkSession
     shared_folder(spark)
-    observed, observation = _observe(frame, metrics)
-    width = {"spark.sql.shuffle.partitions": str(partitions)}
-    with session_settings(spark, _WHILE_CHECKPOINTING | width):
-        saved = observed.checkpoint()
+    settings = _WHILE_CHECKPOINTING | {"spark.sql.shuffle.partitions": str(partitions)}
+    observed, observation = _observe(with_settings(frame, settings), metrics)
+    saved = moved(observed.checkpoint(), spark)
     path = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
     file_system, location = files.locate(spark, path)
     file_system.deleteOnExit(location)
     return _track(Saved(saved, observation.get, path))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def _names_read_by(frame: DataFrame) -> set[str]:
+    """The folder names of the tables and checkpoints at the leaves of the frame's plan."""
+    names, leaves = set(), frame._jdf.logicalPlan().collectLeaves().iterator()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        kind = leaf.nodeName()
+        if kind == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+            names.add(leaf.rdd().getCheckpointFile().get().rpartition("/")[2])
+        elif kind == "LogicalRelation":
+            if leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                roots = leaf.relation().location().rootPaths().mkString("\n").splitlines()
+                names.update(root.rpartition("/")[2] for root in roots)
+    return names
 
 
 def _track(saved: Saved) -> Saved:

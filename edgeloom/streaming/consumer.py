@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from edgeloom.plans import files
+from edgeloom.plans.sessions import with_settings
 from edgeloom.plans.sizing import parallelism
-from edgeloom.plans.storage import materialize, released_afterwards, scratch_path, session_settings
+from edgeloom.plans.storage import materialize, released_afterwards, scratch_path
 
 
 class Consumer(ABC):
@@ -24,11 +25,11 @@ class Consumer(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Consume ``stream``; without a ``trigger``, stop when all that is available is done."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/progress")
         # Streaming state is not coalesced at run time, so it gets one partition per core.
         width = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with session_settings(self.spark, width):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
+        writer = self._writer(with_settings(stream, width))
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     @abstractmethod
     def result(self) -> DataFrame:

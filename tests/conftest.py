@@ -7,8 +7,8 @@ import os
 import pytest
 
 from edgeloom.plans import adjacency
-from edgeloom.plans.storage import session_settings
 from edgeloom.session import build_session
+from tests.settings import session_settings
 
 pytest.register_assert_rewrite("tests.compare", "tests.quality")
 

@@ -15,8 +15,9 @@ from edgeloom.plans.joins import lookup, tiled_join
 from edgeloom.plans.ordering import positions, running_total, top_per_group
 from edgeloom.plans.savepoints import Savepoints
 from edgeloom.plans.sizing import WIDEST_STEP, is_file_scan, width_for
-from edgeloom.plans.storage import checkpoint, materialize, session_settings, shared_folder
+from edgeloom.plans.storage import checkpoint, materialize, shared_folder
 from tests.samples import graph_of, hub_edges, keyed, plan_of, rows, table
+from tests.settings import session_settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from edgeloom.plans import files
-from edgeloom.plans.storage import session_settings, shared_folder
+from edgeloom.plans.storage import shared_folder
 from edgeloom.streaming import tables
 from edgeloom.streaming.activity import LinkActivity, TrendingTargets
 from edgeloom.streaming.growing_graph import FriendComponents, ShortestCosts
@@ -15,6 +15,7 @@ from edgeloom.streaming.ingest import EdgeIngest
 from edgeloom.streaming.link_state import InDegrees
 from edgeloom.streaming.tables import BatchTable
 from tests.samples import id_table, keyed, rows, table
+from tests.settings import session_settings
 
 CHANGES = "change_id bigint, changed_at timestamp, op string, src string, dst string"
 MIDNIGHT = datetime(2024, 3, 5, tzinfo=UTC)
