@@ -8,7 +8,6 @@ still lie in different groups after that can change the result, and only those a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ def connected_groups(links: DataFrame, depth: int = 0) -> DataFrame:
 def link_buckets(
     members: DataFrame,
     contents: DataFrame,
-    similar: Callable[[], Column],
+    similar: Column,
     may_link: Column | None = None,
 ) -> DataFrame:
     """``(id, label)`` for the items that are linked to another; connected ones share a label.
@@ -53,7 +52,7 @@ def link_buckets(
     the least rank is tried first as its bucket's pivot. ``contents`` has one row per ``id``.
 
     Two items are linked if they meet ``may_link`` in some bucket, where they are the structs ``x``
-    and ``y``, and ``similar()`` holds for their contents, whose names then start with ``a_`` and
+    and ``y``, and ``similar`` holds for their contents, whose names then start with ``a_`` and
     ``b_``. Both conditions must be symmetric. No pair is compared twice.
     """
     attributes = [name for name in members.columns if name not in ("bucket", "rank", "id")]
@@ -103,7 +102,7 @@ def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _compare(
-    met: DataFrame, compared: list[DataFrame], contents: DataFrame, similar: Callable[[], Column]
+    met: DataFrame, compared: list[DataFrame], contents: DataFrame, similar: Column
 ) -> Saved | None:
     """``(a, b, one, another, linked)`` for the new pairs among ``met``, with their two labels."""
     pairs = met.selectExpr(
@@ -117,7 +116,7 @@ def _compare(
     new = materialize(pairs)
     if not new.rows:
         return None
-    verdicts = attach(new.frame, contents, "a", "b").withColumn("linked", similar())
+    verdicts = attach(new.frame, contents, "a", "b").withColumn("linked", similar)
     return materialize(verdicts.select(*pairs.columns, "linked"), links=F.count_if("linked"))
 
 

@@ -75,7 +75,7 @@ def near_duplicate_groups(
     labels = link_buckets(
         members,
         sets.select("id", "size", "shared"),
-        lambda: _reaches(threshold),
+        _reaches(threshold),
         F.expr(within_length.format(*threshold.as_integer_ratio()))
         & F.expr("x.size <= y.reach AND y.size <= x.reach"),
     )

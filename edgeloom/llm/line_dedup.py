@@ -132,7 +132,7 @@ def _similar_lines(
     longer = "bigint(greatest(length(a_words), length(b_words)))"
     edits = f"int(decimal({longer}) * {share.numerator} DIV {share.denominator})"
     close = f"a_words = b_words OR levenshtein(a_words, b_words, {edits}) >= 0"
-    return link_buckets(members, spelled, lambda: F.expr(close))
+    return link_buckets(members, spelled, F.expr(close))
 
 
 def _document() -> Column:
