@@ -7,7 +7,7 @@ import pytest
 from edgeloom.graph import Graph
 from edgeloom.learning.ages import FALLBACK_AGE, infer_ages
 from edgeloom.learning.embeddings import embed_vertices
-from edgeloom.learning.link_prediction import predict_links
+from edgeloom.learning.link_prediction import WALKERS, predict_links, two_step_walks
 from edgeloom.learning.relationships import classify_relationships
 from edgeloom.learning.roles import role_clusters
 from tests.samples import graph_of, keyed, rows, table
@@ -58,6 +58,23 @@ def test_a_vertex_is_offered_every_target_it_lacks_when_there_are_few(spark):
     assert {(row[0], row[2]) for row in rows(predictions)} == {(2, 1), (3, 1), (3, 2)}
 
 
+def test_a_path_through_a_vertex_with_many_links_raises_a_score(spark):
+    circles = [(n, n // 10 * 10 + step) for n in range(600) for step in range(10) if (n + step) % 3]
+    index = [(1000, target) for target in range(0, 600, 3)]
+    graph = graph_of(spark, [*circles, *index, (1001, 1000)], ids=[*range(600), 1000, 1001, 1002])
+    best = keyed(predict_links(graph).where("position = 1").select("src", "dst", "score"))
+    assert (1000, best[1001][0]) in index and best[1001][1] > best[1002][1]
+
+
+def test_walks_through_a_star_are_linear_and_reach_every_spoke(spark):
+    spokes = range(1, 1601)
+    star = [(n, 0, 1, 1, len(spokes)) for n in spokes]
+    star += [(0, -n, 1, len(spokes), 0) for n in spokes]
+    links = table(spark, star, "src int, dst int, seen int, src_out_degree int, dst_out_degree int")
+    visits = keyed(two_step_walks(links, len(spokes)).groupBy("dst").count())
+    assert len(visits) == len(spokes) and sum(visits.values()) == WALKERS * len(spokes)
+
+
 def test_embeddings_bring_unlinked_members_of_a_circle_together(spark):
     friends = [pair for pair, kind in relationships().items() if kind == "friend"]
     vectors = keyed(embed_vertices(graph_of(spark, friends)))
