@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edgeloom.graph import Graph, triplets
 from edgeloom.plans.adjacency import Adjacency
-from edgeloom.plans.joins import attach
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import checkpoint, without_estimate
 
 Merge = Callable[[Column], Column]
 
@@ -23,7 +24,7 @@ def aggregate_messages(graph: Graph, send: Column, merge: Merge) -> DataFrame:
     aggregate function such as ``F.max``. Returns ``(id, msg, messages)`` for each receiver, where
     ``messages`` counts what it received.
     """
-    return _deliver(triplets(graph), send, merge)
+    return _deliver(triplets(graph).withColumn("id", F.col("edge.dst")), send, merge)
 
 
 def pregel(
@@ -44,31 +45,64 @@ def pregel(
     Returns ``(id, state, last_change)``, where ``last_change`` is the last superstep, from 1,
     that changed the state, or 0.
 
-    The edges are placed once, and only those of sending vertices travel to meet their target's
-    state. A program that merely keeps the least or greatest value does not need that state, and
-    runs faster through :func:`edgeloom.operators.propagation.spread`.
+    Edges and vertices are placed once and stay in place. A superstep shuffles the edges of sending
+    vertices to their targets, with only the fields that ``send`` reads. The few hot targets go to
+    their edges instead. A program that merely keeps the least or greatest value does not need the
+    target's state, and runs faster through :func:`edgeloom.operators.propagation.spread`.
     """
     if max_iter is not None and max_iter < 0:
         raise ValueError(f"max_iter must not be negative, got {max_iter}")
-    start = {"state": initial, "last_change": F.lit(0), "_active": F.lit(True)}
-    vertices = materialize(graph.vertices.withColumns(start))
-    with Adjacency(graph.edges.selectExpr("src", "dst", "struct(*) AS edge")) as adjacency:
-        scatter = adjacency.scatter()
+    start = graph.vertices.withColumns(
+        {"state": initial, "last_change": F.lit(0), "_active": F.lit(True)}
+    )
+    src, edge, dst = _fields_read_by(send, start, graph.edges)
+    with Adjacency(graph.edges.select("src", "dst", *edge)) as adjacency:
+        scatter, hot = adjacency.scatter(), adjacency.hot_targets()
+        placed = start.repartition(adjacency.partitions, "id").sortWithinPartitions("id")
+        state = checkpoint(placed, adjacency.partitions)
         for superstep in count(1) if max_iter is None else range(1, max_iter + 1):
-            packed = vertices.frame.selectExpr("id", "struct(*) AS vertex")
-            leaving = scatter(packed.where("vertex._active")).where("dst IS NOT NULL")
-            sending = attach(leaving, packed, "dst").selectExpr(
-                "vertex AS src", "edge", "dst_vertex AS dst"
-            )
-            updated = _receive(vertices.frame, _deliver(sending, send, merge), update, superstep)
-            previous, vertices = vertices, materialize(updated, active=F.count_if("_active"))
+            vertices = without_estimate(state.frame)
+            leaving = scatter(vertices.where("_active").select("id", *src)).where("dst IS NOT NULL")
+            arriving = leaving.drop("id").withColumnRenamed("dst", "id")
+            targets, is_hot = vertices.select("id", *dst), F.col("id").isin(hot)
+            inboxes = _deliver(arriving.where(~is_hot).join(targets, "id"), send, merge)
+            received = vertices.join(inboxes, "id", "left")
+            if hot:
+                visited = arriving.join(F.broadcast(targets.where(is_hot)), "id")
+                received = _add_inboxes(received, _deliver(visited, send, merge))
+            previous, updated = state, _receive(received, update, superstep)
+            state = checkpoint(updated, adjacency.partitions, active=F.count_if("_active"))
             previous.release()
-            if not vertices.metrics["active"]:
+            if not state.metrics["active"]:
                 break
-    return vertices.frame.select("id", "state", "last_change")
+    return state.frame.select("id", "state", "last_change")
+
 
+def _fields_read_by(send: Column, vertices: DataFrame, edges: DataFrame) -> list[list[Column]]:
+    """For ``src``, ``edge`` and ``dst``: the struct of the fields that ``send`` reads, if any.
 
-def _receive(vertices: DataFrame, inboxes: DataFrame, update: Column, superstep: int) -> DataFrame:
+    Spark works that out itself when it plans to read ``send`` from files, even if there are none.
+    """
+    parts = {"src": vertices.schema, "edge": edges.schema, "dst": vertices.schema}
+    schema = StructType()
+    for name, fields in parts.items():
+        schema.add(name, fields)
+    probe = vertices.sparkSession.read.schema(schema).parquet().select(send)
+    scan = probe._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    read = StructType.fromJson(json.loads(scan.requiredSchema().json()))
+    return [
+        [F.struct(*read[name].dataType.names).alias(name)] if name in read.names else []
+        for name in parts
+    ]
+
+
+def _add_inboxes(received: DataFrame, inboxes: DataFrame) -> DataFrame:
+    joined = received.join(inboxes.toDF("id", "_msg", "_messages"), "id", "left")
+    merged = {name: F.coalesce(name, f"_{name}") for name in ("msg", "messages")}
+    return joined.withColumns(merged).drop("_msg", "_messages")
+
+
+def _receive(vertices: DataFrame, update: Column, superstep: int) -> DataFrame:
     received = F.isnotnull("messages")
     state = F.when(received, update).otherwise(F.col("state"))
     unchanged = state.eqNullSafe(F.col("state"))
@@ -77,12 +111,12 @@ def _receive(vertices: DataFrame, inboxes: DataFrame, update: Column, superstep:
         "last_change": F.when(unchanged, F.col("last_change")).otherwise(superstep),
         "_active": received,
     }
-    return vertices.join(inboxes, "id", "left").withColumns(changes).drop("msg", "messages")
+    return vertices.withColumns(changes).drop("msg", "messages")
 
 
 def _deliver(edge_triplets: DataFrame, send: Column, merge: Merge) -> DataFrame:
     return (
-        edge_triplets.select(F.col("edge.dst").alias("id"), send.alias("msg"))
+        edge_triplets.select("id", send.alias("msg"))
         .where("msg IS NOT NULL")
         .groupBy("id")
         .agg(merge(F.col("msg")).alias("msg"), F.count("*").alias("messages"))

@@ -101,6 +101,18 @@ class Adjacency:
         """The edges as rows again: ``src``, ``dst`` and the attributes."""
         return self.lists.select(F.col("id").alias("src"), self._unpack(F.col("targets")))
 
+    def hot_targets(self) -> list:
+        """The ids with over half a partition's share of the incoming edges.
+
+        There are thus fewer than two for each partition.
+        """
+        edge_count = self._lists.metrics["edges"] or 0
+        most = max(SHORTEST_SPLIT_LIST, edge_count / (2 * self.partitions))
+        if edge_count <= most:
+            return []
+        hot = self.edges.groupBy("dst").count().where(F.col("count") > most)
+        return [row["dst"] for row in hot.collect()]
+
     def scatter(self, active: Column | None = None, stays: Column | None = None) -> Step:
         """Make a function that gives each state row once per out-edge and once for itself.
 

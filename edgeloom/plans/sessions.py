@@ -18,10 +18,15 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return _copy(spark, spark._jconf.getAllConfs().toString(), tuple(sorted(settings.items())))
 
 
-def moved(frame: DataFrame, spark: SparkSession) -> DataFrame:
-    """The plan of ``frame`` as a frame of ``spark``, whose settings then apply to it."""
+def frame_of(plan, spark: SparkSession) -> DataFrame:
+    """A logical ``plan`` of the JVM as a frame of ``spark``."""
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
+def moved(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """``frame`` as a frame of ``spark``, whose settings then apply to it."""
+    return frame_of(frame._jdf.logicalPlan(), spark)
 
 
 def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:

@@ -14,17 +14,17 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import wraps
-from typing import Any, ParamSpec
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.plans import files
-from edgeloom.plans.sessions import moved, with_settings
+from edgeloom.plans.sessions import frame_of, moved, with_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_Arguments = ParamSpec("_Arguments")
+_Arguments, _Result = ParamSpec("_Arguments"), TypeVar("_Result")
 
 # Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -81,15 +81,20 @@ def released_afterwards() -> Iterator[None]:
             result.release()
 
 
-def tidy(operator: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
-    """Decorate ``operator`` so that a call leaves only the saved results that its frame reads."""
+def tidy(operator: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Decorate ``operator`` so that a call leaves only the saved tables that its result reads.
+
+    The result is a frame, or a tuple with frames among its parts.
+    """
 
     @wraps(operator)
-    def call(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+    def call(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
         enclosing = _saved_in_block.get([])
         with released_afterwards():
             result = operator(*args, **kwargs)
-            saved, read = _saved_in_block.get(), _names_read_by(result)
+            parts = result if isinstance(result, tuple) else [result]
+            frames = [part for part in parts if isinstance(part, DataFrame)]
+            saved, read = _saved_in_block.get(), set().union(*map(_names_read_by, frames))
             enclosing.extend(table for table in saved if table._name in read)
             saved[:] = [table for table in saved if table._name not in read]
         return result
@@ -150,6 +155,18 @@ def checkpoint(frame: DataFrame, partitions: int, **metrics: Column) -> Saved:
     return _track(Saved(saved, observation.get, path))
 
 
+def without_estimate(checkpointed: DataFrame) -> DataFrame:
+    """A checkpoint's frame, with its partitioning but without the size that Spark estimated.
+
+    A loop that joins its state to itself would multiply the digits of that estimate in each step.
+    """
+    spark, plan = checkpointed.sparkSession, checkpointed._jdf.logicalPlan()
+    nothing = spark._jvm.scala.Option.empty()
+    layout = plan.output(), plan.rdd(), plan.outputPartitioning(), plan.outputOrdering()
+    unsized = plan.copy(*layout, False, nothing, spark._jsparkSession, nothing, nothing)
+    return frame_of(unsized, spark)
+
+
 def _names_read_by(frame: DataFrame) -> set[str]:
     """The folder names of the tables and checkpoints at the leaves of the frame's plan."""
     names, leaves = set(), frame._jdf.logicalPlan().collectLeaves().iterator()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from edgeloom.functions.rows import summary_table as table
 from edgeloom.graph import Graph
+from edgeloom.plans.sessions import with_settings
 
 VALUES = [(1, 9), (2, 1), (3, 6), (4, 8)]
 VALUE_EDGES = [(1, 2), (2, 3), (2, 4), (3, 4), (3, 1)]
@@ -67,3 +68,17 @@ def plan_of(frame: DataFrame) -> str:
     """The physical plan as it stands after ``frame`` has run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def record_plans(monkeypatch, module) -> list[str]:
+    """A list that from now on gets the physical plan of everything that ``module`` checkpoints."""
+    plans, checkpoint = [], module.checkpoint
+
+    def recording(frame: DataFrame, partitions: int, **metrics):
+        fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+        plan = with_settings(frame, fixed)._jdf.queryExecution().executedPlan()
+        plans.append(plan.toString())
+        return checkpoint(frame, partitions, **metrics)
+
+    monkeypatch.setattr(module, "checkpoint", recording)
+    return plans

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
+from edgeloom.operators import messages
 from edgeloom.operators.messages import aggregate_messages, pregel
 from edgeloom.operators.propagation import max_value, propagate_max
 from edgeloom.operators.reports import max_value_report
-from tests.samples import ROADS, VALUE_EDGES, VALUES, graph_of, keyed, rows, table
+from tests.samples import ROADS, VALUE_EDGES, VALUES, graph_of, keyed, record_plans, rows, table
 
 LARGEST, SMALLEST = 2**31 - 1, -(2**31)
 
@@ -43,6 +44,21 @@ def test_only_receivers_send_again(spark, nothing_is_small):
     assert keyed(states) == {"a": (1, 0), "b": (2, 1), "c": (7, 2)}
 
 
+def test_a_superstep_shuffles_twice_at_most_and_splits_a_hot_target(
+    spark, nothing_is_small, monkeypatch
+):
+    plans = record_plans(monkeypatch, messages)
+    edges = [(n, 0, 2) for n in range(1, 300)] + [(n, n + 1, 1) for n in range(1, 299)]
+    graph = graph_of(spark, edges)
+    graph = Graph(graph.vertices, graph.edges.withColumn("remark", F.col("src").cast("string")))
+    send = F.expr("IF(dst.state < 1000, edge.weight, NULL)")
+    states = keyed(pregel(graph, F.lit(0), send, F.sum, F.expr("state + msg"), max_iter=16))
+    assert states == {0: (2 * (299 + 298), 2)} | {n: 2 * (min(n - 1, 16),) for n in range(1, 300)}
+    for plan in plans[1:]:
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert "BroadcastHashJoin" in plan and "remark" not in plan
+
+
 def test_the_maximum_reaches_every_vertex_of_a_cycle(spark):
     values = propagate_max(valued(spark, VALUES, VALUE_EDGES), "value")
     assert keyed(values) == {1: 9, 2: 9, 3: 9, 4: 9}
