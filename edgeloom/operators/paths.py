@@ -17,11 +17,13 @@ from pyspark.sql.types import IntegralType
 
 from edgeloom.functions.rows import one_row_each
 from edgeloom.graph import Graph, both_ways
-from edgeloom.operators.propagation import spread, spread_in_stages
-from edgeloom.plans.adjacency import Adjacency, own
+from edgeloom.operators.propagation import age_of, spread, spread_in_stages
+from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Adjacency, own
+from edgeloom.plans.forests import subtree_sizes
 from edgeloom.plans.joins import attach
 from edgeloom.plans.savepoints import Savepoints
-from edgeloom.plans.storage import Saved
+from edgeloom.plans.storage import Saved, materialize, tidy
+from edgeloom.plans.unions import concatenate
 
 
 def is_usable(weight: str) -> Column:
@@ -50,20 +52,21 @@ def checked_edges(graph: Graph, weight: str) -> DataFrame:
 def shortest_path_costs(graph: Graph, source: Any, weight: str = "weight") -> DataFrame:
     """``(id, cost)`` for every vertex: the least total weight of a path from ``source``."""
     start = _start(graph, source, {"cost": zero_cost(graph, weight)})
-    offers = {"cost": F.expr("cost + weight")}
-    return _search(checked_edges(graph, weight), start, offers, source).select("id", "cost")
+    return _search(checked_edges(graph, weight), start, _dearer(), source).select("id", "cost")
 
 
+@tidy
 def shortest_paths(graph: Graph, source: Any, weight: str = "weight") -> DataFrame:
     """``(id, cost, hops, path)`` for every vertex; ``path`` lists the ids from ``source`` to it.
 
     Of several cheapest paths, the one with the fewest edges wins, then the smallest id sequence.
+    The search itself carries only costs. Paths are then built once, over the edges that it leaves.
     """
-    start = _start(graph, source, {"route": _empty_route(graph, weight)})
-    routes = _search(checked_edges(graph, weight), start, _longer_route(), source)
-    return routes.select("id", "route.*")
+    costs, tight = _settle(graph, source, weight)
+    return _routes(costs, tight)
 
 
+@tidy
 def resumable_shortest_paths(
     graph: Graph,
     source: Any,
@@ -77,14 +80,17 @@ def resumable_shortest_paths(
     search is not finished by then.
     """
     with Adjacency(checked_edges(graph, weight)) as adjacency:
-        savepoints = Savepoints(progress_folder, [graph.ids, adjacency.edges], ("routes", source))
+        savepoints = Savepoints(progress_folder, [graph.ids, adjacency.edges], ("costs", source))
         done, start = savepoints.latest()
         if start is None:
-            start = _start(graph, source, {"route": _empty_route(graph, weight)})
-        for steps, state in spread_in_stages(adjacency, start, _longer_route(), limit=stop_after):
+            start = _start(graph, source, {"cost": zero_cost(graph, weight)})
+        for steps, state in spread_in_stages(adjacency, start, _dearer(), limit=stop_after):
             _require_source(state, source)
             savepoints.save(done + steps, state.frame)
-    return None if state.metrics["active"] else state.frame.select("id", "route.*")
+        if state.metrics["active"]:
+            return None
+        costs, tight = _tight_edges(adjacency, state.frame, done + steps)
+    return _routes(costs, tight)
 
 
 def round_trip_costs(graph: Graph, source: Any, weight: str = "weight") -> DataFrame:
@@ -147,18 +153,14 @@ def reroute_after_outage(
     )
 
 
+@tidy
 def route_load(graph: Graph, source: Any, weight: str = "weight") -> DataFrame:
     """``(src, dst, weight, routes)``: how many of :func:`shortest_paths` use each edge."""
-    legs = shortest_paths(graph, source, weight).where("hops > 0").selectExpr(
-        "inline(arrays_zip(slice(path, 1, hops), slice(path, 2, hops))) AS (src, dst)"
-    )
-    weights = graph.edges.select("src", "dst", F.col(weight).alias("weight"))
-    return (
-        weights.unionByName(legs, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(F.min("weight").alias("weight"), F.count_if(F.isnull("weight")).alias("routes"))
-        .where("routes > 0")
-    )
+    costs, tight = _settle(graph, source, weight)
+    parents = _best_paths(costs, tight).selectExpr("id", "try_element_at(path, -2) AS parent")
+    loads = subtree_sizes(parents).selectExpr("parent AS src", "id AS dst", "size AS routes")
+    least = F.min("weight").cast(graph.edges.schema[weight].dataType).alias("weight")
+    return tight.frame.groupBy("src", "dst").agg(least).join(loads, ["src", "dst"])
 
 
 def breadth_first_tree(graph: Graph, source: Any) -> DataFrame:
@@ -185,16 +187,51 @@ def _search(
     return state.frame
 
 
-def _empty_route(graph: Graph, weight: str) -> Column:
-    cost = zero_cost(graph, weight).alias("cost")
-    return F.struct(cost, F.lit(0).alias("hops"), F.array("id").alias("path"))
+def _dearer() -> dict[str, Column]:
+    return {"cost": F.expr("cost + weight")}
+
+
+def _settle(graph: Graph, source: Any, weight: str) -> tuple[DataFrame, Saved]:
+    """Search from ``source`` and return :func:`_tight_edges`."""
+    start = _start(graph, source, {"cost": zero_cost(graph, weight)})
+    with Adjacency(checked_edges(graph, weight)) as adjacency:
+        steps, state = spread(adjacency, start, _dearer())
+        _require_source(state, source)
+        return _tight_edges(adjacency, state.frame, steps)
+
+
+def _tight_edges(adjacency: Adjacency, state: DataFrame, steps: int) -> tuple[DataFrame, Saved]:
+    """``(id, cost, hops)`` after a search of so many ``steps``, and the edges of all best paths."""
+    # A cost last falls in the superstep that equals the fewest edges on a cheapest path.
+    costs = state.selectExpr("id", "cost", f"{steps} - {age_of('cost')} AS hops")
+    offers = (
+        adjacency.scatter(F.isnotnull("cost"))(costs)
+        .where("dst IS NOT NULL")
+        .selectExpr("id AS src", "dst", "weight", "cost + weight AS cost", "hops + 1 AS hops")
+    )
+    tight = attach(offers, costs, "dst").where("cost = dst_cost AND hops = dst_hops")
+    return costs, materialize(tight.select("src", "dst", "weight", "hops"), depth=F.max("hops"))
 
 
-def _longer_route() -> dict[str, Column]:
-    """Structs compare field by field, which is exactly the order in which routes are preferred."""
-    extended = """struct(route.cost + weight AS cost, route.hops + 1 AS hops,
-                         array_append(route.path, dst) AS path)"""
-    return {"route": F.expr(extended)}
+def _best_paths(costs: DataFrame, tight: Saved) -> DataFrame:
+    """``(id, path)`` for the reached vertices, built outward one level of hops at a time.
+
+    All offers to a vertex come in the same superstep, so it sends once and then leaves the loop.
+    """
+    frontier = costs.where("hops = 0").selectExpr("id", "array(id) AS path", "true AS fresh")
+    least = F.expr("min(IF(dst IS NULL, path, array_append(path, dst))) AS path")
+    finished, depth = [], tight.metrics["depth"] or 0
+    with Adjacency(tight.frame.select("src", "dst")) as adjacency:
+        step = adjacency.superstep([least, F.expr("count(dst) > 0 AS fresh")], F.col("fresh"))
+        for done in range(0, depth, STEPS_PER_CHECKPOINT):
+            state = adjacency.repeat(frontier, step, min(STEPS_PER_CHECKPOINT, depth - done)).frame
+            finished.append(state.where("NOT fresh"))
+            frontier = state.where("fresh")
+    return concatenate([*finished, frontier]).drop("fresh")
+
+
+def _routes(costs: DataFrame, tight: Saved) -> DataFrame:
+    return costs.join(_best_paths(costs, tight), "id", "left")
 
 
 def _require_source(state: Saved, source: Any) -> None:
