@@ -7,17 +7,12 @@ sqrt(2E) of the E pairs, and every triangle is found exactly once, by intersecti
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.plans.joins import attach
-from edgeloom.plans.storage import materialize
-
-FIRST_SAMPLE_PAIRS = 100_000
-SAMPLE_GROWTH = 8
+from edgeloom.plans.storage import materialize, tidy
 
 
 class Neighbours:
@@ -35,7 +30,6 @@ class Neighbours:
             .agg(F.expr("bool_or(src < dst) AS a_to_b"), F.expr("bool_or(src > dst) AS b_to_a"))
         )
         ends = "stack(2, a, b_to_a, a_to_b, b, a_to_b, b_to_a) AS (id, inward, outward)"
-        self.pair_count = stored.rows
         self.degrees = materialize(
             stored.frame.selectExpr(ends)
             .groupBy("id")
@@ -89,6 +83,7 @@ class Neighbours:
         )
 
 
+@tidy
 def triangle_counts(graph: Graph) -> DataFrame:
     """``(id, neighbours, triangles, clustering)`` for every vertex, with direction ignored.
 
@@ -113,6 +108,7 @@ def triangle_counts(graph: Graph) -> DataFrame:
     )
 
 
+@tidy
 def link_relatedness(graph: Graph) -> DataFrame:
     """``(src, dst, shared_linkers, jaccard)`` for each distinct edge that is no self-loop.
 
@@ -138,38 +134,26 @@ def directed(pairs: DataFrame) -> DataFrame:
     )
 
 
-def approx_triangle_count(graph: Graph, relative_error: float = 0.02, seed: int = 0) -> DataFrame:
-    """One row ``(wedges, triangles, transitivity)``; only ``triangles`` is estimated.
+@tidy
+def triangle_total(graph: Graph) -> DataFrame:
+    """One row ``(wedges, triangles, transitivity)`` for the whole graph, with direction ignored.
 
-    The estimate closes the triangles of a random sample of pairs, against whole neighbour lists.
-    The sample grows until the estimate's standard error is within ``relative_error``, so a graph
-    that is small or has few triangles is counted exactly.
+    The count is exact at every size. A sample could miss a small dense core, which may hold most
+    of the triangles, and the lists that it would be checked against are most of the work anyway.
     """
     neighbours = Neighbours(graph.pairs)
-    lists = neighbours.lists()
-    draw = F.xxhash64(F.lit(seed), "id", "other") / 2.0**64 + 0.5
-    rate = min(1.0, FIRST_SAMPLE_PAIRS / max(neighbours.pair_count, 1))
-    while True:
-        found, squares = (
-            _closing_vertices(lists, draw <= rate)
-            .selectExpr("coalesce(sum(size(thirds)), 0)", "coalesce(sum(pow(size(thirds), 2)), 0)")
-            .first()
-        )
-        if rate == 1 or 0 < math.sqrt(squares) <= relative_error * found:
-            break
-        rate = min(1.0, rate * SAMPLE_GROWTH)
+    closed = _closing_vertices(neighbours.lists()).selectExpr("0L", "bigint(size(thirds))")
     return (
-        neighbours.degrees.selectExpr("coalesce(sum(degree * (degree - 1) div 2), 0) AS wedges")
-        .withColumn("triangles", F.lit(round(found / rate)).cast("bigint"))
+        neighbours.degrees.selectExpr("degree * (degree - 1) div 2 AS wedges", "0L AS triangles")
+        .union(closed)
+        .selectExpr("coalesce(sum(wedges), 0) wedges", "coalesce(sum(triangles), 0) triangles")
         .selectExpr("*", "IF(wedges = 0, 0D, 3D * triangles / wedges) AS transitivity")
     )
 
 
-def _closing_vertices(lists: DataFrame, only: Column | None = None) -> DataFrame:
+def _closing_vertices(lists: DataFrame) -> DataFrame:
     """``(id, other, thirds)``: the higher vertices that complete a triangle with each pair."""
     pairs = lists.where("size(above) > 1").select("*", F.explode("above").alias("other"))
-    if only is not None:
-        pairs = pairs.where(only)
     return attach(pairs, lists, "other").selectExpr(
         "id", "other", "array_intersect(above, other_above) AS thirds"
     )

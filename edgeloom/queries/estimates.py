@@ -35,5 +35,5 @@ def approx_hop_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many link triangles there are, and how clustered the whole graph is."""
-    return triangles.approx_triangle_count(read_link_graph(spark, sf_dir))
+    """How many link triangles there are, and how clustered the whole graph is."""
+    return triangles.triangle_total(read_link_graph(spark, sf_dir))
