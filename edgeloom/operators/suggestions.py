@@ -9,11 +9,15 @@ from edgeloom.graph import Graph, both_ways
 from edgeloom.plans.joins import attach, lookup, tiled_join
 from edgeloom.plans.ordering import top_per_group
 from edgeloom.plans.sizing import parallelism, width_for
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
+from edgeloom.plans.unions import concatenate
 
 HUB_DEGREE = 500
+# A person with at most so many hub friends is filed under every combination of them.
+FEW_HUBS = 8
 
 
+@tidy
 def friend_suggestions(graph: Graph, k: int = 10, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """``(id, position, candidate, common_friends)``: each vertex's ``k`` best non-neighbours.
 
@@ -22,7 +26,9 @@ def friend_suggestions(graph: Graph, k: int = 10, hub_degree: int = HUB_DEGREE)
 
     Paths from one ordinary person through a hub to another are not listed. The hubs that two such
     persons share are counted from their lists of hub friends instead, and those who share nothing
-    but hubs enter through a shortlist that is long enough to hold every possible winner.
+    but hubs enter through shortlists that are long enough to hold every possible winner. These
+    cost a bounded number of rows per person, except that each different set of more than
+    ``FEW_HUBS`` hub friends is compared with all friends of those hubs.
     """
     friends = materialize(both_ways(graph.undirected_pairs())).frame
     degrees = materialize(
@@ -86,8 +92,17 @@ def _counts_around_hubs(
         .agg(F.sort_array(F.collect_list("dst")).alias("hubs"))
         .join(degrees, "id"),
         degree=F.max("degree"),
+        collectors=F.count_if(F.size("hubs") > FEW_HUBS),
+    )
+    longest = k + 1 + (fans.metrics["degree"] or 0)
+    lists = [_lists_by_subset(fans.frame.where(F.size("hubs") <= FEW_HUBS), longest)]
+    if fans.metrics["collectors"]:
+        lists.append(_lists_with_collectors(fans.frame, longest))
+    # Of a list's first k + 1 + degree entries, at least k are neither the person nor a friend, and
+    # nobody further down can pass them without being on another list or sharing an ordinary friend.
+    shortlist = concatenate(rows.select("id", "degree", "best") for rows in lists).selectExpr(
+        "id", f"explode(slice(best, 1, int({k + 1} + degree))) AS candidate"
     )
-    shortlist = _shortlist(fans.frame, k, longest=k + 1 + (fans.metrics["degree"] or 0))
     already_friends = friends.selectExpr("src", "dst", "NULL")
     counts = _count_paths(paths.union(shortlist.selectExpr("*", "0")).union(already_friends))
     return attach(counts, fans.frame.drop("degree"), "id", "candidate", how="left").selectExpr(
@@ -98,17 +113,40 @@ def _counts_around_hubs(
     )
 
 
-def _shortlist(fans: DataFrame, k: int, longest: int) -> DataFrame:
-    """``(id, candidate)``: for each of ``(id, hubs, degree)``, the best others by shared hubs.
+def _lists_by_subset(fans: DataFrame, longest: int) -> DataFrame:
+    """``fans(id, hubs, degree)`` with ``best``: the first ids that have some subset of its hubs.
+
+    Whoever shares exactly that subset with the person and is not on the list has that many others
+    ahead, who share as many hubs or more and have smaller ids.
+    """
+    filed = fans.selectExpr("*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS chosen")
+    filed = filed.selectExpr("id", "degree", "filter(hubs, (_, n) -> getbit(chosen, n) = 1) subset")
+    lists = (
+        top_per_group(filed.drop("degree"), ["subset"], ["id"], longest)
+        .groupBy("subset")
+        .agg(F.sort_array(F.collect_list("id")).alias("best"))
+    )
+    return lookup(filed, lists.where("size(best) > 1"), "subset")
+
+
+def _lists_with_collectors(fans: DataFrame, longest: int) -> DataFrame:
+    """``fans`` with ``best``, by shared hubs, for pairs in which either has too many for subsets.
 
-    That order is the same for all who have the same hubs, so it is worked out once for each such
-    circle. Of its first ``k + 1 + degree`` entries, at least ``k`` are neither the person nor a
-    friend, and nobody further down can pass them without an ordinary friend in common.
+    That order is the same for all who have the same hubs, so it is worked out once for each circle.
     """
     eligible = materialize(top_per_group(fans, ["hubs"], ["id"], longest)).frame
-    circles = eligible.where("position = 1").selectExpr("hubs", "explode(hubs) AS hub")
+    many = F.size("hubs") > FEW_HUBS
+
+    def meet(circles: DataFrame, others: DataFrame) -> DataFrame:
+        return tiled_join(
+            circles.where("position = 1").selectExpr("hubs", "explode(hubs) AS hub"),
+            others.selectExpr("id AS candidate", "explode(hubs) AS hub"),
+            "hub",
+        )
+
+    collectors = eligible.where(many)
     shared = (
-        tiled_join(circles, eligible.selectExpr("id AS candidate", "explode(hubs) AS hub"), "hub")
+        concatenate([meet(collectors, eligible), meet(eligible.where(~many), collectors)])
         .groupBy("hubs", "candidate")
         .agg(F.count("*").alias("shared"))
     )
@@ -118,6 +156,4 @@ def _shortlist(fans: DataFrame, k: int, longest: int) -> DataFrame:
         .groupBy("hubs")
         .agg(in_order.alias("best"))
     )
-    return lookup(fans, lists, "hubs").selectExpr(
-        "id", f"explode(slice(best, 1, int({k + 1} + degree))) AS candidate"
-    )
+    return lookup(fans, lists, "hubs")
