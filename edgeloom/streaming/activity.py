@@ -1,7 +1,7 @@
 """Event-time monitoring of a link change feed, with Spark's own deduplication and aggregation.
 
 No change may be dropped for lateness, so there is no watermark and the state store keeps one entry
-per key seen. For a long-lived query, choose the RocksDB state store provider.
+per key seen.
 """
 
 from __future__ import annotations

@@ -10,9 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from edgeloom.plans import files
 from edgeloom.plans.sessions import with_settings
-from edgeloom.plans.sizing import parallelism
+from edgeloom.plans.sizing import SMALL_BYTES, estimated_bytes
 from edgeloom.plans.storage import materialize, released_afterwards, scratch_path
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# No change may be dropped for lateness, so state only grows. It is kept on disk, not on the heap.
+_STATE_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Consumer(ABC):
     """Keeps a result current from a stream. Its tables and its progress live in ``folder``.
@@ -23,11 +30,19 @@ class Consumer(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Consume ``stream``; without a ``trigger``, stop when all that is available is done."""
-        # Streaming state is not coalesced at run time, so it gets one partition per core.
-        width = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        writer = self._writer(with_settings(stream, width))
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger
+    ) -> StreamingQuery:
+        """Consume ``stream``; without a ``trigger``, stop when all that is available is done.
+
+        The first start fixes the number of ``state_partitions`` for good, by default at the
+        session's shuffle width. State is kept in RocksDB unless the session names another store.
+        The query runs in a private session, so ``spark.streams`` does not list it.
+        """
+        settings = {} if stream.sparkSession._jconf.contains(_PROVIDER) else dict(_STATE_ON_DISK)
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        writer = self._writer(with_settings(stream, settings))
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -73,9 +88,10 @@ def replay(consumer: Consumer, table_path: str, batches: int = 3) -> DataFrame:
     rows_per_file = (table.select(row.alias("row")).agg(F.max("row")).first()[0] or 0) + 1
     sliced = table.withColumn("_slice", F.floor(row * batches / rows_per_file))
     sliced.write.partitionBy("_slice").parquet(f"{staging}/waiting")
+    state_partitions = 2 + estimated_bytes(table) // SMALL_BYTES
 
     for number in files.numbered_folders(spark, f"{staging}/waiting", "_slice="):
         files.rename(spark, f"{staging}/waiting/_slice={number}", f"{staging}/arrived/{number}")
         stream = spark.readStream.schema(table.schema).parquet(f"{staging}/arrived/*")
-        consumer.start(stream).awaitTermination()
+        consumer.start(stream, state_partitions).awaitTermination()
     return consumer.result()

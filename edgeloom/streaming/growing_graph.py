@@ -14,17 +14,23 @@ from edgeloom.operators.propagation import age_of, spread
 from edgeloom.operators.social import FRIEND
 from edgeloom.plans.adjacency import Adjacency
 from edgeloom.plans.joins import attach, lookup
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import Saved, materialize
+from edgeloom.plans.unions import concatenate
 from edgeloom.streaming.consumer import BatchConsumer
 from edgeloom.streaming.tables import BatchTable
 
+# Once a batch or its frontier is this share of the stored edges, placing them all costs less than
+# looking them up step by step.
+BULK_SHARE = 1 / 16
+
 
 class ShortestCosts(BatchConsumer):
     """``(id, cost)`` from ``source`` over a stream of ``(src, dst, weight)`` with whole weights.
 
     The ends of arriving edges join ``vertices``; edges with a null or negative weight add no path.
-    New edges can only lower costs, so each search starts from the stored costs, with only the
-    sources of the new edges making offers.
+    New edges can only lower costs, so only they make offers at first, and then only the edges of
+    vertices that got cheaper. These are looked up in the stored tables, which are not regrouped,
+    and only new and cheaper vertices are written.
     """
 
     def __init__(self, folder: str, vertices: DataFrame, source: Any):
@@ -38,18 +44,61 @@ class ShortestCosts(BatchConsumer):
     def _apply(self, batch: DataFrame, version: int) -> None:
         batch = batch.where("src IS NOT NULL AND dst IS NOT NULL")
         weighted = batch.selectExpr("src", "dst", "bigint(weight) AS weight")
-        self.edges.upsert(weighted.where(is_usable("weight")).distinct(), version)
-
-        stored = self.costs.read(version - 1)
-        ends = batch.selectExpr("stack(2, src, 0, dst, 1) AS (id, age)", "bigint(NULL) AS cost")
+        arrived = materialize(weighted.where(is_usable("weight")).distinct())
+        self.edges.upsert(arrived.frame, version)
+        bulk = BULK_SHARE * self.edges.stored_rows(version)
+
+        ends = materialize(batch.selectExpr("explode(array(src, dst)) AS id").distinct()).frame
+        known = materialize(self.costs.read(version - 1, keys=ends)).frame
+        unseen = ends.join(known, "id", "left_anti").selectExpr("id", "bigint(NULL) AS cost")
+        changes = self._relax(unseen, known, arrived.frame, version)
+        while 0 < changes.metrics["fresh"] and max(changes.metrics["fresh"], arrived.rows) < bulk:
+            frontier = changes.frame.where("fresh")
+            edges = self.edges.read(version, keys=frontier.selectExpr("id AS src"))
+            previous, changes = changes, self._relax(changes.frame, frontier, edges, version)
+            previous.release()
+        final = self._search(changes.frame, version) if changes.metrics["fresh"] else changes.frame
+        self.costs.upsert(final, version)
+
+    def _relax(
+        self, changes: DataFrame, senders: DataFrame, edges: DataFrame, version: int
+    ) -> Saved:
+        """The batch's ``changes`` after one step along ``edges``; what fell in it is ``fresh``."""
+        offers = materialize(
+            attach(edges, senders.where("cost IS NOT NULL"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.expr("min(src_cost + weight) AS offer"))
+        )
+        stored = self.costs.read(version - 1, keys=offers.frame.select("id"))
+        sides = [
+            changes.selectExpr("id", "cost", "bigint(NULL) AS stored", "bigint(NULL) AS offer"),
+            stored.selectExpr("id", "NULL", "cost", "NULL"),
+            offers.frame.selectExpr("id", "NULL", "NULL", "offer"),
+        ]
+        relaxed = (
+            concatenate(sides)
+            .groupBy("id")
+            .agg(*(F.min(name).alias(name) for name in ("cost", "stored", "offer")))
+            .withColumn("best", F.least("cost", "stored", "offer"))
+            .where("stored IS NULL OR best < stored")
+            .selectExpr("id", "best AS cost", "best IS DISTINCT FROM least(cost, stored) AS fresh")
+        )
+        result = materialize(relaxed, fresh=F.count_if("fresh"))
+        offers.release()
+        return result
+
+    def _search(self, changes: DataFrame, version: int) -> DataFrame:
+        """``changes`` and all that follows from the fresh ones, with all edges placed once."""
+        # Ages tell the rows apart afterwards: only an untouched vertex gets older than the rest.
+        stored = self.costs.read(version - 1).selectExpr("id", "cost", "2 AS age")
         start = (
-            ends.union(stored.selectExpr("id", "1", "cost"))
+            concatenate([stored, changes.selectExpr("id", "cost", "IF(fresh, 0, 1)")])
             .groupBy("id")
             .agg(F.min("cost").alias("cost"), F.min("age").alias(age_of("cost")))
         )
         with Adjacency(self.edges.read(version)) as adjacency:
-            _, state = spread(adjacency, start, {"cost": F.expr("cost + weight")})
-        self.costs.upsert(state.frame.select("id", "cost").subtract(stored), version)
+            steps, state = spread(adjacency, start, {"cost": F.expr("cost + weight")})
+        return state.frame.where(F.col(age_of("cost")) < steps + 2)
 
     def result(self) -> DataFrame:
         return self.costs.read()

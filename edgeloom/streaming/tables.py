@@ -51,20 +51,16 @@ class BatchTable:
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as of ``version``, by default the latest; only the given distinct ``keys``.
 
-        The keys are applied as the files are scanned, before anything is merged or shuffled.
+        The keys may have just some of the key columns. They are applied as the files are scanned,
+        before anything is merged or shuffled.
         """
 
         def scan(kind: str, number: int) -> DataFrame:
             rows = self._read(kind, number)
-            return rows if keys is None else rows.join(keys, self._keys, "left_semi")
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
-        base = self._latest_snapshot(version)
-        later = [number for number in self._versions("upserts", version) if number > base]
-        upserts = [
-            scan("upserts", number).withColumn("_version", F.lit(number))
-            for number in later
-            if self._written("upserts", number)
-        ]
+        base, later = self._layers(version)
+        upserts = [scan("upserts", n).withColumn("_version", F.lit(n)) for n in later]
         snapshot = scan("snapshot", base)
         if not upserts:
             return snapshot
@@ -75,6 +71,12 @@ class BatchTable:
         untouched = snapshot.join(newest, self._keys, "left_anti")
         return concatenate(rows.select(self._schema.names) for rows in (untouched, newest))
 
+    def stored_rows(self, version: int) -> int:
+        """The rows in the files of ``version``, from their footers; a key may be in several."""
+        base, later = self._layers(version)
+        layers = [self._read("snapshot", base), *map(self.upserted, later)]
+        return concatenate(layers).count()
+
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a retried batch need any more, for housekeeping."""
         needed = self._latest_snapshot(self._latest_snapshot(None) - 1) or 0
@@ -84,6 +86,12 @@ class BatchTable:
             for number in self._versions(kind, needed - 1)
         ]
 
+    def _layers(self, version: int | None) -> tuple[int, list[int]]:
+        """The snapshot that ``version`` builds on, and the complete upserts since."""
+        base = self._latest_snapshot(version)
+        later = [number for number in self._versions("upserts", version) if number > base]
+        return base, [number for number in later if self._written("upserts", number)]
+
     def _latest_snapshot(self, at_most: int | None) -> int | None:
         for number in reversed(self._versions("snapshot", at_most)):
             if self._written("snapshot", number):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from edgeloom.plans import files
 from edgeloom.plans.storage import shared_folder
-from edgeloom.streaming import tables
+from edgeloom.streaming import growing_graph, tables
 from edgeloom.streaming.activity import LinkActivity, TrendingTargets
 from edgeloom.streaming.growing_graph import FriendComponents, ShortestCosts
 from edgeloom.streaming.ingest import EdgeIngest
@@ -29,11 +29,13 @@ def change(change_id: int, minute: int, op: str | None, pair) -> tuple:
 def deliver(spark, tmp_path):
     """Add a batch of rows to a folder, and run a consumer until it has caught up."""
 
-    def run(consumer, batch, schema):
+    def run(consumer, batch, schema, state_partitions=2):
         inbox = str(tmp_path / "inbox")
         if batch:
             table(spark, batch, schema).write.mode("append").parquet(inbox)
-        consumer.start(spark.readStream.schema(schema).parquet(inbox)).awaitTermination()
+        query = consumer.start(spark.readStream.schema(schema).parquet(inbox), state_partitions)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -140,6 +142,23 @@ def test_an_edge_counts_although_it_arrives_before_its_source_is_reached(spark,
     assert keyed(consumer.costs.upserted(2)) == {2: 2, 3: 3}
 
 
+def test_a_small_batch_is_followed_without_placing_all_edges(spark, tmp_path, deliver, monkeypatch):
+    schema = "src bigint, dst bigint, weight int"
+    consumer = ShortestCosts(str(tmp_path / "state"), id_table(spark, [0]), source=0)
+    deliver(consumer, [(0, n, 9) for n in range(1, 99)] + [(1, 2, 1), (2, 3, 1), (3, 1, 0)], schema)
+    monkeypatch.setattr(growing_graph, "Adjacency", None)
+    deliver(consumer, [(0, 1, 2), (200, 1, 0)], schema)
+    assert keyed(consumer.costs.upserted(2)) == {1: 2, 2: 3, 3: 4, 200: None}
+
+
+def test_state_is_off_the_heap_and_as_wide_as_the_caller_says(spark, tmp_path, deliver):
+    consumer = LinkActivity(spark, str(tmp_path / "state"))
+    query = deliver(consumer, [change(1, 0, "add", "ax")], CHANGES, state_partitions=11)
+    for operator in query.lastProgress["stateOperators"]:
+        assert operator["numShufflePartitions"] == 11
+        assert any(name.startswith("rocksdb") for name in operator["customMetrics"])
+
+
 def test_components_merge_and_only_absorbed_members_are_rewritten(spark, tmp_path, deliver):
     schema = "src bigint, dst bigint, relationship string"
     consumer = FriendComponents(str(tmp_path / "state"), id_table(spark, [1, 2, 3, 4, 5, None]))
