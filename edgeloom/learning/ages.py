@@ -11,7 +11,7 @@ from edgeloom.graph import Graph, both_ways
 from edgeloom.learning.linear import fit_regression, fold_of, out_of_fold
 from edgeloom.operators.social import FRIEND
 from edgeloom.plans.joins import attach
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 from edgeloom.sources.tables import OLDEST_PLAUSIBLE_AGE
 
 # Friends say most about a person's age; other contacts stand in where no friend's age is known.
@@ -34,6 +34,7 @@ class AgeEstimates(NamedTuple):
     held_out_error: float | None
 
 
+@tidy
 def infer_ages(graph: Graph, folds: int = 3) -> AgeEstimates:
     """Estimate the age of every vertex, given vertices with a ``known_age`` that may be null.
 

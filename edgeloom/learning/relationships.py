@@ -13,7 +13,7 @@ from edgeloom.operators.degrees import degrees
 from edgeloom.operators.social import FOLLOW, FRIEND
 from edgeloom.operators.triangles import Neighbours, directed
 from edgeloom.plans.joins import attach
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 
 FEATURES = (
     "answered",
@@ -37,6 +37,7 @@ class Classification(NamedTuple):
     held_out_accuracy: float | None
 
 
+@tidy
 def classify_relationships(graph: Graph, folds: int = 2) -> Classification:
     """Classify each ordered pair of different persons, given vertices with a ``known_age``.
 

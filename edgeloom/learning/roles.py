@@ -11,9 +11,10 @@ from edgeloom.functions.ranks import comparable
 from edgeloom.graph import Graph
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.pagerank import pagerank
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 
 
+@tidy
 def role_clusters(graph: Graph, clusters: int = 6, seed: int = 0) -> DataFrame:
     """``(id, cluster)`` by k-means on the standardised logarithms of both degrees and PageRank."""
     graph = Graph(graph.ids, materialize(graph.pairs).frame)

@@ -10,7 +10,7 @@ from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.propagation import age_of, spread
 from edgeloom.plans.adjacency import Adjacency, last, own
 from edgeloom.plans.joins import attach, lookup
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 from edgeloom.plans.unions import concatenate
 
 STEPS_BEFORE_CONTRACTION = 8
@@ -34,12 +34,14 @@ def name_groups(labels: DataFrame, name: str) -> DataFrame:
     return lookup(labels, groups, "label")
 
 
+@tidy
 def connected_components(graph: Graph) -> DataFrame:
     """``(id, component, members)`` with direction ignored; a component is its smallest id."""
     labels = _component_labels(random_labels(graph.ids), graph.pairs.where("src <> dst"))
     return name_groups(labels, "component").drop("label")
 
 
+@tidy
 def strong_components(graph: Graph) -> DataFrame:
     """``(id, component, members, closed)`` for groups in which every vertex reaches every other.
 

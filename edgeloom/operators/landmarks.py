@@ -17,7 +17,7 @@ from edgeloom.operators.paths import checked_edges, zero_cost
 from edgeloom.operators.propagation import age_of, spread
 from edgeloom.plans.adjacency import Adjacency
 from edgeloom.plans.joins import attach
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 from edgeloom.plans.unions import concatenate
 
 ORIGINS_PER_BLOCK = 12
@@ -46,6 +46,7 @@ def origin_rows(graph: Graph, origins: Sequence[Column]) -> DataFrame:
     return single_row.select(F.explode(F.array(*origins)).alias("id")).where("id IS NOT NULL")
 
 
+@tidy
 def landmark_costs(graph: Graph, landmarks: DataFrame, weight: str = "weight") -> DataFrame:
     """``(landmark, id, cost, hops)`` for each vertex that a landmark reaches.
 
@@ -80,6 +81,7 @@ def nearest_landmark(graph: Graph, landmarks: DataFrame, weight: str = "weight")
     return state.frame.select("id", "nearest.landmark", "nearest.cost")
 
 
+@tidy
 def landmark_betweenness(graph: Graph, landmarks: DataFrame, weight: str = "weight") -> DataFrame:
     """``(id, betweenness)``: the shares of best paths from the landmarks that pass through it.
 

@@ -13,12 +13,13 @@ from edgeloom.operators.paths import breadth_first_tree
 from edgeloom.operators.propagation import spread
 from edgeloom.plans.adjacency import Adjacency, own, sent
 from edgeloom.plans.ordering import top_per_group
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 
 # Scores grow by at most the squared edge count per iteration, so three stay far from overflow.
 ITERATIONS_PER_RESCALE = 3
 
 
+@tidy
 def rank_contributors(graph: Graph, k: int = 3, iterations: int = ITERATIONS) -> DataFrame:
     """``(id, position, src, contribution)``: the ``k`` senders that pass a vertex the most rank."""
     with Ranker(graph) as ranker:
@@ -33,6 +34,7 @@ def rank_contributors(graph: Graph, k: int = 3, iterations: int = ITERATIONS) ->
         return materialize(largest.selectExpr("dst AS id", "position", "src", "contribution")).frame
 
 
+@tidy
 def hubs_and_authorities(graph: Graph, iterations: int = ITERATIONS) -> DataFrame:
     """``(id, hub, authority)``, each summing to 1, or 0 everywhere if there are no edges.
 
@@ -66,6 +68,7 @@ def hubs_and_authorities(graph: Graph, iterations: int = ITERATIONS) -> DataFram
     return scores
 
 
+@tidy
 def click_depth(graph: Graph) -> DataFrame:
     """``(id, depth, via)``: the fewest links from the most linked vertex to every other."""
     graph = Graph(graph.ids, materialize(graph.pairs).frame)
@@ -99,6 +102,7 @@ def bow_tie_regions(graph: Graph) -> DataFrame:
     )
 
 
+@tidy
 def bow_tie_rank_shares(graph: Graph, iterations: int = ITERATIONS) -> DataFrame:
     """``(region, vertices, rank_share)`` for each non-empty one of :func:`bow_tie_regions`."""
     graph = Graph(graph.ids, materialize(graph.pairs).frame)

@@ -15,7 +15,7 @@ from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.components import connected_components, random_labels
 from edgeloom.plans.adjacency import Adjacency, Step
 from edgeloom.plans.joins import attach, lookup
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 
 
 class Partition(NamedTuple):
@@ -38,6 +38,7 @@ def modularity(pairs: DataFrame, communities: DataFrame) -> float:
     return totals.selectExpr(score).first()[0] or 0.0
 
 
+@tidy
 def modularity_communities(
     graph: Graph, moves_per_level: int = 6, min_gain: float = 0.02
 ) -> Partition:
@@ -56,9 +57,12 @@ def modularity_communities(
             "src_label AS src", "dst_label AS dst", "1L AS weight"
         )
     )
-    gain = min_gain
+    gain, level = min_gain, None
     while pairs.rows and gain >= min_gain:
-        edges = materialize(edges).frame
+        finer, level = level, materialize(edges)
+        if finer:
+            finer.release()
+        edges = level.frame
         moved, gain = _move_vertices(edges, 2 * pairs.rows, moves_per_level, min_gain)
         membership = lookup(membership, moved.toDF("label", "moved"), "label", "left").selectExpr(
             "id", "coalesce(moved, label) AS label"
@@ -76,6 +80,7 @@ def modularity_communities(
     return Partition(communities, modularity(pairs.frame, communities))
 
 
+@tidy
 def _move_vertices(
     edges: DataFrame, ends: int, moves: int, min_gain: float
 ) -> tuple[DataFrame, float]:

@@ -21,7 +21,7 @@ from edgeloom.graph import Graph
 from edgeloom.operators.landmarks import origin_blocks, origin_rows
 from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Adjacency, Progress, last, own, sent
 from edgeloom.plans.savepoints import Savepoints
-from edgeloom.plans.storage import Saved
+from edgeloom.plans.storage import Saved, tidy
 from edgeloom.plans.unions import concatenate
 
 # The standard run and the damping factors of the standard sweep.
@@ -253,6 +253,7 @@ def resumable_pagerank(
     return _final_ranks(state) if allowed == remaining else None
 
 
+@tidy
 def personalized_pagerank(
     graph: Graph,
     landmarks: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.ranks import doubling_bucket
 from edgeloom.plans.ordering import running_total
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 
 
 def rank_distribution_stats(ranks: DataFrame) -> DataFrame:
@@ -31,6 +31,7 @@ def rank_histogram(ranks: DataFrame) -> DataFrame:
     return buckets.select("damping", "bucket", "n", share.alias("rank_share"))
 
 
+@tidy
 def rank_concentration(ranks: DataFrame) -> DataFrame:
     """``(damping, n, median, gini, top_share)``, all exact; ``top_share`` is the best 1%'s share.
 

@@ -37,7 +37,7 @@ from edgeloom.operators.pagerank import (
 )
 from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Progress, last
 from edgeloom.plans.ordering import positions, top_per_group
-from edgeloom.plans.storage import Saved
+from edgeloom.plans.storage import Saved, tidy
 
 # The search for a stable top list gives up after this many iterations.
 MAX_ITERATIONS = 19
@@ -103,6 +103,7 @@ def stability_and_sweep(
     return Tuning(listing, stable, ranks_by_damping(final, swept))
 
 
+@tidy
 def stability_by_damping(
     graph: Graph, dampings: Sequence[float] = DAMPINGS, k: int = 10, max_iter: int = MAX_ITERATIONS
 ) -> DataFrame:
@@ -127,6 +128,7 @@ def stability_by_damping(
     return summary_table(graph.vertices.sparkSession, rows, schema)
 
 
+@tidy
 def convergence_trace(
     graph: Graph, iterations: int = MAX_ITERATIONS, reset_prob: float = RESET_PROBABILITY
 ) -> DataFrame:
@@ -161,6 +163,7 @@ def sweep_positions(sweep: DataFrame) -> DataFrame:
     return positions(scores, ["damping"], [F.desc("score"), "id"]).drop("score")
 
 
+@tidy
 def position_shift(
     graph: Graph,
     dampings: Sequence[float] = DAMPINGS,
@@ -185,6 +188,7 @@ def position_shift(
     )
 
 
+@tidy
 def rank_agreement(
     graph: Graph, dampings: Sequence[float] = DAMPINGS, k: int = 10, iterations: int = ITERATIONS
 ) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 from edgeloom.plans.joins import attach, lookup, tiled_join
 from edgeloom.plans.ordering import positions
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 
 # Keeps the candidate filters on the safe side of floating-point error.
 SLACK = 1e-9
 
 
+@tidy
 def similar_vertices(graph: Graph, threshold: float = 0.7, min_targets: int = 5) -> DataFrame:
     """``(id_a, id_b, jaccard)`` for all pairs whose sets of targets reach ``threshold``.
 

@@ -12,6 +12,7 @@ from edgeloom.functions.rows import summary_table
 from edgeloom.graph import Graph
 from edgeloom.plans.adjacency import Adjacency, Progress, last, own
 from edgeloom.plans.unions import concatenate
+from edgeloom.plans.storage import tidy
 
 # HyperLogLog with 2^precision registers has a standard error of 1.04 / sqrt(2^precision).
 LINKER_PRECISION = 13
@@ -62,6 +63,7 @@ def approx_closeness(graph: Graph, precision: int = REACH_PRECISION) -> DataFram
     return state.frame.selectExpr("id", "size - 1 AS reached_by", "closeness")
 
 
+@tidy
 def approx_hop_distribution(
     graph: Graph, max_hops: int = 10, precision: int = REACH_PRECISION
 ) -> DataFrame:

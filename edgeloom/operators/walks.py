@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from edgeloom.graph import Graph
 from edgeloom.plans.joins import attach, lookup
 from edgeloom.plans.ordering import positions
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
 
 STEPS_PER_CHECKPOINT = 10
 MOVES_PER_PAGE = 32
 
 
+@tidy
 def random_walks(graph: Graph, walks: int = 2, steps: int = 10, seed: int = 0) -> DataFrame:
     """``(start_id, walk, step, id)``: ``walks`` walks from every vertex, with step 0 at the start.
 
