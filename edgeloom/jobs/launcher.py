@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ JOBS = {
     "social-graph": stored_graphs.social_graph,
     "pagerank": stored_graphs.pagerank,
     "merge-link-changes": stored_graphs.merge_link_changes,
+    "link-history": stored_graphs.link_history,
+    "title-search": stored_graphs.title_search,
     "link-ranking": text_dumps.link_ranking,
     "dump-to-rank-stats": text_dumps.dump_to_rank_stats,
     "import-dump": text_dumps.import_dump,
@@ -31,6 +34,7 @@ _OPTION_FORMS = {
     "int": {"type": int},
     "int | None": {"type": int},
     "float": {"type": float},
+    "datetime | None": {"type": datetime.fromisoformat},
     "Sequence[float]": {"type": float, "nargs": "+"},
 }
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import Graph
+from edgeloom.plans import files
 
 PREVIEW_ROWS = 20
 
@@ -22,6 +23,28 @@ def store_table(frame: DataFrame, output: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def publish_table(frame: DataFrame, output: str, name: str) -> None:
+    """Make ``frame`` the table ``<output>/<name>``, which it may have been computed from.
+
+    The new table is written beside the old one and marked complete before the two change places,
+    so a failed write loses nothing. The old one is kept as ``<output>/<name>_versions/before-N``.
+    """
+    spark, versions = frame.sparkSession, f"{output}/{name}_versions"
+    number = max(files.numbered_folders(spark, versions, "staged-"), default=0) + 1
+    files.write_once(frame, f"{versions}/staged-{number}")
+    finish_publishing(spark, output, name)
+
+
+def finish_publishing(spark: SparkSession, output: str, name: str) -> None:
+    """Put in place the table that :func:`publish_table` completed last, unless it is already."""
+    path, versions = f"{output}/{name}", f"{output}/{name}_versions"
+    number = max(files.numbered_folders(spark, versions, "staged-"), default=0)
+    if staged := files.written_table(spark, f"{versions}/staged-{number}"):
+        if files.exists(spark, path):
+            files.rename(spark, path, f"{versions}/before-{number}")
+        files.rename(spark, staged, path)
+
+
 def store_report(report: DataFrame, output: str) -> DataFrame:
     """Write a report as ``<output>/table``, and its lines by ascending id as ``<output>/lines``.
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import Graph, build_graph
-from edgeloom.jobs.output import preview, store_table
+from edgeloom.jobs.output import finish_publishing, preview, publish_table, store_table
+from edgeloom.operators import history
 from edgeloom.operators.changes import is_valid_change, merge_outcomes
 from edgeloom.operators.pagerank import ITERATIONS, RESET_PROBABILITY, resumable_pagerank
+from edgeloom.operators.pagerank import pagerank as rank_vertices
+from edgeloom.operators.title_search import best_per_word, title_index
 from edgeloom.sources.tables import people_graph
 
 
@@ -46,13 +51,36 @@ def pagerank(
 def merge_link_changes(spark: SparkSession, *, links: str, changes: str, output: str) -> DataFrame:
     """Merge a feed of link changes into an edge table and quarantine the invalid changes.
 
-    The merged table is taken from the stored outcomes, so ``links`` may be the merged table of an
-    earlier run into the same ``output``.
+    ``links`` may be the merged table of an earlier run into the same ``output``. It is replaced
+    only by a complete table, so a run that failed at any point can simply be repeated.
     """
+    finish_publishing(spark, output, "links")
     feed = spark.read.parquet(changes)
     invalid = store_table(feed.where(~is_valid_change()).distinct(), output, "quarantine")
     print(f"{invalid.count()} invalid changes are in {output}/quarantine")
     outcomes = store_table(merge_outcomes(spark.read.parquet(links), feed), output, "outcomes")
     live = outcomes.where("outcome IN ('kept', 'inserted')")
-    store_table(live.select("src", "dst"), output, "links")
+    publish_table(live.select("src", "dst"), output, "links")
     return outcomes
+
+
+def link_history(
+    spark: SparkSession, *, links: str, changes: str, output: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Store the periods in which each link was live, and the links that were live at an instant.
+
+    Those are written only if ``as_of`` is given. Without a time zone, it is taken as UTC.
+    """
+    periods = history.link_history(spark.read.parquet(links), spark.read.parquet(changes))
+    stored = store_table(periods, output, "history")
+    if as_of is not None:
+        instant = as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC)
+        store_table(history.links_as_of(stored, instant), output, "links_as_of")
+    return stored
+
+
+def title_search(spark: SparkSession, *, vertices: str, edges: str, output: str) -> DataFrame:
+    """Rank the vertices and store an index of their names' words; return each word's best ten."""
+    names = spark.read.parquet(vertices).select("id", "name")
+    ranks = rank_vertices(build_graph(names.select("id"), spark.read.parquet(edges)))
+    return best_per_word(store_table(title_index(names, ranks), output, "index"))

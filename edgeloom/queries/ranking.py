@@ -119,3 +119,14 @@ steps(landmark, iteration, id, rank) AS (
     FROM steps JOIN shares ON src = id WHERE iteration < 11 GROUP BY landmark, iteration, dst)
 SELECT landmark, id, rank / sum(rank) OVER (PARTITION BY landmark) AS pagerank
 FROM steps WHERE iteration = 11"""
+
+
+def title_search_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the ``title-search`` job and return the ten best articles for each title word."""
+    return run_job(
+        spark,
+        "title-search",
+        vertices=table_path(sf_dir, "articles"),
+        edges=table_path(sf_dir, "links"),
+        output=scratch_path(spark, "title-search"),
+    )

@@ -1,13 +1,31 @@
 """Whole jobs: how they are started, what they report and what they leave behind."""
 
+import subprocess
+import sys
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from edgeloom.jobs import rank_file_stats
 from edgeloom.jobs.launcher import main, run_job
-from tests.samples import CIRCLE_EDGES, CIRCLE_IDS, ROAD_LABELS, ROADS, rows, table
+from edgeloom.operators.title_search import search
+from edgeloom.plans import files, ordering
+from tests import brute_force
+from tests.samples import CIRCLE_EDGES, CIRCLE_IDS, ROAD_LABELS, ROADS, keyed, rows, table
+
+CHANGES = "changed_at timestamp, change_id bigint, op string, src string, dst string"
+# Runs the jobs whose command lines it is given, in a Spark application of its own.
+SECOND_APPLICATION = """
+import sys
+from edgeloom.jobs.launcher import main
+from edgeloom.session import build_session
+build_session("second", {"spark.master": "local[2]", "spark.sql.shuffle.partitions": "2"})
+for command in sys.argv[1:]:
+    main(command.split())
+"""
 
 
 @pytest.fixture
@@ -105,11 +123,7 @@ def test_merging_the_same_changes_again_changes_nothing(spark, store, tmp_path):
     noon = datetime(2024, 3, 5, 12, tzinfo=UTC)
     edits = [(1, "remove", *"ab"), (2, "add", *"cd"), (2, "add", *"cd"), (3, "touch", *"ef")]
     edits += [(5, "remove", *"gh"), (4, "add", *"gh"), (6, "add", None, "a")]
-    changes = store(
-        "changes",
-        [(noon, *edit) for edit in edits],
-        "changed_at timestamp, change_id bigint, op string, src string, dst string",
-    )
+    changes = store("changes", [(noon, *edit) for edit in edits], CHANGES)
     links = store("links", ["ab", "ab", "bb", ("b", None)], "src string, dst string")
     output = str(tmp_path / "out")
 
@@ -121,3 +135,75 @@ def test_merging_the_same_changes_again_changes_nothing(spark, store, tmp_path):
     run_job(spark, "merge-link-changes", links=f"{output}/links", changes=changes, output=output)
     assert rows(spark.read.parquet(f"{output}/links")) == [("b", "b"), ("c", "d")]
     assert rows(spark.read.parquet(f"{output}/quarantine").select("change_id")) == [(3,), (6,)]
+
+
+def test_a_merge_that_fails_keeps_the_table_and_can_be_rerun(spark, store, tmp_path, monkeypatch):
+    links = store("links", ["ab"], "src string, dst string")
+    changes = store("changes", [(datetime(2024, 3, 5, tzinfo=UTC), 1, "add", *"cd")], CHANGES)
+    write_once, rename = files.write_once, files.rename
+
+    def merge():
+        run_job(spark, "merge-link-changes", links=links, changes=changes, output=str(tmp_path))
+
+    def failing_write(frame, folder):
+        return write_once(frame.where(F.isnull(F.raise_error(F.lit("a made-up crash")))), folder)
+
+    def failing_switch(session, source, target):
+        if target == links:
+            raise OSError("a made-up crash")
+        rename(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="made-up"):
+        patch.setattr(files, "write_once", failing_write)
+        merge()
+    assert rows(spark.read.parquet(links)) == [("a", "b")]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(files, "rename", failing_switch)
+        merge()
+    merge()
+    assert rows(spark.read.parquet(links)) == [("a", "b"), ("c", "d")]
+
+
+def test_the_history_gives_the_links_of_any_instant(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_WINDOW", 2)
+    edits = [(1, 1, "remove", *"ab"), (1, 2, "add", *"ab"), (2, 3, "add", *"ab")]
+    edits += [(3, 4, "remove", *"ab"), (3, 5, "add", *"cd"), (4, 6, "add", *"ef")]
+    stamped = [(datetime(2024, 3, day, tzinfo=UTC), *edit) for day, *edit in edits]
+    changes = store("changes", stamped, CHANGES)
+    links = store("links", ["ab", "xx"], "src string, dst string")
+    options = f"--links {links} --changes {changes} --output {tmp_path} --as-of 2024-03-03"
+    main(["link-history", *options.split()])
+    days = ["src", "period", "day(valid_from)", "day(valid_to)"]
+    assert rows(spark.read.parquet(f"{tmp_path}/history").selectExpr(*days)) == [
+        *[("a", 1, None, 1), ("a", 2, 1, 3)],
+        *[("c", 1, 3, None), ("e", 1, 4, None), ("x", 1, None, None)],
+    ]
+    assert rows(spark.read.parquet(f"{tmp_path}/links_as_of")) == [("c", "d"), ("x", "x")]
+
+
+def test_the_stored_index_answers_searches(spark, store, tmp_path):
+    names = [("a", "Red Fox"), ("b", "fox, RED"), ("b", "Red 2"), ("c", "Fox"), ("d", None)]
+    vertices = store("vertices", names, "id string, name string")
+    edges = store("edges", ["ab", "cb"], "src string, dst string")
+    run_job(spark, "title-search", vertices=vertices, edges=edges, output=str(tmp_path))
+    index = spark.read.parquet(f"{tmp_path}/index")
+    assert index.count() == 6
+    assert rows(search(index, "FOX red?").drop("pagerank")) == [(1, "b"), (2, "a")]
+
+
+def test_stopped_jobs_finish_in_another_application(spark, store, tmp_path):
+    nodes = store("nodes", [(vertex,) for vertex in range(1, 7)], "id bigint")
+    arcs = store("arcs", ROADS, "src bigint, dst bigint, weight int")
+    commands = [
+        f"pagerank --vertices {nodes} --edges {arcs} --output {tmp_path} --stop-after 6",
+        f"shortest-paths --nodes {nodes} --arcs {arcs} --output {tmp_path} --stop-after 3",
+    ]
+    for command in commands:
+        main(command.split())
+    assert not {"ranks", "routes"} & {path.name for path in tmp_path.iterdir()}
+
+    program = [sys.executable, "-c", SECOND_APPLICATION, *commands]
+    subprocess.run(program, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    ranks = keyed(spark.read.parquet(f"{tmp_path}/ranks"))
+    assert ranks == pytest.approx(brute_force.page_ranks(range(1, 7), ROADS))
+    assert keyed(spark.read.parquet(f"{tmp_path}/routes")) == brute_force.best_routes(ROADS, 1)
