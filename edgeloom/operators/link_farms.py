@@ -4,92 +4,180 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.graph import Graph, build_graph
-from edgeloom.operators.changes import apply_changes
+from edgeloom.graph import Graph
 from edgeloom.operators.communities import label_communities
+from edgeloom.operators.degrees import degrees
 from edgeloom.operators.pagerank import ITERATIONS, Lane, Ranker, earlier, rescaled
 from edgeloom.plans.adjacency import last
 from edgeloom.plans.joins import attach, lookup
-from edgeloom.plans.storage import materialize
+from edgeloom.plans.storage import materialize, tidy
+from edgeloom.plans.unions import concatenate
+
+_EVIDENCE = ("pattern", "members", "beneficiary", "lift", "inner_share")
 
 
 @dataclass(frozen=True)
 class FarmRules:
-    """What makes a group suspect.
+    """What makes a group suspect: one of three patterns, and rank that is really gained by it.
+
+    A ``funnel`` is a target with its supporters, which have at most ``supporter_targets`` targets
+    and at most ``supporter_linkers`` links from elsewhere. Counting each by the share of its links
+    that it gives to the target, there are at least ``min_support`` of them.
+
+    The other two are communities. In a ``ring``, the members have ``ring_links`` inner links each,
+    and ``ring_density`` of all possible ones. In a ``burst``, at least ``burst_links`` of the inner
+    links, and ``burst_share`` of them, are new.
 
-    It needs ``min_members``, and its own links must multiply its rank by ``min_inflation``. Large
-    natural communities do that too, so it must also show one of three patterns. In a ``ring``, at
-    least ``ring_density`` of all possible inner links exist. In a ``funnel``, one member receives
-    at least ``funnel_share`` of them. In a ``burst``, at least ``burst_share`` of them are new.
+    Those who gain, the target or the whole community, must rank above the mean, draw
+    ``min_inner_share`` of what they receive from the group, and have ``min_lift`` times the rank of
+    ordinary vertices with as many links from outside.
     """
 
-    min_members: int = 4
-    min_inflation: float = 2.0
-    ring_density: float = 0.2
-    funnel_share: float = 0.45
-    burst_share: float = 0.5
+    supporter_targets: int = 2
+    supporter_linkers: int = 1
+    min_support: float = 8
+    ring_links: float = 4
+    ring_density: float = 0.5
+    burst_links: int = 20
+    burst_share: float = 0.6
+    min_inner_share: float = 0.5
+    min_lift: float = 2.0
 
 
+@tidy
 def detect_link_farms(
-    vertices: DataFrame, links: DataFrame, changes: DataFrame, rules: FarmRules = FarmRules()
+    graph: Graph, is_new: Column | None = None, rules: FarmRules = FarmRules()
 ) -> DataFrame:
-    """One row per member of a suspect group in the graph that ``changes`` leaves of ``links``.
+    """One row for each member of each suspect group; ``is_new`` tells the recently added edges.
 
-    The candidate groups are label-propagation communities. Returns ``farm`` (the group's smallest
-    id), ``id``, ``pagerank``, and the group's ``pattern``, ``members``, ``beneficiary`` (its best
-    ranked member), ``inflation``, ``density`` and ``new_link_share``. The inflation is the group's
-    rank divided by the part of it that did not come over the group's own links.
+    Returns ``farm``, ``id``, ``pagerank``, and the group's ``pattern``, ``members``,
+    ``beneficiary``, ``lift`` and ``inner_share``. A funnel is named by its target, which is its
+    beneficiary. A community is named by its smallest id, and its beneficiary is its best ranked
+    member. Self-loops and repeated edges are ignored.
     """
-    current = build_graph(vertices, apply_changes(links, changes).where("live"))
-    graph = Graph(current.ids, materialize(current.edges.select("src", "dst", "stored")).frame)
-    members = materialize(_rank_flows(graph).join(label_communities(graph), "id")).frame
+    new = F.bool_and(F.lit(False) if is_new is None else is_new).alias("is_new")
+    edges = materialize(graph.edges.where("src <> dst").groupBy("src", "dst").agg(new))
+    graph = Graph(graph.ids, edges.frame)
+    ranked = materialize(_rank_flows(graph), passed=F.expr("sum(passed * out_degree)"))
+    vertices, passed = ranked.frame, ranked.metrics["passed"] or 0.0
+    links = materialize(attach(edges.frame, vertices, "src")).frame
 
-    inner_links = (
-        attach(graph.edges, members.select("id", "community", "passed"), "src", "dst")
-        .where("src_community = dst_community")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(
-            F.sum("src_passed").alias("inner_rank"),
-            F.expr("count_if(src <> dst) AS inner_links"),
-            F.expr("count_if(src <> dst AND NOT stored) AS new_links"),
+    # An ordinary vertex has what an unlinked one has, and the mean link's rank for each link.
+    unlinked, per_link = 1 - passed / max(ranked.rows, 1), passed / max(edges.rows, 1)
+    lift = F.col("rank") / (F.col("gainers") * unlinked + F.col("outer_links") * per_link)
+
+    def suspects(groups: DataFrame) -> DataFrame:
+        measures = {"lift": lift, "inner_share": F.try_divide("inner_rank", "received")}
+        return groups.withColumns(measures).where(
+            (F.col("rank") >= F.col("gainers"))
+            & (F.col("lift") >= rules.min_lift)
+            & (F.col("inner_share") >= rules.min_inner_share)
         )
+
+    support = materialize(_support(links, rules)).frame
+    funnels = materialize(suspects(_funnels(support, vertices, unlinked, rules))).frame
+    supporters = lookup(support.selectExpr("src AS id", "dst AS farm"), funnels, "farm")
+
+    labels = label_communities(graph).select("id", "community")
+    labelled = materialize(vertices.join(labels, "id")).frame
+    communities = suspects(_communities(links, labelled, unlinked, rules))
+    others = communities.join(funnels.select("beneficiary"), "beneficiary", "left_anti")
+    found = (
+        supporters,
+        funnels.withColumn("id", F.col("farm")),
+        lookup(labelled.select("id", "community"), others, "community"),
+    )
+    members = concatenate(rows.select("farm", "id", *_EVIDENCE) for rows in found)
+    return members.join(vertices, "id").select("farm", "id", "pagerank", *_EVIDENCE)
+
+
+def _support(links: DataFrame, rules: FarmRules) -> DataFrame:
+    """The links from supporters; a link back from the target does not count against one."""
+    modest = links.where(
+        (F.col("src_out_degree") <= rules.supporter_targets)
+        & (F.col("src_in_degree") <= rules.supporter_linkers + 1)
+    )
+    back = links.selectExpr("dst AS src", "src AS dst", "1 AS back")
+    return modest.join(back, ["src", "dst"], "left").where(
+        F.expr("src_in_degree - coalesce(back, 0)") <= rules.supporter_linkers
     )
-    groups = (
-        members.where(F.col("members") >= max(rules.min_members, 2))
-        .join(inner_links, "id", "left")
-        .groupBy("community")
+
+
+def _funnels(
+    support: DataFrame, vertices: DataFrame, unlinked: float, rules: FarmRules
+) -> DataFrame:
+    targets = support.groupBy(F.col("dst").alias("id")).agg(
+        F.expr("count(1) AS supporters"),
+        F.expr("sum(1 / src_out_degree) AS support"),
+        F.expr("sum(src_passed) AS inner_rank"),
+    )
+    return (
+        targets.where(F.col("support") >= rules.min_support)
+        .join(vertices, "id")
+        .selectExpr(
+            "id AS farm",
+            "'funnel' AS pattern",
+            "supporters + 1 AS members",
+            "id AS beneficiary",
+            "1 AS gainers",
+            "pagerank AS rank",
+            f"pagerank - {unlinked}D AS received",
+            "inner_rank",
+            "in_degree - supporters AS outer_links",
+        )
+    )
+
+
+def _communities(
+    links: DataFrame, labelled: DataFrame, unlinked: float, rules: FarmRules
+) -> DataFrame:
+    inner = (
+        attach(links, labelled.select("id", "community"), "src", "dst")
+        .where("src_community = dst_community")
+        .groupBy(F.col("dst_community").alias("community"))
         .agg(
-            F.min("id").alias("farm"),
-            F.expr("min_by(id, struct(-round(pagerank, 9), id)) AS beneficiary"),
-            F.expr("sum(pagerank) / (sum(pagerank) - coalesce(sum(inner_rank), 0)) AS inflation"),
-            F.expr("sum(inner_links) / count(1) / (count(1) - 1) AS density"),
-            F.expr("try_divide(max(inner_links), sum(inner_links)) AS focus"),
-            F.expr("try_divide(sum(new_links), sum(inner_links)) AS new_link_share"),
+            F.expr("count(1) AS inner_links"),
+            F.expr("count_if(is_new) AS new_links"),
+            F.expr("sum(src_passed) AS inner_rank"),
         )
     )
-    pattern = (
-        F.when(F.col("focus") >= rules.funnel_share, "funnel")
-        .when(F.col("density") >= rules.ring_density, "ring")
-        .when(F.col("new_link_share") >= rules.burst_share, "burst")
+    groups = labelled.groupBy("community").agg(
+        F.expr("min(id) AS farm"),
+        F.expr("count(1) AS members"),
+        F.expr("min_by(id, struct(-round(pagerank, 9), id)) AS beneficiary"),
+        F.expr("sum(pagerank) AS rank"),
+        F.expr("sum(in_degree) AS in_links"),
+    )
+    members, inner_links, new_links = map(F.col, ("members", "inner_links", "new_links"))
+    ring = (inner_links >= rules.ring_links * members) & (
+        inner_links >= rules.ring_density * members * (members - 1)
     )
-    farms = groups.withColumn("pattern", pattern).where(
-        F.isnotnull("pattern") & (F.col("inflation") >= rules.min_inflation)
+    burst = (new_links >= rules.burst_links) & (new_links >= rules.burst_share * inner_links)
+    described = groups.join(inner, "community").withColumns(
+        {
+            "pattern": F.when(ring, "ring").when(burst, "burst"),
+            "gainers": members,
+            "received": F.col("rank") - unlinked * members,
+            "outer_links": F.col("in_links") - inner_links,
+        }
     )
-    evidence = ["pattern", "members", "beneficiary", "inflation", "density", "new_link_share"]
-    return lookup(members, farms, "community").select("farm", "id", "pagerank", *evidence)
+    return described.where("pattern IS NOT NULL")
 
 
 def _rank_flows(graph: Graph) -> DataFrame:
-    """``(id, pagerank, passed)``, where ``passed`` is what each out-edge added to its target."""
+    """``id``, ``pagerank``, the degrees, and what each out-edge ``passed`` to its target."""
     lane = Lane(remember=1)
     with Ranker(graph) as ranker:
         _, state = last(ranker.iterate({"rank": lane}, ITERATIONS))
-    out_degrees = graph.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("links"))
     rank = rescaled(state, "rank")
-    passed = lane.damping * F.col(earlier("rank", 1)) / F.col("links") * rank / F.col("rank")
-    return state.frame.join(out_degrees, "id", "left").select(
-        "id", rank.alias("pagerank"), passed.alias("passed")
+    share = F.try_divide(rank / F.col("rank"), F.col("out_degree"))
+    return state.frame.join(degrees(graph), "id").select(
+        "id",
+        rank.alias("pagerank"),
+        "in_degree",
+        "out_degree",
+        (lane.damping * F.col(earlier("rank", 1)) * share).alias("passed"),
     )

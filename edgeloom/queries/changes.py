@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from edgeloom.graph import build_graph, fill_missing_vertices
 from edgeloom.jobs.launcher import run_job
 from edgeloom.operators import changes, link_farms
 from edgeloom.plans.storage import scratch_path
 from edgeloom.queries.shared_sql import CHANGED_GRAPH, CHANGED_PAIRS, page_ranks
-from edgeloom.sources.tables import read_table, table_path
+from edgeloom.sources.tables import read_link_graph, read_table, table_path
 
 
 def merge_link_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,7 +48,44 @@ FROM before_changes JOIN after_changes USING (id)"""
 
 def link_farm_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members of groups whose links look arranged to inflate their rank, with the evidence."""
-    return link_farms.detect_link_farms(*_graph_and_feed(spark, sf_dir))
+    articles, links, feed = _graph_and_feed(spark, sf_dir)
+    current = build_graph(articles, changes.apply_changes(links, feed).where("live"))
+    return link_farms.detect_link_farms(current, is_new=~F.col("stored"))
+
+
+def new_page_link_farms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The link farms that there are once the pages and links of ``new_links`` join the articles."""
+    known = read_link_graph(spark, sf_dir)
+    edges = known.pairs.union(read_table(spark, sf_dir, "new_links").select("src", "dst"))
+    return link_farms.detect_link_farms(fill_missing_vertices(known.ids, edges))
+
+
+def link_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the ``link-history`` job and return the periods in which each pair was live."""
+    return run_job(
+        spark,
+        "link-history",
+        links=table_path(sf_dir, "links"),
+        changes=table_path(sf_dir, "link_changes"),
+        output=scratch_path(spark, "link-history"),
+    )
+
+
+LINK_PERIODS_SQL = f"""
+WITH {CHANGED_PAIRS},
+events AS (
+    SELECT src, dst, changed_at, change_id, op = 'add' AS live FROM valid
+    UNION ALL SELECT src, dst, NULL, NULL, true FROM earlier),
+flips AS (
+    SELECT * FROM events
+    QUALIFY live <> lag(live, 1, false) OVER (
+        PARTITION BY src, dst ORDER BY changed_at NULLS FIRST, change_id))
+SELECT src, dst, (count_if(live) OVER in_order)::INT AS period,
+       changed_at::TIMESTAMPTZ AS valid_from,
+       (lead(changed_at) OVER in_order)::TIMESTAMPTZ AS valid_to
+FROM flips
+WINDOW in_order AS (PARTITION BY src, dst ORDER BY changed_at NULLS FIRST, change_id)
+QUALIFY live"""
 
 
 def _graph_and_feed(spark: SparkSession, sf_dir: str) -> list[DataFrame]:

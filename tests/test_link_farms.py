@@ -1,31 +1,33 @@
-"""Link farms planted in a random graph are found, and nothing else is."""
+"""Link farms planted in a random graph are found, and their harmless look-alikes are not."""
 
-from datetime import UTC, datetime
 from itertools import permutations
 
+from pyspark.sql import functions as F
+
 from edgeloom.operators.link_farms import detect_link_farms
-from tests.samples import graph_of, random_edges, table
+from tests.samples import graph_of, random_edges
 
 
-def test_planted_rings_funnels_and_bursts_are_flagged(spark):
+def test_planted_farms_are_flagged_and_nothing_else(spark):
     ordinary = [edge[:2] for edge in random_edges(13, vertices=200, edges=1200)]
-    ring = list(permutations(range(300, 306), 2))
+    ordinary += [(vertex, 200 + vertex % 20) for vertex in range(100)]
+    ring = [*permutations(range(300, 306), 2), (7, 300)]
     funnel = [pair for feeder in range(401, 430) for pair in ((feeder, 400), (400, feeder))]
+    one_way = [(feeder, 11) for feeder in range(431, 490)]
     burst = [(500 + n, 500 + (n + step) % 20) for n in range(20) for step in (1, 4, 9)]
-    dismantled = list(permutations(range(600, 606), 2))
-    graph = graph_of(
-        spark,
-        [*ordinary, *ring, *funnel, *dismantled, (7, 300), (8, 400), (400, 9)],
-        ids=[*range(200), *range(300, 306), *range(400, 430), *range(500, 520), *range(600, 606)],
-    )
-    edits = [("add", *pair) for pair in burst] + [("remove", *pair) for pair in dismantled]
-    changes = table(
-        spark,
-        [(number, datetime(2024, 1, 1, tzinfo=UTC), *edit) for number, edit in enumerate(edits)],
-        "change_id bigint, changed_at timestamp, op string, src bigint, dst bigint",
-    )
 
-    flagged = detect_link_farms(graph.vertices, graph.edges, changes).collect()
-    farms = {(row["farm"], row["pattern"], row["members"]) for row in flagged}
-    assert farms == {(300, "ring", 6), (400, "funnel", 30), (500, "burst", 20)}
-    assert {row["beneficiary"] for row in flagged if row["farm"] == 400} == {400}
+    cycle = [(600 + n, 600 + (n + 1) % 4) for n in range(4)]
+    island = [(610 + n, 610 + (n + step) % 6) for n in range(6) for step in (1, 2, 4)]
+    fans = [(fan, target) for fan in range(701, 730) for target in (700, *range(fan % 90, 200, 40))]
+    hub_with_stubs = [(vertex, 5) for vertex in (*range(200), *range(800, 830))]
+    farms = [*ring, *funnel, (8, 400), (400, 9), *one_way, *burst]
+    graph = graph_of(spark, [*ordinary, *farms, *cycle, *island, *fans, *hub_with_stubs])
+
+    flagged = detect_link_farms(graph, is_new=F.col("src").between(500, 519)).collect()
+    assert {(row["farm"], row["pattern"], row["members"]) for row in flagged} == {
+        (300, "ring", 6),
+        (400, "funnel", 30),
+        (11, "funnel", 60),
+        (500, "burst", 20),
+    }
+    assert {row["id"] for row in flagged if row["beneficiary"] == 11} == {11, *range(431, 490)}
