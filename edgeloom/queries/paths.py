@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import Graph
 from edgeloom.jobs.launcher import run_job
-from edgeloom.operators import landmarks, paths, reports
+from edgeloom.operators import dominators, landmarks, paths, reports, spanning
 from edgeloom.plans.storage import scratch_path
 from edgeloom.queries.shared_sql import WEIGHTED_GRAPH, least_costs
 from edgeloom.sources.tables import read_table, smallest_id, table_path, valued_graph
@@ -193,6 +193,16 @@ def _usable_graph(nodes: DataFrame, sf_dir: str) -> Graph:
     return paths.drop_unusable_edges(valued_graph(nodes, arcs))
 
 
+def single_points_of_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vertex's nearest unavoidable stop, and how many vertices its own failure cuts off."""
+    return dominators.single_points_of_failure(*_graph_and_source(spark, sf_dir))
+
+
+def minimum_spanning_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cheapest connections that keep together everything that the arcs join."""
+    return spanning.minimum_spanning_forest(read_table(spark, sf_dir, "arcs"))
+
+
 def _graph_and_source(spark: SparkSession, sf_dir: str) -> tuple[Graph, int | None]:
     nodes = read_table(spark, sf_dir, "nodes")
     return _usable_graph(nodes, sf_dir), smallest_id(nodes)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import Graph
-from edgeloom.operators import communities, modularity, social, suggestions, triangles
+from edgeloom.operators import communities, modularity, motifs, social, suggestions, triangles
+from edgeloom.operators.motifs import Edge, Pattern
 from edgeloom.queries.shared_sql import FRIEND_GRAPH, SOCIAL_GRAPH, page_ranks
 from edgeloom.sources.tables import read_aged_graph, read_social_graph
 
@@ -41,6 +42,30 @@ SELECT id_a, id_b, EXISTS (FROM friends WHERE src = id_a AND dst = id_b) AS also
 FROM mutual"""
 
 
+def find_motifs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every person, two of their friends, and a stranger whom both of those follow."""
+    friend, follow = "relationship = 'friend'", "relationship = 'follow'"
+    pattern = Pattern(
+        required=[
+            [Edge("id_a", "id_b", friend), Edge("id_b", "id_d", follow)],
+            [Edge("id_a", "id_c", friend), Edge("id_c", "id_d", follow)],
+        ],
+        forbidden=[Edge("id_a", "id_d")],
+        ascending=[("id_b", "id_c")],
+    )
+    matches = motifs.find_motifs(read_social_graph(spark, sf_dir), pattern)
+    return matches.select("id_a", "id_b", "id_c", "id_d")
+
+
+FOLLOWED_STRANGERS_SQL = f"""
+WITH {SOCIAL_GRAPH},
+steps AS MATERIALIZED (
+    SELECT DISTINCT x.src AS a, x.dst AS b, y.dst AS d FROM e x JOIN e y ON y.src = x.dst
+    WHERE x.relationship = 'friend' AND y.relationship = 'follow' AND a <> b AND b <> d AND a <> d)
+SELECT a AS id_a, x.b AS id_b, y.b AS id_c, d AS id_d FROM steps x JOIN steps y USING (a, d)
+WHERE x.b < y.b AND NOT EXISTS (FROM e WHERE src = a AND dst = d)"""
+
+
 def rank_by_relationship(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Everyone's PageRank on the friend edges and on the follow edges."""
     return social.rank_by_relationship(read_social_graph(spark, sf_dir))

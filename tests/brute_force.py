@@ -35,14 +35,15 @@ def reachable(start, targets: dict) -> set:
 
 def best_routes(edges, source) -> dict:
     """Dijkstra's algorithm: ``{id: (cost, hops, path)}`` with the least of each, in that order."""
-    best, pending = {}, [(0, 0, [source])]
+    best, pending, leaving = {}, [(0, 0, [source])], defaultdict(list)
+    for src, dst, weight in edges:
+        leaving[src].append((dst, weight))
     while pending:
         cost, hops, path = route = heapq.heappop(pending)
         if path[-1] not in best:
             best[path[-1]] = route
-            for src, dst, weight in edges:
-                if src == path[-1]:
-                    heapq.heappush(pending, (cost + weight, hops + 1, [*path, dst]))
+            for dst, weight in leaving[path[-1]]:
+                heapq.heappush(pending, (cost + weight, hops + 1, [*path, dst]))
     return best
 
 
@@ -89,3 +90,35 @@ def modularity(edges, community: dict) -> float:
     inside = sum(community[a] == community[b] for a, b in ends)
     totals = Counter(community[a] for a, _ in ends)
     return inside / len(ends) - sum((total / len(ends)) ** 2 for total in totals.values())
+
+
+def spanning_forest(edges) -> list[tuple]:
+    """Kruskal's algorithm: ``(a, b, weight, smallest id of the tree)`` in order."""
+    parent, taken = {}, []
+
+    def root(vertex):
+        while parent.setdefault(vertex, vertex) != vertex:
+            vertex = parent[vertex]
+        return vertex
+
+    for weight, a, b in sorted((weight, min(a, b), max(a, b)) for a, b, weight in edges):
+        low, high = sorted((root(a), root(b)))
+        if low != high:
+            parent[high] = low
+            taken.append((a, b, weight))
+    return sorted((a, b, weight, root(a)) for a, b, weight in taken)
+
+
+def dominators(edges, source) -> dict:
+    """``{id: (gateway, dependants)}``, by removing each vertex in turn."""
+    targets = successors(edges)
+    reached = reachable(source, targets)
+    cut_off = {}
+    for vertex in reached:
+        onward, targets[vertex] = targets[vertex], set()
+        cut_off[vertex] = reached - reachable(source, targets)
+        targets[vertex] = onward
+    gateway = {source: None}
+    for vertex in sorted(reached, key=lambda vertex: -len(cut_off[vertex])):
+        gateway |= dict.fromkeys(cut_off[vertex], vertex)
+    return {vertex: (gateway[vertex], len(cut_off[vertex])) for vertex in reached}

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from edgeloom.operators import landmarks, paths, reports
+from edgeloom.operators import dominators, landmarks, paths, reports, spanning
+from edgeloom.plans import adjacency
 from tests import brute_force
 from tests.samples import (
     ROAD_LABELS,
@@ -17,6 +18,7 @@ from tests.samples import (
     id_table,
     keyed,
     random_edges,
+    record_plans,
     rows,
     table,
 )
@@ -56,6 +58,27 @@ def test_ties_go_to_fewer_hops_then_to_the_numerically_smaller_sequence(spark):
     assert routes[7] == UNREACHED
 
 
+def test_the_search_over_all_edges_neither_sorts_offers_nor_carries_paths(spark, monkeypatch):
+    plans = record_plans(monkeypatch, adjacency)
+    loads = rows(paths.route_load(graph_of(spark, ROADS), 1))
+    assert loads == [(1, 2, 4, 1), (1, 3, 2, 4), (3, 5, 3, 3), (4, 6, 11, 1), (5, 4, 4, 2)]
+    searches = [plan for plan in plans if "weight" in plan and "cost" in plan]
+    assert searches and not any("SortAggregate" in plan or "path#" in plan for plan in searches)
+
+
+def test_a_detour_far_from_the_source_frees_the_vertices_behind_it(spark):
+    edges = [(n, n + 1) for n in range(68)] + [(60, 100), (100, 101), (101, 102), (102, 63)]
+    edges += [(66, 2), (64, 103), (103, 66), (200, 5), (7, 7)]
+    found = dominators.single_points_of_failure(graph_of(spark, edges), 0)
+    assert keyed(found) == brute_force.dominators(edges, 0)
+
+
+def test_a_spanning_forest_of_a_long_path_and_of_ties(spark):
+    edges = [(n + 1, n, n) for n in range(100, 140)] + random_edges(16, vertices=30, edges=70)
+    forest = spanning.minimum_spanning_forest(graph_of(spark, edges).edges)
+    assert rows(forest) == brute_force.spanning_forest(edges)
+
+
 def test_routes_through_a_split_hub(spark, nothing_is_small):
     edges = hub_edges(3)
     routes = paths.shortest_paths(graph_of(spark, edges), 17)

@@ -6,14 +6,19 @@ from itertools import combinations, permutations
 
 import pytest
 
-from edgeloom.operators import communities, components, sketches, triangles
+from edgeloom.operators import communities, components, sketches, suggestions, triangles
 from edgeloom.operators.modularity import modularity_communities
+from edgeloom.operators.motifs import Edge, Pattern, find_motifs
 from edgeloom.operators.similarity import similar_vertices
 from edgeloom.operators.suggestions import friend_suggestions
 from edgeloom.operators.walks import random_walks
+from edgeloom.plans import files
+from edgeloom.plans.storage import shared_folder
 from tests import brute_force
 from tests.samples import graph_of, hub_edges, keyed, random_edges, rows, table
 
+FANS = "id bigint, hubs array<bigint>, degree bigint"
+
 
 def test_a_chain_far_longer_than_the_supersteps_spent_on_it(spark):
     ids = [str(n) for n in range(2, 900)]
@@ -45,17 +50,25 @@ def test_triangles_and_shared_linkers_around_a_hub(spark, nothing_is_small):
     )
 
 
-def test_the_triangle_sample_grows_until_it_is_precise(spark, monkeypatch):
-    monkeypatch.setattr(triangles, "FIRST_SAMPLE_PAIRS", 300)
-    cliques = [(a + n, b + n) for n in range(0, 3000, 5) for a, b in combinations(range(5), 2)]
-    graph = graph_of(spark, cliques)
-    estimate = triangles.approx_triangle_count(graph, relative_error=0.04).first()
-    assert estimate["wedges"] == 18_000
-    assert estimate["triangles"] == pytest.approx(6_000, rel=0.1)
+def test_a_dense_core_in_a_sparse_graph_is_counted_in_full(spark):
+    edges = [*combinations(range(12), 2), *((n, n + 1) for n in range(20, 5000))]
+    wedges = 12 * 55 + 4979
+    assert rows(triangles.triangle_total(graph_of(spark, edges))) == [(wedges, 220, 660 / wedges)]
+
+
+def test_shortlists_around_many_hubs_grow_with_the_persons(spark):
+    def listed(persons: int) -> int:
+        draw = random.Random(persons)
+        fans = [(person, sorted(draw.sample(range(40), 4)), 4) for person in range(persons)]
+        lists = suggestions._lists_by_subset(table(spark, fans, FANS), longest=15)
+        return lists.selectExpr("sum(size(best))").first()[0]
+
+    assert listed(4000) <= min(2.5 * listed(2000), 4000 * 15 * 15)
 
 
 @pytest.mark.parametrize("hub_degree", [3, 20])
-def test_suggestions_are_exact_whoever_counts_as_a_hub(spark, hub_degree):
+def test_suggestions_are_exact_whoever_counts_as_a_hub(spark, hub_degree, monkeypatch):
+    monkeypatch.setattr(suggestions, "FEW_HUBS", 3)
     chance = random.Random(9).random
     edges = [(hub, fan) for hub in (5, 50, 90) for fan in range(100) if chance() < 0.5]
     edges += [edge[:2] for edge in random_edges(10, 100, 70)] + [(5, 50)]
@@ -96,7 +109,9 @@ def test_cores_and_labels_around_a_split_hub(spark, nothing_is_small):
 def test_modularity_finds_cliques_that_hang_together_by_single_edges(spark):
     edges = [(a + n, b + n) for n in (0, 5, 10) for a, b in combinations(range(5), 2)]
     edges += [(4, 5), (9, 10), (0, 0)]
+    before = files.entries(spark, shared_folder(spark))
     found, reached = modularity_communities(graph_of(spark, edges, ids=range(16)))
+    assert len(set(files.entries(spark, shared_folder(spark))) - set(before)) == 1
     cliques = {vertex: vertex // 5 * 5 for vertex in range(16)}
     assert keyed(found) == cliques
     assert reached == pytest.approx(brute_force.modularity(edges, cliques))
@@ -119,3 +134,23 @@ def test_sketches_are_exact_on_small_sets(spark):
     links = [("", "a"), ("", "a"), ("b", "a"), (None, "a"), ("a", None)]
     linkers = sketches.approx_distinct_linkers(table(spark, links, "src string, dst string"))
     assert rows(linkers) == [("a", 3, 2)]
+
+
+def test_motifs_with_conditions_loops_and_forbidden_edges(spark):
+    edges = random_edges(15, vertices=9, edges=70)
+    pattern = Pattern(
+        required=[Edge("x", "y", "weight > 0"), Edge("z", "y"), Edge("z", "x")],
+        forbidden=[Edge("y", "x", "weight = 0"), Edge("z", "z")],
+        vertices={"y": "id % 2 = 0"},
+    )
+    pairs, free = {edge[:2] for edge in edges}, {edge[:2] for edge in edges if not edge[2]}
+    heavy = {edge[:2] for edge in edges if edge[2]}
+    expected = [
+        (x, y, z)
+        for x, y, z in permutations(range(9), 3)
+        if (x, y) in heavy and {(z, y), (z, x)} <= pairs and y % 2 == 0
+        if (y, x) not in free and (z, z) not in pairs
+    ]
+    assert rows(find_motifs(graph_of(spark, edges), pattern).select(*"xyz")) == expected != []
+    with pytest.raises(ValueError, match="share no vertex"):
+        find_motifs(graph_of(spark, edges), Pattern([Edge("a", "b"), Edge("c", "d")]))
