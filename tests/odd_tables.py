@@ -26,9 +26,9 @@ RANK_TEXTS = "1 1 2 0.5 8e0 007 1E+2 3.9999999999999996 0 1e-400 1e400 +1 .5 1f
 
 
 def write_odd_tables(folder: Path, like: str, seed: int = 1) -> str:
-    """Write the twelve graph tables to ``folder``, with the columns of those in ``like``."""
+    """Write the thirteen graph tables to ``folder``, with the columns of those in ``like``."""
     random = Random(seed)
-    makers = (_link_graph, _text_files, _weighted_graph, _social_graph)
+    makers = (_link_graph, _text_files, _weighted_graph, _social_graph, _new_pages)
     for name, rows in (table for make in makers for table in make(random).items()):
         schema = pq.read_schema(f"{like}/{name}.parquet")
         records = [dict(zip(schema.names, row)) for row in rows]
@@ -61,6 +61,12 @@ def _link_graph(random: Random) -> dict[str, list]:
     }
 
 
+def _new_pages(random: Random) -> dict[str, list]:
+    pairs = [(_text_id(random), _text_id(random)) for _ in range(20)]
+    pairs += [(f"feeder {number % 12}", "pushed") for number in range(20)]
+    return {"new_links": [(number, *pair) for number, pair in enumerate(pairs)]}
+
+
 def _text_files(random: Random) -> dict[str, list]:
     def line() -> str:
         fields = random.choices(TEXT_IDS, k=random.choice([2] * 9 + [0, 1, 3]))

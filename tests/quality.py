@@ -238,12 +238,30 @@ def article_role_clusters(rows, database):
 
 
 def link_farm_detection(rows, database):
-    ids, _ = link_graph(database)
-    farm = by_id(rows, "farm")
-    assert farm.keys() <= set(ids)
-    sizes = Counter(farm.values())
+    return Score(1 - len(_farm_members(rows)) / len(link_graph(database)[0]), 0.98)
+
+
+def new_page_link_farms(rows, database):
+    """Every new page that lives off ten or more otherwise unlinked pages is among the farms."""
+    plain_cases = database.sql(
+        """WITH e AS (SELECT DISTINCT src, dst FROM new_links WHERE src <> dst),
+           feeders AS (SELECT src FROM e GROUP BY src HAVING count(*) = 1
+                       EXCEPT SELECT dst FROM e EXCEPT SELECT id FROM articles)
+           SELECT dst FROM e GROUP BY dst
+           HAVING count_if(src IN (FROM feeders)) >= greatest(10, 0.6 * count(*))
+           EXCEPT SELECT id FROM articles"""
+    ).fetchall()
+    assert rows and set(plain_cases) <= {(row["beneficiary"],) for row in rows}
+    articles, flagged = set(link_graph(database)[0]), _farm_members(rows)
+    return Score(len(flagged - articles) / len(flagged), 0.9)
+
+
+def _farm_members(rows) -> set:
+    farms = defaultdict(set)
+    for row in rows:
+        farms[row["farm"], row["pattern"]].add(row["id"])
     for row in rows:
-        assert row["members"] == sizes[row["farm"]] and row["farm"] <= row["id"]
-        assert farm[row["beneficiary"]] == row["farm"]
-        assert row["inflation"] >= 2
-    return Score(1 - len(farm) / len(ids), 0.9)
+        members = farms[row["farm"], row["pattern"]]
+        assert row["members"] == len(members) and {row["farm"], row["beneficiary"]} <= members
+        assert row["lift"] >= 2 and 0.5 <= row["inner_share"] <= 1 + 1e-9
+    return {row["id"] for row in rows}

@@ -1,6 +1,6 @@
 """Every ready-made query, on the sample tables and on odd ones, against its SQL or brute force."""
 
-import threading
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from edgeloom.queries import (
     text_dumps,
 )
 from edgeloom.queries.__main__ import catalogue, main
-from tests import quality
+from tests import quality, textbook
 from tests.compare import assert_same_table, connect
 from tests.odd_tables import write_odd_tables
 
@@ -87,12 +87,14 @@ EXACT = {
     link_structure.approx_similar_articles: link_structure.SIMILAR_ARTICLES_SQL,
     social.follower_age_profile: social.FOLLOWER_AGES_SQL,
     social.mutual_follows: social.MUTUAL_FOLLOWS_SQL,
+    social.find_motifs: social.FOLLOWED_STRANGERS_SQL,
     social.rank_by_relationship: social.RANK_BY_RELATIONSHIP_SQL,
     social.friend_suggestions: social.FRIEND_SUGGESTIONS_SQL,
     social.friend_triangles: social.FRIEND_TRIANGLES_SQL,
     social.label_communities: social.LABEL_COMMUNITIES_SQL,
     changes.merge_link_changes: changes.MERGE_OUTCOMES_SQL,
     changes.rank_after_changes: changes.RANK_BEFORE_AND_AFTER_SQL,
+    changes.link_history_job: changes.LINK_PERIODS_SQL,
     streams.stream_edge_ingest: streams.INGESTED_EDGES_SQL,
     streams.stream_link_state: streams.LIVE_LINKS_SQL,
     streams.stream_in_degrees: streams.LIVE_IN_DEGREES_SQL,
@@ -104,6 +106,8 @@ EXACT = {
     estimates.approx_heavy_vertices: estimates.HEAVY_VERTICES_SQL,
 }
 
+WORKED_OUT_IN_PYTHON = [query for name, query in catalogue().items() if hasattr(textbook, name)]
+
 CHECKED_BY_BRUTE_FORCE = [
     rank_files.approx_rank_quantiles,
     ranking.pagerank_converged,
@@ -111,6 +115,7 @@ CHECKED_BY_BRUTE_FORCE = [
     social.core_numbers,
     social.modularity_communities,
     changes.link_farm_detection,
+    changes.new_page_link_farms,
     estimates.approx_distinct_linkers,
     estimates.approx_closeness,
     estimates.approx_hop_distribution,
@@ -125,25 +130,26 @@ CHECKED_BY_BRUTE_FORCE = [
 
 @pytest.fixture(scope="module")
 def folders(tables, tmp_path_factory) -> dict[str, str]:
-    return {"sample": tables, "odd": write_odd_tables(tmp_path_factory.mktemp("odd"), like=tables)}
+    return {
+        "sample": tables,
+        "larger": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd"), like=tables),
+    }
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The results that the selected tests need, computed a few at a time in separate sessions."""
-    worker = threading.local()
-
-    def open_session() -> None:
-        worker.session = spark.newSession()
-        worker.session.conf.set("spark.sql.shuffle.partitions", "2")
+    """The results that the selected tests need, computed a few at a time in one session."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
 
     def run(query, data: str) -> pa.Table:
-        return query(worker.session, folders[data]).toArrow()
+        return query(session, folders[data]).toArrow()
 
     selected = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["query"], item.callspec.params["data"]) for item in selected]
-    pool = ThreadPoolExecutor(4, initializer=open_session)
-    yield {case: pool.submit(run, *case) for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -155,17 +161,27 @@ def test_query_equals_its_sql(results, folders, query, data):
 
 
 @pytest.mark.parametrize("data", ["sample", "odd"])
+@pytest.mark.parametrize("query", WORKED_OUT_IN_PYTHON, ids=lambda query: query.__name__)
+def test_query_equals_the_textbook_algorithm(results, folders, query, data):
+    actual = results[query, data].result()
+    with connect(folders[data]) as database:
+        expected = getattr(textbook, query.__name__)(database)
+    records = [dict(zip(actual.column_names, row)) for row in expected]
+    assert_same_table(actual, pa.Table.from_pylist(records, actual.schema))
+
+
+@pytest.mark.parametrize("data", ["sample", "larger", "odd"])
 @pytest.mark.parametrize("query", CHECKED_BY_BRUTE_FORCE, ids=lambda query: query.__name__)
 def test_query_is_good_enough(results, folders, query, data):
     check = getattr(quality, query.__name__)
     with connect(folders[data]) as database:
         score = check(results[query, data].result().to_pylist(), database)
-    if score and data == "sample":
+    if score and data != "odd":
         assert score.reached >= score.needed
 
 
 def test_every_query_is_checked_here():
-    assert set(catalogue().values()) == {*EXACT, *CHECKED_BY_BRUTE_FORCE}
+    assert set(catalogue().values()) == {*EXACT, *WORKED_OUT_IN_PYTHON, *CHECKED_BY_BRUTE_FORCE}
 
 
 def test_a_query_runs_from_the_command_line(spark, tables, tmp_path):
