@@ -87,9 +87,10 @@ class WuManber:
         self.patterns, self.length = patterns, patterns.shape[1]
         self._block = min(3, (self.length + 1) // 2)
         self._slot_bits = min(24, patterns.size.bit_length() + 4)
-        self._shifts = np.full(2**self._slot_bits, min(self.length - self._block + 1, 255), np.uint8)
+        longest_shift = min(self.length - self._block + 1, 255)
+        self._shifts = np.full(2**self._slot_bits, longest_shift, np.uint8)
         row, ends = patterns.ravel(), np.arange(1, len(patterns) + 1) * self.length
-        for shift in reversed(range(self._shifts[0])):
+        for shift in reversed(range(longest_shift)):
             self._shifts[self._slots(row, ends - shift)] = shift
         keys = self._keys(row, ends)
         self._by_key = np.argsort(keys)

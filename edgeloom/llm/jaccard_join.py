@@ -148,7 +148,8 @@ def _ordered_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) ->
 
     blocks = dealt(texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(parts))), "block")
     reports = blocks.applyInArrow(report, "bucket long, block long, marks binary, counts binary")
-    replies = dealt(reports, "bucket").applyInArrow(_add_up, "bucket long, block long, steps binary")
+    buckets = dealt(reports, "bucket")
+    replies = buckets.applyInArrow(_add_up, "bucket long, block long, steps binary")
     return blocks.cogroup(dealt(replies, "block")).applyInArrow(
         order, "id long, size long, digest binary, shared array<long>"
     )

@@ -1,7 +1,8 @@
 """Learning a partition of vector space from a neighbour graph (Dong et al., 2020).
 
 A sample's neighbour graph is cut into parts of equal size with few edges between them. A softmax
-classifier then learns in which parts a vector's neighbours lie, and so extends the cut to all space.
+classifier then learns in which parts a vector's neighbours lie, which extends the cut to new
+vectors.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ def fit_router(sample: np.ndarray, partitions: int, seed: int = 0) -> Router:
     parts = balanced_parts(points, graph, partitions, seed)
     around = np.column_stack([parts, parts[graph]])
     rows = np.repeat(np.arange(len(points)), around.shape[1])
-    return _fit_softmax(points, _tally(rows, around.ravel(), len(points), partitions) / around.shape[1])
+    shares = _tally(rows, around.ravel(), len(points), partitions) / around.shape[1]
+    return _fit_softmax(points, shares)
 
 
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:

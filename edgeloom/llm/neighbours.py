@@ -206,7 +206,8 @@ def _best(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int32))]
     if len(rows) and len(queries):
         rows = _first_copies(rows.sort_by("id"), k + 1)
-        ids, cells, vectors = rows["id"].to_numpy(), rows["cell"].to_numpy(), _matrix(rows["vector"])
+        ids, cells = rows["id"].to_numpy(), rows["cell"].to_numpy()
+        vectors = _matrix(rows["vector"])
         components, largest = np.ascontiguousarray(vectors.T), np.abs(vectors).max()
         for some in queries.to_batches(max(1, SCORES_AT_ONCE // len(rows))):
             query_ids, asked = some["id"].to_numpy(), _matrix(some["vector"])

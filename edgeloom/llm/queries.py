@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.functions.rows import summary_table
 from edgeloom.llm.decontamination import find_benchmark_passages
 from edgeloom.llm.jaccard_join import near_duplicate_groups
 from edgeloom.llm.line_dedup import dedup_lines
@@ -59,11 +60,14 @@ def token_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's shard and slot in a reproducible shuffle, with its size and checksum."""
+    """Every document's shard and slot in a reproducible shuffle, with its size and checksum.
+
+    A null text has no bytes, like an empty one.
+    """
     described = read_table(spark, sf_dir, "documents").selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L AS size",
-        "crc32(binary(text)) AS text_crc32",
+        "coalesce(crc32(binary(text)), 0) AS text_crc32",
     )
     return assign_shards(described, SHARDS).selectExpr(
         *described.columns, "'rows' AS law", "shard", "slot", "int(NULL) grown_shard", "row_number"
@@ -167,7 +171,7 @@ FROM words LEFT JOIN found USING (id) WHERE NOT is_item
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's verdict: that of the longest fitting rule, or else of the domain list."""
-    domains = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(BLOCKED_DOMAINS))).alias("domain"))
+    domains = summary_table(spark, zip(BLOCKED_DOMAINS), "domain string")
     judged = judge_urls(read_table(spark, sf_dir, "pages"), domains, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
@@ -200,7 +204,8 @@ def harmonic_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def learned_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty nearest rows found for every twentieth embedding."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, asked, NEIGHBOURS)
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:

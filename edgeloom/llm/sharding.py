@@ -124,8 +124,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[Da
         {content: F.xxhash64(F.to_json(F.struct("*"))), copy: F.spark_partition_id()}
     )
     order = [*order_by, content, copy]
-    ranged = marked.repartitionByRange(*order).sortWithinPartitions(*order)
-    saved = materialize(ranged.withColumn(local, F.monotonically_increasing_id()).drop(content, copy))
+    ranged = marked.repartitionByRange(*order).sortWithinPartitions(*order).drop(content, copy)
+    saved = materialize(ranged.withColumn(local, F.monotonically_increasing_id()))
     parts = saved.frame.withColumn(part, F.shiftright(local, _ROW_BITS))
     so_far = F.sum("count").over(Window.orderBy(part))
     starts = parts.groupBy(part).count().select(part, (so_far - F.col("count")).alias(start))

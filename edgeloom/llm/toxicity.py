@@ -61,7 +61,7 @@ class Dictionaries:
     toxic: bytes
 
     def window_gains(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes that the toxic dictionary saves on each window, and the texts' window bounds."""
+        """The bytes that the toxic dictionary saves on each window, and each text's bounds."""
         data, cuts, bounds = _windows(_words(texts))
         windows = [data[start:end] + _TAIL for start, end in pairwise(cuts.tolist())]
         ordinary, toxic = (
@@ -170,7 +170,8 @@ def _windows(words: Words) -> tuple[bytes, np.ndarray, np.ndarray]:
     leads = pa.array([bytes([n]) + _WORD_START for n in range(WINDOW_WORDS)], pa.large_binary())
     place = ranges(np.zeros_like(words.counts), words.counts) % WINDOW_WORDS
     end, nothing = (pa.scalar(text, pa.large_binary()) for text in (_WORD_END, b""))
-    data, bounds = as_bytes(pc.binary_join_element_wise(leads.take(place), words.values, end, nothing))
+    marked = pc.binary_join_element_wise(leads.take(place), words.values, end, nothing)
+    data, bounds = as_bytes(marked)
     cuts = bounds[np.append(place == 0, True)]
     return data, cuts, bounds_of(-(-words.counts // WINDOW_WORDS))
 
@@ -232,7 +233,7 @@ def _vocabulary(sample: DataFrame) -> DataFrame:
                 before = np.arange(len(toxic)) - 1
                 before[words.bounds[:-1][words.counts > 0]] += 1
                 values = words.values.cast(pa.binary())
-                yield pa.record_batch({"toxic": toxic, "before": values.take(before), "word": values})
+                yield pa.record_batch(dict(toxic=toxic, before=values.take(before), word=values))
 
     texts = sample.withColumn("text", F.make_valid_utf8("text"))
     pairs = texts.mapInArrow(word_pairs, "toxic boolean, before binary, word binary").distinct()
@@ -306,7 +307,7 @@ def _calibrate(labelled: DataFrame, dictionaries: Dictionaries) -> ToxicityModel
     Spark tabulates all rows by their features. The table's size is bounded by the number of steps
     that the features have, whatever the number of rows.
     """
-    measured = labelled.select("toxic", dictionaries.evidence(labelled, BYTE_THRESHOLDS).alias("all"))
+    measured = labelled.withColumn("all", dictionaries.evidence(labelled, BYTE_THRESHOLDS))
     table = (
         measured.select("toxic", F.posexplode_outer("all").alias("number", "evidence"))
         .groupBy("number", *_features(F.col("evidence")))

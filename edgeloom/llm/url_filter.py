@@ -164,6 +164,6 @@ def _bits_of(key: Column, level: int, size: int, hashes: int) -> Column:
 def _fill(keys: DataFrame, level: int, size: int, hashes: int) -> tuple[int, ...]:
     """The ``size`` words of the filter that holds ``keys``."""
     bits = keys.select(F.explode(_bits_of(F.col("key"), level, size, hashes)).alias("bit"))
-    filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))"))
-    words = dict(filled.collect())
+    word = F.expr("bit_or(shiftleft(1L, int(bit % 64)))")
+    words = dict(bits.groupBy(F.shiftright("bit", 6)).agg(word).collect())
     return tuple(words.get(index, 0) for index in range(size))

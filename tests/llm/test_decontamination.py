@@ -45,11 +45,11 @@ def test_skipping_misses_no_occurrence(monkeypatch, hashes_collide):
     @given(st.lists(FEW_WORDS, max_size=4), st.lists(FEW_WORDS, max_size=5), st.integers(1, 7))
     def check(passages, texts, width):
         ids = pa.array(map(str, range(len(passages))), pa.string())
-        searcher = Searcher(pa.table({"item_id": ids, "text": pa.array(passages, pa.string())}), width)
+        items = pa.table({"item_id": ids, "text": pa.array(passages, pa.string())})
         texts = [*texts, " b ".join(passages)]
         assert [
-            (row["n_words"], [tuple(span.values()) for span in row["spans"]], sorted(row["item_ids"]))
-            for row in searcher(pa.array(texts)).to_pylist()
+            (row["n_words"], [tuple(s.values()) for s in row["spans"]], sorted(row["item_ids"]))
+            for row in Searcher(items, width)(pa.array(texts)).to_pylist()
         ] == [tried_everywhere(text, list(enumerate(passages)), width) for text in texts]
 
     check()
@@ -74,6 +74,7 @@ def test_odd_documents_and_items_in_one_part_or_several(spark, part_bytes):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = documents(spark, [(1, "a")]), table(spark, [(1, "a")], "item_id int, text string")
+    docs = documents(spark, [(1, "a")])
+    benchmark = table(spark, [(1, "a")], "item_id int, text string")
     assert rows(drop_contaminated(docs, benchmark.limit(0))) == rows(docs)
     assert find_benchmark_passages(docs.limit(0), benchmark).isEmpty()

@@ -22,7 +22,7 @@ def test_a_long_chain_and_a_star(spark):
     assert named(labels, ids) == smallest_linked(ids, links)
 
 
-def test_a_family_is_linked_in_linear_work_even_if_the_first_pivot_is_a_stranger(spark, monkeypatch):
+def test_a_family_is_linked_in_linear_work_even_after_a_bad_pivot(spark, monkeypatch):
     compared, compare = [], groups._compare
 
     def recording(*arguments):

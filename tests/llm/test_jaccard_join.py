@@ -52,7 +52,8 @@ def test_families_chains_shared_passages_and_odd_rows(spark, monkeypatch):
     texts += [drifting[start : start + 60] for start in range(0, 300, 7)]
     # Sets of 3, 4 and 6 shingles: the first two are exactly at the threshold.
     texts += [long[:7], long[:8], long[:10], long, edited(draw, long, 300), ["ha"] * 9, ["HA"] * 5]
-    texts = [" ".join(words) for words in texts] + [*ODD_TEXTS, *ODD_TEXTS, "A\vb", "a b", "\xc9", "\xe9"]
+    texts = [" ".join(words) for words in texts]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "A\vb", "a b", "\xc9", "\xe9"]
     draw.shuffle(texts)
     content = [*enumerate(texts, start=-3), (0, texts[3]), (1, "more words"), (None, texts[0])]
     session = private_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})

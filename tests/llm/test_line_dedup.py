@@ -72,14 +72,15 @@ def test_each_connected_group_keeps_its_first_line(spark):
     assert sum(places[a] != places[b] for a, b in links) > 100
     going = {place for place, first in smallest_linked(places, links).items() if place != first}
 
-    result = dedup_lines(documents(spark, [*content, content[0]])).collect()
-    assert len(result) == len(content) + 1
+    repeated = [*content, content[0]]
+    result = dedup_lines(documents(spark, repeated)).collect()
+    assert len(result) == len(repeated)
     for row in (row for row in result if row.text is not None):
         before = (dict(content)[row.doc_id] if row.doc_id is not None else "x\nalone").split("\n")
-        removed = [n for n in range(len(before)) if (row.doc_id is None, row.doc_id or 0, n) in going]
+        removed = sorted(n for *doc, n in going if doc == [row.doc_id is None, row.doc_id or 0])
         assert row.removed_lines == removed and row.line == row["a.b"] == 7
         assert row.text == "\n".join(line for n, line in enumerate(before) if n not in removed)
-    assert sum(row.text is None for row in result) == sum(t is None for _, t in [*content, content[0]])
+    assert sum(row.text is None for row in result) == sum(t is None for _, t in repeated)
 
 
 def test_an_empty_table_stays_empty(spark):

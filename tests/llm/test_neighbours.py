@@ -50,7 +50,7 @@ def test_a_few_partitions_reach_the_recall_despite_a_hot_vector(spark):
 
 
 def test_ties_few_candidates_and_unusable_vectors(spark):
-    content = [(1, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, -1.0]), (3, [2.0, -1.0]), (4, [-1.0, 0.0])]
+    content = [(1, [1.0, 0.0]), (5, [2.0, 1.0]), *[(3, [2.0, -1.0])] * 2, (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [9.0] * 3]
     content += [*enumerate(unusable, start=10), (None, [9.0, 9.0])]
     vectors = table(spark, [(*row, 7) for row in content], VECTORS)

@@ -67,5 +67,6 @@ def test_the_pieces_are_exactly_the_documents(spark, word_tokenizer):
 
 def test_repeated_rows_missing_ids_and_an_empty_table(spark, word_tokenizer):
     pieces = pack_harmonic(documents(spark, [(1, "a"), (1, "a"), (None, "")]), word_tokenizer, 2)
-    assert pieces.select("doc_id", "offset", "length").collect() == [(None, 0, 1), (1, 1, 2), (1, 3, 2)]
+    placed = pieces.select("doc_id", "offset", "length").collect()
+    assert placed == [(None, 0, 1), (1, 1, 2), (1, 3, 2)]
     assert pack_harmonic(documents(spark, []), word_tokenizer, 2).isEmpty()

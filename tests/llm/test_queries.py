@@ -65,7 +65,7 @@ def test_sizes_and_checksums_of_shards(spark, tables):
 
 def test_checksums_of_packed_pieces(spark, tables, word_tokenizer):
     texts = mapping(tables, "documents", "doc_id", "text")
-    ids = {doc: np.array([*plain_ids(word_tokenizer, text), 2], "<u4") for doc, text in texts.items()}
+    ids = {n: np.array([*plain_ids(word_tokenizer, text), 2], "<u4") for n, text in texts.items()}
     pieces = queries.harmonic_packing(spark, tables).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert all(zlib.crc32(ids[p.doc_id][p.start :][: p.length]) == p.ids_crc32 for p in pieces)

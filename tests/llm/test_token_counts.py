@@ -15,9 +15,9 @@ def test_totals_quantiles_and_truncation_equal_brute_force(spark, byte_tokenizer
     lengths = sorted(len(plain_ids(byte_tokenizer, text)) for text in 2 * texts)
     histogram = length_histogram(documents(spark, [(None, t) for t in 2 * texts]), byte_tokenizer)
 
-    shown = histogram.select("n_tokens", "n_docs", "total_tokens", "share_at_most", "truncated_tokens")
-    assert keyed(shown) == {
-        n: (count, sum(lengths), sum(x <= n for x in lengths) / 100, sum(min(x, n) for x in lengths))
+    assert histogram.first()["total_tokens"] == sum(lengths)
+    assert keyed(histogram.select("n_tokens", "n_docs", "share_at_most", "truncated_tokens")) == {
+        n: (count, sum(x <= n for x in lengths) / 100, sum(min(x, n) for x in lengths))
         for n, count in Counter(lengths).items()
     }
     quantiles = length_quantiles(histogram, [percent / 100 for percent in range(101)])

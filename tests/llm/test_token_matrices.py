@@ -43,7 +43,7 @@ def test_the_written_matrices_decode_to_every_text(spark, byte_tokenizer, tmp_pa
     for row in sequences:
         ids, positions = (np.frombuffer(row[name], "<u2") for name in ("input_ids", "position_ids"))
         cuts = [*row["cu_seqlens"], 64]
-        assert positions.tolist() == [n for start, end in pairwise(cuts) for n in range(end - start)]
+        assert positions.tolist() == [n for size in np.diff(cuts) for n in range(size)]
         assert set(ids[cuts[-2] :]) <= {BYTE_END_ID}
         for doc, start, (begin, end) in zip(row["doc_ids"], row["doc_starts"], pairwise(cuts)):
             segments[doc][start] = ids[begin:end].tolist()

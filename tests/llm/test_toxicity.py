@@ -22,10 +22,12 @@ def text(draw: random.Random, words: int, insults: int = 0) -> str:
 def model(spark):
     draw = random.Random(11)
     sizes = [int(draw.lognormvariate(4.5, 1)) for _ in range(500)]
-    content = [(n, text(draw, size, (n % 5 == 0) * (2 + size // 60))) for n, size in enumerate(sizes)]
+    insults = [(n % 5 == 0) * (2 + size // 60) for n, size in enumerate(sizes)]
+    content = [(n, text(draw, size, insults[n])) for n, size in enumerate(sizes)]
     content += [(501, None), (None, "no id"), content[0]]
     labels = [(n, int(n % 5 == 0)) for n in range(510)] + [(0, 0), (1, None), (None, 1)]
-    labelled = labelled_texts(documents(spark, content), table(spark, labels, "doc_id long, toxic int"))
+    known = table(spark, labels, "doc_id long, toxic int")
+    labelled = labelled_texts(documents(spark, content), known)
     return train_toxicity(labelled, sample_bytes=200_000)
 
 
@@ -45,7 +47,8 @@ def test_new_texts_are_told_apart_wherever_the_insults_stand(spark, model):
 def test_a_score_depends_on_the_text_alone(spark, model):
     same = text(random.Random(13), 50, 1)
     docs = documents(spark, [(1, same), (2, "grobnik " * 99), (None, same), (1, same)])
-    assert len({row.score for row in score_toxicity(docs, model).collect() if row.text == same}) == 1
+    scored = score_toxicity(docs, model).collect()
+    assert len({row.score for row in scored if row.text == same}) == 1
     assert score_toxicity(docs.limit(0), model).isEmpty()
 
 

@@ -39,7 +39,7 @@ def test_a_deep_cascade_makes_no_mistake(spark):
 def test_rules_decide_first_and_then_the_list(spark, largest_bytes):
     content = [(n, url, 7, 7) for n, (url, *_) in enumerate(VERDICTS)]
     pages = table(spark, 2 * content, "number int, url string, host int, key int")
-    domains = table(spark, [("Bad.net",), ("bad.net",), ("bad.org",), ("",), (None,)], "domain string")
+    domains = table(spark, zip(["Bad.net", "bad.net", "bad.org", "", None]), "domain string")
     judged = judge_urls(pages, domains, URL_RULES, largest_bytes)
     shown = judged.select("number", "url", "host", "path", "rule", "verdict")
     assert [row[1:] for row in rows(shown)] == [row for row in VERDICTS for _ in range(2)]
