@@ -99,10 +99,11 @@ def measure_recall(
 ) -> np.ndarray:
     """The share of true neighbours that lie in a query's first 1, 2, ... partitions.
 
-    Up to ``test_queries`` queries with distinct vectors are compared with every row.
+    Up to ``test_queries`` queries are compared with every row. Copies of one query must neither
+    hide the others' misses nor have their own overlooked, so the shares are taken both with and
+    without the copies, and the lower counts.
     """
-    distinct = _one_per_id(queries, index.dimensions).groupBy("vector").agg(F.expr("min(id) id"))
-    saved = materialize(distinct)
+    saved = materialize(_one_per_id(queries, index.dimensions))
     tested = _sample(saved.frame, saved.rows, test_queries).sort_by("id")
     saved.release()
 
@@ -113,10 +114,16 @@ def measure_recall(
     truth = _ranked(index.rows.mapInArrow(brute_force, _NEIGHBOURS), k).toArrow()
     if not len(truth):
         return np.ones(index.router.partitions)
-    turn_of_cell = np.argsort(index.router.ranking(_matrix(tested["vector"])), axis=1)
+    asked = _matrix(tested["vector"])
+    turn_of_cell = np.argsort(index.router.ranking(asked), axis=1)
     query = np.searchsorted(tested["id"].to_numpy(), truth["query_id"].to_numpy())
     turns = turn_of_cell[query, truth["cell"].to_numpy()]
-    return np.cumsum(np.bincount(turns, minlength=index.router.partitions)) / len(turns)
+    _, kind, copies = np.unique(asked, axis=0, return_inverse=True, return_counts=True)
+    found = [
+        np.cumsum(np.bincount(turns, weights, index.router.partitions))
+        for weights in (None, 1 / copies[kind.ravel()[query]])
+    ]
+    return np.minimum(*(so_far / so_far[-1] for so_far in found))
 
 
 def search(index: PartitionIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:

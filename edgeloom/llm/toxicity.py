@@ -10,7 +10,6 @@ their difference is mostly noise. The trainer here keeps what tells a class from
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
