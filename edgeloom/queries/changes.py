@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.graph import build_graph, fill_missing_vertices
+from edgeloom.graph import build_graph
 from edgeloom.jobs.launcher import run_job
 from edgeloom.operators import changes, link_farms
+from edgeloom.plans import files
 from edgeloom.plans.storage import scratch_path
 from edgeloom.queries.shared_sql import CHANGED_GRAPH, CHANGED_PAIRS, page_ranks
-from edgeloom.sources.tables import read_link_graph, read_table, table_path
+from edgeloom.sources.tables import read_table, table_path
 
 
 def merge_link_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,19 +48,21 @@ FROM before_changes JOIN after_changes USING (id)"""
 
 
 def link_farm_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The members of groups whose links look arranged to inflate their rank, with the evidence."""
+    """The members of groups whose links look arranged to inflate their rank, with the evidence.
+
+    If the folder has ``new_links``, its pages join the articles. Their links do not make a burst,
+    as a new page has no others.
+    """
     articles, links, feed = _graph_and_feed(spark, sf_dir)
-    current = build_graph(articles, changes.apply_changes(links, feed).where("live"))
+    pages, links = articles.select("id"), links.select("src", "dst")
+    if files.exists(spark, table_path(sf_dir, "new_links")):
+        further = read_table(spark, sf_dir, "new_links").select("src", "dst")
+        pages = pages.union(further.selectExpr("explode(array(src, dst))"))
+        links = links.union(further)
+    current = build_graph(pages, changes.apply_changes(links, feed).where("live"))
     return link_farms.detect_link_farms(current, is_new=~F.col("stored"))
 
 
-def new_page_link_farms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The link farms that there are once the pages and links of ``new_links`` join the articles."""
-    known = read_link_graph(spark, sf_dir)
-    edges = known.pairs.union(read_table(spark, sf_dir, "new_links").select("src", "dst"))
-    return link_farms.detect_link_farms(fill_missing_vertices(known.ids, edges))
-
-
 def link_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the ``link-history`` job and return the periods in which each pair was live."""
     return run_job(

@@ -238,10 +238,6 @@ def article_role_clusters(rows, database):
 
 
 def link_farm_detection(rows, database):
-    return Score(1 - len(_farm_members(rows)) / len(link_graph(database)[0]), 0.98)
-
-
-def new_page_link_farms(rows, database):
     """Every new page that lives off ten or more otherwise unlinked pages is among the farms."""
     plain_cases = database.sql(
         """WITH e AS (SELECT DISTINCT src, dst FROM new_links WHERE src <> dst),

@@ -115,7 +115,6 @@ CHECKED_BY_BRUTE_FORCE = [
     social.core_numbers,
     social.modularity_communities,
     changes.link_farm_detection,
-    changes.new_page_link_farms,
     estimates.approx_distinct_linkers,
     estimates.approx_closeness,
     estimates.approx_hop_distribution,
