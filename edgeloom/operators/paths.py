@@ -165,11 +165,10 @@ def route_load(graph: Graph, source: Any, weight: str = "weight") -> DataFrame:
 
 def breadth_first_tree(graph: Graph, source: Any) -> DataFrame:
     """``(id, depth, via)``: the fewest edges from ``source``, and the smallest id one step back."""
-    no_vertex = F.lit(None).cast(graph.vertices.schema["id"].dataType)
-    root = F.struct(F.lit(0).alias("depth"), no_vertex.alias("via"))
-    offers = {"visit": F.expr("struct(visit.depth + 1 AS depth, id AS via)")}
-    visits = _search(graph.pairs, _start(graph, source, {"visit": root}), offers, source)
-    return visits.select("id", "visit.*")
+    free = Graph(graph.ids, graph.pairs.withColumn("weight", F.lit(0)))
+    costs, tight = _settle(free, source, "weight")
+    via = tight.frame.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("via"))
+    return costs.selectExpr("id", "hops AS depth").join(via, "id", "left")
 
 
 def _start(graph: Graph, source: Any, values: Mapping[str, Column]) -> DataFrame:

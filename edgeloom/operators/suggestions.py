@@ -1,4 +1,4 @@
-"""Exact friend suggestions that never pair up all the friends of a hub."""
+"""Exact friend suggestions that avoid pairing up the friends of a hub."""
 
 from __future__ import annotations
 

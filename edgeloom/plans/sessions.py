@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 REMEMBERED_SESSIONS = 64
@@ -15,7 +16,8 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 
     Copies are remembered, because executors compile their code anew for every session.
     """
-    return _copy(spark, spark._jconf.getAllConfs().toString(), tuple(sorted(settings.items())))
+    inherited, own = spark._jconf.getAllConfs().toString(), tuple(sorted(settings.items()))
+    return _copy(spark.sparkContext, spark._jsparkSession, inherited, own)
 
 
 def frame_of(plan, spark: SparkSession) -> DataFrame:
@@ -36,9 +38,9 @@ def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
 
 @lru_cache(maxsize=REMEMBERED_SESSIONS)
 def _copy(
-    spark: SparkSession, _inherited: str, settings: tuple[tuple[str, str], ...]
+    context: SparkContext, original, _inherited: str, settings: tuple[tuple[str, str], ...]
 ) -> SparkSession:
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session = SparkSession(context, original.cloneSession())
     for key, value in settings:
         session.conf.set(key, value)
     return session
