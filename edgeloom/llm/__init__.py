@@ -13,7 +13,7 @@ from edgeloom.llm.sharding import assign_shards, write_shards
 from edgeloom.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from edgeloom.llm.token_matrices import pack_best_fit, read_matrices, write_matrices
 from edgeloom.llm.tokens import Tokenizer
-from edgeloom.llm.toxicity import drop_toxic, labelled_texts, score_toxicity, train_toxicity
+from edgeloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from edgeloom.llm.url_filter import Rule, judge_urls
 
 __all__ = [
@@ -26,7 +26,6 @@ __all__ = [
     "drop_toxic",
     "find_benchmark_passages",
     "judge_urls",
-    "labelled_texts",
     "length_histogram",
     "length_quantiles",
     "near_duplicate_groups",

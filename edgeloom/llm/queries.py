@@ -18,7 +18,7 @@ from edgeloom.llm.sharding import assign_shards
 from edgeloom.llm.token_counts import length_histogram
 from edgeloom.llm.token_matrices import pack_best_fit, write_matrices
 from edgeloom.llm.tokens import Tokenizer
-from edgeloom.llm.toxicity import ToxicityModel, labelled_texts, score_toxicity, train_toxicity
+from edgeloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from edgeloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from edgeloom.plans.storage import scratch_path
 from edgeloom.sources.tables import read_table
@@ -211,7 +211,7 @@ def learned_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from the folder's labelled documents, but for the held-out quarter."""
     labels = read_table(spark, folder, "labels").where(~_held_out())
-    return train_toxicity(labelled_texts(read_table(spark, folder, "documents"), labels))
+    return train_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

@@ -33,11 +33,13 @@ from edgeloom.llm.tasks import (
 from edgeloom.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from edgeloom.plans.joins import lookup
 from edgeloom.plans.storage import materialize, released_afterwards
+from edgeloom.plans.unions import concatenate
 
 WINDOW_WORDS = 24
 PASSAGE_WINDOWS = 8
 BYTE_THRESHOLDS = (1, 2, 3, 5)
-SAMPLE_BYTES = 12 * 2**20
+SAMPLE_ROWS = 4000
+LABEL_SLOTS = 2**21
 DICTIONARY_ENTRIES = 2048
 
 # A stem belongs to a class if it is this many times as common there, and chance is ruled out by a
@@ -102,32 +104,26 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(text, toxic)`` for the documents that have a label; of several, the worst counts."""
-    known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return lookup(docs.select("doc_id", "text"), known, "doc_id").drop("doc_id")
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+) -> ToxicityModel:
+    """Learn from the ``docs`` that have ``labels(doc_id, toxic)``. No text is shuffled.
 
-
-def train_toxicity(labelled: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
-    """Learn from ``labelled(text, toxic)``, where a null label counts for nothing.
-
-    The dictionaries are trained on a sample of about ``sample_bytes`` of distinct text from each
-    class. The window threshold and the score are then calibrated on all labelled rows. Without
-    toxic examples every score is low.
+    The dictionaries are trained on the texts of at most ``sample_rows`` labels of each class. The
+    window threshold and the score are then calibrated on all labelled documents. A null id or label
+    counts for nothing, and of several labels the worst. Without toxic examples every score is low.
     """
-    rows = labelled.selectExpr("text", "int(toxic) <> 0 AS toxic").where("toxic IS NOT NULL")
-    size = F.octet_length("text").cast("bigint")
+    worst = F.expr("max(int(toxic) <> 0) AS toxic")
     with released_afterwards():
-        saved = materialize(
-            rows,
-            toxic=F.sum(F.when(F.col("toxic"), size)),
-            ordinary=F.sum(F.when(~F.col("toxic"), size)),
-        )
-        available = F.when(F.col("toxic"), saved.metrics["toxic"] or 1).otherwise(
-            saved.metrics["ordinary"] or 1
+        given = labels.select("doc_id", "toxic").dropna()
+        known = materialize(given.groupBy("doc_id").agg(worst)).frame
+        chosen = concatenate(
+            known.where(kind).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+            for kind in ("toxic", "NOT toxic")
         )
-        sample = saved.frame.where(F.pmod(F.xxhash64("text"), available) < sample_bytes)
-        return _calibrate(saved.frame, _train_dictionaries(sample.distinct()))
+        texts = docs.select("doc_id", "text")
+        sample = texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
+        return _calibrate(texts, known, _train_dictionaries(sample))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -300,13 +296,18 @@ def _features(evidence: Column) -> list[Column]:
     return [F.lit(1.0), *(F.round(4 * F.log2(1 + count)) / 4 for count in counts)]
 
 
-def _calibrate(labelled: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
+def _calibrate(texts: DataFrame, labels: DataFrame, dictionaries: Dictionaries) -> ToxicityModel:
     """Fit the score for each window threshold, and keep the one that explains the labels best.
 
-    Spark tabulates all rows by their features. The table's size is bounded by the number of steps
-    that the features have, whatever the number of rows.
+    Texts are measured where they lie, and only the counts meet the labels. A broadcast set of at
+    most ``LABEL_SLOTS`` id hashes spares most unlabelled texts the work. Spark then tabulates all
+    rows by their features, whose number of steps bounds the table that is collected.
     """
-    measured = labelled.withColumn("all", dictionaries.evidence(labelled, BYTE_THRESHOLDS))
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(LABEL_SLOTS)).alias("slot")
+    taken = F.broadcast(labels.select(slot).distinct())
+    likely = texts.select("*", slot).join(taken, "slot", "left_semi")
+    counts = likely.select("doc_id", dictionaries.evidence(likely, BYTE_THRESHOLDS).alias("all"))
+    measured = lookup(counts, labels, "doc_id")
     table = (
         measured.select("toxic", F.posexplode_outer("all").alias("number", "evidence"))
         .groupBy("number", *_features(F.col("evidence")))

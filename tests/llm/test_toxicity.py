@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from edgeloom.llm.toxicity import drop_toxic, labelled_texts, score_toxicity, train_toxicity
+from edgeloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.samples import keyed, rows, table
 
@@ -27,8 +27,7 @@ def model(spark):
     content += [(501, None), (None, "no id"), content[0]]
     labels = [(n, int(n % 5 == 0)) for n in range(510)] + [(0, 0), (1, None), (None, 1)]
     known = table(spark, labels, "doc_id long, toxic int")
-    labelled = labelled_texts(documents(spark, content), known)
-    return train_toxicity(labelled, sample_bytes=200_000)
+    return train_toxicity(documents(spark, content), known, sample_rows=200)
 
 
 def test_new_texts_are_told_apart_wherever_the_insults_stand(spark, model):
@@ -53,5 +52,6 @@ def test_a_score_depends_on_the_text_alone(spark, model):
 
 
 def test_without_examples_nothing_is_toxic(spark):
-    untrained = train_toxicity(table(spark, [("unlabelled", None)], "text string, toxic int"))
-    assert score_toxicity(documents(spark, [(1, "grobnik")]), untrained).first()["score"] < 0.1
+    docs = documents(spark, [(1, "grobnik")])
+    untrained = train_toxicity(docs, table(spark, [(1, None)], "doc_id long, toxic int"))
+    assert score_toxicity(docs, untrained).first()["score"] < 0.1
