@@ -13,6 +13,8 @@ from edgeloom.plans.adjacency import Adjacency, last
 from edgeloom.plans.joins import attach
 from edgeloom.plans.storage import materialize, tidy
 
+STOPS_PER_MASK = 63
+
 
 @tidy
 def single_points_of_failure(graph: Graph, source: Any) -> DataFrame:
@@ -28,7 +30,8 @@ def single_points_of_failure(graph: Graph, source: Any) -> DataFrame:
     pairs = materialize(graph.distinct_pairs()).frame
     routes = shortest_paths(Graph(graph.ids, pairs.withColumn("weight", F.lit(0))), source)
     reached = materialize(routes.where("hops >= 0").drop("cost"), depth=F.max("hops"))
-    masks = {f"mask_{first}": first for first in range(0, (reached.metrics["depth"] or 0) + 1, 64)}
+    firsts = range(0, (reached.metrics["depth"] or 0) + 1, STOPS_PER_MASK)
+    masks = {f"mask_{first}": first for first in firsts}
 
     common = "size(filter(zip_with(src_path, dst_path, (a, b) -> a = b), same -> same)) AS common"
     edges = attach(pairs, reached.frame, "src", "dst").selectExpr(
@@ -47,9 +50,9 @@ def single_points_of_failure(graph: Graph, source: Any) -> DataFrame:
         step = adjacency.superstep(aggregates, F.col("changed"))
         _, state = last(adjacency.settle(start, step, F.col("changed")))
 
-    unavoidable = f"n < hops AND getbit(array({', '.join(masks)})[n DIV 64], n % 64) = 1"
+    bit = f"getbit(array({', '.join(masks)})[n DIV {STOPS_PER_MASK}], n % {STOPS_PER_MASK})"
     stops = reached.frame.join(state.frame, "id").selectExpr(
-        "id", f"filter(path, (stop, n) -> {unavoidable}) AS stops"
+        "id", f"filter(path, (stop, n) -> n < hops AND {bit} = 1) AS stops"
     )
     counts = stops.select(F.explode("stops").alias("id")).groupBy("id").count()
     return stops.join(counts, "id", "left").selectExpr(
@@ -58,5 +61,5 @@ def single_points_of_failure(graph: Graph, source: Any) -> DataFrame:
 
 
 def _bits_below(count: str, first: int) -> str:
-    """The 64 bits from number ``first`` on of a mask whose lowest ``count`` bits are set."""
-    return f"IF({count} >= {first + 64}, -1L, ~shiftleft(-1L, greatest({count} - {first}, 0)))"
+    """The mask for the stops from number ``first`` on, with the bits of those below ``count``."""
+    return f"(~shiftleft(-1L, least(greatest({count} - {first}, 0), {STOPS_PER_MASK})))"

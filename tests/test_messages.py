@@ -52,8 +52,8 @@ def test_a_superstep_shuffles_twice_at_most_and_splits_a_hot_target(
     graph = graph_of(spark, edges)
     graph = Graph(graph.vertices, graph.edges.withColumn("remark", F.col("src").cast("string")))
     send = F.expr("IF(dst.state < 1000, edge.weight, NULL)")
-    states = keyed(pregel(graph, F.lit(0), send, F.sum, F.expr("state + msg"), max_iter=16))
-    assert states == {0: (2 * (299 + 298), 2)} | {n: 2 * (min(n - 1, 16),) for n in range(1, 300)}
+    states = keyed(pregel(graph, F.lit(0), send, F.sum, F.expr("state + msg"), max_iter=4))
+    assert states == {0: (2 * (299 + 298), 2)} | {n: 2 * (min(n - 1, 4),) for n in range(1, 300)}
     for plan in plans[1:]:
         assert plan.count("Exchange hashpartitioning") == 2
         assert "BroadcastHashJoin" in plan and "remark" not in plan

@@ -66,9 +66,10 @@ def test_the_search_over_all_edges_neither_sorts_offers_nor_carries_paths(spark,
     assert searches and not any("SortAggregate" in plan or "path#" in plan for plan in searches)
 
 
-def test_a_detour_far_from_the_source_frees_the_vertices_behind_it(spark):
-    edges = [(n, n + 1) for n in range(68)] + [(60, 100), (100, 101), (101, 102), (102, 63)]
-    edges += [(66, 2), (64, 103), (103, 66), (200, 5), (7, 7)]
+def test_a_detour_far_from_the_source_frees_the_vertices_behind_it(spark, monkeypatch):
+    monkeypatch.setattr(dominators, "STOPS_PER_MASK", 3)
+    edges = [(n, n + 1) for n in range(10)] + [(2, 100), (100, 101), (101, 102), (102, 5)]
+    edges += [(8, 1), (6, 103), (103, 8), (200, 3), (7, 7)]
     found = dominators.single_points_of_failure(graph_of(spark, edges), 0)
     assert keyed(found) == brute_force.dominators(edges, 0)
 

@@ -14,8 +14,8 @@ from edgeloom.plans.adjacency import Adjacency, own, sent
 from edgeloom.plans.joins import lookup, tiled_join
 from edgeloom.plans.ordering import positions, running_total, top_per_group
 from edgeloom.plans.savepoints import Savepoints
-from edgeloom.plans.sizing import WIDEST_STEP, is_file_scan, width_for
-from edgeloom.plans.storage import checkpoint, materialize, shared_folder
+from edgeloom.plans.sizing import WIDEST_STEP, estimated_bytes, is_file_scan, width_for
+from edgeloom.plans.storage import checkpoint, materialize, shared_folder, without_estimate
 from tests.samples import graph_of, hub_edges, keyed, plan_of, rows, table
 from tests.settings import session_settings
 
@@ -156,3 +156,10 @@ def test_savepoints_skip_half_written_states_and_other_inputs(spark, tmp_path):
     assert reordered.latest(at_most=9)[1].count() == 5
     assert Savepoints(str(tmp_path), [spark.range(1, 6)], ("job", 1)).latest() == (0, None)
     assert Savepoints(str(tmp_path), [numbers], ("job", 2)).latest() == (0, None)
+
+
+def test_a_checkpoint_can_forget_its_size_and_keep_its_partitioning(spark):
+    saved = checkpoint(spark.range(99).groupBy((F.col("id") % 9).alias("key")).count(), 8).frame
+    unsized = without_estimate(saved)
+    assert estimated_bytes(saved) < estimated_bytes(unsized) == 2**63 - 1
+    assert "Exchange" not in plan_of(unsized.groupBy("key").sum("count"))
