@@ -8,7 +8,7 @@ final rescale restores a mean of 1. Parallel edges and self-loops count like any
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -20,6 +20,7 @@ from edgeloom.functions.rows import one_row_each
 from edgeloom.graph import Graph
 from edgeloom.operators.landmarks import origin_blocks, origin_rows
 from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Adjacency, Progress, last, own, sent
+from edgeloom.plans.numbering import numbered
 from edgeloom.plans.savepoints import Savepoints
 from edgeloom.plans.storage import Saved, tidy
 from edgeloom.plans.unions import concatenate
@@ -155,6 +156,7 @@ class Ranker:
         return state.frame.select("id", *(rescaled(state, name).alias(name) for name in lanes))
 
 
+@tidy
 def pagerank(
     graph: Graph,
     iterations: int = ITERATIONS,
@@ -171,11 +173,13 @@ def pagerank(
         graph = graph.where_edges((F.col(weight) > 0) & ~F.isnan(weight))
         weights = {"weight": F.col(weight)}
     lane = Lane(1 - reset_prob, "weight" if weight else None)
-    with Ranker(graph, weights) as ranker:
-        ranks = ranker.ranks({"pagerank": lane}, iterations)
+    compact, restore = numbered(graph)
+    with Ranker(compact, weights) as ranker:
+        ranks = restore(ranker.ranks({"pagerank": lane}, iterations))
     return _with_attributes(ranks, graph)
 
 
+@tidy
 def pagerank_by_edge_set(
     graph: Graph,
     edge_sets: Mapping[str, Column],
@@ -188,18 +192,21 @@ def pagerank_by_edge_set(
     """
     weights = {f"in_{name}": F.when(picked, 1).otherwise(0) for name, picked in edge_sets.items()}
     lanes = {name: Lane(1 - reset_prob, f"in_{name}") for name in edge_sets}
-    used = graph.where_edges(reduce(or_, edge_sets.values()))
+    used, restore = numbered(graph.where_edges(reduce(or_, edge_sets.values())))
     with Ranker(used, weights) as ranker:
-        return ranker.ranks(lanes, iterations)
+        return restore(ranker.ranks(lanes, iterations))
 
 
+@tidy
 def damping_sweep(
     graph: Graph, dampings: Sequence[float] = DAMPINGS, iterations: int = ITERATIONS
 ) -> DataFrame:
     """``(damping, id, pagerank)``: every vertex ranked under each damping factor."""
     lanes = damping_lanes(dampings)
-    with Ranker(graph) as ranker:
-        return ranks_by_damping(last(ranker.iterate(lanes, iterations)).state, lanes)
+    compact, restore = numbered(graph)
+    with Ranker(compact) as ranker:
+        _, state = last(ranker.iterate(lanes, iterations))
+    return ranks_by_damping(replace(state, frame=restore(state.frame)), lanes)
 
 
 def converged_pagerank(

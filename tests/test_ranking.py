@@ -4,9 +4,11 @@ from decimal import Decimal
 from math import nextafter
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgeloom.operators import pagerank, rank_statistics, rank_tuning
 from edgeloom.operators.link_analysis import hubs_and_authorities
+from edgeloom.plans import numbering
 from tests import brute_force
 from tests.samples import (
     CIRCLE_EDGES,
@@ -134,3 +136,12 @@ def test_concentration_with_ties_across_the_median_and_the_top(spark):
     gini = sum((2 * i - n - 1) * x for i, x in enumerate(values, start=1)) / (n * total)
     (row,) = rows(rank_statistics.rank_concentration(distribution(spark, values)))
     assert row[1:] == pytest.approx((n, 1, gini, 58 / total))
+
+
+@pytest.mark.parametrize("number_of", [F.xxhash64, F.length], ids=["distinct", "colliding"])
+def test_numbering_text_ids_changes_no_rank(spark, nothing_is_small, monkeypatch, number_of):
+    monkeypatch.setattr(numbering, "_number_of", number_of)
+    graph = graph_of(spark, CIRCLE_EDGES, CIRCLE_IDS)
+    expected = pytest.approx(brute_force.page_ranks(CIRCLE_IDS, CIRCLE_EDGES, iterations=2))
+    assert keyed(pagerank.pagerank(graph, iterations=2)) == expected
+    assert keyed(pagerank.damping_sweep(graph, [0.85], iterations=2).drop("damping")) == expected
