@@ -48,7 +48,10 @@ class _Sets(NamedTuple):
 
 @tidy
 def near_duplicate_groups(
-    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5
+    docs: DataFrame,
+    similarity: float = 0.75,
+    shingle_words: int = 5,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, component_size)`` for every document.
 
@@ -60,12 +63,16 @@ def near_duplicate_groups(
     A null or wordless text has an empty set and is linked to nothing. Rows that share an id are one
     document with the shingles of them all, and rows without an id take no part. Other columns are
     ignored.
+
+    Shingles are counted in blocks of about ``block_bytes`` of text, which bounds a task's memory
+    and does not affect the result. Counting is cheapest while the corpus has at most
+    ``block_bytes ** 2 / 100`` bytes: some 400 GB by default, and 100 TB with blocks of 100 MB.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("need 0 < similarity <= 1 and shingle_words >= 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
     texts = docs.selectExpr("bigint(doc_id) AS id", "text").where("id IS NOT NULL")
-    everything = materialize(_ordered_sets(texts, shingle_words, threshold)).frame
+    everything = materialize(_ordered_sets(texts, shingle_words, threshold, block_bytes)).frame
     sets = everything.where("digest IS NOT NULL")
 
     # Equal sets are joined as one, so that a large group of copies costs no comparisons.
@@ -94,13 +101,16 @@ def near_duplicate_groups(
 
 @tidy
 def drop_near_duplicates(
-    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5
+    docs: DataFrame,
+    similarity: float = 0.75,
+    shingle_words: int = 5,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their :func:`near_duplicate_groups` component.
 
     Rows without an id stay. Of rows equal in id and text only one stays. All columns pass through.
     """
-    groups = near_duplicate_groups(docs, similarity, shingle_words)
+    groups = near_duplicate_groups(docs, similarity, shingle_words, block_bytes)
     key, version, copy = working_name("id"), working_name("version"), working_name("copy")
     leaving = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(copy))
     # Rows without an id are spread by their text. The window reuses the join's partitions.
@@ -113,18 +123,20 @@ def drop_near_duplicates(
     return numbered.where(F.col(copy) == 1).drop(key, version, copy)
 
 
-def _ordered_sets(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+def _ordered_sets(
+    texts: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int
+) -> DataFrame:
     """``(id, size, digest, shared)``; the last two are null where a link is impossible.
 
     The texts are dealt into blocks. Each block reports its distinct shingles, already counted, to
-    the buckets that add them up, and gets the totals back in the same order. So a shingle costs
-    about four bytes of shuffle, and however common it is, it arrives only once from each block.
+    the buckets that add them up, and gets the totals back in the same order. So a shingle adds
+    about four bytes to its report, and however common it is, it arrives only once from each block.
     """
     spark = texts.sparkSession
     make_importable(spark)
     total = texts.agg(F.expr("sum(coalesce(octet_length(text), 0) + 64L)")).first()[0] or 1
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(math.ceil(total / BLOCK_BYTES), min(width, math.ceil(total / SMALLEST_BLOCK_BYTES)))
+    parts = max(math.ceil(total / block_bytes), min(width, math.ceil(total / SMALLEST_BLOCK_BYTES)))
 
     def report(block: pa.Table) -> pa.Table:
         hashes, counts = _count_runs(np.sort(_shingle_sets(block, shingle_words).hashes))

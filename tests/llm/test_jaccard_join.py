@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edgeloom.llm import jaccard_join
 from edgeloom.llm.jaccard_join import near_duplicate_groups, overlap_reaches
 from edgeloom.plans.sessions import private_session
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
@@ -43,8 +42,7 @@ def test_the_suffix_filter_never_rejects_a_true_pair(one, other):
     assert overlap_reaches(*arrays, common) and not overlap_reaches(*arrays, common + 1)
 
 
-def test_families_chains_shared_passages_and_odd_rows(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 100_000)
+def test_families_chains_shared_passages_and_odd_rows(spark):
     draw = random.Random(6)
     base, passage, drifting, long = (prose(draw, size) for size in (90, 40, 400, 20_000))
     texts = [edited(draw, base, draw.randrange(5)) for _ in range(120)]
@@ -57,7 +55,8 @@ def test_families_chains_shared_passages_and_odd_rows(spark, monkeypatch):
     draw.shuffle(texts)
     content = [*enumerate(texts, start=-3), (0, texts[3]), (1, "more words"), (None, texts[0])]
     session = private_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert keyed(near_duplicate_groups(documents(session, content))) == all_pairs(content, 75, 5)
+    found = near_duplicate_groups(documents(session, content), block_bytes=100_000)
+    assert keyed(found) == all_pairs(content, 75, 5)
 
 
 def test_small_sets_from_few_words_at_another_threshold(spark):
