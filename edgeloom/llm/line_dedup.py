@@ -21,7 +21,10 @@ from edgeloom.plans.storage import materialize, tidy
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 BLOCK_BITS = 16
 
-# Bits i and i + 32 of the word hashes are counted by one sum, in its lower and its upper half.
+# One sum counts eight bits of the word hashes at once, each in a byte of its own, for as many
+# words as a signed byte can count. Those counts are then added up in the halves of wider sums.
+_WORDS_PER_CHUNK = 127
+_EVERY_BYTE = 0x0101010101010101
 _BOTH_HALVES = 2**32 + 1
 _SUMS_PER_BLOCK = BLOCK_BITS // 2
 _DIGEST = ["digest", "checksum"]
@@ -86,16 +89,23 @@ def fingerprints(lines: DataFrame, blocks: int) -> DataFrame:
     The other columns must identify a row. Lines without words are left out.
     """
     keys = [name for name in lines.columns if name != "line"]
-    sums = range(blocks * _SUMS_PER_BLOCK)
+    narrow, sums = range(blocks * BLOCK_BITS // 8), range(blocks * _SUMS_PER_BLOCK)
     # With a plain explode, Spark would split each line a second time, to test for an empty array.
-    words = lines.select(*keys, F.explode_outer(F.array_distinct(_words("line"))).alias("word"))
-    hashed = words.where("word <> ''").selectExpr(
-        *keys, *(f"xxhash64({n // 32}, word) AS hash{n // 32}" for n in sums[::32])
+    numbered = F.posexplode_outer(F.array_distinct(_words("line"))).alias("place", "word")
+    hashed = (
+        lines.select(*keys, numbered)
+        .where("word <> ''")
+        .withColumns({f"hash{n // 8}": F.xxhash64(F.lit(n // 8), "word") for n in narrow[::8]})
     )
-    counted = hashed.groupBy(*keys).agg(
+    chunks = hashed.groupBy(*keys, F.expr(f"place DIV {_WORDS_PER_CHUNK}")).agg(
+        F.expr("count(1) AS words"),
+        *(F.expr(f"sum((hash{n // 8} >> {n % 8}) & {_EVERY_BYTE}) AS bytes{n}") for n in narrow),
+    )
+    two_bytes = 0xFF * _BOTH_HALVES
+    counted = chunks.groupBy(*keys).agg(
         # Added to a count, this carries into bit 30 exactly if most words have the bit set.
-        F.expr(f"({2**30 - 1} - count(1) DIV 2) * {_BOTH_HALVES} AS bias"),
-        *(F.expr(f"sum((hash{n // 32} >> {n % 32}) & {_BOTH_HALVES}) AS sum{n}") for n in sums),
+        F.expr(f"({2**30 - 1} - sum(words) DIV 2) * {_BOTH_HALVES} AS bias"),
+        *(F.expr(f"sum((bytes{n // 4} >> {n % 4 * 8}) & {two_bytes}) AS sum{n}") for n in sums),
     )
     votes = [
         f"shiftleft(shiftright(sum{n} + bias, 30) & {_BOTH_HALVES}, {n % _SUMS_PER_BLOCK})"

@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linke
 from tests.samples import keyed, table
 
 SPARK_HASH_SEED = 42
+BYTES = (0, 8, 16, 24)
 
 
 def words_of(line: str) -> list[str]:
@@ -22,7 +23,8 @@ def simhash(words: list[str]) -> list[int]:
     for block in range(5):
         seed = xxhash.xxh64_intdigest((block // 4).to_bytes(4, "little"), SPARK_HASH_SEED)
         hashes = [xxhash.xxh64_intdigest(word.encode(), seed) for word in set(words)]
-        bits = [half + 8 * (block % 4) + n for half in (0, 32) for n in range(8)]
+        first = 2 * (block % 4)
+        bits = [first + half + n + byte for half in (0, 32) for n in (0, 1) for byte in BYTES]
         votes = [2 * sum(value >> bit & 1 for value in hashes) > len(hashes) for bit in bits]
         blocks.append(sum(vote << place for place, vote in enumerate(votes)))
     return blocks
