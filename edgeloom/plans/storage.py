@@ -137,7 +137,9 @@ def materialize(frame: DataFrame, read_in: SparkSession | None = None, **metrics
     """
     spark = read_in or frame.sparkSession
     path = scratch_path(spark, "table")
-    observed, observation = _observe(with_settings(frame, _WHILE_WRITING), metrics)
+    # Every session has Python workers of its own, which would double their memory on an executor.
+    writing = frame if _runs_python(frame) else with_settings(frame, _WHILE_WRITING)
+    observed, observation = _observe(writing, metrics)
     observed.write.mode("append").parquet(path)
     return _track(Saved(spark.read.schema(frame.schema).parquet(path), observation.get, path))
 
@@ -155,6 +157,14 @@ def checkpoint(frame: DataFrame, partitions: int, **metrics: Column) -> Saved:
     return _track(Saved(saved, observation.get, path))
 
 
+def free_spent_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the shuffles that no plan refers to now, and not within half an hour.
+
+    :func:`materialize` frees its own, unless the plan runs Python.
+    """
+    spark._jvm.System.gc()
+
+
 def without_estimate(checkpointed: DataFrame) -> DataFrame:
     """A checkpoint's frame, with its partitioning but without the size that Spark estimated.
 
@@ -167,6 +177,11 @@ def without_estimate(checkpointed: DataFrame) -> DataFrame:
     return frame_of(unsized, spark)
 
 
+def _runs_python(frame: DataFrame) -> bool:
+    patterns = getattr(frame.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return frame._jdf.logicalPlan().containsPattern(patterns.PYTHON_UDF())
+
+
 def _names_read_by(frame: DataFrame) -> set[str]:
     """The folder names of the tables and checkpoints at the leaves of the frame's plan."""
     names, leaves = set(), frame._jdf.logicalPlan().collectLeaves().iterator()
