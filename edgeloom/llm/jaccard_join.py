@@ -27,7 +27,7 @@ from edgeloom.llm.tasks import as_binary, as_bytes, bounds_of, make_importable,
 from edgeloom.llm.words import WHITE_SPACE, split_words
 from edgeloom.plans.joins import lookup
 from edgeloom.plans.sizing import WIDEST_STEP
-from edgeloom.plans.storage import materialize, tidy
+from edgeloom.plans.storage import free_spent_shuffles, materialize, tidy
 
 BLOCK_BYTES = 6 * 2**20
 SMALLEST_BLOCK_BYTES = 2**18
@@ -77,6 +77,7 @@ def near_duplicate_groups(
 
     # Equal sets are joined as one, so that a large group of copies costs no comparisons.
     originals = materialize(sets.groupBy("digest").agg(F.min("id").alias("id"))).frame
+    free_spent_shuffles(docs.sparkSession)
     members = _prefix_entries(sets, originals, threshold)
     within_length = "least(x.size, y.size) * {1} >= greatest(x.size, y.size) * {0}"
     labels = link_buckets(

@@ -52,7 +52,9 @@ def map_texts(
     make_importable(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[run]) for run in runs(texts)])
+        values = pa.concat_arrays([function(texts[run]) for run in runs(texts)])
+        pa.default_memory_pool().release_unused()
+        return values
 
     # Otherwise Spark would copy the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(text)

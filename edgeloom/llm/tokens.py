@@ -117,6 +117,7 @@ def pack_pools(
             sequences = columns["sequence_id"] + used
             used = int(sequences.max()) + 1
             yield pa.record_batch(columns | {"sequence_id": sequences + (part << 32)})
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     most_partitions = min(estimated_bytes(texts) // SMALLEST_PARTITION_BYTES + 1, 2**31 - 1)

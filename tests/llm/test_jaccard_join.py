@@ -1,16 +1,19 @@
 """The join finds the components that comparing all pairs of sets finds."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edgeloom.llm.jaccard_join import near_duplicate_groups, overlap_reaches
 from edgeloom.plans.sessions import private_session
+from edgeloom.plans.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.samples import keyed
 
@@ -69,3 +72,12 @@ def test_small_sets_from_few_words_at_another_threshold(spark):
 @pytest.mark.parametrize("content", [[], [(1, None), (2, None)]])
 def test_nothing_to_join(spark, content):
     assert keyed(near_duplicate_groups(documents(spark, content))) == all_pairs(content, 75, 5)
+
+
+def test_saved_steps_use_the_python_workers_of_the_callers_session(spark):
+    def parent_process(batches):
+        for _ in batches:
+            yield pa.record_batch({"daemon": [os.getppid()]})
+
+    daemons = spark.range(0, 1, 1, 1).mapInArrow(parent_process, "daemon long")
+    assert materialize(daemons).frame.collect() == daemons.collect()
