@@ -3,6 +3,9 @@
 Distinct lines get a SimHash (Charikar, 2002) of their normalised words. Lines whose fingerprints
 agree in enough blocks meet in a bucket (Manku, Jain and Das Sarma, 2007), their edit similarity is
 verified, and each connected group keeps its first occurrence.
+
+One word sways too many bits of a short line's fingerprint, and most boilerplate is short. So short
+lines also meet in the buckets of what is left of them without any one word.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from edgeloom.plans.storage import materialize, tidy
 
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 BLOCK_BITS = 16
+SHORT_LINE = 120
 
 # One sum counts eight bits of the word hashes at once, each in a byte of its own, for as many
 # words as a signed byte can count. Those counts are then added up in the halves of wider sums.
@@ -32,17 +36,24 @@ _DIGEST = ["digest", "checksum"]
 
 @tidy
 def dedup_lines(
-    docs: DataFrame, similarity: float = 0.8, distance: int = 3, key_blocks: int = 2
+    docs: DataFrame,
+    similarity: float = 0.8,
+    distance: int = 3,
+    key_blocks: int = 2,
+    short_line: int = SHORT_LINE,
 ) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their numbers as ``removed_lines``.
 
     A line ends at a line feed. Its words are its runs of letters, marks and digits, in lower case.
-    Two lines are linked if they agree in ``key_blocks`` of their fingerprints' ``key_blocks +
-    distance`` blocks, as all do that differ in at most ``distance`` bits, and if editing whole
-    words turns one into the other while leaving ``similarity`` of the longer one. Lines with the
-    same words are always linked; the more they differ, the less likely they meet. Unrelated lines
-    meet by chance once there are about ``2 ** (16 * key_blocks)`` of them, so beyond a few billion
-    lines take three key blocks.
+    Two lines are linked if they meet, and if editing whole words turns one into the other while
+    leaving ``similarity`` of the longer one.
+
+    Lines meet if they agree in ``key_blocks`` of their fingerprints' ``key_blocks + distance``
+    blocks, as all do that differ in at most ``distance`` bits. Lines with the same words always
+    meet, and so do lines of at most ``short_line`` characters that are one changed, added or
+    missing word apart; the more others differ, the less likely they meet. Unrelated lines meet by
+    chance once there are about ``2 ** (16 * key_blocks)`` of them, so beyond a few billion lines
+    take three key blocks.
 
     Of each connected group the line with the least ``(doc_id, line number)`` stays; a null id
     comes last. Lines without words always stay, a null text stays null, and a text that loses all
@@ -51,11 +62,12 @@ def dedup_lines(
     """
     if not 0 < similarity <= 1 or distance < 0 or key_blocks < 1:
         raise ValueError("need 0 < similarity <= 1, distance >= 0 and key_blocks >= 1")
-    lines = _lines(docs)
+    lines, edited_share = _lines(docs), 1 - Fraction(str(similarity))
     distinct = lines.groupBy(*_DIGEST).agg(F.expr("first(line) line"), F.expr("count(1) copies"))
+    distinct = distinct.withColumn("remnants", _remnants("line", short_line, edited_share))
     prints = fingerprints(distinct, distance + key_blocks)
     prints = materialize(prints.withColumn("id", F.monotonically_increasing_id())).frame
-    labels = _similar_lines(lines, prints, similarity, distance, key_blocks)
+    labels = _similar_lines(lines, prints, edited_share, distance, key_blocks)
 
     repeated = (
         prints.join(labels, "id", "left")
@@ -117,7 +129,7 @@ def fingerprints(lines: DataFrame, blocks: int) -> DataFrame:
 
 
 def _similar_lines(
-    lines: DataFrame, prints: DataFrame, similarity: float, distance: int, key_blocks: int
+    lines: DataFrame, prints: DataFrame, edited_share: Fraction, distance: int, key_blocks: int
 ) -> DataFrame:
     """``(id, label)`` for the distinct lines that are linked to another."""
     choices = combinations(range(distance + key_blocks), key_blocks)
@@ -127,7 +139,8 @@ def _similar_lines(
     ]
     # The most copied line of a bucket is likely to be the one that the others were made from.
     rank = (-F.col("copies")).alias("rank")
-    entries = prints.select(F.explode(F.array(*buckets)).alias("bucket"), "id", rank)
+    bucket = F.explode_outer(F.concat(F.array(*buckets), "remnants")).alias("bucket")
+    entries = prints.select(bucket, "id", rank)
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     members = materialize(lookup(entries, shared, "bucket", "left_semi")).frame
 
@@ -138,9 +151,8 @@ def _similar_lines(
         .distinct()
         .select("id", _one_letter_per_word("line").alias("words"))
     ).frame
-    share = 1 - Fraction(str(similarity))
     longer = "bigint(greatest(length(a_words), length(b_words)))"
-    edits = f"int(decimal({longer}) * {share.numerator} DIV {share.denominator})"
+    edits = f"int(decimal({longer}) * {edited_share.numerator} DIV {edited_share.denominator})"
     close = f"a_words = b_words OR levenshtein(a_words, b_words, {edits}) >= 0"
     return link_buckets(members, spelled, F.expr(close))
 
@@ -168,6 +180,22 @@ def _words(line: str) -> Column:
     return F.split(F.lower(line), f"[^{WORD_CHARACTERS}]+")
 
 
+def _remnants(line: str, short_line: int, edited_share: Fraction) -> Column:
+    """Hashes of a short line's words: of them all and, if one may be edited, of all but each."""
+
+    def hashes(words: Column) -> Column:
+        count = F.size(words)
+        editable = count.cast("bigint") * edited_share.numerator >= edited_share.denominator
+        # Spark chains the hashes of array elements, so two slices hash like their concatenation.
+        return F.transform(
+            F.sequence(F.when(editable, 0).otherwise(count), count),
+            lambda gap: F.xxhash64(F.slice(words, 1, gap), F.slice(words, gap + 2, count)),
+        )
+
+    found = F.transform(F.array(F.array_remove(_words(line), "")), hashes)[0]
+    return F.when(F.length(line) <= short_line, found).otherwise(F.array().cast("array<bigint>"))
+
+
 def _one_letter_per_word(line: str) -> Column:
     """Each word hashed to one of a million characters, so that ``levenshtein`` edits words."""
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import regex
 import xxhash
 
-from edgeloom.llm.line_dedup import dedup_lines, fingerprints
+from edgeloom.llm.line_dedup import SHORT_LINE, dedup_lines, fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.samples import keyed, table
 
@@ -30,6 +30,12 @@ def simhash(words: list[str]) -> list[int]:
     return blocks
 
 
+def remnants(line: str) -> set[tuple[str, ...]]:
+    words = tuple(words_of(line))
+    gaps = range(len(words) + 1) if len(words) >= 5 else [len(words)]
+    return {words[:gap] + words[gap + 1 :] for gap in gaps if len(line) <= SHORT_LINE}
+
+
 def edit_distance(one: list[str], other: list[str]) -> int:
     row = list(range(len(other) + 1))
     for word in one:
@@ -58,17 +64,19 @@ def test_each_connected_group_keeps_its_first_line(spark):
     texts += [*ODD_TEXTS, *ODD_TEXTS, "\xe9T\xc9\t2024\r\nnew\nNew."]
     content = [*enumerate(draw.sample(texts, len(texts))), (None, "x\nalone"), (None, None)]
 
-    places = {
-        (doc is None, doc or 0, number): words
+    written = {
+        (doc is None, doc or 0, number): line
         for doc, text in content
         for number, line in enumerate((text or "").split("\n"))
-        if (words := words_of(line))
+        if words_of(line)
     }
+    places = {place: words_of(line) for place, line in written.items()}
+    left = {place: remnants(written[place]) for place in places}
     prints = {place: simhash(words) for place, words in places.items()}
     links = [
         (a, b)
         for a, b in combinations(places, 2)
-        if sum(x == y for x, y in zip(prints[a], prints[b])) >= 2
+        if (sum(x == y for x, y in zip(prints[a], prints[b])) >= 2 or left[a] & left[b])
         and 5 * edit_distance(places[a], places[b]) <= max(len(places[a]), len(places[b]))
     ]
     assert sum(places[a] != places[b] for a, b in links) > 100
@@ -85,5 +93,20 @@ def test_each_connected_group_keeps_its_first_line(spark):
     assert sum(row.text is None for row in result) == sum(t is None for _, t in repeated)
 
 
+def test_short_lines_one_word_apart_are_always_merged(spark):
+    draw = random.Random(10)
+    content, expected = [], {}
+    for size in range(1, 16):
+        for place in range(size):
+            for replacement in ([], ["other"]):
+                words = [f"w{draw.randrange(10**5)}" for _ in range(size)]
+                variant = words[:place] + [f"{word}{len(content)}" for word in replacement]
+                text = " ".join(words) + "\n" + " ".join(variant + words[place + 1 :])
+                expected[len(content)] = [1] if size >= 5 else []
+                content.append((len(content), text))
+    found = dedup_lines(documents(spark, content)).collect()
+    assert {row.doc_id: row.removed_lines for row in found} == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
