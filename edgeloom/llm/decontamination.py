@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.tasks import bounds_of, map_texts, ranges, working_name
 from edgeloom.llm.words import NOT_ALPHANUMERIC, split_words
+from edgeloom.plans.joins import lookup
 from edgeloom.plans.ordering import running_total
 from edgeloom.plans.storage import materialize, tidy
+from edgeloom.plans.unions import concatenate
 
 PART_BYTES = 8 * 2**20
 # Many cursors, each on its own stretch of this many words, move in step so that NumPy can do it.
@@ -47,23 +49,26 @@ def find_benchmark_passages(
     Each row is judged on its own, repeated or not. Columns with these four names are replaced.
 
     Tasks hold the tables for at most ``part_bytes`` of benchmark text plus one item. A larger
-    benchmark is searched for part by part, with the same result.
+    benchmark is searched for part by part, with the same result: each further part reads the texts
+    once more and saves only what it finds, and one join brings that back to the documents.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")
-    spark, found, more = docs.sparkSession, working_name("found"), working_name("more")
-    saved = None
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        findings = map_texts(spark, F.col("text"), Searcher(items, window_words), _FINDINGS)
-        if number == 0:
-            docs = docs.withColumn(found, findings)
-            continue
-        previous, saved = saved, materialize(docs)
-        if previous:
-            previous.release()
-        docs = saved.frame.withColumn(more, findings).withColumn(found, _merged(found, more))
-        docs = docs.drop(more)
-    return docs.withColumns(
+    found, more, digest = map(working_name, ("found", "more", "digest"))
+    searches = (
+        map_texts(docs.sparkSession, F.col("text"), Searcher(items, window_words), _FINDINGS)
+        for items in _parts(benchmark, part_bytes)
+    )
+    judged = docs.withColumn(found, next(searches))
+    if hits := [_texts_hit(docs, search) for search in searches]:
+        by_text = concatenate(hits).groupBy("digest").agg(F.collect_list("found"))
+        further = materialize(by_text.toDF(digest, more)).frame
+        judged = (
+            lookup(judged.withColumn(digest, _digest()), further, digest, "left")
+            .withColumn(found, F.coalesce(F.aggregate(more, F.col(found), _merged), found))
+            .drop(digest, more)
+        )
+    return judged.withColumns(
         {
             "n_words": F.col(found)["n_words"],
             "spans": F.col(found)["spans"],
@@ -226,7 +231,17 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
         yield numbered.where(F.col("part") == part).select(*items.columns).toArrow()
 
 
-def _merged(one: str, other: str) -> Column:
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _texts_hit(docs: DataFrame, search: Column) -> DataFrame:
+    """The saved ``(digest, found)`` of the distinct texts in which ``search`` finds anything."""
+    hit = docs.select("text", search.alias("found")).where("size(found.spans) > 0")
+    return materialize(hit.select(_digest().alias("digest"), "found").distinct()).frame
+
+
+def _merged(first: Column, second: Column) -> Column:
     """The findings of two parts as one; spans that touch or overlap are united."""
 
     def extend(spans: Column, span: Column) -> Column:
@@ -235,7 +250,6 @@ def _merged(one: str, other: str) -> Column:
         united = F.array_append(F.slice(spans, 1, F.size(spans) - 1), last.withField("end", end))
         return F.when(last["end"] >= span["start"], united).otherwise(F.array_append(spans, span))
 
-    first, second = F.col(one), F.col(other)
     spans = F.sort_array(F.concat(first["spans"], second["spans"]))
     return F.struct(
         first["n_words"].alias("n_words"),

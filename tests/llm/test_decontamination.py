@@ -55,7 +55,7 @@ def test_skipping_misses_no_occurrence(monkeypatch, hashes_collide):
     check()
 
 
-@pytest.mark.parametrize("part_bytes", [2**20, 200])
+@pytest.mark.parametrize("part_bytes", [2**20, 200, 8])
 def test_odd_documents_and_items_in_one_part_or_several(spark, part_bytes):
     draw = random.Random(4)
     long = prose(draw, 40)
@@ -73,6 +73,22 @@ def test_odd_documents_and_items_in_one_part_or_several(spark, part_bytes):
         assert row.n_hit == sum(end - start for start, end in row.spans) and row["a.b"] == 7
 
 
+def test_further_parts_save_their_findings_and_never_the_corpus(spark, monkeypatch):
+    saved, materialize = [], decontamination.materialize
+
+    def recording(frame):
+        saved.append(materialize(frame))
+        return saved[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    texts = 50 * ["red green blue"] + [f"plain {n}" for n in range(50)]
+    benchmark = table(spark, [(1, "red"), (2, "green"), (3, "blue")], "item_id int, text string")
+    found = find_benchmark_passages(documents(spark, [*enumerate(texts)]), benchmark, part_bytes=4)
+    assert found.where("n_hit = 3 AND size(spans) = 1 AND size(item_ids) = 3").count() == 50
+    assert found.where("n_hit = 0").count() == 50
+    assert len(saved) == 3 and all(each.rows == 1 for each in saved)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "a")])
     benchmark = table(spark, [(1, "a")], "item_id int, text string")
