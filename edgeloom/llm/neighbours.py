@@ -23,6 +23,8 @@ from edgeloom.plans.sizing import WIDEST_STEP, parallelism
 from edgeloom.plans.storage import materialize, tidy
 
 SAMPLE_ROWS = 8192
+FEWEST_PARTITIONS = 64
+ROWS_PER_PARTITION = 1024
 TEST_QUERIES = 256
 SMALLEST_TILE, LARGEST_TILE = 256, 8192
 SCORES_AT_ONCE = 2**21
@@ -51,7 +53,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     recall: float = 0.95,
-    partitions: int = 64,
+    partitions: int | None = None,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best rows found for each query.
@@ -62,9 +64,10 @@ def nearest_neighbours(
 
     Rows take no part if their id is null, or their vector is null, zero, not of the commonest
     length, or has a null or non-finite component. Of rows that share an id, the greatest vector
-    counts. The index is fitted on at most ``sample_rows`` rows and holds all.
+    counts. The index is fitted on at most ``sample_rows`` rows and holds all; see
+    :func:`build_index` for ``partitions``.
     """
-    if k < 1 or partitions < 1 or not 0 < recall <= 1:
+    if k < 1 or (partitions is not None and partitions < 1) or not 0 < recall <= 1:
         raise ValueError("need k >= 1, partitions >= 1 and 0 < recall <= 1")
     index = build_index(vectors, partitions, sample_rows)
     if index is None:
@@ -74,9 +77,13 @@ def nearest_neighbours(
 
 
 def build_index(
-    vectors: DataFrame, partitions: int = 64, sample_rows: int = SAMPLE_ROWS
+    vectors: DataFrame, partitions: int | None = None, sample_rows: int = SAMPLE_ROWS
 ) -> PartitionIndex | None:
-    """Learn the partitions and place every usable row in one; ``None`` if there is no such row."""
+    """Learn the partitions and place every usable row in one; ``None`` if there is no such row.
+
+    By default the ``partitions`` grow with the table, so that a query meets a smaller share of a
+    larger one. There are never more than the sample can train: one for every 16 of its rows.
+    """
     make_importable(vectors.sparkSession)
     lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
@@ -84,6 +91,7 @@ def build_index(
         return None
     usable = materialize(_one_per_id(vectors, commonest["length"]))
     sample = _matrix(_sample(usable.frame, usable.rows, sample_rows)["vector"])
+    partitions = partitions or max(FEWEST_PARTITIONS, usable.rows // ROWS_PER_PARTITION)
     router = fit_router(np.unique(sample, axis=0), partitions)
 
     def home(column: pa.Array) -> pa.Array:

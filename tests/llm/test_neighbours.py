@@ -49,6 +49,15 @@ def test_a_few_partitions_reach_the_recall_despite_a_hot_vector(spark):
     assert hits >= 0.9 * 1500
 
 
+def test_a_larger_table_gets_more_partitions_as_far_as_the_sample_allows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FEWEST_PARTITIONS", 2)
+    monkeypatch.setattr(neighbours, "ROWS_PER_PARTITION", 50)
+    content = [(n, point.tolist(), 7) for n, point in enumerate(clustered(900))]
+    for count, expected in ((60, 2), (300, 6), (900, 10)):
+        index = neighbours.build_index(table(spark, content[:count], VECTORS), sample_rows=160)
+        assert (index.router.partitions, index.sizes.sum()) == (expected, count)
+
+
 def test_ties_few_candidates_and_unusable_vectors(spark):
     content = [(1, [1.0, 0.0]), (5, [2.0, 1.0]), *[(3, [2.0, -1.0])] * 2, (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [9.0] * 3]
