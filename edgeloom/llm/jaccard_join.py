@@ -29,8 +29,11 @@ from edgeloom.plans.joins import lookup
 from edgeloom.plans.sizing import WIDEST_STEP
 from edgeloom.plans.storage import free_spent_shuffles, materialize, tidy
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 32 * 2**20
+USUAL_BLOCK_BYTES = 6 * 2**20
 SMALLEST_BLOCK_BYTES = 2**18
+# A block reports to every bucket. Below this much text for each, a report is mostly overhead.
+TEXT_BYTES_PER_REPORT = 100
 SUFFIX_PROBES = 32
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
@@ -64,9 +67,10 @@ def near_duplicate_groups(
     document with the shingles of them all, and rows without an id take no part. Other columns are
     ignored.
 
-    Shingles are counted in blocks of about ``block_bytes`` of text, which bounds a task's memory
-    and does not affect the result. Counting is cheapest while the corpus has at most
-    ``block_bytes ** 2 / 100`` bytes: some 400 GB by default, and 100 TB with blocks of 100 MB.
+    Shingles are counted in blocks of text that grow with the corpus up to about ``block_bytes``.
+    A task needs some twelve times its block in memory; the result is the same for any size.
+    Counting is cheapest while the corpus has at most ``block_bytes ** 2 / 100`` bytes: some 11 TB
+    by default, and 100 TB with blocks of 100 MB.
     """
     if not 0 < similarity <= 1 or shingle_words < 1:
         raise ValueError("need 0 < similarity <= 1 and shingle_words >= 1")
@@ -124,6 +128,13 @@ def drop_near_duplicates(
     return numbered.where(F.col(copy) == 1).drop(key, version, copy)
 
 
+def block_count(text_bytes: int, width: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """Into how many blocks a corpus is dealt; at least ``width`` unless they would be tiny."""
+    wanted = max(USUAL_BLOCK_BYTES, math.isqrt(text_bytes * TEXT_BYTES_PER_REPORT))
+    busy = min(width, math.ceil(text_bytes / SMALLEST_BLOCK_BYTES))
+    return max(math.ceil(text_bytes / min(wanted, block_bytes)), busy)
+
+
 def _ordered_sets(
     texts: DataFrame, shingle_words: int, threshold: Fraction, block_bytes: int
 ) -> DataFrame:
@@ -136,8 +147,7 @@ def _ordered_sets(
     spark = texts.sparkSession
     make_importable(spark)
     total = texts.agg(F.expr("sum(coalesce(octet_length(text), 0) + 64L)")).first()[0] or 1
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(math.ceil(total / block_bytes), min(width, math.ceil(total / SMALLEST_BLOCK_BYTES)))
+    parts = block_count(total, int(spark.conf.get("spark.sql.shuffle.partitions")), block_bytes)
 
     def report(block: pa.Table) -> pa.Table:
         hashes, counts = _count_runs(np.sort(_shingle_sets(block, shingle_words).hashes))

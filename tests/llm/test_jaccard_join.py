@@ -11,7 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from edgeloom.llm.jaccard_join import near_duplicate_groups, overlap_reaches
+from edgeloom.llm.jaccard_join import (
+    BLOCK_BYTES,
+    TEXT_BYTES_PER_REPORT,
+    block_count,
+    near_duplicate_groups,
+    overlap_reaches,
+)
 from edgeloom.plans.sessions import private_session
 from edgeloom.plans.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
@@ -45,6 +51,13 @@ def test_the_suffix_filter_never_rejects_a_true_pair(one, other):
     assert overlap_reaches(*arrays, common) and not overlap_reaches(*arrays, common + 1)
 
 
+@pytest.mark.parametrize("corpus_bytes", [10**power for power in (3, 9, 12, 13)])
+def test_blocks_grow_so_that_reports_stay_linear_in_the_corpus(corpus_bytes):
+    blocks = block_count(corpus_bytes, width=200)
+    assert corpus_bytes / blocks <= BLOCK_BYTES
+    assert (blocks - 1) ** 2 <= corpus_bytes / TEXT_BYTES_PER_REPORT
+
+
 def test_families_chains_shared_passages_and_odd_rows(spark):
     draw = random.Random(6)
     base, passage, drifting, long = (prose(draw, size) for size in (90, 40, 400, 20_000))
