@@ -37,13 +37,10 @@ def subtree_sizes(parents: DataFrame) -> DataFrame:
     while state.metrics["climbing"]:
         rows = state.frame
         below = rows.groupBy(F.col("ancestor").alias("id")).agg(F.sum("size").alias("more"))
-        higher = attach(rows.select("id", "ancestor"), rows.select("id", "ancestor"), "ancestor")
-        following = (
-            rows.drop("ancestor")
-            .join(below, "id", "left")
-            .join(higher.selectExpr("id", "ancestor_ancestor AS ancestor"), "id", "left")
-            .withColumn("size", F.expr("size + coalesce(more, 0)"))
+        counted = rows.join(below, "id", "left")
+        higher = attach(counted, rows.select("id", "ancestor"), "ancestor", how="left").selectExpr(
+            *parents.columns, "ancestor_ancestor AS ancestor", "size + coalesce(more, 0) AS size"
         )
-        previous, state = state, materialize(following.drop("more"), climbing=climbing)
+        previous, state = state, materialize(higher, climbing=climbing)
         previous.release()
     return state.frame.drop("ancestor")
