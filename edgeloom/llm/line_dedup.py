@@ -1,17 +1,14 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with built-in Spark functions.
 
-Distinct lines get a SimHash (Charikar, 2002) of their normalised words. Lines whose fingerprints
-agree in enough blocks meet in a bucket (Manku, Jain and Das Sarma, 2007), their edit similarity is
-verified, and each connected group keeps its first occurrence.
-
-One word sways too many bits of a short line's fingerprint, and most boilerplate is short. So short
-lines also meet in the buckets of what is left of them without any one word.
+An edit spoils only the few word n-grams that it touches. So with all n-grams in one order, two
+similar lines share one among their first few (Xiao, Wang and Lin, 2008). The order is rarest first,
+which keeps unrelated lines apart. Lines meet in the buckets of those n-grams, their edit similarity
+is verified, and each connected group keeps its first occurrence.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +16,15 @@ from pyspark.sql import functions as F
 from edgeloom.llm.groups import link_buckets
 from edgeloom.llm.tasks import working_name
 from edgeloom.plans.joins import lookup
+from edgeloom.plans.sessions import with_settings
 from edgeloom.plans.storage import materialize, tidy
+from edgeloom.plans.unions import concatenate
 
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 BLOCK_BITS = 16
-SHORT_LINE = 120
+GRAM_WORDS = 3
+# The n-grams are counted in so many parts, so that only one part's shuffle is on disk at a time.
+COUNTING_PARTS = 4
 
 # One sum counts eight bits of the word hashes at once, each in a byte of its own, for as many
 # words as a signed byte can count. Those counts are then added up in the halves of wider sums.
@@ -32,45 +33,40 @@ _EVERY_BYTE = 0x0101010101010101
 _BOTH_HALVES = 2**32 + 1
 _SUMS_PER_BLOCK = BLOCK_BITS // 2
 _DIGEST = ["digest", "checksum"]
+# Most words become a key of their own when n-grams are counted, and larger tasks would spill.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 @tidy
-def dedup_lines(
-    docs: DataFrame,
-    similarity: float = 0.8,
-    distance: int = 3,
-    key_blocks: int = 2,
-    short_line: int = SHORT_LINE,
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their numbers as ``removed_lines``.
 
     A line ends at a line feed. Its words are its runs of letters, marks and digits, in lower case.
-    Two lines are linked if they meet, and if editing whole words turns one into the other while
-    leaving ``similarity`` of the longer one.
-
-    Lines meet if they agree in ``key_blocks`` of their fingerprints' ``key_blocks + distance``
-    blocks, as all do that differ in at most ``distance`` bits. Lines with the same words always
-    meet, and so do lines of at most ``short_line`` characters that are one changed, added or
-    missing word apart; the more others differ, the less likely they meet. Unrelated lines meet by
-    chance once there are about ``2 ** (16 * key_blocks)`` of them, so beyond a few billion lines
-    take three key blocks.
+    Two lines are linked if editing whole words turns one into the other while leaving
+    ``similarity`` of the longer one. Every such link counts, whatever the lengths of the lines.
 
     Of each connected group the line with the least ``(doc_id, line number)`` stays; a null id
     comes last. Lines without words always stay, a null text stays null, and a text that loses all
     its lines is empty. Rows equal in id and text are one document and all get its result. Other
     columns pass through, but for one named ``removed_lines``, which is replaced.
     """
-    if not 0 < similarity <= 1 or distance < 0 or key_blocks < 1:
-        raise ValueError("need 0 < similarity <= 1, distance >= 0 and key_blocks >= 1")
-    lines, edited_share = _lines(docs), 1 - Fraction(str(similarity))
-    distinct = lines.groupBy(*_DIGEST).agg(F.expr("first(line) line"), F.expr("count(1) copies"))
-    distinct = distinct.withColumn("remnants", _remnants("line", short_line, edited_share))
-    prints = fingerprints(distinct, distance + key_blocks)
-    prints = materialize(prints.withColumn("id", F.monotonically_increasing_id())).frame
-    labels = _similar_lines(lines, prints, edited_share, distance, key_blocks)
+    if not 0 < similarity <= 1:
+        raise ValueError("need 0 < similarity <= 1")
+    lines = _lines(docs)
+    hashed = F.transform(F.array_remove(_words("line"), ""), lambda word: F.xxhash64(word))
+    distinct = _saved_by_small_tasks(
+        lines.groupBy(*_DIGEST)
+        .agg(F.expr("first(line) line"), F.expr("count(1) copies"))
+        .select(*_DIGEST, "copies", hashed.alias("words"))
+        .withColumns({"size": F.size("words"), "id": F.monotonically_increasing_id()})
+    ).where("size > 0")
+    labels = _similar_lines(distinct, 1 - Fraction(str(similarity)))
 
     repeated = (
-        prints.join(labels, "id", "left")
+        distinct.join(labels, "id", "left")
         .where("copies > 1 OR label IS NOT NULL")
         .select(*_DIGEST, F.coalesce("label", "id").alias("label"))
     )
@@ -128,33 +124,83 @@ def fingerprints(lines: DataFrame, blocks: int) -> DataFrame:
     return counted.selectExpr(*keys, f"{folded} AS blocks")
 
 
-def _similar_lines(
-    lines: DataFrame, prints: DataFrame, edited_share: Fraction, distance: int, key_blocks: int
-) -> DataFrame:
+@tidy
+def _similar_lines(distinct: DataFrame, edited_share: Fraction) -> DataFrame:
     """``(id, label)`` for the distinct lines that are linked to another."""
-    choices = combinations(range(distance + key_blocks), key_blocks)
-    buckets = [
-        F.xxhash64(F.lit(table), *(F.col("blocks")[block] for block in choice))
-        for table, choice in enumerate(choices)
-    ]
+    members = _shared_buckets(distinct, edited_share)
+    wanted = distinct.join(members.select("id").distinct(), "id", "left_semi")
+    spelled = materialize(wanted.select("id", _one_letter_per_word("words").alias("words"))).frame
+    edits = _share_of("greatest(length(a_words), length(b_words))", edited_share)
+    close = f"a_words = b_words OR levenshtein(a_words, b_words, {edits}) >= 0"
+    sizes_fit = f"abs(x.size - y.size) <= {_share_of('greatest(x.size, y.size)', edited_share)}"
+    return link_buckets(members, spelled, F.expr(close), F.expr(sizes_fit))
+
+
+@tidy
+def _shared_buckets(distinct: DataFrame, edited_share: Fraction) -> DataFrame:
+    """Saved ``(bucket, id, rank, size)``, in which any two similar lines share a bucket."""
     # The most copied line of a bucket is likely to be the one that the others were made from.
-    rank = (-F.col("copies")).alias("rank")
-    bucket = F.explode_outer(F.concat(F.array(*buckets), "remnants")).alias("bucket")
-    entries = prints.select(bucket, "id", rank)
+    lines = distinct.selectExpr("id", "-copies AS rank", "size", "words")
+    # A line too short to gain a word is similar only to lines with the very same words.
+    editable = F.expr(f"{_share_of('size + 1', edited_share)} > 0")
+    whole = lines.where(~editable).selectExpr("xxhash64(words) AS bucket", "id", "rank", "size")
+    rarest = _rarest_grams(lines.where(editable), edited_share)
+    entries = materialize(concatenate([whole, rarest])).frame
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = materialize(lookup(entries, shared, "bucket", "left_semi")).frame
-
-    wanted = prints.join(members.select("id").distinct(), "id", "left_semi").select(*_DIGEST, "id")
-    spelled = materialize(
-        lookup(lines.select(*_DIGEST, "line"), wanted, _DIGEST)
-        .select("id", "line")
-        .distinct()
-        .select("id", _one_letter_per_word("line").alias("words"))
+    return materialize(lookup(entries, shared, "bucket", "left_semi")).frame
+
+
+def _rarest_grams(lines: DataFrame, edited_share: Fraction) -> DataFrame:
+    """``(bucket, id, rank, size)``: one more of each line's rarest n-grams than edits can spoil.
+
+    An edit spoils at most ``width`` of them. A longer partner allows further edits, but each word
+    that it adds spoils one fewer, which makes up for those while ``width * edited_share <= 1``.
+    N-grams that occur once come first and need no bucket, and most lines have enough of those.
+    """
+    width = max(n for n in range(1, GRAM_WORDS + 1) if n * edited_share <= 1)
+    tallies = _tally(_grams(lines, width))
+    unique = tallies.where("id IS NOT NULL").groupBy("id").agg(F.sum("count").alias("once"))
+    needed = f"int({_share_of('size', width * edited_share)} + 1 - coalesce(once, 0)) AS needed"
+    unsettled = materialize(
+        lines.join(unique, "id", "left").selectExpr("id", needed).where("needed > 0")
     ).frame
-    longer = "bigint(greatest(length(a_words), length(b_words)))"
-    edits = f"int(decimal({longer}) * {edited_share.numerator} DIV {edited_share.denominator})"
-    close = f"a_words = b_words OR levenshtein(a_words, b_words, {edits}) >= 0"
-    return link_buckets(members, spelled, F.expr(close))
+    recurring = tallies.where("gram IS NOT NULL").select("gram", "count")
+    return (
+        lookup(_grams(lines.join(unsettled, "id"), width), recurring, "gram")
+        .groupBy("id", "rank", "size", "needed")
+        .agg(F.expr("sort_array(collect_set(struct(count, gram))) AS grams"))
+        .selectExpr("explode(slice(grams.gram, 1, needed)) AS bucket", "id", "rank", "size")
+    )
+
+
+def _grams(lines: DataFrame, width: int) -> DataFrame:
+    """A row with the hash ``gram`` for each run of ``width`` words, also across a line's ends."""
+    shifted = (F.concat(F.array_repeat(F.lit(0), shift), "words") for shift in range(width))
+    runs = lines.withColumn("gram", F.explode_outer(F.arrays_zip(*shifted))).drop("words")
+    return runs.withColumn("gram", F.xxhash64("gram"))
+
+
+def _tally(grams: DataFrame) -> DataFrame:
+    """The ``count`` of each ``gram`` that recurs, and by line ``id`` that of those that do not."""
+    parts = (
+        grams.where(f"pmod(gram, {COUNTING_PARTS}) = {part}")
+        .groupBy("gram")
+        .agg(F.expr("count(1) AS count"), F.expr("min(id) AS id"))
+        .selectExpr("if(count = 1, id, NULL) AS id", "if(count > 1, gram, NULL) AS gram", "count")
+        .groupBy("id", "gram")
+        .agg(F.sum("count").alias("count"))
+        for part in range(COUNTING_PARTS)
+    )
+    return concatenate([_saved_by_small_tasks(part) for part in parts])
+
+
+def _saved_by_small_tasks(frame: DataFrame) -> DataFrame:
+    return materialize(with_settings(frame, _SMALL_TASKS), frame.sparkSession).frame
+
+
+def _share_of(count: str, share: Fraction) -> str:
+    """SQL for this ``share`` of ``count``, rounded down exactly."""
+    return f"int(decimal(bigint({count})) * {share.numerator} DIV {share.denominator})"
 
 
 def _document() -> Column:
@@ -180,29 +226,13 @@ def _words(line: str) -> Column:
     return F.split(F.lower(line), f"[^{WORD_CHARACTERS}]+")
 
 
-def _remnants(line: str, short_line: int, edited_share: Fraction) -> Column:
-    """Hashes of a short line's words: of them all and, if one may be edited, of all but each."""
-
-    def hashes(words: Column) -> Column:
-        count = F.size(words)
-        editable = count.cast("bigint") * edited_share.numerator >= edited_share.denominator
-        # Spark chains the hashes of array elements, so two slices hash like their concatenation.
-        return F.transform(
-            F.sequence(F.when(editable, 0).otherwise(count), count),
-            lambda gap: F.xxhash64(F.slice(words, 1, gap), F.slice(words, gap + 2, count)),
-        )
-
-    found = F.transform(F.array(F.array_remove(_words(line), "")), hashes)[0]
-    return F.when(F.length(line) <= short_line, found).otherwise(F.array().cast("array<bigint>"))
-
-
-def _one_letter_per_word(line: str) -> Column:
-    """Each word hashed to one of a million characters, so that ``levenshtein`` edits words."""
+def _one_letter_per_word(hashes: str) -> Column:
+    """Each word's hash as one of a million characters, so that ``levenshtein`` edits words."""
 
     def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(0x10000 + F.pmod(F.xxhash64(word), F.lit(0x100000))), 8, "0")
+        return F.lpad(F.hex(0x10000 + F.pmod(word, F.lit(0x100000))), 8, "0")
 
-    letters = F.transform(F.array_remove(_words(line), ""), code_point)
+    letters = F.transform(hashes, code_point)
     return F.decode(F.unhex(F.array_join(letters, "")), "UTF-32")
 
 

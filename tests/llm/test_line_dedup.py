@@ -3,10 +3,11 @@
 import random
 from itertools import combinations
 
+import pytest
 import regex
 import xxhash
 
-from edgeloom.llm.line_dedup import SHORT_LINE, dedup_lines, fingerprints
+from edgeloom.llm.line_dedup import dedup_lines, fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.samples import keyed, table
 
@@ -30,12 +31,6 @@ def simhash(words: list[str]) -> list[int]:
     return blocks
 
 
-def remnants(line: str) -> set[tuple[str, ...]]:
-    words = tuple(words_of(line))
-    gaps = range(len(words) + 1) if len(words) >= 5 else [len(words)]
-    return {words[:gap] + words[gap + 1 :] for gap in gaps if len(line) <= SHORT_LINE}
-
-
 def edit_distance(one: list[str], other: list[str]) -> int:
     row = list(range(len(other) + 1))
     for word in one:
@@ -71,13 +66,10 @@ def test_each_connected_group_keeps_its_first_line(spark):
         if words_of(line)
     }
     places = {place: words_of(line) for place, line in written.items()}
-    left = {place: remnants(written[place]) for place in places}
-    prints = {place: simhash(words) for place, words in places.items()}
     links = [
         (a, b)
         for a, b in combinations(places, 2)
-        if (sum(x == y for x, y in zip(prints[a], prints[b])) >= 2 or left[a] & left[b])
-        and 5 * edit_distance(places[a], places[b]) <= max(len(places[a]), len(places[b]))
+        if 5 * edit_distance(places[a], places[b]) <= max(len(places[a]), len(places[b]))
     ]
     assert sum(places[a] != places[b] for a, b in links) > 100
     going = {place for place, first in smallest_linked(places, links).items() if place != first}
@@ -108,5 +100,47 @@ def test_short_lines_one_word_apart_are_always_merged(spark):
     assert {row.doc_id: row.removed_lines for row in found} == expected
 
 
+def test_lines_of_any_length_are_merged_up_to_the_last_allowed_edit(spark):
+    draw = random.Random(11)
+    pairs = []
+    for size in (5, 10, 25, 60, 200, 1000):
+        for kind in ("changed", "missing", "too far"):
+            # Made-up words, with the edits spread evenly so that they spoil the most n-grams.
+            words = prose(draw, size)
+            variant = ["0" if n % 5 == 2 else word for n, word in enumerate(words)]
+            if kind == "missing":
+                variant = [word for word in variant if word != "0"]
+            elif kind == "too far":
+                variant[0] = "0"
+            pairs.append((" ".join(words) + "\n" + " ".join(variant), kind != "too far"))
+    found = dedup_lines(documents(spark, [(n, text) for n, (text, _) in enumerate(pairs)]))
+    assert keyed(found.select("doc_id", "removed_lines")) == {
+        n: [1] if merged else [] for n, (_, merged) in enumerate(pairs)
+    }
+
+
+@pytest.mark.parametrize("similarity", [0.4, 0.5, 0.8, 1])
+def test_edit_distance_alone_decides_among_lines_of_few_different_words(spark, similarity):
+    draw = random.Random(12)
+    lines = []
+    for _ in range(40):
+        vocabulary = [*prose(draw, 3), "the"]
+        words = draw.choices(vocabulary, k=draw.randint(1, 24))
+        for _ in range(4):
+            variant = list(words)
+            for _ in range(draw.randint(0, 1 + len(words) // 2)):
+                place = draw.randint(0, len(variant))
+                variant[place : place + draw.randrange(2)] = vocabulary[: draw.randrange(2)]
+            lines.append(variant or words)
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(lines), 2)
+        if 10 * edit_distance(one, other) <= round(10 - 10 * similarity) * max(len(one), len(other))
+    ]
+    firsts = smallest_linked(range(len(lines)), links)
+    found = dedup_lines(documents(spark, list(enumerate(map(" ".join, lines)))), similarity)
+    assert {row.doc_id for row in found.collect() if row.text} == set(firsts.values())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
