@@ -5,7 +5,7 @@ import random
 import corpus_pipeline
 from edgeloom.plans import files
 from edgeloom.plans.storage import shared_folder
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, edited, prose
 from tests.llm.encoding import plain_ids
 from tests.samples import keyed, table
 
@@ -58,6 +58,22 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path, monkeypatch, word_to
     }
 
 
+def test_no_lightly_edited_paragraph_of_a_copy_is_packed(spark, tmp_path, word_tokenizer):
+    # The paragraphs and their edits are made up for the test.
+    draw = random.Random(17)
+    original = [prose(draw, size) for size in range(25, 85, 5)]
+    copy = [edited(draw, words, 1 + n % 3) for n, words in enumerate(original)]
+    extended = [*(edited(draw, words, 3) for words in original), prose(draw, 30)]
+    texts = ["\n".join(map(" ".join, lines)) for lines in (original, copy, extended)]
+    write_tables(spark, tmp_path, list(enumerate(texts)), [], [])
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    kept = {0: texts[0], 2: " ".join(extended[-1])}
+    assert keyed(pieces.groupBy("doc_id").sum("length")) == {
+        doc: len(plain_ids(word_tokenizer, text)) + 1 for doc, text in kept.items()
+    }
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
