@@ -1,13 +1,14 @@
 """The models keep a row's own label out of its prediction, and cope with nothing to learn from."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from edgeloom.graph import Graph
 from edgeloom.learning.ages import FALLBACK_AGE, infer_ages
 from edgeloom.learning.embeddings import embed_vertices
-from edgeloom.learning.link_prediction import WALKERS, predict_links, two_step_walks
+from edgeloom.learning.link_prediction import pair_evidence, predict_links
 from edgeloom.learning.relationships import classify_relationships
 from edgeloom.learning.roles import role_clusters
 from tests.samples import graph_of, keyed, rows, table
@@ -62,17 +63,52 @@ def test_a_path_through_a_vertex_with_many_links_raises_a_score(spark):
     circles = [(n, n // 10 * 10 + step) for n in range(600) for step in range(10) if (n + step) % 3]
     index = [(1000, target) for target in range(0, 600, 3)]
     graph = graph_of(spark, [*circles, *index, (1001, 1000)], ids=[*range(600), 1000, 1001, 1002])
-    best = keyed(predict_links(graph).where("position = 1").select("src", "dst", "score"))
+    predictions = predict_links(graph)
+    best = keyed(predictions.where("position = 1").select("src", "dst", "score"))
     assert (1000, best[1001][0]) in index and best[1001][1] > best[1002][1]
 
+    in_degree = Counter(dst for src, dst in circles if src != dst)
+    most_linked = sorted((dst for _, dst in index), key=lambda dst: (-in_degree[dst], dst))
+    offered = keyed(predictions.where("src = 1001").select("position", "dst"))
+    assert offered == dict(enumerate(most_linked[:10], 1))
 
-def test_walks_through_a_star_are_linear_and_reach_every_spoke(spark):
+
+def evidence_of(spark, links):
+    ids = table(spark, [(n,) for n in {end for link in links for end in link[:2]}], "id int")
+    return pair_evidence(ids, table(spark, links, "src int, dst int, seen int"), 10)
+
+
+def test_paths_through_a_star_take_linear_rows_and_all_count(spark):
     spokes = range(1, 1601)
-    star = [(n, 0, 1, 1, len(spokes)) for n in spokes]
-    star += [(0, -n, 1, len(spokes), 0) for n in spokes]
-    links = table(spark, star, "src int, dst int, seen int, src_out_degree int, dst_out_degree int")
-    visits = keyed(two_step_walks(links, len(spokes)).groupBy("dst").count())
-    assert len(visits) == len(spokes) and sum(visits.values()) == WALKERS * len(spokes)
+    star = [(n, 0, 1) for n in spokes] + [(0, -n, 1) for n in spokes]
+    _, pairs, unlisted = evidence_of(spark, star)
+    listed = Counter(keyed(pairs.where("paths > 0").groupBy("dst").count()))
+    assert listed.total() <= 32 * len(spokes)
+    visits = listed + Counter(keyed(unlisted.select("dst", "count")))
+    assert list(visits.values()) == [len(spokes)] * len(spokes)
+
+
+def test_paths_and_flow_are_exact_through_several_hubs(spark):
+    draw = random.Random(15)
+    edges = {(hub, dst) for hub in range(3) for dst in draw.sample(range(150), 40 + 30 * hub)}
+    edges |= {(src, draw.randrange(among)) for src in range(150) for among in (3, 3, 150)}
+    links = [(src, dst, int(draw.random() < 0.8)) for src, dst in sorted(edges) if src != dst]
+    vertices, pairs, unlisted = evidence_of(spark, links)
+
+    place, fan = keyed(vertices.select("id", "place")), Counter(link[0] for link in links)
+    paths = {}
+    for src, via, seen in links:
+        for _, dst, onward in (link for link in links if link[0] == via and link[1] != src):
+            paths.setdefault((place[src], place[dst]), []).append((1 / fan[via], seen * onward))
+    for row in pairs.collect():
+        own = paths.pop((row.src, row.dst), [])
+        assert (row.paths, row.seen_paths) == (len(own), sum(seen for _, seen in own))
+        assert row.flow == pytest.approx(sum(flow for flow, _ in own))
+        assert row.seen_flow == pytest.approx(sum(flow * seen for flow, seen in own))
+    assert {len(own) for own in paths.values()} == {1}
+    rest = Counter((dst, flow) for (_, dst), [(flow, seen)] in paths.items() if seen)
+    counted = unlisted.groupBy("dst", "flow").sum("count").collect()
+    assert {(dst, flow): count for dst, flow, count in counted} == rest
 
 
 def test_embeddings_bring_unlinked_members_of_a_circle_together(spark):
