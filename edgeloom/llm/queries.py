@@ -5,13 +5,16 @@ The SQL constants state, for DuckDB, the results that SQL can express.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.rows import summary_table
+from edgeloom.llm.collocations import mine_collocations
 from edgeloom.llm.decontamination import find_benchmark_passages
 from edgeloom.llm.jaccard_join import near_duplicate_groups
 from edgeloom.llm.line_dedup import dedup_lines
+from edgeloom.llm.mixing import measure_texts, mix_sources
 from edgeloom.llm.neighbours import nearest_neighbours
 from edgeloom.llm.packing import pack_harmonic
 from edgeloom.llm.sharding import assign_shards
@@ -20,6 +23,8 @@ from edgeloom.llm.token_matrices import pack_best_fit, write_matrices
 from edgeloom.llm.tokens import Tokenizer
 from edgeloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from edgeloom.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from edgeloom.llm.whitening import covariance, whiten
+from edgeloom.plans.ordering import positions
 from edgeloom.plans.storage import scratch_path
 from edgeloom.sources.tables import read_table
 
@@ -27,6 +32,12 @@ SHARDS = 24
 TOXIC_SCORE = 0.3
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+COMPONENTS = 32
+PHRASES_PER_LANGUAGE = 2000
+# The weights that the sources take in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+# Embeddings are whitened as positive fixed-point numbers: so many steps to a unit, and this zero.
+FIXED_POINT_STEPS, FIXED_POINT_ZERO = 64, 1_000_000
 
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 50256
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 2
@@ -208,6 +219,101 @@ def learned_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, asked, NEIGHBOURS)
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding, in fixed point, on each of the leading principal components.
+
+    ``deviation`` is its squared distance from the mean, times ``n`` squared to make it a whole
+    number; it is null where that passes 64 bits. ``identity_error`` tells how far the covariance of
+    the result is from the identity.
+    """
+    entry = f"floor({FIXED_POINT_STEPS} * double(c)) + {FIXED_POINT_ZERO}"
+    fixed = read_table(spark, sf_dir, "embeddings").selectExpr(
+        "vec_id", f"transform(embedding, c -> if(abs(c) < 1e16, {entry}, NULL)) AS x"
+    )
+    everything, model = whiten(fixed, COMPONENTS, "x")
+    rows = everything.where("whitened IS NOT NULL")
+    spread = covariance(rows, "whitened")
+    error = float(np.abs(spread - np.eye(len(spread))).max(initial=0))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    entries = rows.select(F.posexplode("x")).groupBy("pos")
+    totals = sorted(entries.agg(F.expr("sum(CAST(col AS decimal(20)))")).collect())
+    sums = F.lit([total for _, total in totals]).cast("array<decimal(32)>")
+
+    def squared_gap(x: Column, total: Column) -> Column:
+        gap = (x.cast("decimal(19)") * model.rows - total).try_cast("bigint")
+        return F.try_multiply(gap, gap)
+
+    squares = F.zip_with("x", sums, squared_gap)
+    deviation = F.aggregate(squares, F.expr("0L"), lambda so_far, more: F.try_add(so_far, more))
+    return (
+        rows.select("vec_id", deviation.alias("deviation"), "whitened")
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+        .select(
+            "vec_id",
+            F.expr("place + 1 AS component"),
+            F.lit(model.rows).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's most tightly bound phrases, with the counts that their score is made of."""
+    found = mine_collocations(read_table(spark, sf_dir, "documents"), top=PHRASES_PER_LANGUAGE)
+    return found.selectExpr(
+        "lang", "rank", "phrase", "count AS a", "`left` AS l", "`right` AS r", "total AS n", "score"
+    )
+
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+  FROM documents),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+sized AS (SELECT *, unnest([1, 2, 3, 4, 5]) AS size FROM pieces),
+occurrences AS (
+  SELECT lang, unnest(list_transform(
+    range(1, len(words) - size + 2),
+    lambda first: array_to_string(words[first:first + size - 1], ' '))) AS phrase
+  FROM sized),
+counts AS (
+  SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a
+  FROM occurrences GROUP BY lang, phrase HAVING count(*) >= 100),
+absorbed AS (
+  SELECT lang, a, unnest([words[2:], words[:-2]]) AS words FROM counts),
+cuts AS (
+  SELECT *, unnest(range(1, len(words))) AS k
+  FROM counts ANTI JOIN absorbed USING (lang, a, words)),
+scored AS (
+  SELECT c.lang, c.phrase, c.a, x.a AS l, y.a AS r, n,
+    (1000 * c.a::HUGEINT * n // (x.a::HUGEINT * y.a))::BIGINT AS score
+  FROM cuts c JOIN totals t ON t.lang = c.lang
+  JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+  JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+  phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= {PHRASES_PER_LANGUAGE}
+"""
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of the corpus's size, by source weights."""
+    docs = read_table(spark, sf_dir, "documents")
+    sources = positions(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    turn = (F.col("position") - 1) % len(SOURCE_WEIGHTS)
+    weights = sources.withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
+    measured = measure_texts(docs).select("doc_id", "source", "size", "quality")
+    return mix_sources(measured, weights).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies", "partial"
+    )
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model learned from the folder's labelled documents, but for the held-out quarter."""
     labels = read_table(spark, folder, "labels").where(~_held_out())

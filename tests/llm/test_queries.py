@@ -18,6 +18,7 @@ EXACT = {
     queries.jaccard_components: queries.JACCARD_COMPONENTS_SQL,
     queries.benchmark_overlap: queries.BENCHMARK_OVERLAP_SQL,
     queries.url_verdicts: queries.URL_VERDICTS_SQL,
+    queries.collocations: queries.COLLOCATIONS_SQL,
 }
 
 
