@@ -2,20 +2,27 @@
 
 This one loop finds maxima, path costs, depths, reachability and component labels. An offer never
 depends on the receiver's state, so offers to a hub are combined before they are shuffled.
+
+While many vertices change, all of them travel through the shuffle with the offers. Once few do, the
+last checkpoint rests where it is, and only the offers and what changed since then travel.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
-from edgeloom.plans.adjacency import Adjacency, Progress, last, own
+from edgeloom.plans.adjacency import Adjacency, Progress, Step, last, own
+from edgeloom.plans.storage import Saved, without_estimate
 
 # The end is noticed only at a checkpoint, so these come sooner than in a loop of fixed length.
 STEPS_PER_CHECKPOINT = 4
+# With at most this share of the vertices active, the others rest.
+NARROW_FRONTIER = 1 / 16
 
 
 def age_of(name: str) -> str:
@@ -43,17 +50,25 @@ def spread_in_stages(
         best = F.greatest(held, F.max(offered)) if greatest else F.least(held, F.min(offered))
         age = F.when(best.eqNullSafe(held), own(age_of(name)) + 1).otherwise(0)
         aggregates += [best.alias(name), age.alias(age_of(name))]
-    active = F.expr(" OR ".join(f"{age_of(name)} = 0" for name in offers))
+    active = _is_active(offers)
     reached = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in offers))
     first_ages = {
         age_of(name): F.expr(f"IF({name} IS NULL, NULL, 0)")
         for name in offers
         if age_of(name) not in start.columns
     }
+    step = adjacency.superstep(aggregates, active)
+
+    def if_narrow(state: Saved, steps: int) -> DataFrame | None:
+        if state.metrics["active"] > NARROW_FRONTIER * state.rows:
+            return None
+        return _follow_frontier(without_estimate(state.frame), step, steps, offers, greatest)
+
     return adjacency.settle(
         start.withColumns(first_ages),
-        adjacency.superstep(aggregates, active),
+        step,
         active,
+        shortcut=if_narrow,
         stride=STEPS_PER_CHECKPOINT,
         limit=limit,
         reached=F.count_if(reached),
@@ -93,3 +108,35 @@ def propagate_max(graph: Graph, value: str) -> DataFrame:
 def max_value(graph: Graph, value: str) -> DataFrame:
     """The graph's largest ``value``, as one row ``(max_value)``. This needs no propagation."""
     return graph.vertices.agg(F.max(value).alias("max_value"))
+
+
+def _is_active(names: Collection[str]) -> Column:
+    return F.expr(" OR ".join(f"{age_of(name)} = 0" for name in names))
+
+
+def _follow_frontier(
+    resting: DataFrame, step: Step, steps: int, names: Collection[str], greatest: bool
+) -> DataFrame:
+    """The checkpointed state ``resting`` after so many ``steps``, which do not shuffle it.
+
+    A step's receivers come out partitioned like the checkpoint, so they are compared with it in
+    place, and those that gained nothing drop out.
+    """
+    better, best = (">", "max") if greatest else ("<", "min")
+    columns = [column for name in names for column in (name, age_of(name))]
+    old = resting.selectExpr("id", *(f"{name} AS old_{name}" for name in columns)).hint("merge")
+    gains = {name: f"nvl({name} {better} old_{name}, {name} IS NOT NULL)" for name in names}
+
+    def after(done: int) -> Iterator[str]:
+        for name, gained in gains.items():
+            yield f"IF({gained}, {name}, old_{name}) AS {name}"
+            yield f"IF({gained}, {age_of(name)}, old_{age_of(name)} + {done}) AS {age_of(name)}"
+
+    changes = resting.where(_is_active(names))
+    for done in range(1, steps + 1):
+        gainers = step(changes).join(old, "id", "left").where(" OR ".join(gains.values()))
+        changes = gainers.selectExpr("id", *after(done))
+    aged = resting.withColumns({age_of(name): F.col(age_of(name)) + steps for name in names})
+    merged = [f"{merge}({name}) AS {name}" for merge, name in zip(cycle([best, "min"]), columns)]
+    # A checkpoint's plan is not adaptive, so this union safely keeps the partitions of its sides.
+    return aged.union(changes).groupBy("id").agg(*map(F.expr, merged))

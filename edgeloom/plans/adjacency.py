@@ -17,12 +17,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans.joins import lookup
-from edgeloom.plans.sizing import ROW_BYTES, is_file_scan, is_small, parallelism, width_for
+from edgeloom.plans.sizing import (
+    ROW_BYTES,
+    ROWS_PER_CORE,
+    estimated_bytes,
+    is_file_scan,
+    is_small,
+    parallelism,
+    width_for,
+)
 from edgeloom.plans.storage import Saved, checkpoint, materialize
 
 LONGEST_LIST = 250_000
 SHORTEST_SPLIT_LIST = 50_000
 STEPS_PER_CHECKPOINT = 6
+FEWEST_PARTITIONS = 2
+# Hardly any stored edge takes less room than this.
+STORED_EDGE_BYTES = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -60,15 +71,23 @@ class Adjacency:
     ``LONGEST_LIST`` of them, has its list cut into shards that lie in different partitions. Its
     state is then copied to each shard, at the price of one more vertex-sized shuffle per step.
 
-    The number of partitions follows from the number of edges and the rough ``message_bytes``.
+    The number of partitions follows from the number of edges and the rough ``message_bytes``. A
+    caller that has measured the ``edge_count`` should pass it.
     """
 
     def __init__(
-        self, edges: DataFrame, totals: Sequence[str] = (), message_bytes: int = ROW_BYTES
+        self,
+        edges: DataFrame,
+        totals: Sequence[str] = (),
+        message_bytes: int = ROW_BYTES,
+        edge_count: int | None = None,
     ):
         cores = parallelism(edges.sparkSession)
         self._width_for = partial(width_for, cores, row_bytes=message_bytes)
-        self.partitions = self._width_for(0)
+        # A loop pays for its tasks in every superstep, so a small graph gets only a few.
+        guess = edge_count or estimated_bytes(edges) // STORED_EDGE_BYTES
+        busy = -(-guess * message_bytes // (ROWS_PER_CORE * ROW_BYTES))
+        self.partitions = min(self._width_for(0), max(FEWEST_PARTITIONS, busy))
         self._attributes = [name for name in edges.columns if name not in ("src", "dst")]
         self._hubs: Saved | None = None
         self._keys = ["id"]
@@ -164,18 +183,23 @@ class Adjacency:
         *,
         limit: int | None = None,
         stride: int = STEPS_PER_CHECKPOINT,
+        shortcut: Callable[[Saved, int], DataFrame | None] | None = None,
         **metrics: Column,
     ) -> Iterator[Progress]:
         """Apply ``step`` up to ``limit`` times, with a checkpoint after every ``stride`` steps.
 
         Each checkpoint is yielded with ``metrics`` measured on it, and is removed once the next
-        one is complete. At least one is yielded, and the last one stays.
+        one is complete. At least one is yielded, and the last one stays. Where a
+        ``shortcut`` gives the state so many steps after a checkpoint, it replaces those steps.
         """
         done, previous = 0, None
         while previous is None or limit is None or done < limit:
             steps = stride if limit is None else min(stride, limit - done)
-            for _ in range(steps):
-                state = step(state)
+            if previous and shortcut and (ahead := shortcut(previous, steps)) is not None:
+                state = ahead
+            else:
+                for _ in range(steps):
+                    state = step(state)
             saved = checkpoint(state, self.partitions, **metrics)
             if previous:
                 previous.release()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from edgeloom.functions.rows import summary_table as table
 from edgeloom.graph import Graph
@@ -82,3 +83,21 @@ def record_plans(monkeypatch, module) -> list[str]:
 
     monkeypatch.setattr(module, "checkpoint", recording)
     return plans
+
+
+def record_shuffles(monkeypatch) -> list[int]:
+    """A list that from now on gets the number of rows that each checkpoint's plan shuffles."""
+    counts, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def shuffled(plan) -> int:
+        below, metric = plan.children(), plan.metrics().get("shuffleRecordsWritten")
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(shuffled(below.apply(n)) for n in range(below.size()))
+
+    def recording(frame: DataFrame) -> DataFrame:
+        saved = checkpoint(frame)
+        counts.append(shuffled(frame._jdf.queryExecution().executedPlan()))
+        return saved
+
+    monkeypatch.setattr(ClassicDataFrame, "checkpoint", recording)
+    return counts

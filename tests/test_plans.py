@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from edgeloom.operators.propagation import spread_in_stages
+from edgeloom.operators.propagation import spread, spread_in_stages
 from edgeloom.plans import files
 from edgeloom.plans.adjacency import Adjacency, own, sent
 from edgeloom.plans.joins import lookup, tiled_join
@@ -16,7 +16,7 @@ from edgeloom.plans.ordering import positions, running_total, top_per_group
 from edgeloom.plans.savepoints import Savepoints
 from edgeloom.plans.sizing import WIDEST_STEP, estimated_bytes, is_file_scan, width_for
 from edgeloom.plans.storage import checkpoint, materialize, shared_folder, without_estimate
-from tests.samples import graph_of, hub_edges, keyed, plan_of, rows, table
+from tests.samples import graph_of, hub_edges, keyed, plan_of, record_shuffles, rows, table
 from tests.settings import session_settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -138,6 +138,20 @@ def test_a_loop_survives_losing_all_caches_and_shuffles_and_keeps_one_checkpoint
     assert len(files.entries(spark, shared_folder(spark))) == len(before) + 1
 
 
+@pytest.mark.parametrize("greatest", [False, True])
+def test_late_supersteps_shuffle_only_the_frontier(spark, nothing_is_small, monkeypatch, greatest):
+    # A split hub with 2,000 targets settles at once, while a value creeps along a chain and back.
+    chain = [(-n, -n - 1) for n in range(9)]
+    graph = graph_of(spark, [*((0, n) for n in range(1, 2001)), *chain, (-6, 0), (-7, -5)])
+    start = graph.ids.where("id > -8").selectExpr("id", "IF(id = 0, 5, NULL) AS value")
+    shuffled = record_shuffles(monkeypatch)
+    with Adjacency(graph.pairs) as adjacency:
+        steps, state = spread(adjacency, start, {"value": F.col("value")}, greatest=greatest)
+    assert shuffled[-3] > 4 * 2000 and max(shuffled[-2:]) < 40
+    hops = {n: 1 if n > 0 else -n for n in range(-9, 2001)}
+    assert keyed(state.frame) == {vertex: (5, steps - hop) for vertex, hop in hops.items()}
+
+
 def test_savepoints_skip_half_written_states_and_other_inputs(spark, tmp_path):
     numbers = spark.range(5)
     savepoints = Savepoints(str(tmp_path), [numbers], ("job", 1))
