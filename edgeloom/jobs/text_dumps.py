@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, build_graph
-from edgeloom.jobs.output import preview, store_table
+from edgeloom.jobs.output import PREVIEW_ROWS, preview, store_table
 from edgeloom.operators.pagerank import DAMPINGS, ITERATIONS, Ranker, damping_sweep
 from edgeloom.operators.rank_statistics import rank_distribution_stats
 from edgeloom.operators.rank_tuning import MAX_ITERATIONS, stability_and_sweep
@@ -33,8 +33,9 @@ def link_ranking(
 ) -> DataFrame:
     """Find when the top of the ranking settles, then write the ranks of a damping sweep."""
     graph = _load(spark, vertex_file, edge_file)
-    with Ranker(graph) as ranker:
-        preview(Graph(graph.vertices, ranker.adjacency.edges))
+    with Ranker(graph, on_numbers=True) as ranker:
+        first_edges = ranker.adjacency.edges.limit(PREVIEW_ROWS + 1)
+        preview(Graph(graph.vertices, ranker.restore(ranker.restore(first_edges, "src"), "dst")))
         tuning = stability_and_sweep(ranker, top, max_iterations, dampings, sweep_iterations)
     listing = store_table(tuning.listing, output, "top_by_iteration")
     if tuning.stable_iteration is None:

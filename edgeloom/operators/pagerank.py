@@ -20,7 +20,7 @@ from edgeloom.functions.rows import one_row_each
 from edgeloom.graph import Graph
 from edgeloom.operators.landmarks import origin_blocks, origin_rows
 from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Adjacency, Progress, last, own, sent
-from edgeloom.plans.numbering import numbered
+from edgeloom.plans.numbering import numbered, unchanged
 from edgeloom.plans.savepoints import Savepoints
 from edgeloom.plans.storage import Saved, tidy
 from edgeloom.plans.unions import concatenate
@@ -100,13 +100,19 @@ class Ranker:
     """A graph whose edges are placed once for any number of runs. Use it as a context manager.
 
     ``weights`` defines the edge attributes that lanes may name, as expressions over the edges.
+    With ``on_numbers``, the runs on a large graph have numbers in place of text ids, and
+    ``restore`` gives a result its true ids back.
     """
 
-    def __init__(self, graph: Graph, weights: Mapping[str, Column] | None = None):
+    def __init__(
+        self, graph: Graph, weights: Mapping[str, Column] | None = None, on_numbers: bool = False
+    ):
         weights = weights or {}
         attributes = (value.cast("double").alias(name) for name, value in weights.items())
         self.graph = graph
-        self.adjacency = Adjacency(graph.edges.select("src", "dst", *attributes), list(weights))
+        looped, self.restore = numbered(graph) if on_numbers else (graph, unchanged)
+        self._ids = looped.ids
+        self.adjacency = Adjacency(looped.edges.select("src", "dst", *attributes), list(weights))
 
     def __enter__(self) -> Ranker:
         return self
@@ -130,7 +136,7 @@ class Ranker:
         """
         if iterations < 0:
             raise ValueError(f"iterations must not be negative, got {iterations}")
-        start = self.graph.ids if start is None else start
+        start = self._ids if start is None else start
         first, following = {}, {}
         for name, lane in lanes.items():
             first[name] = F.col(name) if name in start.columns else lane.first_rank()
@@ -153,7 +159,8 @@ class Ranker:
     def ranks(self, lanes: Mapping[str, Lane], iterations: int = ITERATIONS) -> DataFrame:
         """``id`` and each lane's rank after ``iterations``, rescaled to a mean of 1."""
         _, state = last(self.iterate(lanes, iterations))
-        return state.frame.select("id", *(rescaled(state, name).alias(name) for name in lanes))
+        ranks = (rescaled(state, name).alias(name) for name in lanes)
+        return self.restore(state.frame.select("id", *ranks))
 
 
 @tidy
@@ -173,9 +180,8 @@ def pagerank(
         graph = graph.where_edges((F.col(weight) > 0) & ~F.isnan(weight))
         weights = {"weight": F.col(weight)}
     lane = Lane(1 - reset_prob, "weight" if weight else None)
-    compact, restore = numbered(graph)
-    with Ranker(compact, weights) as ranker:
-        ranks = restore(ranker.ranks({"pagerank": lane}, iterations))
+    with Ranker(graph, weights, on_numbers=True) as ranker:
+        ranks = ranker.ranks({"pagerank": lane}, iterations)
     return _with_attributes(ranks, graph)
 
 
@@ -192,9 +198,9 @@ def pagerank_by_edge_set(
     """
     weights = {f"in_{name}": F.when(picked, 1).otherwise(0) for name, picked in edge_sets.items()}
     lanes = {name: Lane(1 - reset_prob, f"in_{name}") for name in edge_sets}
-    used, restore = numbered(graph.where_edges(reduce(or_, edge_sets.values())))
-    with Ranker(used, weights) as ranker:
-        return restore(ranker.ranks(lanes, iterations))
+    used = graph.where_edges(reduce(or_, edge_sets.values()))
+    with Ranker(used, weights, on_numbers=True) as ranker:
+        return ranker.ranks(lanes, iterations)
 
 
 @tidy
@@ -203,10 +209,9 @@ def damping_sweep(
 ) -> DataFrame:
     """``(damping, id, pagerank)``: every vertex ranked under each damping factor."""
     lanes = damping_lanes(dampings)
-    compact, restore = numbered(graph)
-    with Ranker(compact) as ranker:
+    with Ranker(graph, on_numbers=True) as ranker:
         _, state = last(ranker.iterate(lanes, iterations))
-    return ranks_by_damping(replace(state, frame=restore(state.frame)), lanes)
+    return ranks_by_damping(replace(state, frame=ranker.restore(state.frame)), lanes)
 
 
 def converged_pagerank(

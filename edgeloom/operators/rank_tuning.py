@@ -1,12 +1,14 @@
 """Choosing PageRank's parameters: how many iterations it needs and how much damping matters.
 
 Every analysis follows a single run. Each checkpoint remembers the iterations since the previous
-one, and all damping factors share the same supersteps.
+one, and all damping factors share the same supersteps. Large graphs are ranked on numbers; only the
+contenders for a top list get their true ids back, which then break the ties.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import replace
 from itertools import chain, combinations, islice, pairwise
 from typing import Any, NamedTuple
 
@@ -57,6 +59,7 @@ class Tuning(NamedTuple):
     sweep: DataFrame
 
 
+@tidy
 def ranking_stability(
     graph: Graph,
     k: int = 10,
@@ -69,8 +72,8 @@ def ranking_stability(
     is true on the rows of the repeating iteration only. The order may still change later on.
     """
     lanes = {"pagerank": Lane(1 - reset_prob, remember=STEPS_PER_CHECKPOINT - 1)}
-    with Ranker(graph) as ranker:
-        return _list_until_stable(graph, ranker.iterate(lanes, max_iter), k, max_iter)[0]
+    with Ranker(graph, on_numbers=True) as ranker:
+        return _list_until_stable(ranker, ranker.iterate(lanes, max_iter), k, max_iter)[0]
 
 
 def stability_and_sweep(
@@ -97,10 +100,11 @@ def stability_and_sweep(
         for more, state in ranker.iterate(watched, max_iter - sweep_iterations, start=start):
             yield Progress(sweep_iterations + more, state)
 
-    listing, stable = _list_until_stable(ranker.graph, run(), k, max_iter)
+    listing, stable = _list_until_stable(ranker, run(), k, max_iter)
     # If the search ended first, the shared run still has iterations to make for the sweep.
     _, final = last(chain(seen, shared))
-    return Tuning(listing, stable, ranks_by_damping(final, swept))
+    named = replace(final, frame=ranker.restore(final.frame))
+    return Tuning(listing, stable, ranks_by_damping(named, swept))
 
 
 @tidy
@@ -113,8 +117,9 @@ def stability_by_damping(
     differs from it. Either is null if that never happens.
     """
     lanes = damping_lanes(dampings, remember=SWEEP_STRIDE - 1)
-    with Ranker(graph) as ranker:
-        history = list(_top_lists(ranker.iterate(lanes, max_iter, stride=SWEEP_STRIDE), lanes, k))
+    with Ranker(graph, on_numbers=True) as ranker:
+        run = ranker.iterate(lanes, max_iter, stride=SWEEP_STRIDE)
+        history = list(_top_lists(ranker, run, lanes, k))
     rows = []
     for name, lane in lanes.items():
         repeats = {
@@ -144,7 +149,7 @@ def convergence_trace(
         changes[f"max_change_{back}"] = F.expr(f"max({change})")
 
     rows = []
-    with Ranker(graph) as ranker:
+    with Ranker(graph, on_numbers=True) as ranker:
         lanes = {"pagerank": Lane(1 - reset_prob, remember=STEPS_PER_CHECKPOINT)}
         for done, state in ranker.iterate(lanes, iterations, **changes):
             if not state.rows:
@@ -221,10 +226,10 @@ def rank_agreement(
 
 
 def _list_until_stable(
-    graph: Graph, run: Iterable[Progress], k: int, max_iter: int
+    ranker: Ranker, run: Iterable[Progress], k: int, max_iter: int
 ) -> tuple[DataFrame, int | None]:
     rows, previous, stable = [], None, None
-    for iteration, tops in islice(_top_lists(run, ["pagerank"], k), max_iter):
+    for iteration, tops in islice(_top_lists(ranker, run, ["pagerank"], k), max_iter):
         top = tops["pagerank"]
         repeats = _ids(top) == previous
         rows += [(iteration, place, *entry, repeats) for place, entry in enumerate(top, start=1)]
@@ -233,7 +238,7 @@ def _list_until_stable(
             break
         previous = _ids(top)
 
-    vertices = graph.vertices.drop("pagerank")
+    vertices = ranker.graph.vertices.drop("pagerank")
     id_type = vertices.schema["id"].dataType.simpleString()
     schema = f"iteration int, position int, id {id_type}, pagerank double, is_stable boolean"
     listing = summary_table(vertices.sparkSession, rows, schema)
@@ -243,7 +248,7 @@ def _list_until_stable(
 
 
 def _top_lists(
-    run: Iterable[Progress], lanes: Collection[str], k: int
+    ranker: Ranker, run: Iterable[Progress], lanes: Collection[str], k: int
 ) -> Iterator[tuple[int, dict[str, TopList]]]:
     """Yield each iteration, from 1, with the ``k`` best ``(id, pagerank)`` of every lane."""
     if k < 1:
@@ -253,13 +258,15 @@ def _top_lists(
         if done == seen:
             continue
         columns = [earlier(name, back) for name in lanes for back in range(done - seen)]
-        tops = _top_of_each(state, columns, k)
+        tops = _top_of_each(ranker, state, columns, k)
         for iteration in range(seen + 1, done + 1):
             yield iteration, {name: tops[earlier(name, done - iteration)] for name in lanes}
         seen = done
 
 
-def _top_of_each(state: Saved, columns: Sequence[str], k: int) -> dict[str, TopList]:
+def _top_of_each(
+    ranker: Ranker, state: Saved, columns: Sequence[str], k: int
+) -> dict[str, TopList]:
     """The top ``k`` of several rank columns at once.
 
     In each column, no leader ranks below the weakest of any ``k`` vertices. Taking the leaders of
@@ -272,7 +279,7 @@ def _top_of_each(state: Saved, columns: Sequence[str], k: int) -> dict[str, TopL
     tie = 2 * 10**-TIE_DECIMALS
     floors = (f"{name} >= {min(row[name] for row in yardstick) - tie!r}D" for name in columns)
     contenders = (
-        state.frame.where(" OR ".join(floors))
+        ranker.restore(state.frame.where(" OR ".join(floors)))
         .select("id", *(rescaled(state, name).alias(name) for name in columns))
         .unpivot("id", list(columns), "ranking", "pagerank")
     )

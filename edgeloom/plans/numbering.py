@@ -15,21 +15,27 @@ from edgeloom.plans.storage import materialize
 _number_of = F.xxhash64
 
 
-def numbered(graph: Graph) -> tuple[Graph, Callable[[DataFrame], DataFrame]]:
-    """The graph to loop over, and a function that gives a result's ``id`` its true values back.
+def numbered(graph: Graph) -> tuple[Graph, Callable[..., DataFrame]]:
+    """The graph to loop over, and a function that gives a result its true ids back.
 
+    The function takes the result and the name of its column, by default ``id``.
     The numbers are hashes, so the edges need no join to get them. They are used only if the graph
     is large enough to repay the check that no two ids have the same.
     """
     if not isinstance(graph.vertices.schema["id"].dataType, StringType) or is_small(graph.edges):
-        return graph, lambda result: result
+        return graph, unchanged
     names = materialize(graph.ids.select(_number_of("id").alias("_number"), "id")).frame
     if not names.groupBy("_number").count().where("count > 1").isEmpty():
-        return graph, lambda result: result
+        return graph, unchanged
 
-    def restore(result: DataFrame) -> DataFrame:
-        named = result.withColumnRenamed("id", "_number").join(names, "_number")
-        return named.select(result.columns)
+    def restore(result: DataFrame, column: str = "id") -> DataFrame:
+        renamed = result.withColumnRenamed(column, "_number")
+        return renamed.join(names.toDF("_number", column), "_number").select(result.columns)
 
     edges = graph.edges.withColumns({end: _number_of(end) for end in ("src", "dst")})
     return Graph(names.selectExpr("_number AS id"), edges), restore
+
+
+def unchanged(result: DataFrame, _column: str = "id") -> DataFrame:
+    """What restores the ids of a loop that ran on the true ones."""
+    return result

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators import pagerank, rank_statistics, rank_tuning
 from edgeloom.operators.link_analysis import hubs_and_authorities
-from edgeloom.plans import numbering
+from edgeloom.plans import adjacency, numbering
 from tests import brute_force
 from tests.samples import (
     CIRCLE_EDGES,
@@ -18,6 +18,7 @@ from tests.samples import (
     id_table,
     keyed,
     plan_of,
+    record_plans,
     rows,
     table,
 )
@@ -145,3 +146,17 @@ def test_numbering_text_ids_changes_no_rank(spark, nothing_is_small, monkeypatch
     expected = pytest.approx(brute_force.page_ranks(CIRCLE_IDS, CIRCLE_EDGES, iterations=2))
     assert keyed(pagerank.pagerank(graph, iterations=2)) == expected
     assert keyed(pagerank.damping_sweep(graph, [0.85], iterations=2).drop("damping")) == expected
+
+
+def test_the_stability_search_runs_on_numbers_and_breaks_ties_by_true_ids(
+    spark, nothing_is_small, monkeypatch
+):
+    edges = [*CIRCLE_EDGES, *((f"x{n}", f"y{n}") for n in range(30))]
+    ids = sorted({end for edge in edges for end in edge})
+    plans = record_plans(monkeypatch, adjacency)
+    listing = rank_tuning.ranking_stability(graph_of(spark, edges), k=9, max_iter=7)
+    assert any("_number" in plan for plan in plans)
+    for iteration, position, vertex, rank, _ in rows(listing):
+        ranks = brute_force.page_ranks(ids, edges, iteration)
+        assert vertex == sorted(ids, key=lambda v: -round(ranks[v], 9))[position - 1]
+        assert rank == pytest.approx(ranks[vertex])
