@@ -18,12 +18,12 @@ from pyspark.sql.types import IntegralType
 from edgeloom.functions.rows import one_row_each
 from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.propagation import age_of, spread, spread_in_stages
-from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Adjacency, own
-from edgeloom.plans.forests import subtree_sizes
+from edgeloom.operators.routes import Routes, choose_routes, edge_loads
+from edgeloom.plans.adjacency import Adjacency, own
 from edgeloom.plans.joins import attach
 from edgeloom.plans.savepoints import Savepoints
+from edgeloom.plans.sizing import is_small
 from edgeloom.plans.storage import Saved, materialize, tidy
-from edgeloom.plans.unions import concatenate
 
 
 def is_usable(weight: str) -> Column:
@@ -60,10 +60,13 @@ def shortest_paths(graph: Graph, source: Any, weight: str = "weight") -> DataFra
     """``(id, cost, hops, path)`` for every vertex; ``path`` lists the ids from ``source`` to it.
 
     Of several cheapest paths, the one with the fewest edges wins, then the smallest id sequence.
-    The search itself carries only costs. Paths are then built once, over the edges that it leaves.
+    The search itself carries only costs; see :mod:`routes` for how the paths are then chosen. On
+    a graph small enough to broadcast, those steps would cost more than carrying the paths along.
     """
+    if is_small(graph.edges):
+        return _search_with_paths(graph, source, weight)
     costs, tight = _settle(graph, source, weight)
-    return _routes(costs, tight)
+    return _routes(costs, tight).paths(costs)
 
 
 @tidy
@@ -90,7 +93,7 @@ def resumable_shortest_paths(
         if state.metrics["active"]:
             return None
         costs, tight = _tight_edges(adjacency, state.frame, done + steps)
-    return _routes(costs, tight)
+    return _routes(costs, tight).paths(costs)
 
 
 def round_trip_costs(graph: Graph, source: Any, weight: str = "weight") -> DataFrame:
@@ -156,11 +159,14 @@ def reroute_after_outage(
 @tidy
 def route_load(graph: Graph, source: Any, weight: str = "weight") -> DataFrame:
     """``(src, dst, weight, routes)``: how many of :func:`shortest_paths` use each edge."""
-    costs, tight = _settle(graph, source, weight)
-    parents = _best_paths(costs, tight).selectExpr("id", "try_element_at(path, -2) AS parent")
-    loads = subtree_sizes(parents).selectExpr("parent AS src", "id AS dst", "size AS routes")
+    if is_small(graph.edges):
+        edges = checked_edges(graph, weight)
+        loads = edge_loads(_search_with_paths(graph, source, weight).withColumn("routes", F.lit(1)))
+    else:
+        costs, tight = _settle(graph, source, weight)
+        edges, loads = tight.frame, _routes(costs, tight).loads()
     least = F.min("weight").cast(graph.edges.schema[weight].dataType).alias("weight")
-    return tight.frame.groupBy("src", "dst").agg(least).join(loads, ["src", "dst"])
+    return edges.groupBy("src", "dst").agg(least).join(loads, ["src", "dst"])
 
 
 def breadth_first_tree(graph: Graph, source: Any) -> DataFrame:
@@ -186,6 +192,14 @@ def _search(
     return state.frame
 
 
+def _search_with_paths(graph: Graph, source: Any, weight: str) -> DataFrame:
+    parts = zero_cost(graph, weight).alias("cost"), F.expr("0 AS hops"), F.expr("array(id) AS path")
+    longer = "route.cost + weight AS cost, route.hops + 1 AS hops, route.path || array(dst) AS path"
+    start = _start(graph, source, {"route": F.struct(*parts)})
+    offers = {"route": F.expr(f"struct({longer})")}
+    return _search(checked_edges(graph, weight), start, offers, source).select("id", "route.*")
+
+
 def _dearer() -> dict[str, Column]:
     return {"cost": F.expr("cost + weight")}
 
@@ -209,28 +223,12 @@ def _tight_edges(adjacency: Adjacency, state: DataFrame, steps: int) -> tuple[Da
         .selectExpr("id AS src", "dst", "weight", "cost + weight AS cost", "hops + 1 AS hops")
     )
     tight = attach(offers, costs, "dst").where("cost = dst_cost AND hops = dst_hops")
-    return costs, materialize(tight.select("src", "dst", "weight", "hops"), depth=F.max("hops"))
+    once = tight.groupBy("src", "dst", "hops").agg(F.min("weight").alias("weight"))
+    return costs, materialize(once, depth=F.max("hops"))
 
 
-def _best_paths(costs: DataFrame, tight: Saved) -> DataFrame:
-    """``(id, path)`` for the reached vertices, built outward one level of hops at a time.
-
-    All offers to a vertex come in the same superstep, so it sends once and then leaves the loop.
-    """
-    frontier = costs.where("hops = 0").selectExpr("id", "array(id) AS path", "true AS fresh")
-    least = F.expr("min(IF(dst IS NULL, path, array_append(path, dst))) AS path")
-    finished, depth = [], tight.metrics["depth"] or 0
-    with Adjacency(tight.frame.select("src", "dst")) as adjacency:
-        step = adjacency.superstep([least, F.expr("count(dst) > 0 AS fresh")], F.col("fresh"))
-        for done in range(0, depth, STEPS_PER_CHECKPOINT):
-            state = adjacency.repeat(frontier, step, min(STEPS_PER_CHECKPOINT, depth - done)).frame
-            finished.append(state.where("NOT fresh"))
-            frontier = state.where("fresh")
-    return concatenate([*finished, frontier]).drop("fresh")
-
-
-def _routes(costs: DataFrame, tight: Saved) -> DataFrame:
-    return costs.join(_best_paths(costs, tight), "id", "left")
+def _routes(costs: DataFrame, tight: Saved) -> Routes:
+    return choose_routes(costs.where("hops = 0"), tight.frame, tight.metrics["depth"] or 0)
 
 
 def _require_source(state: Saved, source: Any) -> None:

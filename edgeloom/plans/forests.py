@@ -23,24 +23,3 @@ def roots(parents: DataFrame) -> DataFrame:
         previous.release()
         if not tops.metrics["moved"]:
             return tops.frame.drop("moved")
-
-
-def subtree_sizes(parents: DataFrame) -> DataFrame:
-    """``parents`` with ``size``: the number of vertices at or below each one.
-
-    After k steps a vertex has counted those fewer than 2^k edges below it, and knows its ancestor
-    2^k edges above, to which the next step hands that count.
-    """
-    climbing = F.count("ancestor")
-    start = parents.selectExpr("*", "parent AS ancestor", "1L AS size")
-    state = materialize(start, climbing=climbing)
-    while state.metrics["climbing"]:
-        rows = state.frame
-        below = rows.groupBy(F.col("ancestor").alias("id")).agg(F.sum("size").alias("more"))
-        counted = rows.join(below, "id", "left")
-        higher = attach(counted, rows.select("id", "ancestor"), "ancestor", how="left").selectExpr(
-            *parents.columns, "ancestor_ancestor AS ancestor", "size + coalesce(more, 0) AS size"
-        )
-        previous, state = state, materialize(higher, climbing=climbing)
-        previous.release()
-    return state.frame.drop("ancestor")
