@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_once(frame: DataFrame, folder: str) -> Callable[[], None] | None:
+def write_once(
+    frame: DataFrame, folder: str, partition_by: Sequence[str] = ()
+) -> Callable[[], None] | None:
     """Write ``frame`` as a table below ``folder``, unless one is complete there already.
 
     Every attempt gets a subfolder of its own and is marked when it is done, so neither the remains
@@ -62,7 +64,7 @@ def write_once(frame: DataFrame, folder: str) -> Callable[[], None] | None:
         return None
     folder_is_new = not exists(spark, folder)
     attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
-    frame.write.parquet(attempt)
+    frame.write.partitionBy(*partition_by).parquet(attempt)
     file_system, marker = locate(spark, f"{attempt}/{_COMPLETE}")
     file_system.create(marker).close()
 

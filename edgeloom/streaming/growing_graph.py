@@ -29,7 +29,7 @@ class ShortestCosts(BatchConsumer):
 
     The ends of arriving edges join ``vertices``; edges with a null or negative weight add no path.
     New edges can only lower costs, so only they make offers at first, and then only the edges of
-    vertices that got cheaper. These are looked up in the stored tables, which are not regrouped,
+    vertices that got cheaper. These are looked up in their own buckets of the stored tables,
     and only new and cheaper vertices are written.
     """
 
@@ -37,9 +37,9 @@ class ShortestCosts(BatchConsumer):
         super().__init__(vertices.sparkSession, folder)
         ids = vertices.select("id").dropna().distinct()
         at_source = F.when(F.col("id") == F.lit(source), F.expr("0L"))
-        self.costs = BatchTable(f"{folder}/costs", ["id"], ids.withColumn("cost", at_source))
+        self.costs = BatchTable(f"{folder}/costs", ["id"], ids.withColumn("cost", at_source), "id")
         no_edges = ids.selectExpr("id AS src", "id AS dst", "0L AS weight").limit(0)
-        self.edges = BatchTable(f"{folder}/edges", ["src", "dst", "weight"], no_edges)
+        self.edges = BatchTable(f"{folder}/edges", ["src", "dst", "weight"], no_edges, "src")
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         batch = batch.where("src IS NOT NULL AND dst IS NOT NULL")

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.plans import files
 from edgeloom.plans.unions import concatenate
 
 UPSERTS_PER_SNAPSHOT = 8
+ROWS_PER_BUCKET = 2**20
+MOST_BUCKETS = 2**16
+
+_BUCKET = "key_bucket"
 
 
 class BatchTable:
@@ -23,11 +28,17 @@ class BatchTable:
 
     Every few batches the upserts are folded into a new snapshot. Versions older than the snapshot
     before that are then removed if this object wrote them; see :meth:`superseded` for the others.
+
+    A table that is ``looked_up_by`` a column stores each large version in buckets by a hash of it,
+    as many as its rows call for. A lookup then opens only the buckets of its keys.
     """
 
-    def __init__(self, folder: str, keys: Sequence[str], initial: DataFrame):
+    def __init__(
+        self, folder: str, keys: Sequence[str], initial: DataFrame, looked_up_by: str | None = None
+    ):
         self._spark, self._schema = initial.sparkSession, initial.schema
-        self._folder, self._keys = folder, list(keys)
+        self._folder, self._keys, self._looked_up_by = folder, list(keys), looked_up_by
+        self._row_counts: dict[tuple[str, int], int] = {}
         self._removers: dict[str, Callable[[], None]] = {}
         if self._latest_snapshot(None) is None:
             self.replace(initial, 0)
@@ -55,9 +66,15 @@ class BatchTable:
         before anything is merged or shuffled.
         """
 
+        @cache
+        def hashes() -> list[int]:
+            return [row[0] for row in keys.select(self._hash()).distinct().collect()]
+
         def scan(kind: str, number: int) -> DataFrame:
-            rows = self._read(kind, number)
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+            if keys is None:
+                return self._read(kind, number)
+            rows = self._read(kind, number, hashes if self._looked_up_by in keys.columns else None)
+            return rows.join(keys, keys.columns, "left_semi")
 
         base, later = self._layers(version)
         upserts = [scan("upserts", n).withColumn("_version", F.lit(n)) for n in later]
@@ -74,8 +91,12 @@ class BatchTable:
     def stored_rows(self, version: int) -> int:
         """The rows in the files of ``version``, from their footers; a key may be in several."""
         base, later = self._layers(version)
-        layers = [self._read("snapshot", base), *map(self.upserted, later)]
-        return concatenate(layers).count()
+        known, layers = self._row_counts, [("snapshot", base), *(("upserts", n) for n in later)]
+        self._row_counts = {
+            layer: known[layer] if layer in known else self._read(*layer).count()
+            for layer in layers
+        }
+        return sum(self._row_counts.values())
 
     def superseded(self) -> list[str]:
         """The folders that neither readers nor a retried batch need any more, for housekeeping."""
@@ -103,15 +124,33 @@ class BatchTable:
         return [number for number in numbers if at_most is None or number <= at_most]
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        path = self._path(kind, version)
-        if remove := files.write_once(rows.select(*self._schema.names), path):
+        path, rows, folders = self._path(kind, version), rows.select(*self._schema.names), []
+        if self._looked_up_by and (full := rows.count() // ROWS_PER_BUCKET):
+            # With n buckets, a power of two, they are numbered from n, so any one tells how many.
+            buckets = min(MOST_BUCKETS, 2 ** full.bit_length())
+            dealt = rows.withColumn(_BUCKET, buckets + self._hash() % buckets)
+            rows, folders = dealt.hint("rebalance", _BUCKET), [_BUCKET]
+        if remove := files.write_once(rows, path, folders):
             self._removers[path] = remove
 
+    def _hash(self) -> Column:
+        key = F.col(self._looked_up_by).cast(self._schema[self._looked_up_by].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(MOST_BUCKETS))
+
     def _written(self, kind: str, version: int) -> str | None:
         return files.written_table(self._spark, self._path(kind, version))
 
-    def _read(self, kind: str, version: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._written(kind, version))
+    def _read(
+        self, kind: str, version: int, hashes: Callable[[], list[int]] | None = None
+    ) -> DataFrame:
+        """A version's rows; if it has buckets, only from those that ``hashes`` fall in."""
+        path = self._written(kind, version)
+        paths = [path]
+        if hashes and (stored := files.numbered_folders(self._spark, path, f"{_BUCKET}=")):
+            buckets = 2 ** (stored[0].bit_length() - 1)
+            wanted = {buckets + value % buckets for value in hashes()}
+            paths = [f"{path}/{_BUCKET}={bucket}" for bucket in stored if bucket in wanted]
+        return self._spark.read.schema(self._schema).parquet(*paths).drop(_BUCKET)
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self._folder}/{kind}-{version}"

@@ -151,6 +151,26 @@ def test_a_small_batch_is_followed_without_placing_all_edges(spark, tmp_path, de
     assert keyed(consumer.costs.upserted(2)) == {1: 2, 2: 3, 3: 4, 200: None}
 
 
+def test_one_arc_reads_only_a_few_buckets_of_the_stored_edges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 50)
+    schema = "src bigint, dst bigint, weight int"
+    arcs = [(0, n, 9) for n in range(1, 30)] + [(n, n + 1000, 1) for n in range(1, 1001)]
+    consumer = ShortestCosts(str(tmp_path), id_table(spark, [0]), source=0)
+    consumer._apply(table(spark, arcs, schema), 1)
+    stored, opened, read = set(consumer.edges.upserted(1).inputFiles()), set(), consumer.edges.read
+
+    def recording(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(consumer.edges, "read", recording)
+    consumer._apply(table(spark, [(0, 7, 2)], schema), 2)
+    assert keyed(consumer.costs.upserted(2)) == {7: 2, 1007: 3}
+    assert len(stored) == 32 and 1 <= len(opened & stored) <= 2
+    assert consumer.result().where("cost IS NOT NULL").count() == 59
+
+
 def test_state_is_off_the_heap_and_as_wide_as_the_caller_says(spark, tmp_path, deliver):
     consumer = LinkActivity(spark, str(tmp_path / "state"))
     query = deliver(consumer, [change(1, 0, "add", "ax")], CHANGES, state_partitions=11)
