@@ -81,7 +81,7 @@ def evidence_of(spark, links):
 def test_paths_through_a_star_take_linear_rows_and_all_count(spark):
     spokes = range(1, 1601)
     star = [(n, 0, 1) for n in spokes] + [(0, -n, 1) for n in spokes]
-    _, pairs, unlisted = evidence_of(spark, star)
+    _, pairs, unlisted, *_ = evidence_of(spark, star)
     listed = Counter(keyed(pairs.where("paths > 0").groupBy("dst").count()))
     assert listed.total() <= 32 * len(spokes)
     visits = listed + Counter(keyed(unlisted.select("dst", "count")))
@@ -93,7 +93,7 @@ def test_paths_and_flow_are_exact_through_several_hubs(spark):
     edges = {(hub, dst) for hub in range(3) for dst in draw.sample(range(150), 40 + 30 * hub)}
     edges |= {(src, draw.randrange(among)) for src in range(150) for among in (3, 3, 150)}
     links = [(src, dst, int(draw.random() < 0.8)) for src, dst in sorted(edges) if src != dst]
-    vertices, pairs, unlisted = evidence_of(spark, links)
+    vertices, pairs, unlisted, members, reach = evidence_of(spark, links)
 
     place, fan = keyed(vertices.select("id", "place")), Counter(link[0] for link in links)
     paths = {}
@@ -105,10 +105,28 @@ def test_paths_and_flow_are_exact_through_several_hubs(spark):
         assert (row.paths, row.seen_paths) == (len(own), sum(seen for _, seen in own))
         assert row.flow == pytest.approx(sum(flow for flow, _ in own))
         assert row.seen_flow == pytest.approx(sum(flow * seen for flow, seen in own))
-    assert {len(own) for own in paths.values()} == {1}
-    rest = Counter((dst, flow) for (_, dst), [(flow, seen)] in paths.items() if seen)
-    counted = unlisted.groupBy("dst", "flow").sum("count").collect()
-    assert {(dst, flow): count for dst, flow, count in counted} == rest
+    behind_hubs = {(row.src, row.dst): row for row in members.join(reach, "circle").collect()}
+    rest = Counter()
+    for (src, dst), own in paths.items():
+        assert behind_hubs[src, dst].paths == len(own)
+        assert behind_hubs[src, dst].flow == pytest.approx(sum(flow for flow, _ in own))
+        if flows := [flow for flow, seen in own if seen]:
+            rest[dst, len(flows), round(sum(flows), 9)] += 1
+    for row in unlisted.collect():
+        rest[row.dst, row.paths, round(row.flow, 9)] -= row["count"]
+    assert max(map(len, paths.values())) > 1 and set(rest.values()) == {0}
+
+
+@pytest.mark.parametrize("hubs", [2, 5])
+def test_twice_the_links_through_several_hubs_take_twice_the_rows(spark, hubs):
+    def listed(spokes: int) -> int:
+        chance = random.Random(hubs).random
+        inward = [(spoke, hub) for hub in range(hubs) for spoke in range(hubs, spokes)]
+        pairs = inward + [(hub, -spoke) for spoke, hub in inward]
+        evidence = evidence_of(spark, [(*pair, int(chance() < 0.8)) for pair in pairs])
+        return evidence.pairs.count() + evidence.reach.count()
+
+    assert listed(2000) < min(2.4 * listed(1000), 2000 * 150)
 
 
 def test_embeddings_bring_unlinked_members_of_a_circle_together(spark):
