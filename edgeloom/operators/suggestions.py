@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import comb
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from edgeloom.plans.storage import materialize, tidy
 from edgeloom.plans.unions import concatenate
 
 HUB_DEGREE = 500
-# A person with at most so many hub friends is filed under every combination of them.
-FEW_HUBS = 8
+# Few combinations of a person's hubs are shared and need a row, so filing the person under them is
+# preferred to meeting all friends of those hubs for up to so many combinations per meeting.
+SUBSETS_PER_MEETING = 4
 
 
 @tidy
@@ -26,9 +29,9 @@ def friend_suggestions(graph: Graph, k: int = 10, hub_degree: int = HUB_DEGREE)
 
     Paths from one ordinary person through a hub to another are not listed. The hubs that two such
     persons share are counted from their lists of hub friends instead, and those who share nothing
-    but hubs enter through shortlists that are long enough to hold every possible winner. These
-    cost a bounded number of rows per person, except that each different set of more than
-    ``FEW_HUBS`` hub friends is compared with all friends of those hubs.
+    but hubs enter through shortlists that are long enough to hold every possible winner. A
+    shortlist costs the lesser of the combinations of a person's hubs and the friends of those hubs,
+    so for a given number of hubs a person, the work grows linearly with the persons.
     """
     friends = materialize(both_ways(graph.undirected_pairs())).frame
     degrees = materialize(
@@ -90,22 +93,17 @@ def _counts_around_hubs(
         marked.where("dst_hub AND NOT src_hub")
         .groupBy(F.col("src").alias("id"))
         .agg(F.sort_array(F.collect_list("dst")).alias("hubs"))
-        .join(degrees, "id"),
-        degree=F.max("degree"),
-        collectors=F.count_if(F.size("hubs") > FEW_HUBS),
-    )
-    longest = k + 1 + (fans.metrics["degree"] or 0)
-    lists = [_lists_by_subset(fans.frame.where(F.size("hubs") <= FEW_HUBS), longest)]
-    if fans.metrics["collectors"]:
-        lists.append(_lists_with_collectors(fans.frame, longest))
-    # Of a list's first k + 1 + degree entries, at least k are neither the person nor a friend, and
-    # nobody further down can pass them without being on another list or sharing an ordinary friend.
-    shortlist = concatenate(rows.select("id", "degree", "best") for rows in lists).selectExpr(
-        "id", f"explode(slice(best, 1, int({k + 1} + degree))) AS candidate"
+        .join(degrees, "id")
+        .selectExpr("id", "hubs", f"int({k + 1} + degree - size(hubs)) AS wanted"),
+        longest=F.max("wanted"),
     )
+    # Of a list's first `wanted` entries, at least k are neither the person nor a friend, and nobody
+    # further down can pass them without sharing an ordinary friend.
+    lists = lookup(fans.frame, _shortlists(fans.frame, fans.metrics["longest"] or 1), "hubs")
+    shortlist = lists.selectExpr("id", "explode(slice(best, 1, wanted)) AS candidate")
     already_friends = friends.selectExpr("src", "dst", "NULL")
     counts = _count_paths(paths.union(shortlist.selectExpr("*", "0")).union(already_friends))
-    return attach(counts, fans.frame.drop("degree"), "id", "candidate", how="left").selectExpr(
+    return attach(counts, fans.frame.drop("wanted"), "id", "candidate", how="left").selectExpr(
         "id",
         "candidate",
         """common_friends + coalesce(array_size(array_intersect(id_hubs, candidate_hubs)), 0)
@@ -113,29 +111,91 @@ def _counts_around_hubs(
     )
 
 
-def _lists_by_subset(fans: DataFrame, longest: int) -> DataFrame:
-    """``fans(id, hubs, degree)`` with ``best``: the first ids that have some subset of its hubs.
+def _shortlists(fans: DataFrame, longest: int) -> DataFrame:
+    """``(hubs, best)``: the ``fans`` that share most with a circle, as many as any member wants.
+
+    A circle is all persons with the same hubs. Only its ``longest`` first can be on any list.
+    """
+    circles = fans.groupBy("hubs").agg(F.max("wanted").alias("wanted"))
+    firsts = top_per_group(fans.drop("wanted"), ["hubs"], ["id"], longest)
+    eligible = materialize(lookup(firsts, circles, "hubs")).frame
+    by_hub = eligible.selectExpr("id", "explode(hubs) AS hub")
+    meetings = lookup(by_hub, by_hub.groupBy("hub").count(), "hub").groupBy("id")
+    too_many = F.expr(f"pow(2, count(1)) > {SUBSETS_PER_MEETING} * sum(count) AS collector")
+    judged = materialize(eligible.join(meetings.agg(too_many), "id"), some=F.bool_or("collector"))
+
+    shared = [_sharing_subsets(judged.frame.where("NOT collector"), longest)]
+    if judged.metrics["some"]:
+        shared.append(_meeting_collectors(judged.frame))
+    most = concatenate(shared).groupBy("hubs", "candidate").agg(F.max("shared").alias("shared"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "candidate")))["candidate"]
+    return (
+        top_per_group(most, ["hubs"], [F.desc("shared"), "candidate"], longest)
+        .groupBy("hubs")
+        .agg(in_order.alias("best"))
+    )
+
+
+def _sharing_subsets(persons: DataFrame, longest: int) -> DataFrame:
+    """``(hubs, candidate, shared)``: the first who have one of a circle's largest shared subsets.
 
-    Whoever shares exactly that subset with the person and is not on the list has that many others
-    ahead, who share as many hubs or more and have smaller ids.
+    Whoever shares exactly a subset and is not among its first has that many others ahead, who share
+    as many hubs or more and have smaller ids. How large a subset must be to matter follows from the
+    sizes of the groups alone: inclusion and exclusion count those who share at least so many hubs.
     """
-    filed = fans.selectExpr("*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS chosen")
-    filed = filed.selectExpr("id", "degree", "filter(hubs, (_, n) -> getbit(chosen, n) = 1) subset")
+    levels = _shared_subsets(persons)
+    filed = concatenate(levels)
+    leading = filed.where("position = 1")
+    signs = [
+        [(-1) ** (size - least) * comb(size - 1, least - 1) for least in range(1, size + 1)]
+        for size in range(1, len(levels) + 1)
+    ]
+    sign = F.posexplode(F.lit(signs)[F.col("size") - 1]).alias("below", "sign")
+    floors = (
+        leading.groupBy("id", "wanted", F.size("subset").alias("size"))
+        .agg(F.expr("sum(CAST(count - 1 AS decimal(14))) AS others"))
+        .select("*", sign)
+        .groupBy("id", "wanted", "below")
+        .agg(F.expr("sum(sign * others) AS sharing"))
+        .groupBy("id")
+        .agg(F.expr("max(if(sharing + 1 >= wanted, below, 0)) AS below"))
+    )
+    asked = materialize(leading.join(floors, "id").where("size(subset) > below")).frame
+    holders = lookup(filed.select("subset", "id"), asked.select("subset").distinct(), "subset")
     lists = (
-        top_per_group(filed.drop("degree"), ["subset"], ["id"], longest)
+        top_per_group(holders, ["subset"], ["id"], longest)
         .groupBy("subset")
         .agg(F.sort_array(F.collect_list("id")).alias("best"))
     )
-    return lookup(filed, lists.where("size(best) > 1"), "subset")
+    return lookup(asked.join(persons.select("id", "hubs"), "id"), lists, "subset").selectExpr(
+        "hubs", "explode(slice(best, 1, wanted)) AS candidate", "bigint(size(subset)) AS shared"
+    )
 
 
-def _lists_with_collectors(fans: DataFrame, longest: int) -> DataFrame:
-    """``fans`` with ``best``, by shared hubs, for pairs in which either has too many for subsets.
+def _shared_subsets(persons: DataFrame) -> list[DataFrame]:
+    """By size: each person under each ``subset`` of their hubs whose ``count`` of holders passes 1.
 
-    That order is the same for all who have the same hubs, so it is worked out once for each circle.
+    A subset grows by one later hub at a time, and no further once nobody else has it.
     """
-    eligible = materialize(top_per_group(fans, ["hubs"], ["id"], longest)).frame
-    many = F.size("hubs") > FEW_HUBS
+    level = persons.selectExpr("id", "position", "wanted", "slice(hubs, 1, 0) subset", "hubs later")
+    levels = []
+    while True:
+        grown = level.selectExpr("*", "posexplode(later) AS (place, hub)").selectExpr(
+            "id",
+            "position",
+            "wanted",
+            "array_append(subset, hub) AS subset",
+            "slice(later, place + 2, size(later)) AS later",
+        )
+        shared = lookup(grown, grown.groupBy("subset").count().where("count > 1"), "subset")
+        saved = materialize(shared, growing=F.count_if(F.size("later") > 0))
+        levels.append(level := saved.frame)
+        if not saved.metrics["growing"]:
+            return levels
+
+
+def _meeting_collectors(persons: DataFrame) -> DataFrame:
+    """``(hubs, candidate, shared)`` for the pairs of which either has too many hubs for subsets."""
 
     def meet(circles: DataFrame, others: DataFrame) -> DataFrame:
         return tiled_join(
@@ -144,16 +204,6 @@ def _lists_with_collectors(fans: DataFrame, longest: int) -> DataFrame:
             "hub",
         )
 
-    collectors = eligible.where(many)
-    shared = (
-        concatenate([meet(collectors, eligible), meet(eligible.where(~many), collectors)])
-        .groupBy("hubs", "candidate")
-        .agg(F.count("*").alias("shared"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "candidate")))["candidate"]
-    lists = (
-        top_per_group(shared, ["hubs"], [F.desc("shared"), "candidate"], longest)
-        .groupBy("hubs")
-        .agg(in_order.alias("best"))
-    )
-    return lookup(fans, lists, "hubs")
+    collectors, others = persons.where("collector"), persons.where("NOT collector")
+    met = concatenate([meet(collectors, persons), meet(others, collectors)])
+    return met.groupBy("hubs", "candidate").agg(F.count("*").alias("shared"))
