@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.graph import build_graph
+from edgeloom.graph import Graph, build_graph
 from edgeloom.jobs.launcher import run_job
-from edgeloom.operators import changes, link_farms
-from edgeloom.plans import files
+from edgeloom.operators import changes, link_farms, link_schemes
 from edgeloom.plans.storage import scratch_path
 from edgeloom.queries.shared_sql import CHANGED_GRAPH, CHANGED_PAIRS, page_ranks
 from edgeloom.sources.tables import read_table, table_path
@@ -48,19 +47,46 @@ FROM before_changes JOIN after_changes USING (id)"""
 
 
 def link_farm_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The members of groups whose links look arranged to inflate their rank, with the evidence.
+    """The articles and new pages that form a star of boosters or a ring, by their live links."""
+    return link_schemes.find_link_schemes(_all_pages(spark, sf_dir))
 
-    If the folder has ``new_links``, its pages join the articles. Their links do not make a burst,
-    as a new page has no others.
+
+LINK_SCHEMES_SQL = """
+WITH RECURSIVE known AS MATERIALIZED (SELECT id FROM articles UNION SELECT src FROM new_links),
+events AS (
+    SELECT src, dst, changed_at, change_id, op = 'add' AS live FROM link_changes
+    WHERE op IN ('add', 'remove')
+    UNION ALL SELECT src, dst, NULL, NULL, true FROM links
+    UNION ALL SELECT src, dst, NULL, NULL, true FROM new_links),
+live AS (
+    SELECT src, dst FROM events WHERE src <> dst AND src IN (FROM known) AND dst IN (FROM known)
+    QUALIFY live AND 1 = row_number() OVER (
+        PARTITION BY src, dst ORDER BY changed_at DESC NULLS LAST, change_id DESC)),
+e AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY src) AS targets FROM live),
+stars AS (
+    SELECT dst, list(src) FILTER (targets <= 3) AS boosters FROM e GROUP BY dst
+    HAVING len(boosters) >= 10 AND 3 * len(boosters) >= 2 * count(*)),
+lists AS MATERIALIZED (SELECT src, list(dst) AS targets FROM e GROUP BY src),
+mutual AS MATERIALIZED (SELECT src, dst FROM e INTERSECT SELECT dst, src FROM e),
+ties AS MATERIALIZED (
+    SELECT mutual.* FROM mutual JOIN lists a ON a.src = mutual.src JOIN lists b ON b.src = dst
+    WHERE 3 * len(list_intersect(a.targets, b.targets))
+          >= greatest(len(a.targets), len(b.targets))),
+joined(id, other) AS (
+    SELECT src, src FROM ties UNION SELECT id, dst FROM joined JOIN ties ON src = other)
+SELECT 'star' AS kind, dst AS farm, unnest(list_append(boosters, dst)) AS id,
+       len(boosters) + 1 AS members
+FROM stars
+UNION ALL
+SELECT 'ring', min(other), id, count(*) FROM joined GROUP BY id HAVING count(*) >= 10"""
+
+
+def link_farm_gains(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The members of groups that do gain rank by their own links, with the evidence.
+
+    The links of new pages do not make a burst, as such a page has no others.
     """
-    articles, links, feed = _graph_and_feed(spark, sf_dir)
-    pages, links = articles.select("id"), links.select("src", "dst")
-    if files.exists(spark, table_path(sf_dir, "new_links")):
-        further = read_table(spark, sf_dir, "new_links").select("src", "dst")
-        pages = pages.union(further.selectExpr("explode(array(src, dst))"))
-        links = links.union(further)
-    current = build_graph(pages, changes.apply_changes(links, feed).where("live"))
-    return link_farms.detect_link_farms(current, is_new=~F.col("stored"))
+    return link_farms.detect_link_farms(_all_pages(spark, sf_dir, "dst"), is_new=~F.col("stored"))
 
 
 def link_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,3 +119,12 @@ QUALIFY live"""
 
 def _graph_and_feed(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     return [read_table(spark, sf_dir, name) for name in ("articles", "links", "link_changes")]
+
+
+def _all_pages(spark: SparkSession, sf_dir: str, *more_ends: str) -> Graph:
+    """The live links among the articles and the sources, and any ``more_ends``, of new links."""
+    articles, links, feed = _graph_and_feed(spark, sf_dir)
+    further = read_table(spark, sf_dir, "new_links").select("src", "dst")
+    pages = articles.select("id").union(further.select(F.explode(F.array("src", *more_ends))))
+    pairs = changes.apply_changes(links.select("src", "dst").union(further), feed)
+    return build_graph(pages, pairs.where("live"))

@@ -5,7 +5,8 @@ from itertools import permutations
 from pyspark.sql import functions as F
 
 from edgeloom.operators.link_farms import detect_link_farms
-from tests.samples import graph_of, random_edges
+from edgeloom.operators.link_schemes import find_link_schemes
+from tests.samples import graph_of, random_edges, rows
 
 
 def test_planted_farms_are_flagged_and_nothing_else(spark):
@@ -31,3 +32,23 @@ def test_planted_farms_are_flagged_and_nothing_else(spark):
         (500, "burst", 20),
     }
     assert {row["id"] for row in flagged if row["beneficiary"] == 11} == {11, *range(431, 490)}
+
+
+def test_stars_and_rings_exactly_at_their_limits_and_just_short_of_them(spark):
+    def star(page: int, boosters: int, others: int) -> list[tuple]:
+        linkers = range(page + 1, page + 1 + boosters + others)
+        spread = [(n, -4 * n - k) for n in linkers for k in range(2 if n <= page + boosters else 3)]
+        return [(n, page) for n in linkers] + spread
+
+    def band(first: int, size: int, outward: int) -> list[tuple]:
+        """Neighbours on this circle have two of their four inner targets in common."""
+        steps = [(n, (n + step) % size) for n in range(size) for step in (-2, -1, 1, 2)]
+        away = [(n, -4 * n - k) for n in range(first, first + size) for k in range(outward)]
+        return [(first + src, first + dst) for src, dst in steps] + away
+
+    edges = star(100, 10, 5) + star(200, 10, 6) + star(300, 9, 0)
+    edges += band(400, 10, 2) + band(500, 10, 3) + band(600, 9, 0) + [(101, 101), (400, 400)]
+    assert rows(find_link_schemes(graph_of(spark, edges + edges[::3]))) == [
+        *(("ring", 400, page, 10) for page in range(400, 410)),
+        *(("star", 100, page, 11) for page in range(100, 111)),
+    ]
