@@ -18,11 +18,13 @@ JOBS = {
     "cost-report": weighted.cost_report,
     "path-report": weighted.path_report,
     "shortest-paths": weighted.shortest_paths,
+    "route-backbone": weighted.route_backbone,
     "social-graph": stored_graphs.social_graph,
     "pagerank": stored_graphs.pagerank,
     "merge-link-changes": stored_graphs.merge_link_changes,
     "link-history": stored_graphs.link_history,
     "title-search": stored_graphs.title_search,
+    "partition-graph": stored_graphs.partition_graph,
     "link-ranking": text_dumps.link_ranking,
     "dump-to-rank-stats": text_dumps.dump_to_rank_stats,
     "import-dump": text_dumps.import_dump,

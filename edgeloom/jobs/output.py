@@ -16,10 +16,14 @@ def preview(graph: Graph) -> None:
     graph.vertices.show(PREVIEW_ROWS)
 
 
-def store_table(frame: DataFrame, output: str, name: str) -> DataFrame:
-    """Write ``frame`` as ``<output>/<name>``, in place of an earlier run's, and read it back."""
+def store_table(frame: DataFrame, output: str, name: str, *folders: str) -> DataFrame:
+    """Write ``frame`` as ``<output>/<name>``, in place of an earlier run's, and read it back.
+
+    Each value of the columns named in ``folders`` gets a subfolder.
+    """
     path = f"{output}/{name}"
-    frame.write.mode("overwrite").parquet(path)
+    replacing = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    replacing.partitionBy(*folders).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

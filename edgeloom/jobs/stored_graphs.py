@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, build_graph
 from edgeloom.jobs.output import finish_publishing, preview, publish_table, store_table
-from edgeloom.operators import history
+from edgeloom.operators import history, partitioning
 from edgeloom.operators.changes import is_valid_change, merge_outcomes
 from edgeloom.operators.pagerank import ITERATIONS, RESET_PROBABILITY, resumable_pagerank
 from edgeloom.operators.pagerank import pagerank as rank_vertices
@@ -84,3 +85,20 @@ def title_search(spark: SparkSession, *, vertices: str, edges: str, output: str)
     names = spark.read.parquet(vertices).select("id", "name")
     ranks = rank_vertices(build_graph(names.select("id"), spark.read.parquet(edges)))
     return best_per_word(store_table(title_index(names, ranks), output, "index"))
+
+
+def partition_graph(
+    spark: SparkSession, *, vertices: str, edges: str, output: str, shards: int
+) -> DataFrame:
+    """Store a graph in shards of similar size, so that few of its edges cross between them."""
+    graph = build_graph(spark.read.parquet(vertices).select("id"), spark.read.parquet(edges))
+    assigned = store_table(partitioning.partition_graph(graph, shards), output, "vertices", "shard")
+    placed = store_table(partitioning.shard_edges(graph, assigned), output, "edges", "shard")
+    counts = store_table(partitioning.cut_counts(assigned, placed), output, "cut_counts")
+    totals = counts.groupBy("shard").agg(F.count("*"), F.sum("out_edges"), F.sum("cut_edges"))
+    total = crossing = 0
+    for shard, size, leaving, cut in sorted(totals.collect()):
+        print(f"Shard {shard}: {size} vertices, {leaving} edges")
+        total, crossing = total + leaving, crossing + cut
+    print(f"{crossing / max(total, 1):.1%} of the edges are cut")
+    return counts

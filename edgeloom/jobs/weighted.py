@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import Graph, fill_missing_vertices
 from edgeloom.jobs.output import store_report, store_table
-from edgeloom.operators import paths, reports
+from edgeloom.operators import backbone, paths, reports
 from edgeloom.operators.propagation import propagate_max
 from edgeloom.plans.storage import materialize
 from edgeloom.sources.tables import smallest_id, valued_graph
@@ -72,6 +72,14 @@ def shortest_paths(
     return store_table(routes, output, "routes")
 
 
+def route_backbone(spark: SparkSession, *, arcs: str, output: str) -> DataFrame:
+    """Store the arcs that no detour beats; they keep the least cost between any two vertices."""
+    verdicts = store_table(backbone.route_backbone(spark.read.parquet(arcs)), output, "verdicts")
+    kept = store_table(verdicts.where("kept").select("src", "dst", "weight"), output, "backbone")
+    print(f"{kept.count()} of {verdicts.count()} pairs are kept in {output}/backbone")
+    return verdicts
+
+
 def _load(
     spark: SparkSession, nodes: str, arcs: str, output: str, source: int | None
 ) -> tuple[Graph, int | None]:

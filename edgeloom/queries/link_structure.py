@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.jobs.launcher import run_job
 from edgeloom.operators import components, degrees, link_analysis, similarity, triangles, walks
+from edgeloom.plans.storage import scratch_path
 from edgeloom.queries.shared_sql import (
     CENTRE,
     LINK_GRAPH,
@@ -12,7 +14,9 @@ from edgeloom.queries.shared_sql import (
     least_labels,
     page_ranks,
 )
-from edgeloom.sources.tables import read_link_graph, read_table
+from edgeloom.sources.tables import read_link_graph, read_table, table_path
+
+SHARDS = 8
 
 _DEGREES = f"""{LINK_GRAPH},
 counted AS (
@@ -183,3 +187,15 @@ WHERE jaccard >= 0.7"""
 def random_walks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two random walks of up to ten links from every article."""
     return walks.random_walks(read_link_graph(spark, sf_dir))
+
+
+def graph_partition_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the ``partition-graph`` job and return each article's shard and its cut links."""
+    return run_job(
+        spark,
+        "partition-graph",
+        vertices=table_path(sf_dir, "articles"),
+        edges=table_path(sf_dir, "links"),
+        output=scratch_path(spark, "partition-graph"),
+        shards=SHARDS,
+    )

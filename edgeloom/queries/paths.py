@@ -203,6 +203,12 @@ def minimum_spanning_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spanning.minimum_spanning_forest(read_table(spark, sf_dir, "arcs"))
 
 
+def route_backbone_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the ``route-backbone`` job and return for each pair whether a detour beats it."""
+    output = scratch_path(spark, "route-backbone")
+    return run_job(spark, "route-backbone", arcs=table_path(sf_dir, "arcs"), output=output)
+
+
 def _graph_and_source(spark: SparkSession, sf_dir: str) -> tuple[Graph, int | None]:
     nodes = read_table(spark, sf_dir, "nodes")
     return _usable_graph(nodes, sf_dir), smallest_id(nodes)

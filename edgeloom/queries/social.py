@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.graph import Graph
-from edgeloom.operators import communities, modularity, motifs, social, suggestions, triangles
+from edgeloom.operators import (
+    colouring,
+    communities,
+    influence,
+    modularity,
+    motifs,
+    social,
+    suggestions,
+    triangles,
+)
 from edgeloom.operators.motifs import Edge, Pattern
 from edgeloom.queries.shared_sql import FRIEND_GRAPH, SOCIAL_GRAPH, page_ranks
 from edgeloom.sources.tables import read_aged_graph, read_social_graph
@@ -147,5 +156,17 @@ def modularity_communities(spark: SparkSession, sf_dir: str) -> DataFrame:
     return circles
 
 
+def friend_colouring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups in which no two persons are friends, so that each can be handled at once."""
+    coloured = colouring.colour_vertices(_friend_graph(spark, sf_dir))
+    return coloured.withColumnRenamed("neighbours", "friends")
+
+
+def influence_seeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten persons who in turn reach the most new ones through their followers and theirs."""
+    follows = read_social_graph(spark, sf_dir).where_edges(f"relationship = '{social.FOLLOW}'")
+    return influence.influence_seeds(follows)
+
+
 def _friend_graph(spark: SparkSession, sf_dir: str) -> Graph:
     return social.friendships(read_social_graph(spark, sf_dir))

@@ -122,3 +122,30 @@ def dominators(edges, source) -> dict:
     for vertex in sorted(reached, key=lambda vertex: -len(cut_off[vertex])):
         gateway |= dict.fromkeys(cut_off[vertex], vertex)
     return {vertex: (gateway[vertex], len(cut_off[vertex])) for vertex in reached}
+
+
+def first_free(colours: dict, vertices) -> int:
+    """The lowest colour that none of ``vertices`` has."""
+    taken = {colours[vertex] for vertex in vertices}
+    return min(set(range(len(taken) + 1)) - taken)
+
+
+def greedy_seeds(ids, follows, count: int = 10) -> list[tuple]:
+    """``(position, id, gained, reached)`` of those who reach the most new ones in two steps."""
+    fans = successors((dst, src) for src, dst in follows)
+    reach = {v: {v}.union(fans[v], *(fans[fan] for fan in list(fans[v]))) for v in sorted(ids)}
+    chosen, reached = [], set()
+    while len(chosen) < count and len(reached) < len(reach):
+        best = max(reach, key=lambda vertex: len(reach[vertex] - reached))
+        gained = len(reach[best] - reached)
+        reached |= reach[best]
+        chosen.append((len(chosen) + 1, best, gained, len(reached)))
+    return chosen
+
+
+def backbone(edges) -> list[tuple]:
+    """``(src, dst, weight, cost, kept)`` by a whole search from every source."""
+    least = {(src, dst): weight for src, dst, weight in sorted(edges, reverse=True) if src != dst}
+    routes = {src: best_routes(edges, src) for src in {src for src, _ in least}}
+    costs = {(src, dst): routes[src][dst][0] for src, dst in least}
+    return sorted((*pair, least[pair], cost, cost == least[pair]) for pair, cost in costs.items())

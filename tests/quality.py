@@ -237,7 +237,25 @@ def article_role_clusters(rows, database):
     assert ((points - means[labels]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
-def link_farm_detection(rows, database):
+def friend_colouring(rows, database):
+    ids, edges = friend_graph(database)
+    colours, around = by_id(rows, "colour"), brute_force.neighbours(edges)
+    assert by_id(rows, "friends") == {person: len(around[person]) for person in ids}
+    assert colours == {person: brute_force.first_free(colours, around[person]) for person in ids}
+
+
+def graph_partition_job(rows, database):
+    ids, edges = link_graph(database, simple=True)
+    shards = by_id(rows, "shard")
+    sizes = Counter(shards.values())
+    assert sizes.keys() <= set(range(8)) and max(sizes.values()) <= math.ceil(11 * len(ids) / 80)
+    cut = [src for src, dst in edges if shards[src] != shards[dst]]
+    assert by_id(rows, "out_edges") == dict.fromkeys(ids, 0) | Counter(src for src, _ in edges)
+    assert by_id(rows, "cut_edges") == dict.fromkeys(ids, 0) | Counter(cut)
+    return Score(1 - len(cut) / len(edges), 0.45)
+
+
+def link_farm_gains(rows, database):
     """Every new page that lives off ten or more otherwise unlinked pages is among the farms."""
     plain_cases = database.sql(
         """WITH e AS (SELECT DISTINCT src, dst FROM new_links WHERE src <> dst),

@@ -1,14 +1,18 @@
 """Cheapest paths and their reports."""
 
+import random
 from collections import Counter
+from itertools import islice, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from edgeloom.operators import dominators, landmarks, paths, reports, spanning
+from edgeloom.operators import backbone, dominators, landmarks, paths, reports, spanning
+from edgeloom.operators import routes as route_choice
 from edgeloom.plans import adjacency
+from edgeloom.plans.sessions import private_session
 from tests import brute_force
 from tests.samples import (
     ROAD_LABELS,
@@ -27,6 +31,12 @@ UNREACHED = (None, None, None)
 VERTEX = st.integers(0, 7)
 
 
+@pytest.fixture(scope="module", params=["10m", "-1"], ids=["small", "large"])
+def either_plan(request, spark):
+    """A session in which the tests' graphs count as small, and one in which none does."""
+    return private_session(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param})
+
+
 def test_costs_and_routes_are_reported_with_labels(spark):
     graph = graph_of(spark, ROADS, ids=range(1, 8))
     labels = table(spark, ROAD_LABELS, "id bigint, label string")
@@ -44,21 +54,23 @@ def test_costs_and_routes_are_reported_with_labels(spark):
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(edges=st.lists(st.tuples(VERTEX, VERTEX, st.integers(0, 2)), min_size=12, max_size=30))
-def test_routes_equal_dijkstra_with_all_ties_broken(spark, edges):
+def test_routes_equal_dijkstra_with_all_ties_broken(either_plan, edges):
     expected = dict.fromkeys(range(8), UNREACHED) | brute_force.best_routes(edges, 0)
-    assert keyed(paths.shortest_paths(graph_of(spark, edges, ids=range(8)), 0)) == expected
+    assert keyed(paths.shortest_paths(graph_of(either_plan, edges, ids=range(8)), 0)) == expected
 
 
-def test_ties_go_to_fewer_hops_then_to_the_numerically_smaller_sequence(spark):
+def test_ties_go_to_fewer_hops_then_to_the_numerically_smaller_sequence(either_plan):
     diamond = [(1, 10, 1), (1, 9, 1), (10, 2, 1), (9, 3, 1), (2, 4, 1), (3, 4, 1)]
     edges = [*diamond, (9, 5, 1), (1, 5, 2), (5, 6, 0), (6, 5, 0), (7, 5, 1)]
-    routes = keyed(paths.shortest_paths(graph_of(spark, edges), 1))
+    routes = keyed(paths.shortest_paths(graph_of(either_plan, edges), 1))
     assert routes[4] == (3, 3, [1, 9, 3, 4])
     assert routes[6] == (2, 2, [1, 5, 6])
     assert routes[7] == UNREACHED
 
 
-def test_the_search_over_all_edges_neither_sorts_offers_nor_carries_paths(spark, monkeypatch):
+def test_the_search_of_a_large_graph_neither_sorts_offers_nor_carries_paths(
+    spark, nothing_is_small, monkeypatch
+):
     plans = record_plans(monkeypatch, adjacency)
     loads = rows(paths.route_load(graph_of(spark, ROADS), 1))
     assert loads == [(1, 2, 4, 1), (1, 3, 2, 4), (3, 5, 3, 3), (4, 6, 11, 1), (5, 4, 4, 2)]
@@ -66,6 +78,37 @@ def test_the_search_over_all_edges_neither_sorts_offers_nor_carries_paths(spark,
     assert searches and not any("SortAggregate" in plan or "path#" in plan for plan in searches)
 
 
+def test_long_chains_between_many_ties(spark, nothing_is_small, monkeypatch):
+    # A grid, in which every inner vertex is a fork, with a chain in place of some of its edges.
+    draw = random.Random(3)
+    names, edges = iter(draw.sample(range(1, 2000), 1999)), []
+    grid = {(x, y): next(names) for x in range(6) for y in range(6)} | {(0, 0): 0}
+    for (x, y), vertex in grid.items():
+        for target, stops in ((grid.get((x + 1, y)), 17 * (x == 2)), (grid.get((x, y + 1)), 0)):
+            chain = [vertex, *islice(names, stops), target or next(names)]
+            edges += [(src, dst, 1) for src, dst in pairwise(chain)]
+    compared, decide = [], route_choice._decide_forks
+
+    def recording(start, legs, count):
+        compared.append(count)
+        return decide(start, legs, count)
+
+    monkeypatch.setattr(route_choice, "_decide_forks", recording)
+    graph, expected = graph_of(spark, edges + edges[::5]), brute_force.best_routes(edges, 0)
+    assert keyed(paths.shortest_paths(graph, 0)) == expected and compared == [2 * 25]
+    used = Counter(pair for *_, path in expected.values() for pair in pairwise(path))
+    assert rows(paths.route_load(graph, 0)) == sorted((*pair, 1, n) for pair, n in used.items())
+
+
+def test_the_backbone_is_exact_with_hubs_bridges_and_long_detours(spark):
+    heavy = 2**31 - 1
+    edges = hub_edges(5, vertices=20) + [(3, 100, heavy), (100, 101, heavy), (3, 101, heavy)]
+    edges += [(src + 100, dst + 100, w) for src, dst, w in random_edges(6, 40, 100, max_weight=9)]
+    edges += [(n, n + 1, 1) for n in range(200, 210)] + [(200, 210, 11), (201, 210, 9)]
+    verdicts = backbone.route_backbone(graph_of(spark, edges).edges, hubs=2)
+    assert rows(verdicts) == brute_force.backbone(edges)
+
+
 def test_a_detour_far_from_the_source_frees_the_vertices_behind_it(spark, monkeypatch):
     monkeypatch.setattr(dominators, "STOPS_PER_MASK", 3)
     edges = [(n, n + 1) for n in range(10)] + [(2, 100), (100, 101), (101, 102), (102, 5)]

@@ -94,6 +94,7 @@ EXACT = {
     social.label_communities: social.LABEL_COMMUNITIES_SQL,
     changes.merge_link_changes: changes.MERGE_OUTCOMES_SQL,
     changes.rank_after_changes: changes.RANK_BEFORE_AND_AFTER_SQL,
+    changes.link_farm_detection: changes.LINK_SCHEMES_SQL,
     changes.link_history_job: changes.LINK_PERIODS_SQL,
     streams.stream_edge_ingest: streams.INGESTED_EDGES_SQL,
     streams.stream_link_state: streams.LIVE_LINKS_SQL,
@@ -114,7 +115,9 @@ CHECKED_BY_BRUTE_FORCE = [
     link_structure.random_walks,
     social.core_numbers,
     social.modularity_communities,
-    changes.link_farm_detection,
+    social.friend_colouring,
+    link_structure.graph_partition_job,
+    changes.link_farm_gains,
     estimates.approx_distinct_linkers,
     estimates.approx_closeness,
     estimates.approx_hop_distribution,

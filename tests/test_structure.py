@@ -6,7 +6,16 @@ from itertools import combinations, permutations
 
 import pytest
 
-from edgeloom.operators import communities, components, sketches, suggestions, triangles
+from edgeloom.operators import (
+    colouring,
+    communities,
+    components,
+    influence,
+    partitioning,
+    sketches,
+    suggestions,
+    triangles,
+)
 from edgeloom.operators.modularity import modularity_communities
 from edgeloom.operators.motifs import Edge, Pattern, find_motifs
 from edgeloom.operators.similarity import similar_vertices
@@ -17,7 +26,7 @@ from edgeloom.plans.storage import shared_folder
 from tests import brute_force
 from tests.samples import graph_of, hub_edges, keyed, random_edges, rows, table
 
-FANS = "id bigint, hubs array<bigint>, degree bigint"
+FANS = "id bigint, hubs array<bigint>, wanted int"
 
 
 def test_a_chain_far_longer_than_the_supersteps_spent_on_it(spark):
@@ -56,28 +65,76 @@ def test_a_dense_core_in_a_sparse_graph_is_counted_in_full(spark):
     assert rows(triangles.triangle_total(graph_of(spark, edges))) == [(wedges, 220, 660 / wedges)]
 
 
-def test_shortlists_around_many_hubs_grow_with_the_persons(spark):
-    def listed(persons: int) -> int:
-        draw = random.Random(persons)
-        fans = [(person, sorted(draw.sample(range(40), 4)), 4) for person in range(persons)]
-        lists = suggestions._lists_by_subset(table(spark, fans, FANS), longest=15)
-        return lists.selectExpr("sum(size(best))").first()[0]
+def best_strangers(edges, persons, k: int) -> list[tuple]:
+    around, expected = brute_force.neighbours(edges), []
+    for person in sorted(persons):
+        strangers = set(persons) - around[person] - {person}
+        shared = sorted((-len(around[person] & around[other]), other) for other in strangers)
+        expected += [(person, n + 1, other, -c) for n, (c, other) in enumerate(shared[:k]) if c]
+    return expected
+
+
+@pytest.mark.parametrize("hubs, persons", [(4, 2000), (9, 500), (12, 500)])
+def test_shortlists_around_many_hubs_grow_with_the_persons(spark, monkeypatch, hubs, persons):
+    joined, sharing = [], suggestions._sharing_subsets
 
-    assert listed(4000) <= min(2.5 * listed(2000), 4000 * 15 * 15)
+    def recording(*arguments):
+        met = sharing(*arguments)
+        joined.append(met.count())
+        return met
+
+    monkeypatch.setattr(suggestions, "_sharing_subsets", recording)
+    monkeypatch.setattr(suggestions, "_meeting_collectors", None)
+    draw = random.Random(persons)
+    circles = [frozenset(draw.sample(range(40), hubs)) for _ in range(2 * persons)]
+    fans = [(person, sorted(circle), 11) for person, circle in enumerate(circles)]
+    for some in (fans[:persons], fans):
+        lists = suggestions._shortlists(table(spark, some, FANS), longest=15)
+    assert joined[1] <= min(2.5 * joined[0], len(fans) * 15 * 15)
+    for own, best in lists.collect()[::10]:
+        person, *others = sorted(range(len(fans)), key=lambda n: -len(circles[n].intersection(own)))
+        assert [other for other in best if other != person][:10] == others[:10]
 
 
 @pytest.mark.parametrize("hub_degree", [3, 20])
 def test_suggestions_are_exact_whoever_counts_as_a_hub(spark, hub_degree, monkeypatch):
-    monkeypatch.setattr(suggestions, "FEW_HUBS", 3)
+    # At this rate, some persons are filed under their subsets and some are not.
+    monkeypatch.setattr(suggestions, "SUBSETS_PER_MEETING", 0.08)
     chance = random.Random(9).random
     edges = [(hub, fan) for hub in (5, 50, 90) for fan in range(100) if chance() < 0.5]
     edges += [edge[:2] for edge in random_edges(10, 100, 70)] + [(5, 50)]
-    around, expected = brute_force.neighbours(edges), []
-    for person in range(100):
-        strangers = set(range(100)) - around[person] - {person}
-        shared = sorted((-len(around[person] & around[other]), other) for other in strangers)
-        expected += [(person, n + 1, other, -c) for n, (c, other) in enumerate(shared[:3]) if c]
-    assert rows(friend_suggestions(graph_of(spark, edges), k=3, hub_degree=hub_degree)) == expected
+    found = friend_suggestions(graph_of(spark, edges), k=3, hub_degree=hub_degree)
+    assert rows(found) == best_strangers(edges, range(100), 3)
+
+
+def test_a_clique_that_needs_several_palettes_around_a_hub(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(colouring, "COLOURS_PER_PALETTE", 3)
+    edges = hub_edges(13, vertices=150) + [(a, b, 1) for a, b in combinations(range(20, 25), 2)]
+    around = brute_force.neighbours(edges)
+    found = colouring.colour_vertices(graph_of(spark, edges, ids=range(151)))
+    colours = keyed(found.select("id", "colour"))
+    assert colours == {v: brute_force.first_free(colours, around[v]) for v in range(151)}
+    assert max(colours.values()) >= 5
+
+
+def test_seeds_are_exact_where_celebrities_follow_many(spark):
+    draw = random.Random(17)
+    follows = [edge[:2] for edge in random_edges(18, 600, 400)]
+    for star in range(3):
+        follows += [(fan, star) for fan in draw.sample(range(600), 150)]
+        follows += [(star, idol) for idol in draw.sample(range(300), 200)]
+    graph = graph_of(spark, follows, ids=range(600))
+    _, shared, own = influence._reach(graph)
+    assert shared.count() + own.count() < 10 * len(follows)
+    expected = brute_force.greedy_seeds(range(600), follows, 4)
+    assert rows(influence.influence_seeds(graph, 4)) == expected
+
+
+def test_overfull_shards_hand_their_loosest_vertices_to_those_with_room(spark):
+    content = [(n, min(n // 6, 2), n) for n in range(13)]
+    state = table(spark, content, "id int, part int, votes int")
+    moved = keyed(partitioning._within_capacity(state, [6, 6, 1, 0], capacity=4))
+    assert moved == {n: part for n, part, _ in content} | {0: 2, 1: 2, 6: 2, 7: 3}
 
 
 def test_similar_sets_include_copies_and_pairs_exactly_at_the_threshold(spark):

@@ -103,6 +103,17 @@ def minimum_spanning_forest(database):
     return brute_force.spanning_forest(_weighted_graph(database)[1])
 
 
+def route_backbone_job(database):
+    return brute_force.backbone(_weighted_graph(database)[1])
+
+
+def influence_seeds(database):
+    ids = {person for person, *_ in _table(database, "people")} - {None}
+    rows = _table(database, "relationships")
+    follows = [(src, dst) for src, dst, kind in rows if kind == "follow" and {src, dst} <= ids]
+    return brute_force.greedy_seeds(ids, follows)
+
+
 def click_depth(database):
     ids, edges = _link_graph(database)
     depth, via = _costs([(*edge, 1) for edge in edges], _centre(ids, edges)), {}
