@@ -18,6 +18,8 @@ from edgeloom.plans.unions import concatenate
 
 # With no more open pairs than this for each member, comparing them is cheaper than more pivots.
 PAIRS_PER_MEMBER = 16
+# So few links are contracted without any shuffle, whose fixed cost would exceed the work.
+FEW_LINKS = 20_000
 
 
 @tidy
@@ -27,16 +29,18 @@ def connected_groups(links: DataFrame, depth: int = 0) -> DataFrame:
     Every id takes the first id within two links of it, in a random order, and the ids that took
     the same one are contracted. A star needs one such step, and a chain logarithmically many.
     """
+    few = links.count() <= FEW_LINKS
+    links = links.coalesce(1) if few else links
     ends = links.selectExpr("stack(2, a, b, b, a) AS (id, other)")
     first = F.min_by("label", F.xxhash64(F.lit(depth), "label")).alias("label")
     near = ends.selectExpr("id", "explode(array(id, other)) AS label").groupBy("id").agg(first)
-    labels = materialize(
-        lookup(ends, near.toDF("other", "label"), "other").groupBy("id").agg(first)
-    ).frame
+    near = near.toDF("other", "label")
+    seen = ends.join(near, "other") if few else lookup(ends, near, "other")
+    labels = materialize(seen.groupBy("id").agg(first)).frame
     borders = materialize(_pairs(attach(links, labels, "a", "b"), "a_label", "b_label"))
     if not borders.rows:
         return labels
-    return materialize(_relabel(labels, connected_groups(borders.frame, depth + 1))).frame
+    return materialize(relabel(labels, connected_groups(borders.frame, depth + 1))).frame
 
 
 @tidy
@@ -77,30 +81,34 @@ def link_buckets(
         if verdicts and verdicts.metrics["links"]:
             links = verdicts.frame.where("linked").selectExpr("one AS a", "another AS b")
             merged = connected_groups(links)
-            # A group's label is a member that carries its own id, so it is among the merged.
-            others = _relabel(labels.join(merged, "id", "left_anti"), merged)
-            labels, unpivoted = concatenate([merged, others]), _relabel(unpivoted, merged)
+            labels, unpivoted = merge_labels(labels, merged), relabel(unpivoted, merged)
         if finishing:
             return labels
-        mixed = _mixed_buckets(unpivoted)
+        mixed = mixed_buckets(unpivoted)
         if not mixed.rows:
             return labels
         before, open_pairs, waiting = open_pairs, mixed.metrics["pairs"], mixed.frame
         finishing = open_pairs <= PAIRS_PER_MEMBER * mixed.rows or 4 * open_pairs > 3 * before
 
 
+def relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """Replace each ``label`` that is an id in ``merged`` by that id's label."""
+    joined = lookup(rows, merged.toDF("label", "merged"), "label", "left")
+    return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+
+
+def merge_labels(labels: DataFrame, merged: DataFrame) -> DataFrame:
+    """``labels(id, label)`` after their groups were ``merged`` among themselves and with others."""
+    # A group's label is a member that carries its own id, so it is among the merged.
+    return concatenate([merged, relabel(labels.join(merged, "id", "left_anti"), merged)])
+
+
 def _pairs(rows: DataFrame, one: str, another: str) -> DataFrame:
     """The distinct unordered pairs ``a < b`` of two columns."""
     ordered = rows.select(F.least(one, another).alias("a"), F.greatest(one, another).alias("b"))
     return ordered.where("a < b").distinct()
 
 
-def _relabel(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """Replace each ``label`` that is an id in ``merged`` by that id's label."""
-    joined = lookup(rows, merged.toDF("label", "merged"), "label", "left")
-    return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
-
-
 def _compare(
     met: DataFrame, compared: list[DataFrame], contents: DataFrame, similar: Column
 ) -> Saved | None:
@@ -120,7 +128,7 @@ def _compare(
     return materialize(verdicts.select(*pairs.columns, "linked"), links=F.count_if("linked"))
 
 
-def _mixed_buckets(members: DataFrame) -> Saved:
+def mixed_buckets(members: DataFrame) -> Saved:
     """The members of buckets with several groups; those not in the largest are ``outside``."""
     saved = materialize(members)
     mixed = (

@@ -1,30 +1,35 @@
 """Removing lines that repeat across a corpus, exactly or nearly, with built-in Spark functions.
 
-An edit spoils only the few word n-grams that it touches. So with all n-grams in one order, two
-similar lines share one among their first few (Xiao, Wang and Lin, 2008). The order is rarest first,
-which keeps unrelated lines apart. Lines meet in the buckets of those n-grams, their edit similarity
-is verified, and each connected group keeps its first occurrence.
+Normalised lines get a SimHash (Charikar, 2002), which is cut into blocks: by the pigeonhole
+principle, two that differ in fewer bits than there are blocks agree in one (Manku et al., 2007).
+Lines that meet in a block are verified by edit similarity and contracted to groups.
+
+Fingerprints alone would miss some similar lines, so the exact filters of :mod:`line_grams` stand on
+both sides. Beforehand they set aside the lines that can match nothing, and afterwards they find the
+links that are still missing between groups. Each group then keeps its first occurrence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.llm.groups import link_buckets
+from edgeloom.llm.edit_similarity import are_similar, let, sizes_fit
+from edgeloom.llm.groups import connected_groups, merge_labels, mixed_buckets, relabel
+from edgeloom.llm.line_grams import rarest_pairs, rarest_words, saved_by_small_tasks, screened
 from edgeloom.llm.tasks import working_name
-from edgeloom.plans.joins import lookup
-from edgeloom.plans.sessions import with_settings
-from edgeloom.plans.storage import materialize, tidy
+from edgeloom.plans.joins import attach, lookup, tiled_join
+from edgeloom.plans.storage import Saved, materialize, tidy
 from edgeloom.plans.unions import concatenate
 
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 BLOCK_BITS = 16
-GRAM_WORDS = 3
-# The n-grams are counted in so many parts, so that only one part's shuffle is on disk at a time.
-COUNTING_PARTS = 4
+FINGERPRINT_BITS = 160
+# The bucket of a word pair that occurs more often than this is crowded, and is not paired up.
+CROWDED = 16
 
 # One sum counts eight bits of the word hashes at once, each in a byte of its own, for as many
 # words as a signed byte can count. Those counts are then added up in the halves of wider sums.
@@ -33,11 +38,7 @@ _EVERY_BYTE = 0x0101010101010101
 _BOTH_HALVES = 2**32 + 1
 _SUMS_PER_BLOCK = BLOCK_BITS // 2
 _DIGEST = ["digest", "checksum"]
-# Most words become a key of their own when n-grams are counted, and larger tasks would spill.
-_SMALL_TASKS = {
-    "spark.sql.files.maxPartitionBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-}
+_MEMBER = "struct(id, label, size)"
 
 
 @tidy
@@ -46,43 +47,33 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     A line ends at a line feed. Its words are its runs of letters, marks and digits, in lower case.
     Two lines are linked if editing whole words turns one into the other while leaving
-    ``similarity`` of the longer one. Every such link counts, whatever the lengths of the lines.
+    ``similarity`` of the longer one. Every such link counts, however long the lines or texts.
 
     Of each connected group the line with the least ``(doc_id, line number)`` stays; a null id
     comes last. Lines without words always stay, a null text stays null, and a text that loses all
     its lines is empty. Rows equal in id and text are one document and all get its result. Other
-    columns pass through, but for one named ``removed_lines``, which is replaced.
+    columns pass through, but for one named ``removed_lines``, which is replaced. An empty table
+    stays empty.
     """
     if not 0 < similarity <= 1:
         raise ValueError("need 0 < similarity <= 1")
-    lines = _lines(docs)
-    hashed = F.transform(F.array_remove(_words("line"), ""), lambda word: F.xxhash64(word))
-    distinct = _saved_by_small_tasks(
-        lines.groupBy(*_DIGEST)
-        .agg(F.expr("first(line) line"), F.expr("count(1) copies"))
-        .select(*_DIGEST, "copies", hashed.alias("words"))
-        .withColumns({"size": F.size("words"), "id": F.monotonically_increasing_id()})
-    ).where("size > 0")
-    labels = _similar_lines(distinct, 1 - Fraction(str(similarity)))
-
-    repeated = (
-        distinct.join(labels, "id", "left")
-        .where("copies > 1 OR label IS NOT NULL")
-        .select(*_DIGEST, F.coalesce("label", "id").alias("label"))
-    )
-    places = materialize(
-        lookup(lines.drop("line"), repeated, _DIGEST).selectExpr(
-            "label", "struct(document, number) AS place"
+    edited_share, lines = 1 - Fraction(str(similarity)), _lines(docs)
+    found = materialize(
+        lookup(lines, _suspects(lines, edited_share), _DIGEST).selectExpr(
+            "id", "copies", "struct(document, number) AS place", "if(may_match, line, NULL) line"
         )
     ).frame
+    labels = _similar_lines(found.drop("place").dropna().distinct(), edited_share)
+
+    places = materialize(relabel(found.selectExpr("id AS label", "place"), labels)).frame
     firsts = places.groupBy("label").agg(F.min("place").alias("first"))
     document, numbers = working_name("document"), working_name("numbers")
-    removals = (
+    removals = materialize(
         lookup(places, firsts, "label")
         .where("place <> first")
         .groupBy(F.col("place.document").alias(document))
         .agg(F.sort_array(F.collect_set("place.number")).alias(numbers))
-    )
+    ).frame
     return (
         lookup(docs.withColumn(document, _document()), removals, document, "left")
         .withColumn("text", _without(F.col("text"), F.col(numbers)))
@@ -125,82 +116,122 @@ def fingerprints(lines: DataFrame, blocks: int) -> DataFrame:
 
 
 @tidy
-def _similar_lines(distinct: DataFrame, edited_share: Fraction) -> DataFrame:
-    """``(id, label)`` for the distinct lines that are linked to another."""
-    members = _shared_buckets(distinct, edited_share)
-    wanted = distinct.join(members.select("id").distinct(), "id", "left_semi")
-    spelled = materialize(wanted.select("id", _one_letter_per_word("words").alias("words"))).frame
-    edits = _share_of("greatest(length(a_words), length(b_words))", edited_share)
-    close = f"a_words = b_words OR levenshtein(a_words, b_words, {edits}) >= 0"
-    sizes_fit = f"abs(x.size - y.size) <= {_share_of('greatest(x.size, y.size)', edited_share)}"
-    return link_buckets(members, spelled, F.expr(close), F.expr(sizes_fit))
+def _suspects(lines: DataFrame, edited_share: Fraction) -> DataFrame:
+    """The digest, an ``id`` and the ``copies`` of each line that repeats or ``may_match``."""
+    # Words that share one of these short hashes only make a line look less unusual than it is.
+    distinct = saved_by_small_tasks(
+        lines.groupBy(*_DIGEST)
+        .agg(F.expr("first(line) line"), F.expr("count(1) copies"))
+        .select(*_DIGEST, "copies", _hashed_words("line", F.hash).alias("words"))
+        .withColumns({"size": F.size("words"), "id": F.monotonically_increasing_id()})
+    ).where("size > 0")
+    suspects = screened(distinct, edited_share).where("copies > 1 OR may_match")
+    return materialize(suspects.drop("words", "size")).frame
 
 
 @tidy
-def _shared_buckets(distinct: DataFrame, edited_share: Fraction) -> DataFrame:
-    """Saved ``(bucket, id, rank, size)``, in which any two similar lines share a bucket."""
+def _similar_lines(texts: DataFrame, edited_share: Fraction) -> DataFrame:
+    """``(id, label)`` for those of ``texts(id, copies, line)`` that are linked to another."""
     # The most copied line of a bucket is likely to be the one that the others were made from.
-    lines = distinct.selectExpr("id", "-copies AS rank", "size", "words")
-    # A line too short to gain a word is similar only to lines with the very same words.
-    editable = F.expr(f"{_share_of('size + 1', edited_share)} > 0")
-    whole = lines.where(~editable).selectExpr("xxhash64(words) AS bucket", "id", "rank", "size")
-    rarest = _rarest_grams(lines.where(editable), edited_share)
-    entries = materialize(concatenate([whole, rarest])).frame
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    return materialize(lookup(entries, shared, "bucket", "left_semi")).frame
-
-
-def _rarest_grams(lines: DataFrame, edited_share: Fraction) -> DataFrame:
-    """``(bucket, id, rank, size)``: one more of each line's rarest n-grams than edits can spoil.
-
-    An edit spoils at most ``width`` of them. A longer partner allows further edits, but each word
-    that it adds spoils one fewer, which makes up for those while ``width * edited_share <= 1``.
-    N-grams that occur once come first and need no bucket, and most lines have enough of those.
+    saved = materialize(
+        texts.withColumn("words", _hashed_words("line", F.xxhash64)).selectExpr(
+            "id", "id AS label", "-copies AS rank", "size(words) AS size", "words", "line"
+        )
+    )
+    lines = saved.frame.drop("line")
+    labels = _verified(_neighbours(_pigeonholes(saved)), lines, edited_share)
+    members = materialize(
+        rarest_pairs(relabel(lines, labels), edited_share),
+        crowded=F.count_if(F.col("count") > CROWDED),
+    )
+    if not members.rows:
+        return labels
+    rare, crowded = (members.frame.where(f"count {side} {CROWDED}") for side in ("<=", ">"))
+    pairs = concatenate([_bucket_mates(rare), _neighbours(crowded)])
+    merged = _verified(pairs, lines, edited_share)
+    labels = merge_labels(labels, merged)
+    if not members.metrics["crowded"]:
+        return labels
+    return merge_labels(labels, _within_crowds(relabel(crowded, merged), lines, edited_share))
+
+
+@tidy
+def _within_crowds(crowded: DataFrame, lines: DataFrame, edited_share: Fraction) -> DataFrame:
+    """The last links: those between groups that meet only in ``crowded`` buckets.
+
+    These are typically lines that share a passage or a template. Overlapping buckets form a crowd,
+    within which words are counted anew, so that what its lines share comes last in the order.
+    Only the lines outside a bucket's largest group then meet its other lines.
     """
-    width = max(n for n in range(1, GRAM_WORDS + 1) if n * edited_share <= 1)
-    tallies = _tally(_grams(lines, width))
-    unique = tallies.where("id IS NOT NULL").groupBy("id").agg(F.sum("count").alias("once"))
-    needed = f"int({_share_of('size', width * edited_share)} + 1 - coalesce(once, 0)) AS needed"
-    unsettled = materialize(
-        lines.join(unique, "id", "left").selectExpr("id", needed).where("needed > 0")
-    ).frame
-    recurring = tallies.where("gram IS NOT NULL").select("gram", "count")
-    return (
-        lookup(_grams(lines.join(unsettled, "id"), width), recurring, "gram")
-        .groupBy("id", "rank", "size", "needed")
-        .agg(F.expr("sort_array(collect_set(struct(count, gram))) AS grams"))
-        .selectExpr("explode(slice(grams.gram, 1, needed)) AS bucket", "id", "rank", "size")
+    members = materialize(crowded).frame
+    meetings = _open_pairs(_neighbours(members), edited_share).select("one", "another").distinct()
+    crowds = connected_groups(materialize(meetings.toDF("a", "b")).frame).toDF("label", "crowd")
+    waiting = lookup(members.select("id", "label").distinct(), crowds, "label")
+    words = mixed_buckets(rarest_words(lines.drop("label").join(waiting, "id"), edited_share)).frame
+    outsiders, everyone = (
+        side.selectExpr("bucket", f"{_MEMBER} AS {name}", f"home AS {name}_home")
+        for name, side in (("x", words.where("outside")), ("y", words))
     )
+    met = tiled_join(outsiders, everyone, "bucket").where("x_home OR y_home")
+    return _verified(met, lines, edited_share)
 
 
-def _grams(lines: DataFrame, width: int) -> DataFrame:
-    """A row with the hash ``gram`` for each run of ``width`` words, also across a line's ends."""
-    shifted = (F.concat(F.array_repeat(F.lit(0), shift), "words") for shift in range(width))
-    runs = lines.withColumn("gram", F.explode_outer(F.arrays_zip(*shifted))).drop("words")
-    return runs.withColumn("gram", F.xxhash64("gram"))
+def _pigeonholes(lines: Saved) -> DataFrame:
+    """Saved ``(id, label, rank, size, bucket)``: each line under each block of its fingerprint.
+
+    The blocks widen with the number of lines, so that unrelated ones seldom share a bucket.
+    """
+    bits = max(BLOCK_BITS, lines.rows.bit_length() + 1)
+    digits = f"array_join(transform(blocks, block -> lpad(bin(block), {BLOCK_BITS}, '0')), '')"
+    starts = f"explode(sequence(1, {FINGERPRINT_BITS - bits + 1}, {bits})) AS start"
+    return materialize(
+        fingerprints(lines.frame.drop("words").repartition("id"), FINGERPRINT_BITS // BLOCK_BITS)
+        .withColumn("digits", F.expr(digits))
+        .selectExpr("*", starts)
+        .withColumn("bucket", F.expr(f"xxhash64(start, substr(digits, start, {bits}))"))
+        .select("id", "label", "rank", "size", "bucket")
+    ).frame
+
 
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Pairs ``(x, y)`` that connect each bucket, at most one for each member.
 
-def _tally(grams: DataFrame) -> DataFrame:
-    """The ``count`` of each ``gram`` that recurs, and by line ``id`` that of those that do not."""
-    parts = (
-        grams.where(f"pmod(gram, {COUNTING_PARTS}) = {part}")
-        .groupBy("gram")
-        .agg(F.expr("count(1) AS count"), F.expr("min(id) AS id"))
-        .selectExpr("if(count = 1, id, NULL) AS id", "if(count > 1, gram, NULL) AS gram", "count")
-        .groupBy("id", "gram")
-        .agg(F.sum("count").alias("count"))
-        for part in range(COUNTING_PARTS)
+    A line is paired with the first of its size, and that one with the first of the next smaller.
+    So copies that were cut off at different lengths connect too, though no one resembles all.
+    """
+    firsts = members.groupBy("bucket", "size").agg(
+        F.expr("min_by(id, rank) AS id"), F.expr("min_by(label, rank) AS label")
     )
-    return concatenate([_saved_by_small_tasks(part) for part in parts])
+    firsts = firsts.selectExpr("bucket", "size", f"{_MEMBER} AS y")
+    keys = ["bucket", "size"]
+    level = lookup(members.selectExpr(*keys, f"{_MEMBER} AS x"), firsts, keys)
+    chained = firsts.withColumn("x", F.lag("y").over(Window.partitionBy("bucket").orderBy("size")))
+    return concatenate(pairs.select("x", "y") for pairs in (level, chained))
 
 
-def _saved_by_small_tasks(frame: DataFrame) -> DataFrame:
-    return materialize(with_settings(frame, _SMALL_TASKS), frame.sparkSession).frame
+def _bucket_mates(members: DataFrame) -> DataFrame:
+    """The pairs ``(x, y)`` within buckets that are known to be small."""
+    x, y = (members.selectExpr("bucket", f"{_MEMBER} AS {name}") for name in "xy")
+    return x.join(y, "bucket").where("x.id < y.id").select("x", "y")
 
 
-def _share_of(count: str, share: Fraction) -> str:
-    """SQL for this ``share`` of ``count``, rounded down exactly."""
-    return f"int(decimal(bigint({count})) * {share.numerator} DIV {share.denominator})"
+def _open_pairs(pairs: DataFrame, edited_share: Fraction) -> DataFrame:
+    """The ids ``a < b`` and the labels of the ``pairs`` that fit in length and span two groups."""
+    return (
+        pairs.where(F.expr("x.label <> y.label") & sizes_fit("x.size", "y.size", edited_share))
+        .selectExpr("least(x, y) AS x", "greatest(x, y) AS y")
+        .selectExpr("x.id AS a", "y.id AS b", "x.label AS one", "y.label AS another")
+    )
+
+
+@tidy
+def _verified(pairs: DataFrame, lines: DataFrame, edited_share: Fraction) -> DataFrame:
+    """``(id, label)``: the new label of each label that a similar pair joins to another."""
+    both = attach(_open_pairs(pairs, edited_share).distinct(), lines, "a", "b")
+    linked = are_similar("a_words", "b_words", edited_share).alias("linked")
+    saved = materialize(both.select("one", "another", linked), links=F.count_if("linked"))
+    links = saved.frame.where("linked").selectExpr("one AS a", "another AS b")
+    return connected_groups(links) if saved.metrics["links"] else links.toDF("id", "label").limit(0)
 
 
 def _document() -> Column:
@@ -226,14 +257,8 @@ def _words(line: str) -> Column:
     return F.split(F.lower(line), f"[^{WORD_CHARACTERS}]+")
 
 
-def _one_letter_per_word(hashes: str) -> Column:
-    """Each word's hash as one of a million characters, so that ``levenshtein`` edits words."""
-
-    def code_point(word: Column) -> Column:
-        return F.lpad(F.hex(0x10000 + F.pmod(word, F.lit(0x100000))), 8, "0")
-
-    letters = F.transform(hashes, code_point)
-    return F.decode(F.unhex(F.array_join(letters, "")), "UTF-32")
+def _hashed_words(line: str, hash_of: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array_remove(_words(line), ""), lambda word: hash_of(word))
 
 
 def _without(text: Column, numbers: Column) -> Column:
@@ -243,7 +268,4 @@ def _without(text: Column, numbers: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    # As the one element of an array, the text is split once rather than once for each line.
-    return F.when(numbers.isNull(), text).otherwise(
-        F.transform(F.array(F.split(text, "\n")), kept)[0]
-    )
+    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), kept))

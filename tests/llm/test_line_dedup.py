@@ -1,12 +1,15 @@
 """Line deduplication against a plain SimHash and a comparison of all pairs of lines."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 import regex
 import xxhash
 
+from edgeloom.llm import line_dedup, queries
+from edgeloom.llm.edit_similarity import are_similar
 from edgeloom.llm.line_dedup import dedup_lines, fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.samples import keyed, table
@@ -40,6 +43,23 @@ def edit_distance(one: list[str], other: list[str]) -> int:
     return row[-1]
 
 
+def first_of_groups(lines: list[list[str]]) -> set[int]:
+    """The numbers of the lines that stay at a similarity of 0.8."""
+    sets = list(map(set, lines))
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(lines), 2)
+        if 5 * len(sets[a] ^ sets[b]) <= 2 * (longer := max(len(one), len(other)))
+        and (one == other or 5 * edit_distance(one, other) <= longer)
+    ]
+    return set(smallest_linked(range(len(lines)), links).values())
+
+
+def staying(spark, lines: list[list[str]]) -> set[int]:
+    found = dedup_lines(documents(spark, list(enumerate(map(" ".join, lines)))))
+    return {row.doc_id for row in found.where("text <> ''").select("doc_id").collect()}
+
+
 def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
     draw = random.Random(8)
     lines = [", ".join(prose(draw, size)).title() for size in (1, 2, 9, 70_000)] + ["a a a b", "--"]
@@ -142,5 +162,62 @@ def test_edit_distance_alone_decides_among_lines_of_few_different_words(spark, s
     assert {row.doc_id for row in found.collect() if row.text} == set(firsts.values())
 
 
+def test_the_bounds_on_the_edit_distance_never_change_its_verdict(spark):
+    draw = random.Random(13)
+    pairs = [[draw.choices(range(4), k=draw.randint(1, 9)) for _ in "ab"] for _ in range(3000)]
+    frame = table(spark, pairs, "a array<bigint>, b array<bigint>")
+    for a, b, similar in frame.select("*", are_similar("a", "b", Fraction(2, 5))).collect():
+        assert similar == (5 * edit_distance(a, b) <= 2 * max(len(a), len(b)))
+
+
+def test_words_whose_hashes_agree_in_twenty_bits_are_different_words(spark):
+    lines = ["a b c d e f g w1118 p q", "a b c d e f g w217 x y", "a b c d e f g"]
+    lines += ["e f g w1118 p q", "e f g w217 x y"]
+    assert staying(spark, [line.split() for line in lines]) == set(range(5))
+
+
+def test_lines_of_forty_thousand_words(spark):
+    draw = random.Random(14)
+    words = prose(draw, 40_000)
+    lines = [words, edited(draw, words, 500), words[:9000] + words[9100:], prose(draw, 40_000)]
+    assert staying(spark, lines) == {0, 3}
+
+
+def test_lines_around_one_passage_and_cut_copies_of_it(spark):
+    draw = random.Random(15)
+    passage, common = prose(draw, 24), prose(draw, 12)
+    lines = [edited(draw, passage[: draw.randint(3, 24)], draw.randrange(3)) for _ in range(60)]
+    for _ in range(160):
+        own = draw.choices(common + prose(draw, 12), k=draw.randint(6, 10))
+        cut = draw.choice([0, 2, len(own)])
+        lines.append(own[:cut] + passage + own[cut:])
+    expected = first_of_groups(lines)
+    assert 10 < len(expected) < len(lines) - 50 and staying(spark, lines) == expected
+
+
+def test_lines_of_one_template_meet_in_linear_work(spark, monkeypatch):
+    met, open_pairs = [], line_dedup._open_pairs
+
+    def counting(pairs, edited_share):
+        met[-1] += pairs.count()
+        return open_pairs(pairs, edited_share)
+
+    monkeypatch.setattr(line_dedup, "_open_pairs", counting)
+    for count in (500, 1000):
+        met.append(0)
+        lines = [[*"abcdefg", f"x{n}", f"y{n}", f"z{n}"] for n in range(count)]
+        assert len(staying(spark, lines)) == count
+    assert met[0] < 20 * 500 and met[1] < 2.2 * met[0]
+
+
+def test_the_ready_made_query_keeps_the_first_line_of_every_group(spark, tables):
+    texts = keyed(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
+    written = [(doc, *line) for doc in sorted(texts) for line in enumerate(texts[doc].split("\n"))]
+    places = {(doc, number): words for doc, number, line in written if (words := words_of(line))}
+    firsts = first_of_groups(list(places.values()))
+    removed = queries.line_dedup(spark, tables).selectExpr("doc_id", "explode(removed_lines)")
+    assert set(removed.collect()) == {place for n, place in enumerate(places) if n not in firsts}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
