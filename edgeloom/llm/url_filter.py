@@ -1,8 +1,9 @@
 """Allowing and blocking URLs by rules and by a list of domains, with built-in Spark functions.
 
 The list becomes a Bloom filter cascade (Larisch et al., 2017) over all the domains that the corpus
-has. The cascade is exact for these and takes a few bits per listed one, so every page is judged by
-an expression and the pages are never shuffled or joined.
+has. The cascade is exact for these, so every page is judged by an expression and the pages are
+never shuffled or joined. It takes about ``5 + 1.44 * log2(unlisted / listed)`` bits for each listed
+domain, and so hardly grows with the corpus.
 """
 
 from __future__ import annotations
@@ -38,10 +39,10 @@ class Rule(NamedTuple):
 @dataclass(frozen=True)
 class BloomCascade:
     """Bloom filters as 64-bit words. Level 0 holds the listed keys, and each further level the
-    keys of the other kind that all levels before it let through."""
+    keys of the other kind that all levels before it let through. Each has its own ``hashes``."""
 
-    levels: tuple[tuple[int, ...], ...]
-    hashes: int
+    levels: tuple[tuple[int, ...], ...] = ()
+    hashes: tuple[int, ...] = ()
 
     def contains(self, key: Column) -> Column:
         """Whether ``key`` is listed. This is exact for the keys that the cascade was built over."""
@@ -56,7 +57,7 @@ class BloomCascade:
         # Spark folds this into one array constant, where a list would be one expression per word.
         table = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
         return F.forall(
-            _bits_of(key, level, len(words), self.hashes),
+            _bits_of(key, level, len(words), self.hashes[level]),
             lambda bit: F.getbit(table[F.shiftright(bit, 6)], (bit % 64).cast("int")) == 1,
         )
 
@@ -69,12 +70,14 @@ def build_cascade(
 ) -> BloomCascade | None:
     """The cascade that tells which keys of ``universe`` are ``listed``; both have a column ``key``.
 
+    A level has at least ``bits_per_key``, and more where its keys are few among the undecided ones,
+    so that the next level has at most about a quarter as many.
+
     Null and repeated keys do no harm. Returns ``None`` if it would exceed ``largest_bytes``, which
     bounds all that is collected and later sent to the tasks.
     """
     if bits_per_key < 1:
         raise ValueError("a key needs at least one bit")
-    hashes = max(1, round(bits_per_key * math.log(2)))
     seen = universe.selectExpr("key", "false AS listed")
     keys = (
         concatenate([seen, listed.selectExpr("key", "true")])
@@ -82,19 +85,21 @@ def build_cascade(
         .agg(F.expr("bool_or(listed) AS listed"), F.expr("bool_or(NOT listed) AS occurs"))
         .where("occurs AND key IS NOT NULL")
     )
-    cascade = BloomCascade((), hashes)
+    cascade = BloomCascade()
     with released_afterwards():
         while True:
             level = len(cascade.levels)
             belongs = F.col("listed") == (level % 2 == 0)
             undecided = materialize(keys, entries=F.count_if(belongs))
-            if not undecided.metrics["entries"]:
+            if not (entries := undecided.metrics["entries"]):
                 return cascade
-            size = math.ceil(undecided.metrics["entries"] * bits_per_key / 64)
+            rarity = 4 * max(undecided.rows - entries, 1) / entries
+            bits = max(bits_per_key, math.log2(rarity) / math.log(2))
+            size, hashes = math.ceil(entries * bits / 64), max(1, round(bits * math.log(2)))
             if 8 * (size + sum(map(len, cascade.levels))) > largest_bytes:
                 return None
             words = _fill(undecided.frame.where(belongs), level, size, hashes)
-            cascade = BloomCascade((*cascade.levels, words), hashes)
+            cascade = BloomCascade((*cascade.levels, words), (*cascade.hashes, hashes))
             keys = undecided.frame.where(cascade.passes(level, F.col("key")))
 
 
@@ -114,7 +119,8 @@ def judge_urls(
     one. If so many listed domains occur that their cascade would exceed ``largest_bytes``, the
     hosts are looked up by a join instead, with the same result.
 
-    Every row is judged on its own, repeated or not. Columns with the four names are replaced.
+    Every row is judged on its own, repeated or not, and a URL may have any length. Columns with the
+    four names are replaced and others pass through. An empty table stays empty.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a verdict is {ALLOW!r} or {BLOCK!r}")

@@ -1,5 +1,7 @@
 """The cascade is exact over its universe, and rules come before the list. All hosts are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,35 @@ def test_rules_decide_first_and_then_the_list(spark, largest_bytes):
     assert ("Join" in plan_of(shown)) == (largest_bytes == 0)
 
 
+def test_ten_times_the_universe_takes_less_than_twice_the_cascade(spark):
+    def size(keys: int) -> int:
+        listed, universe = (spark.range(n).selectExpr("string(id) AS key") for n in (1000, keys))
+        return 8 * sum(map(len, build_cascade(listed, universe).levels))
+
+    assert size(1_000_000) < min(2 * size(100_000), 3000)
+
+
+def test_random_urls_are_judged_as_by_plain_string_comparisons(spark):
+    draw, listed = random.Random(19), ["bad.net", "bad.org", "x.example.com"]
+    labels, endings = ["x", "bad", "Example", "anexample", ""], ["org", "com", "NET", "org.uk"]
+    paths = ["", "/", "/es/", "/es", "/en/1", "/en/12", "/fr/a", "/de/", "/DE/", "/x/de/"]
+    expected = []
+    for number in range(2000):
+        host = ".".join([*draw.choices(labels, k=draw.randrange(3)), draw.choice(endings)])
+        path = draw.choice(paths)
+        url = f"http://{host}{path}{draw.choice(['', '?/de/', '#://bad.net/'])}"
+        names = host.lower().split(".")
+        domains = {".".join(names[start:]) for start in range(len(names))}
+        fits = {r.host + r.path: r.verdict for r in URL_RULES if r.host in domains}
+        fits = {name: fits[name] for name in fits if path.startswith(name[name.index("/") :])}
+        rule = max(fits, key=len, default=None)
+        verdict = fits.get(rule, "allow" if domains.isdisjoint(listed) else "block")
+        expected.append((number, url, host.lower(), path, rule, verdict))
+    pages = table(spark, [row[:2] for row in expected], "number int, url string")
+    judged = judge_urls(pages, table(spark, zip(listed), "domain string"), URL_RULES)
+    assert rows(judged) == expected
+
+
 def test_no_pages_or_no_list(spark):
     pages = table(spark, [("http://a.b/",)], "url string")
     domains = table(spark, [("b",)], "domain string")
