@@ -33,16 +33,24 @@ class Router:
         """The number of partitions."""
         return len(self.biases)
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all partitions from the most to the least probable."""
-        return np.argsort(-self._logits(vectors), axis=1, kind="stable")
-
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The most probable partition of each vector."""
-        return np.argmax(self._logits(vectors), axis=1)
-
-    def _logits(self, vectors: np.ndarray) -> np.ndarray:
-        return directions(vectors) @ self.weights + self.biases
+        return np.argmax(self.appeals(vectors), axis=1)
+
+    def appeals(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the log-odds of every partition against the most probable one."""
+        logits = directions(vectors) @ self.weights + self.biases
+        return logits - logits.max(axis=1, keepdims=True)
+
+    def to_bytes(self) -> bytes:
+        """The weights and then the biases, in single precision."""
+        return np.vstack([self.weights, self.biases]).astype(np.float32).tobytes()
+
+    @classmethod
+    def from_bytes(cls, data: bytes, dimensions: int) -> Router:
+        """The router of :meth:`to_bytes` for vectors of so many ``dimensions``."""
+        values = np.frombuffer(data, np.float32).reshape(dimensions + 1, -1)
+        return cls(values[:-1], values[-1])
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:

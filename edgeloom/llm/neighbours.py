@@ -3,21 +3,25 @@
 Every row lies in the partition that the router finds most probable for it. A query visits several
 of its most probable ones, where it is compared exactly. How many is measured, not guessed: some
 queries are searched by brute force, and the fewest visits that find enough of their neighbours win.
+
+A table that needs more partitions than one sample can train gets a second level: each partition is
+cut into cells by a router of its own, which is fitted, stored and applied on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.llm.learned_partitions import Router, fit_router
-from edgeloom.llm.tasks import as_binary, bounds_of, make_importable, ranges
+from edgeloom.llm.tasks import as_binary, as_bytes, bounds_of, make_importable, ranges
 from edgeloom.plans.ordering import top_per_group
 from edgeloom.plans.sizing import WIDEST_STEP, parallelism
 from edgeloom.plans.storage import materialize, tidy
@@ -30,16 +34,59 @@ SMALLEST_TILE, LARGEST_TILE = 256, 8192
 SCORES_AT_ONCE = 2**21
 SCORES_PER_TASK = 2**27
 
+_PLACED = "id long, vector array<double>, cell int"
 _NEIGHBOURS = "query_id long, vec_id long, score double, cell int"
 
 
+@dataclass(frozen=True)
+class SecondLevel:
+    """The saved ``routers(cell, router)``; partition p has the cells from ``bounds[p]`` on."""
+
+    routers: DataFrame
+    bounds: np.ndarray
+
+    def apply(
+        self, rows: DataFrame, route: Callable[[pa.Table, np.ndarray, int], dict], schema: str
+    ) -> DataFrame:
+        """``route(tile, appeals, first cell)`` for each tile of the saved ``rows``."""
+        bounds, tiles = self.bounds, _tiles(_rows_per_cell(rows, len(self.bounds) - 1))
+
+        def routed(tile: pa.Table, stored: pa.Table) -> pa.Table:
+            if not len(tile):
+                return pa.table({})
+            vectors = _matrix(tile["vector"])
+            router = Router.from_bytes(stored["router"][0].as_py(), vectors.shape[1])
+            return pa.table(route(tile, router.appeals(vectors), bounds[tile["cell"][0].as_py()]))
+
+        dealt = rows.withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+        copies = self.routers.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        met = dealt.groupBy("cell", "tile").cogroup(copies.groupBy("cell", "tile"))
+        return met.applyInArrow(routed, schema)
+
+    def appeals(self, asked: np.ndarray, of_partitions: np.ndarray) -> np.ndarray:
+        """The appeal of every cell to a few vectors, given that of the partitions."""
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                appeals = Router.from_bytes(row["router"], asked.shape[1]).appeals(asked)
+                yield pa.record_batch({"cell": [row["cell"]], "appeals": [appeals.T.tobytes()]})
+
+        found = self.routers.mapInArrow(judge, "cell long, appeals binary").toArrow()
+        within = np.frombuffer(as_bytes(found.sort_by("cell")["appeals"])[0], np.float32)
+        return within.reshape(-1, len(asked)).T + of_partitions.repeat(np.diff(self.bounds), axis=1)
+
+
 @dataclass(frozen=True)
 class PartitionIndex:
-    """The ``router``, the saved ``rows(id, vector, cell)`` and the number of rows in each cell."""
+    """The ``router``, the saved ``rows(id, vector, cell)`` and the number of rows in each cell.
+
+    Without a ``second`` level, the cells are the router's partitions.
+    """
 
     router: Router
     rows: DataFrame
     sizes: np.ndarray
+    second: SecondLevel | None = None
 
     @property
     def dimensions(self) -> int:
@@ -62,9 +109,10 @@ def nearest_neighbours(
     product in double precision, ties go to the smaller id, and a query never finds its own id. As
     many partitions are visited as the measured ``recall`` needs, and always enough to hold ``k``.
 
-    Rows take no part if their id is null, or their vector is null, zero, not of the commonest
-    length, or has a null or non-finite component. Of rows that share an id, the greatest vector
-    counts. The index is fitted on at most ``sample_rows`` rows and holds all; see
+    Rows take no part if their id is null, or their vector is null, zero, or has a null or
+    non-finite component. Nor do vectors that lack the commonest length, and a warning counts those.
+    Of rows that share an id, the greatest vector counts. If either table is empty, so is the
+    result. The index is fitted on samples of at most ``sample_rows`` rows and holds all; see
     :func:`build_index` for ``partitions``.
     """
     if k < 1 or (partitions is not None and partitions < 1) or not 0 < recall <= 1:
@@ -72,6 +120,7 @@ def nearest_neighbours(
     index = build_index(vectors, partitions, sample_rows)
     if index is None:
         return _ranked(vectors.sparkSession.createDataFrame([], _NEIGHBOURS), k).drop("cell")
+    _report_other_lengths(queries, index.dimensions, "queries")
     visits = int(np.searchsorted(measure_recall(index, queries, k), recall)) + 1
     return search(index, queries, k, visits)
 
@@ -82,13 +131,15 @@ def build_index(
     """Learn the partitions and place every usable row in one; ``None`` if there is no such row.
 
     By default the ``partitions`` grow with the table, so that a query meets a smaller share of a
-    larger one. There are never more than the sample can train: one for every 16 of its rows.
+    larger one. A sample trains one for every 16 of its rows; beyond that, each is cut into as many
+    cells by a sample of its own.
     """
     make_importable(vectors.sparkSession)
     lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return None
+    _report_other_lengths(vectors, commonest["length"], "vectors")
     usable = materialize(_one_per_id(vectors, commonest["length"]))
     sample = _matrix(_sample(usable.frame, usable.rows, sample_rows)["vector"])
     partitions = partitions or max(FEWEST_PARTITIONS, usable.rows // ROWS_PER_PARTITION)
@@ -97,9 +148,38 @@ def build_index(
     def home(column: pa.Array) -> pa.Array:
         return pa.array(router.home(_matrix(column)), pa.int32())
 
-    rows = materialize(usable.frame.withColumn("cell", F.arrow_udf(home, "int")("vector"))).frame
+    placed = materialize(usable.frame.withColumn("cell", F.arrow_udf(home, "int")("vector")))
     usable.release()
-    return PartitionIndex(router, rows, _rows_per_cell(rows, router))
+    index = PartitionIndex(router, placed.frame, _rows_per_cell(placed.frame, router.partitions))
+    if router.partitions == partitions or usable.rows <= sample_rows:
+        return index
+    refined = _refine(index, usable.rows / partitions, sample_rows)
+    placed.release()
+    return refined
+
+
+def _refine(index: PartitionIndex, rows_per_cell: float, sample_rows: int) -> PartitionIndex:
+    """The ``index`` with each partition cut into cells of about ``rows_per_cell``."""
+    sizes = index.sizes
+
+    def fit(rows: pa.Table) -> pa.Table:
+        sample = np.unique(_matrix(rows.sort_by("draw")["vector"][:sample_rows]), axis=0)
+        router = fit_router(sample, round(sizes[rows["cell"][0].as_py()] / rows_per_cell))
+        fitted = {"cells": [router.partitions], "router": [router.to_bytes()]}
+        return pa.table({"cell": rows["cell"][:1], **fitted})
+
+    def place(rows: pa.Table, appeals: np.ndarray, first: int) -> dict:
+        cells = (first + appeals.argmax(axis=1)).astype(np.int32)
+        return {"id": rows["id"], "vector": rows["vector"], "cell": cells}
+
+    thinned = index.rows.where(_is_drawn(_by_cell(sizes), sample_rows))
+    samples = thinned.withColumn("draw", F.xxhash64("id")).repartition(len(sizes), "cell")
+    fitted = samples.groupBy("cell").applyInArrow(fit, "cell int, cells long, router binary")
+    routers = materialize(fitted).frame
+    counts = dict(routers.select("cell", "cells").collect())
+    second = SecondLevel(routers, bounds_of([counts.get(part, 0) for part in range(len(sizes))]))
+    rows = materialize(second.apply(index.rows, place, _PLACED)).frame
+    return PartitionIndex(index.router, rows, _rows_per_cell(rows, second.bounds[-1]), second)
 
 
 def measure_recall(
@@ -121,14 +201,19 @@ def measure_recall(
 
     truth = _ranked(index.rows.mapInArrow(brute_force, _NEIGHBOURS), k).toArrow()
     if not len(truth):
-        return np.ones(index.router.partitions)
+        return np.ones(len(index.sizes))
     asked = _matrix(tested["vector"])
-    turn_of_cell = np.argsort(index.router.ranking(asked), axis=1)
+    appeals = index.router.appeals(asked)
+    if index.second:
+        appeals = index.second.appeals(asked, appeals)
     query = np.searchsorted(tested["id"].to_numpy(), truth["query_id"].to_numpy())
-    turns = turn_of_cell[query, truth["cell"].to_numpy()]
+    turns = np.zeros(len(truth), np.int64)
+    for number, own in enumerate(appeals):
+        turn_of_cell = np.argsort(np.argsort(-own, kind="stable"))
+        turns[query == number] = turn_of_cell[truth["cell"].to_numpy()[query == number]]
     _, kind, copies = np.unique(asked, axis=0, return_inverse=True, return_counts=True)
     found = [
-        np.cumsum(np.bincount(turns, weights, index.router.partitions))
+        np.cumsum(np.bincount(turns, weights, len(index.sizes)))
         for weights in (None, 1 / copies[kind.ravel()[query]])
     ]
     return np.minimum(*(so_far / so_far[-1] for so_far in found))
@@ -140,22 +225,12 @@ def search(index: PartitionIndex, queries: DataFrame, k: int, visits: int) -> Da
     A cell's rows and its visitors are both cut into tiles of bounded size, and each pair of tiles
     is a group of its own, so neither an overfull cell nor the query table has to fit anywhere.
     """
-    router, sizes = index.router, index.sizes
-
-    def route(column: pa.Array) -> pa.Array:
-        ranking = router.ranking(_matrix(column))
-        held = sizes[ranking]
-        too_few_so_far = np.cumsum(held, axis=1) - held <= k
-        chosen = ((np.arange(len(sizes)) < visits) | too_few_so_far) & (held > 0)
-        return pa.ListArray.from_arrays(bounds_of(chosen.sum(1)), ranking[chosen].astype(np.int32))
 
     def rerank(rows: pa.Table, visitors: pa.Table) -> pa.Table:
         return _best(rows, visitors, k)
 
-    cells = F.arrow_udf(route, "array<int>")("vector")
-    routed = materialize(_one_per_id(queries, index.dimensions).withColumn("cells", cells)).frame
-    visitors = routed.select("id", "vector", F.explode("cells").alias("cell"))
-    visitor_counts = _rows_per_cell(visitors, router)
+    sizes, visitors = index.sizes, visitors_of(index, queries, k, visits)
+    visitor_counts = _rows_per_cell(visitors, len(sizes))
     row_tiles, visitor_tiles = _tiles(sizes), _tiles(visitor_counts)
     tasks = int(sizes.astype(float) @ visitor_counts / SCORES_PER_TASK)
     width = min(max(parallelism(queries.sparkSession), tasks), WIDEST_STEP)
@@ -171,6 +246,57 @@ def search(index: PartitionIndex, queries: DataFrame, k: int, visits: int) -> Da
     return _ranked(met.applyInArrow(rerank, _NEIGHBOURS), k).drop("cell")
 
 
+def visitors_of(index: PartitionIndex, queries: DataFrame, k: int, visits: int) -> DataFrame:
+    """``(id, vector, cell)``: each query in each of the cells that :func:`search` looks at.
+
+    A partition's best cell has the partition's own appeal, so a query's best cells all lie in as
+    many of its best partitions.
+    """
+    router, sizes, second = index.router, index.sizes, index.second
+    partition_sizes = np.diff(bounds_of(sizes)[second.bounds]) if second else sizes
+
+    def to_partitions(column: pa.Array) -> pa.Array:
+        query, part = _worth_a_visit(router.appeals(_matrix(column)), partition_sizes, k, visits)
+        return pa.ListArray.from_arrays(bounds_of(np.bincount(query)), part.astype(np.int32))
+
+    def to_cells(tile: pa.Table, appeals: np.ndarray, first: int) -> dict:
+        query, cell = _worth_a_visit(appeals, sizes[first : first + appeals.shape[1]], k, visits)
+        outer = router.appeals(_matrix(tile["vector"]))[query, tile["cell"][0].as_py()]
+        appeal = (outer + appeals[query, cell]).astype(np.float32)
+        cells = (first + cell).astype(np.int32)
+        return {"id": tile["id"].take(query), "cell": cells, "appeal": appeal, "held": sizes[cells]}
+
+    cells = F.arrow_udf(to_partitions, "array<int>")("vector")
+    routed = materialize(_one_per_id(queries, index.dimensions).withColumn("cells", cells)).frame
+    visitors = routed.select("id", "vector", F.explode("cells").alias("cell"))
+    if not second:
+        return visitors
+    in_turn = Window.partitionBy("id").orderBy(F.desc("appeal"), "cell")
+    held_before = F.sum("held").over(in_turn) - F.col("held")
+    chosen = (
+        second.apply(visitors, to_cells, "id long, cell int, appeal float, held long")
+        .withColumn("chosen", (F.row_number().over(in_turn) <= visits) | (held_before <= k))
+        .where("chosen")
+    )
+    return materialize(routed.join(chosen, "id").select("id", "vector", "cell")).frame
+
+
+def _worth_a_visit(
+    appeals: np.ndarray, sizes: np.ndarray, k: int, visits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Queries and the cells among their first ``visits``, or that they need to find ``k`` rows."""
+    ranking = np.argsort(-appeals, axis=1, kind="stable")
+    held = sizes[ranking]
+    too_few_so_far = np.cumsum(held, axis=1) - held <= k
+    chosen = ((np.arange(len(sizes)) < visits) | too_few_so_far) & (held > 0)
+    return np.nonzero(chosen)[0], ranking[chosen]
+
+
+def _report_other_lengths(rows: DataFrame, dimensions: int, kind: str) -> None:
+    if others := _usable(rows).where(F.size("vector") != dimensions).count():
+        warnings.warn(f"{others} {kind} do not have {dimensions} components and take no part")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
     # Spark orders NaN above infinity, and the extremes of an array pass over its nulls.
@@ -187,20 +313,28 @@ def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
 
 def _sample(rows: DataFrame, available: int, wanted: int) -> pa.Table:
     """At most ``wanted`` of the ``available`` rows, chosen by a hash of their ids."""
-    thinned = rows.where(F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(available + 1)) < 2 * wanted + 64)
+    thinned = rows.where(_is_drawn(F.lit(available), wanted))
     return thinned.orderBy(F.xxhash64("id")).limit(wanted).toArrow()
 
 
-def _rows_per_cell(rows: DataFrame, router: Router) -> np.ndarray:
+def _is_drawn(available: Column, wanted: int) -> Column:
+    """True for about twice the ``wanted`` of so many ``available`` rows."""
+    return F.pmod(F.xxhash64(F.lit(1), "id"), available + 1) < 2 * wanted + 64
+
+
+def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
     counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(router.partitions)], np.int64)
+    return np.array([counts.get(cell, 0) for cell in range(cells)], np.int64)
 
 
 def _tiles(counts: np.ndarray) -> Column:
     """Into how many tiles the row's ``cell`` is cut, so that none is far above the mean."""
     tile = int(np.clip(2 * counts.mean(), SMALLEST_TILE, LARGEST_TILE))
-    tiles = np.maximum(1, -(-counts // tile))
-    return F.split(F.lit(",".join(map(str, tiles))), ",").cast("array<bigint>")[F.col("cell")]
+    return _by_cell(np.maximum(1, -(-counts // tile)))
+
+
+def _by_cell(numbers: np.ndarray) -> Column:
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")[F.col("cell")]
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

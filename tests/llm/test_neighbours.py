@@ -58,12 +58,36 @@ def test_a_larger_table_gets_more_partitions_as_far_as_the_sample_allows(spark,
         assert (index.router.partitions, index.sizes.sum()) == (expected, count)
 
 
+def test_a_second_level_keeps_the_work_of_a_query_level_as_the_table_doubles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FEWEST_PARTITIONS", 2)
+    monkeypatch.setattr(neighbours, "ROWS_PER_PARTITION", 60)
+    random, scores = np.random.default_rng(16), []
+    for count in (3000, 6000):
+        centres = directions(random.normal(size=(count // 30, 32)))
+        points = centres.repeat(30, axis=0) + 0.02 * random.normal(size=(count, 32))
+        vectors = table(spark, [(n, point.tolist(), 7) for n, point in enumerate(points)], VECTORS)
+        queries, asked = vectors.where("vec_id % 10 = 0"), range(0, count, 10)
+        index = neighbours.build_index(vectors, sample_rows=320)
+        assert np.count_nonzero(index.sizes) > 2 * 320 / 16 and index.sizes.sum() == count
+        visits = int(np.searchsorted(neighbours.measure_recall(index, queries, 10), 0.95)) + 1
+        visited = rows(neighbours.visitors_of(index, queries, 10, visits).select("cell"))
+        scores.append(index.sizes[visited].sum() / len(asked))
+    assert scores[1] < min(1.5 * scores[0], count / 20)
+    found = set(rows(neighbours.search(index, queries, 10, visits).select("query_id", "vec_id")))
+    best = {query: np.argsort(-points @ points[query]) for query in asked}
+    true = {(query, row) for query in asked for row in best[query][best[query] != query][:10]}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
 def test_ties_few_candidates_and_unusable_vectors(spark):
     content = [(1, [1.0, 0.0]), (5, [2.0, 1.0]), *[(3, [2.0, -1.0])] * 2, (4, [-1.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [9.0] * 3]
     content += [*enumerate(unusable, start=10), (None, [9.0, 9.0])]
     vectors = table(spark, [(*row, 7) for row in content], VECTORS)
-    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 1 OR vec_id > 5"), k=20)
+    queries = vectors.where("vec_id = 1 OR vec_id > 5")
+    with pytest.warns(UserWarning, match="1 (vectors|queries) do not have 2 components") as reports:
+        found = neighbours.nearest_neighbours(vectors, queries, k=20)
+    assert sum("take no part" in str(report.message) for report in reports) == 2
     assert rows(found) == [(1, 1, 3, 2.0), (1, 2, 5, 2.0), (1, 3, 4, -1.0)]
 
 
