@@ -46,7 +46,8 @@ def find_benchmark_passages(
     - ``item_ids``: the items of which a window occurs, as sorted distinct strings
 
     An item without words matches nothing, and one without an id is searched for but not listed.
-    Each row is judged on its own, repeated or not. Columns with these four names are replaced.
+    Each row is judged on its own, repeated or not, and searched whole, however long. Columns with
+    these four names are replaced. An empty table stays empty, and an empty benchmark hits nothing.
 
     Tasks hold the tables for at most ``part_bytes`` of benchmark text plus one item. A larger
     benchmark is searched for part by part, with the same result: each further part reads the texts
@@ -78,10 +79,12 @@ def find_benchmark_passages(
     ).drop(found)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """The rows of ``docs`` without any benchmark window, with all their columns as they were."""
     wrapped = docs.select(F.struct("*").alias("row"), "text")
-    judged = find_benchmark_passages(wrapped, benchmark, window_words)
+    judged = find_benchmark_passages(wrapped, benchmark, window_words, part_bytes)
     return judged.where("n_hit = 0").select("row.*")
 
 

@@ -64,8 +64,8 @@ def near_duplicate_groups(
     least ``similarity``, and a component is named by its smallest id.
 
     A null or wordless text has an empty set and is linked to nothing. Rows that share an id are one
-    document with the shingles of them all, and rows without an id take no part. Other columns are
-    ignored.
+    document with the shingles of them all, and rows without an id take no part. A text of any
+    length counts whole. Other columns are ignored, and an empty table gives no rows.
 
     Shingles are counted in blocks of text that grow with the corpus up to about ``block_bytes``.
     A task needs some twelve times its block in memory; the result is the same for any size.

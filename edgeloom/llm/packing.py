@@ -48,7 +48,8 @@ def pack_harmonic(
     holds at most ``capacity`` ids without gaps. See :func:`place` for ``size_class``.
 
     Every row is a document, also a repeated one or one without an id. Each ends in ``end_id``,
-    which is all that a null or empty text has. Other columns are ignored.
+    which is all that a null or empty text has, and a very long one is cut without loss. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if capacity < 1 or classes < 2 or not 0 <= slack <= 1:
         raise ValueError("need capacity >= 1, classes >= 2 and 0 <= slack <= 1")

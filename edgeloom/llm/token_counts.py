@@ -25,8 +25,8 @@ def length_histogram(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     - ``truncated_tokens``: the tokens left if every document is cut off at that length
 
     Every row counts, repeated or not; a null text has length 0, and an empty table gives no rows.
-    Only ``text`` is read. Distinct lengths add up to at most the total, so even 10^13 tokens give
-    under five million rows, and one window can sum them.
+    Only ``text`` is read, and encoded whole, however long. Distinct lengths add up to at most the
+    total, so even 10^13 tokens give under five million rows, and one window can sum them.
     """
 
     def lengths(texts: pa.Array) -> pa.Array:

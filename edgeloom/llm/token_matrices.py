@@ -94,7 +94,8 @@ def pack_best_fit(
     ``end_id``. Positions restart at 0 with each segment and with the padding.
 
     Every row is a document, also a repeated one or one without an id. Each ends in ``end_id``,
-    which is all that a null or empty text has. Other columns are ignored.
+    which is all that a null or empty text has, and a very long one is cut without loss. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if context < 1:
         raise ValueError("a sequence holds at least one token")

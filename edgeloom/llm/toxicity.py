@@ -105,13 +105,19 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = SAMPLE_ROWS,
+    dictionary_entries: int = DICTIONARY_ENTRIES,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that have ``labels(doc_id, toxic)``. No text is shuffled.
 
-    The dictionaries are trained on the texts of at most ``sample_rows`` labels of each class. The
-    window threshold and the score are then calibrated on all labelled documents. A null id or label
-    counts for nothing, and of several labels the worst. Without toxic examples every score is low.
+    The dictionaries are trained on the texts of at most ``sample_rows`` labels of each class. Each
+    keeps the ``dictionary_entries`` word stems that mark its class best, and as many look-alikes of
+    the other's. The window threshold and the score are then calibrated on all labelled documents.
+
+    A null id or label counts for nothing, of several labels the worst, and a repeated document each
+    time. Without toxic examples, as with empty tables, every score is low.
     """
     worst = F.expr("max(int(toxic) <> 0) AS toxic")
     with released_afterwards():
@@ -123,14 +129,15 @@ def train_toxicity(
         )
         texts = docs.select("doc_id", "text")
         sample = texts.join(F.broadcast(chosen), "doc_id").drop("doc_id")
-        return _calibrate(texts, known, _train_dictionaries(sample))
+        return _calibrate(texts, known, _train_dictionaries(sample, dictionary_entries))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, and ``windows`` and ``toxic_windows``.
 
-    The score depends on the whole ``text`` and on nothing else. A null or empty text scores like a
-    short one without toxic windows. Columns with these three names are replaced.
+    The score depends on the whole ``text``, however long, and on nothing else, so repeated rows
+    score alike. A null or empty text scores like a short one without toxic windows. Columns with
+    these three names are replaced and others pass through. An empty table stays empty.
     """
     found = working_name("evidence")
     measured = docs.withColumn(found, model.dictionaries.evidence(docs, [model.threshold]))
@@ -185,7 +192,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _train_dictionaries(sample: DataFrame) -> Dictionaries:
+def _train_dictionaries(sample: DataFrame, entries: int) -> Dictionaries:
     """Each dictionary has its class's stems, and what its words share with the other's stems.
 
     The second kind makes a harmless word that merely resembles a toxic one equally short with both.
@@ -203,9 +210,9 @@ def _train_dictionaries(sample: DataFrame) -> Dictionaries:
         .where("ordinary + toxic > 2")
     ).frame
     rivals = {"ordinary": "toxic", "toxic": "ordinary"}
-    stems = {own: _stems(openings, own, other, totals) for own, other in rivals.items()}
+    stems = {own: _stems(openings, own, other, totals, entries) for own, other in rivals.items()}
     contents = {
-        own: b"|".join([*_look_alikes(vocabulary.frame, own, stems[other]), *stems[own]])
+        own: b"|".join([*_look_alikes(vocabulary.frame, own, stems[other], entries), *stems[own]])
         for own, other in rivals.items()
     }
     # Behind a filler of a power of two, every entry of either costs the same bits to point to.
@@ -238,7 +245,9 @@ def _vocabulary(sample: DataFrame) -> DataFrame:
     )
 
 
-def _stems(openings: DataFrame, own: str, other: str, totals: dict[str, int]) -> list[bytes]:
+def _stems(
+    openings: DataFrame, own: str, other: str, totals: dict[str, int], entries: int
+) -> list[bytes]:
     """The word openings that mark the class ``own`` best, none a part of another; best last."""
     share = {name: total / sum(totals.values()) for name, total in totals.items()}
     evidence = " + ".join(
@@ -250,7 +259,7 @@ def _stems(openings: DataFrame, own: str, other: str, totals: dict[str, int]) ->
         .withColumn("evidence", F.expr(evidence))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem")
-        .limit(DICTIONARY_ENTRIES * (_LONGEST_STEM - _SHORTEST_MATCH + 1))
+        .limit(entries * (_LONGEST_STEM - _SHORTEST_MATCH + 1))
     )
     chosen: dict[bytes, None] = {}
     begun: set[bytes] = set()
@@ -259,10 +268,12 @@ def _stems(openings: DataFrame, own: str, other: str, totals: dict[str, int]) ->
         if stem not in begun and beginnings.isdisjoint(chosen):
             chosen[stem] = None
             begun |= beginnings
-    return list(chosen)[:DICTIONARY_ENTRIES][::-1]
+    return list(chosen)[:entries][::-1]
 
 
-def _look_alikes(vocabulary: DataFrame, own: str, foreign: Sequence[bytes]) -> list[bytes]:
+def _look_alikes(
+    vocabulary: DataFrame, own: str, foreign: Sequence[bytes], entries: int
+) -> list[bytes]:
     """The parts of ``foreign`` stems that the commonest words of the class ``own`` also have."""
     parts = {part for stem in foreign for part in _parts(stem)}
     shortest = [part for part in parts if len(part) == _SHORTEST_MATCH]
@@ -274,7 +285,7 @@ def _look_alikes(vocabulary: DataFrame, own: str, foreign: Sequence[bytes]) -> l
         .where(F.col(own) > 0)
         .where(F.exists(starts, lambda n: F.substring("word", n, _SHORTEST_MATCH).isin(shortest)))
         .orderBy(F.desc(own), "word")
-        .limit(DICTIONARY_ENTRIES)
+        .limit(entries)
     )
     shared = (
         max((part for part in _parts(bytes(row["word"])) if part in parts), key=len)

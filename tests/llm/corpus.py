@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from tests import brute_force
 
 # Columns that a caller may have, named like those that the operators work with or add.
-CLASHING = ["id", "line", "label", "row", "part", "score", "size", "count", "n_hit", "a.b"]
+CLASHING = [
+    *["id", "line", "label", "row", "part", "score", "size", "count", "n_hit", "a.b"],
+    *["shard", "slot", "row_number", "windows", "toxic_windows", "n_words", "spans", "item_ids"],
+]
 ODD_TEXTS = [None, "", " \t\n", "\n\n--\n", "x", "\N{GRINNING FACE}\xa0\xc9\x00z", "y" * 70_000]
 
 

@@ -43,6 +43,50 @@ def test_every_class_fills_its_bins_with_its_own_count(lengths, capacity, classe
     assert_valid_sequences(zip(pieces.sequence, pieces.offset, sizes, pieces.size_class), capacity)
 
 
+def plain_harmonic(lengths: list[int], capacity: int, classes: int, slack: float) -> list[list]:
+    """The ``(begin, length)`` of the pieces in each sequence, placed one at a time."""
+    pieces, begin = [], 0
+    for rest in lengths:
+        while rest:
+            count, length = capacity // rest, rest
+            wasteful = count == 0 or (count < classes and rest < (1 - slack) * (capacity // count))
+            if wasteful and 0 < capacity // (count + 1) < rest:
+                length = capacity // (count + 1)
+            pieces.append((begin, length))
+            begin, rest = begin + length, rest - length
+    filling, full = defaultdict(list), []
+    for piece in pieces:
+        count = capacity // piece[1]
+        filling[count].append(piece)
+        if count < classes and len(filling[count]) == count:
+            full.append(filling.pop(count))
+    sequences, room = sorted(full, key=len), 0
+    for begin, rest in sorted(piece for left in filling.values() for piece in left):
+        while rest:
+            if not room:
+                sequences.append([])
+                room = capacity
+            length = min(rest, room)
+            sequences[-1].append((begin, length))
+            begin, rest, room = begin + length, rest - length, room - length
+    return sequences
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    lengths=st.lists(st.integers(1, 90), min_size=1, max_size=60),
+    capacity=st.integers(1, 64),
+    classes=st.integers(2, 14),
+    slack=st.sampled_from([0, 0.05, 1]),
+)
+def test_the_placement_equals_packing_piece_by_piece(lengths, capacity, classes, slack):
+    pieces = place(bounds_of(np.array(lengths)), capacity, classes, slack)
+    sizes, found = np.diff(pieces.begin, append=sum(lengths)), defaultdict(list)
+    for sequence, _, *piece in sorted(zip(pieces.sequence, pieces.offset, pieces.begin, sizes)):
+        found[sequence].append(tuple(piece))
+    assert found == dict(enumerate(plain_harmonic(lengths, capacity, classes, slack)))
+
+
 def test_with_full_slack_documents_stay_whole():
     pieces = place(bounds_of(np.array([7, 5, 4, 6, 4, 4])), capacity=12, classes=4, slack=1)
     assert pieces.sequence.tolist() == [0, 1, 2, 1, 2, 2]

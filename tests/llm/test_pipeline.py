@@ -27,6 +27,7 @@ def test_every_stage_removes_its_own_cases(spark, tmp_path, monkeypatch, word_to
     texts[1], texts[2] = f"{texts[1]}\nAll the best", f"ALL the best!\n{texts[2]}"
     texts[300] = texts[3]
     texts[301] = " ".join(words[4][:40]) + "\n" + " ".join(words[4][40:])
+    texts[202] = " ".join(prose(draw, 30_000))
     texts[302] = " ".join(prose(draw, 50) + item)
     labels = [(doc, int(doc in toxic)) for doc in range(100)]
     content = [*texts.items(), (5, texts[5]), (None, "no id")]

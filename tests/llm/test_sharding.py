@@ -1,16 +1,42 @@
 """The Feistel shuffle is a permutation, can be inverted, and ignores how the rows are stored."""
 
+import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from edgeloom.llm.sharding import FeistelPermutation, assign_shards, row_number_at, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.samples import plan_of, rows
 
+SPARK_HASH_SEED = 42
+
+
+def plain_position(number: int, size: int, seed: int) -> int:
+    side = math.isqrt(size - 1) + 1
+    while True:
+        digits = list(divmod(number, side))
+        for stage in range(6):
+            value = SPARK_HASH_SEED
+            for form, part in (("<q", seed), ("<i", stage), ("<q", digits[1 - stage % 2])):
+                value = xxhash.xxh64_intdigest(struct.pack(form, part), value)
+            digits[stage % 2] = (digits[stage % 2] + value - (value >> 63 << 64)) % side
+        number = digits[0] * side + digits[1]
+        if number < size:
+            return number
+
+
+def test_every_row_lies_where_a_plain_feistel_network_puts_it(spark):
+    assigned = assign_shards(documents(spark, [(3 * n, "x") for n in range(170)]), 7, seed=9)
+    places = (divmod(plain_position(n, 170, seed=9), 7) for n in range(170))
+    expected = [(3 * n, n, *place) for n, place in enumerate(places)]
+    assert rows(assigned.select("doc_id", "row_number", "slot", "shard")) == expected
+
 
 @pytest.mark.parametrize("size", [1, 2, 5, 16, 17, 1025])
 def test_every_size_is_permuted_and_restored(spark, size):

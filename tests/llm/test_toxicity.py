@@ -1,9 +1,12 @@
 """The classifier learns what marks toxic text. The insults here are made-up words."""
 
+import math
 import random
+import re
 
 import pytest
 
+from edgeloom.llm import toxicity
 from edgeloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.samples import keyed, rows, table
@@ -51,6 +54,29 @@ def test_a_score_depends_on_the_text_alone(spark, model):
     assert score_toxicity(docs.limit(0), model).isEmpty()
 
 
+def test_scores_equal_compressing_one_window_after_the_other(spark, model):
+    contents = model.dictionaries.ordinary, model.dictionaries.toxic
+    ordinary, toxic = (toxicity._compressor(content).compress for content in contents)
+
+    def judged(content: str | None) -> tuple:
+        words, hits = re.findall(r"[^\W_]+", (content or "").lower()), []
+        for start in range(0, len(words), 24):
+            marked = (f"{chr(n)}<<<{word}>" for n, word in enumerate(words[start : start + 24]))
+            window = ("".join(marked) + "-" * 24).encode()
+            hits.append(len(ordinary(window)) - len(toxic(window)) >= model.threshold)
+        peak = max((sum(hits[start : start + 8]) for start in range(len(hits))), default=0)
+        logs = [round(4 * math.log2(1 + n)) / 4 for n in (sum(hits), peak, max(len(hits), 1))]
+        odds = sum(weight * value for weight, value in zip(model.weights, [1, *logs]))
+        return pytest.approx(1 / (1 + math.exp(-odds))), len(hits), sum(hits)
+
+    draw = random.Random(20)
+    texts = [text(draw, draw.randrange(900), draw.randrange(12)).title() for _ in range(60)]
+    content = list(enumerate([*texts, None, "", "Grobnik, grobe!"]))
+    scored = score_toxicity(documents(spark, content), model)
+    found = keyed(scored.select("doc_id", "score", "windows", "toxic_windows"))
+    assert found == {doc: judged(words) for doc, words in content}
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "grobnik")])
     untrained = train_toxicity(docs, table(spark, [(1, None)], "doc_id long, toxic int"))
