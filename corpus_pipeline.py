@@ -3,6 +3,9 @@
 Toxic documents go, then repeated lines, near copies and documents with benchmark passages; the rest
 is tokenized and packed. Each stage reads the table that the one before it wrote.
 
+Every stage takes texts of any length whole, and turns an empty table into an empty one. All but the
+last return the columns that they were given, whatever their names, with any nulls left as they are.
+
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -23,14 +26,18 @@ from edgeloom.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the model of the folder's labels does not reject."""
+    """The documents that the model of the folder's labels does not reject.
+
+    A null or empty text counts as harmless. Repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXIC_SCORE)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without repeated lines, and with ``n_chars`` updated where lines went.
 
-    A document that loses all its words this way goes. One that never had any stays.
+    A document that loses all its words this way goes. One that never had any, or has a null text,
+    stays. Repeated rows are one document, and all get its result; a null id comes after all others.
     """
     theirs = working_name("removed_lines")
     cleaned = dedup_lines(docs.withColumnRenamed("removed_lines", theirs))
@@ -43,17 +50,28 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies.
+
+    Null and wordless texts are copies of nothing, and nor is a row without an id. Of rows that are
+    equal in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without any passage of the folder's benchmark."""
+    """The documents without any passage of the folder's benchmark.
+
+    A null or empty text has none. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and their places in the sequences."""
+    """The pieces of all documents, with their token ids and their places in the sequences.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is one end
+    token. Columns other than ``doc_id`` and ``text`` are not read.
+    """
     return packed_pieces(docs)
 
 
