@@ -6,25 +6,28 @@ small enough to decompose in one place, and A times the whitening matrix is the
 ``BlockMatrix`` deals a product to its tasks as a square grid. Left as one column of blocks, all of
 A would meet in one task for the scatter, and in a few for the projection. So the blocks of A are
 staggered over several block columns, which spreads either product over a full grid.
+
+Blocks enter and leave the matrices as DataFrames. Through ``BlockMatrix.blocks``, every entry would
+become a Python object on the way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from edgeloom.llm.tasks import make_importable, working_name
+from edgeloom.llm.tasks import working_name
+from edgeloom.plans.joins import lookup
 from edgeloom.plans.sizing import WIDEST_STEP, parallelism
 from edgeloom.plans.storage import materialize, released_afterwards, tidy
 
@@ -90,15 +93,16 @@ def whiten(
     """
     if components is not None and components < 1:
         raise ValueError("there must be at least one component")
-    blocks = _Blocks(vectors, column, _typical_vector(vectors, column), block_bytes)
-    shift, spread = blocks.moments()
+    blocks = _Blocks(vectors, column, block_bytes)
+    spread = blocks.covariance()
     variances, axes = np.linalg.eigh(spread)
     noise = len(variances) * np.finfo(float).eps * variances.max(initial=0)
     leading = np.flatnonzero(variances > noise)[::-1][:components]
     axes = axes[:, leading]
     axes *= np.where(axes.max(axis=0, initial=0) >= -axes.min(axis=0, initial=0), 1, -1)
-    model = Whitening(blocks.rows, blocks.origin, shift, axes, variances[leading], spread.trace())
-    return Whitened(blocks.projected(model), model)
+    mean = blocks.origin, blocks.shift
+    model = Whitening(blocks.rows, *mean, axes, variances[leading], spread.trace())
+    return Whitened(blocks.times(model.matrix), model)
 
 
 @tidy
@@ -106,7 +110,7 @@ def apply_whitening(
     vectors: DataFrame, model: Whitening, column: str = "embedding", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add ``whitened`` by a fitted ``model``; it is null for a vector of another length."""
-    return _Blocks(vectors, column, model.origin, block_bytes).projected(model)
+    return _Blocks(vectors, column, block_bytes, model).times(model.matrix)
 
 
 def covariance(
@@ -114,116 +118,131 @@ def covariance(
 ) -> np.ndarray:
     """The covariance of the vectors that :func:`whiten` would use; without any it has no rows."""
     with released_afterwards():
-        return _Blocks(vectors, column, _typical_vector(vectors, column), block_bytes).moments()[1]
+        return _Blocks(vectors, column, block_bytes).covariance()
 
 
 class _Blocks:
-    """The usable vectors of a table, less ``origin``, dealt evenly into saved blocks of rows."""
-
-    def __init__(self, vectors: DataFrame, column: str, origin: np.ndarray, block_bytes: int):
-        self._spark = spark = vectors.sparkSession
-        make_importable(spark)
-        self.origin, self._number = origin, working_name("number")
-        fits = _is_usable(column) & (F.size(column) == len(origin))
-        numbered = vectors.withColumn(self._number, F.monotonically_increasing_id())
-        saved = materialize(numbered, usable=F.count_if(fits))
+    """A table's usable vectors in saved blocks, centred on their mean or on that of a ``model``."""
+
+    def __init__(
+        self, vectors: DataFrame, column: str, block_bytes: int, model: Whitening | None = None
+    ):
+        self.origin = model.origin if model else _typical_vector(vectors, column)
+        self.shift = model.shift if model else np.zeros_like(self.origin)
+        fits = _is_usable(column) & (F.size(column) == len(self.origin))
+        self._number = number = working_name("number")
+        numbered = vectors.withColumn(number, F.when(fits, F.monotonically_increasing_id()))
+        saved = materialize(numbered, usable=F.count(number))
         self._table, self.rows = saved.frame, saved.metrics["usable"]
         if not self.rows:
             return
 
-        busy = min(parallelism(spark), math.ceil(self.rows / FEWEST_BLOCK_ROWS))
-        self._count = max(busy, math.ceil(self.rows * origin.nbytes / block_bytes))
-        self._lanes = math.ceil(math.sqrt(min(self._count, WIDEST_STEP)))
-
-        def pack(rows: pa.Table) -> pa.Table:
-            values = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1) - origin
-            numbers = rows["number"].to_numpy()
-            block = rows["block"][:1]
-            return pa.table({"block": block, "numbers": [numbers], "cells": [values.tobytes()]})
-
-        dealt = self._table.where(fits).select(
-            F.pmod(F.xxhash64(self._number), F.lit(self._count)).alias("block"),
-            F.col(self._number).alias("number"),
-            F.col(column).cast("array<double>").alias("vector"),
+        busy = min(parallelism(vectors.sparkSession), math.ceil(self.rows / FEWEST_BLOCK_ROWS))
+        self._count = max(busy, math.ceil(self.rows * self.origin.nbytes / block_bytes))
+        self._lanes = math.isqrt(min(self._count, WIDEST_STEP))
+        rows = self._table.where(F.isnotnull(number)).select(
+            F.pmod(F.xxhash64(number), F.lit(self._count)).alias("block"),
+            F.col(number).alias("number"),
+            _less(F.col(column).cast("array<double>"), self.origin).alias("values"),
         )
-        grouped = dealt.repartition(self._lanes**2, "block").groupBy("block")
-        packed = materialize(
-            grouped.applyInArrow(pack, "block long, numbers array<long>, cells binary"),
-            height=F.max(F.size("numbers")),
+        if not model:
+            self.shift = _sums(rows) / self.rows
+        self._height = rows.groupBy("block").count().agg(F.max("count")).first()[0]
+        packed = (
+            rows.repartition(min(self._count, WIDEST_STEP), "block")
+            .withColumn("values", _less(F.col("values"), self.shift))
+            .groupBy("block")
+            .agg(F.collect_list(F.struct("number", "values")).alias("held"))
         )
-        self._packed, self._height = packed.frame, packed.metrics["height"]
-        self._values = (
-            packed.frame.select("block", "cells")
-            .repartition(self._lanes**2, "block")
-            .rdd.mapValues(lambda cells: np.frombuffer(cells).reshape(-1, len(origin)))
+        # Rows of zeros make the blocks equally high, and add nothing to a product.
+        zeros = f"array_repeat(0D, int({self._height} - size(held)) * {len(self.origin)})"
+        self._blocks = _as_matrices(
+            packed.selectExpr(
+                "block", "held.number AS numbers", f"flatten(held.values) || {zeros} AS values"
+            ),
+            self._height,
+            len(self.origin),
         )
 
-    def moments(self) -> tuple[np.ndarray, np.ndarray]:
-        """How far the mean lies from the origin, and the covariance."""
+    def covariance(self) -> np.ndarray:
+        """The scatter of the centred rows over their number."""
         if not self.rows:
-            return np.zeros(0), np.zeros((0, 0))
-        lanes = self._lanes
-        shift = self._values.map(lambda block: block[1].sum(axis=0)).treeReduce(add) / self.rows
-        left = self._centred(shift, lambda block: block % lanes)
-        right = self._centred(shift, lambda block: block // lanes % lanes)
+            return np.zeros((0, 0))
+        left = self._staggered(f"block % {self._lanes}")
+        right = self._staggered(f"block DIV {self._lanes} % {self._lanes}")
         # Each block of this product is the scatter of the rows that lie in its two lanes.
-        parts = left.transpose().multiply(right).blocks
-        return shift, parts.map(lambda part: part[1].toArray()).treeReduce(add) / self.rows
-
-    def projected(self, model: Whitening) -> DataFrame:
-        """The table with ``whitened``."""
-        table, number, width = self._table, self._number, len(model.variances)
-        if not self.rows:
-            return table.withColumn("whitened", F.lit(None).cast("array<double>")).drop(number)
-        if width:
-            found = self._product(model.shift, model.matrix)
-        else:
-            found = self._packed.select(F.explode("numbers"), F.array().cast("array<double>"))
-        result = working_name("whitened")
-        joined = table.join(found.toDF(number, result), number, "left")
+        parts = _blocks_of(left.transpose().multiply(right))
+        return _sums(parts).reshape(len(self.origin), -1) / self.rows
+
+    def times(self, matrix: np.ndarray) -> DataFrame:
+        """The table with each centred row times ``matrix`` as ``whitened``."""
+        table, number, result = self._table, self._number, working_name("whitened")
+        if not self.rows or not matrix.size:
+            nothing = F.when(F.isnotnull(number), F.array().cast("array<double>"))
+            return table.withColumn("whitened", nothing).drop(number)
+        once = table.sparkSession.createDataFrame(pa.table({"values": [matrix.ravel()]}))
+        copies = once.selectExpr(f"explode(sequence(0L, {self._lanes - 1})) AS block", "values")
+        grid = self._lanes, self._lanes
+        diagonal = _block_matrix(_as_matrices(copies, *matrix.shape), "block", matrix.shape, grid)
+        product = _blocks_of(self._staggered(f"block % {self._lanes}").multiply(diagonal))
+
+        width = matrix.shape[1]
+        entry = f"values[IF(isTransposed, r * {width} + c, c * {self._height} + r)]"
+        vector = f"transform(sequence(0, {width - 1}), c -> {entry})"
+        found = product.join(self._blocks.drop("matrix"), "block").selectExpr(
+            f"inline_outer(transform(numbers, (n, r) -> struct(n, {vector}))) AS (n, vector)"
+        )
+        joined = lookup(table, found.toDF(number, result), number, "left")
         return materialize(joined.withColumn("whitened", F.col(result)).drop(number, result)).frame
 
-    def _product(self, shift: np.ndarray, matrix: np.ndarray) -> DataFrame:
-        """``(number, vector)``: each centred row times ``matrix``, which every lane repeats."""
-        lanes, width, spark = self._lanes, matrix.shape[1], self._spark
-        copies = [((lane, lane), _dense(matrix)) for lane in range(lanes)]
-        diagonal = BlockMatrix(spark.sparkContext.parallelize(copies, lanes), *matrix.shape)
-        product = self._centred(shift, lambda block: block % lanes).multiply(diagonal)
-        results = product.blocks.map(lambda part: (part[0][0], part[1].toArray().tobytes()))
-
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for numbers, cells in zip(batch["numbers"], batch["cells"]):
-                    bounds = np.arange(len(numbers) + 1) * width
-                    rows = pa.ListArray.from_arrays(bounds, np.frombuffer(cells.as_py()))
-                    yield pa.record_batch({"number": numbers.values, "vector": rows})
-
-        return (
-            spark.createDataFrame(results, "block long, cells binary")
-            .join(self._packed.drop("cells"), "block")
-            .mapInArrow(unpack, "number long, vector array<double>")
-        )
+    def _staggered(self, lane: str) -> BlockMatrix:
+        blocks = self._blocks.drop("numbers").repartition(self._lanes**2, "block")
+        shape = self._height, len(self.origin)
+        return _block_matrix(blocks, lane, shape, (self._count, self._lanes))
+
+
+def _as_matrices(blocks: DataFrame, height: int, width: int) -> DataFrame:
+    """Saved ``blocks``, with their ``values``, row after row, as a dense MLlib ``matrix``."""
+    fields = f"1Y, {height}, {width}, NULL, NULL, values, true"
+    stored = F.expr(f"struct({fields})").cast(MatrixUDT.sqlType().toNullable())
+    saved = materialize(blocks.withColumn("matrix", stored).drop("values")).frame
+    schema = StructType(saved.schema.fields[:-1]).add("matrix", MatrixUDT())
+    return blocks.sparkSession.read.schema(schema).parquet(*saved.inputFiles())
+
+
+def _block_matrix(
+    blocks: DataFrame, lane: str, shape: tuple[int, int], grid: tuple[int, int]
+) -> BlockMatrix:
+    """A ``grid`` of blocks of one ``shape``, each ``block`` in the column ``lane``."""
+    placed = blocks.selectExpr(f"struct(block, {lane} AS lane)", "matrix")
+    size = shape[0] * grid[0], shape[1] * grid[1]
+    return BlockMatrix(callMLlibFunc("createBlockMatrix", placed, *shape, *size), *shape)
+
 
-    def _centred(self, shift: np.ndarray, lane_of: Callable[[int], int]) -> BlockMatrix:
-        """The centred rows, each block in its lane. Rows of zeros make the blocks equally high."""
-        height, width = self._height, len(shift)
+def _blocks_of(matrix: BlockMatrix) -> DataFrame:
+    """``(block, values, isTransposed)``, where ``block`` is the row of the grid."""
+    blocks = callMLlibFunc("getMatrixBlocks", matrix._java_matrix_wrapper._java_model)
+    fields = blocks.select(F.col("_1._1").alias("block"), F.unwrap_udt("_2").alias("matrix"))
+    return fields.select("block", "matrix.values", "matrix.isTransposed")
 
-        def place(block: tuple[int, np.ndarray]) -> tuple[tuple[int, int], DenseMatrix]:
-            number, values = block
-            padded = np.pad(values - shift, ((0, height - len(values)), (0, 0)))
-            return (number, lane_of(number)), _dense(padded)
 
-        shape = self._count * height, self._lanes * width
-        return BlockMatrix(self._values.map(place), height, width, *shape)
+def _less(vectors: Column, subtracted: np.ndarray) -> Column:
+    # Spark folds this into one array constant, where a list would be one expression per entry.
+    constant = F.split(F.lit(",".join(map(repr, subtracted.tolist()))), ",").cast("array<double>")
+    return F.zip_with(vectors, constant, lambda entry, less: entry - less)
 
 
-def _dense(values: np.ndarray) -> DenseMatrix:
-    return DenseMatrix(*values.shape, values.ravel(order="F"))
+def _sums(rows: DataFrame) -> np.ndarray:
+    """The sum of the equally long arrays ``values``."""
+    sums = rows.select(F.posexplode_outer("values")).groupBy("pos").agg(F.sum("col").alias("sum"))
+    return sums.toArrow().sort_by("pos")["sum"].to_numpy()
 
 
 def _is_usable(column: str) -> Column:
     entries = F.col(column).cast("array<double>")
-    return (F.size(entries) > 0) & F.forall(entries, lambda entry: F.abs(entry) <= LARGEST_ENTRY)
+    # Spark orders NaN above infinity, and the extremes of an array pass over its nulls.
+    bounded = F.greatest(F.array_max(entries), -F.array_min(entries)) <= LARGEST_ENTRY
+    return bounded & F.array_contains(entries, math.inf).isNotNull()
 
 
 def _typical_vector(vectors: DataFrame, column: str) -> np.ndarray:
