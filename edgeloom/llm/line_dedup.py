@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeloom.llm.edit_similarity import are_similar, let, sizes_fit
+from edgeloom.llm.edit_similarity import are_similar, let, share_of, sizes_fit
 from edgeloom.llm.groups import connected_groups, merge_labels, mixed_buckets, relabel
 from edgeloom.llm.line_grams import rarest_pairs, rarest_words, saved_by_small_tasks, screened
 from edgeloom.llm.tasks import working_name
@@ -161,7 +161,8 @@ def _within_crowds(crowded: DataFrame, lines: DataFrame, edited_share: Fraction)
 
     These are typically lines that share a passage or a template. Overlapping buckets form a crowd,
     within which words are counted anew, so that what its lines share comes last in the order.
-    Only the lines outside a bucket's largest group then meet its other lines.
+    Only the lines outside a bucket's largest group then meet its other lines, and only if both have
+    enough words left from there on.
     """
     members = materialize(crowded).frame
     meetings = _open_pairs(_neighbours(members), edited_share).select("one", "another").distinct()
@@ -169,10 +170,15 @@ def _within_crowds(crowded: DataFrame, lines: DataFrame, edited_share: Fraction)
     waiting = lookup(members.select("id", "label").distinct(), crowds, "label")
     words = mixed_buckets(rarest_words(lines.drop("label").join(waiting, "id"), edited_share)).frame
     outsiders, everyone = (
-        side.selectExpr("bucket", f"{_MEMBER} AS {name}", f"home AS {name}_home")
+        side.selectExpr("bucket", f"{_MEMBER} AS {name}", f"struct(home, rest, outside) {name}_in")
         for name, side in (("x", words.where("outside")), ("y", words))
     )
-    met = tiled_join(outsiders, everyone, "bucket").where("x_home OR y_home")
+    longer = "greatest(x.size, y.size)"
+    met = (
+        tiled_join(outsiders, everyone, "bucket")
+        .where("(x_in.home OR y_in.home) AND (x.id < y.id OR NOT y_in.outside)")
+        .where(f"least(x_in.rest, y_in.rest) >= {longer} - {share_of(longer, edited_share)}")
+    )
     return _verified(met, lines, edited_share)
 
 

@@ -94,6 +94,7 @@ def _rarest(grams: DataFrame, width: int, edited_share: Fraction) -> DataFrame:
     """One more of each line's rarest ``grams`` than can be spoiled, as ``bucket`` and ``count``.
 
     Those that only one group has come first and need no bucket; most lines have enough of them.
+    ``rest`` counts a line's grams from this one on: all that it can share with a first match here.
     """
     columns = grams.drop("gram").columns
     mixed = (
@@ -102,12 +103,14 @@ def _rarest(grams: DataFrame, width: int, edited_share: Fraction) -> DataFrame:
         .where("mixed")
     )
     needed = f"size(shared) - (size + {width - 1}) + {_spoilable(width, edited_share)} + 1"
+    firsts = f"posexplode(array_distinct(slice(sort_array(shared), 1, {needed}))) AS (place, first)"
     return (
         lookup(grams, mixed, "gram")
         .groupBy(columns)
         .agg(F.expr("collect_list(struct(count, gram AS bucket)) AS shared"))
         .where(f"{needed} > 0")
-        .selectExpr(*columns, f"inline(array_distinct(slice(sort_array(shared), 1, {needed})))")
+        .selectExpr(*columns, "size(shared) AS shared", firsts)
+        .selectExpr(*columns, "first.*", "shared - place AS rest")
     )
 
 

@@ -49,7 +49,8 @@ def first_of_groups(lines: list[list[str]]) -> set[int]:
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(enumerate(lines), 2)
-        if 5 * len(sets[a] ^ sets[b]) <= 2 * (longer := max(len(one), len(other)))
+        if 5 * abs(len(one) - len(other)) <= (longer := max(len(one), len(other)))
+        and 5 * (len(sets[a]) - len(sets[a] & sets[b])) <= longer
         and (one == other or 5 * edit_distance(one, other) <= longer)
     ]
     return set(smallest_linked(range(len(lines)), links).values())
