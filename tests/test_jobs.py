@@ -14,7 +14,7 @@ from edgeloom.jobs.launcher import main, run_job
 from edgeloom.operators.title_search import search
 from edgeloom.plans import files, ordering
 from tests import brute_force
-from tests.samples import CIRCLE_EDGES, CIRCLE_IDS, ROAD_LABELS, ROADS, keyed, rows, table
+from tests.samples import CIRCLE_EDGES, CIRCLE_IDS, ROADS, ROAD_LABELS, graph_of, keyed, rows, table
 
 CHANGES = "changed_at timestamp, change_id bigint, op string, src string, dst string"
 # Runs the jobs whose command lines it is given, in a Spark application of its own.
@@ -207,3 +207,30 @@ def test_stopped_jobs_finish_in_another_application(spark, store, tmp_path):
     ranks = keyed(spark.read.parquet(f"{tmp_path}/ranks"))
     assert ranks == pytest.approx(brute_force.page_ranks(range(1, 7), ROADS))
     assert keyed(spark.read.parquet(f"{tmp_path}/routes")) == brute_force.best_routes(ROADS, 1)
+
+
+def test_a_rerun_replaces_the_shards_and_reports_the_cut(spark, tmp_path, capsys):
+    cliques = [(a, b) for a in range(12) for b in range(12) if a != b and a // 6 == b // 6]
+    graph = graph_of(spark, [*cliques, (0, 6), (0, 6), (1, 1)], ids=range(13))
+    options = {name: str(tmp_path / name) for name in ("vertices", "edges", "output")}
+    graph.vertices.write.parquet(options["vertices"])
+    graph.edges.write.parquet(options["edges"])
+    # A made-up remnant of a run with more shards.
+    graph.ids.write.parquet(f"{options['output']}/vertices/shard=5")
+
+    counts = run_job(spark, "partition-graph", **options, shards=2)
+    shards = keyed(spark.read.parquet(f"{options['output']}/vertices"))
+    assert shards == keyed(counts.select("id", "shard")) and 5 <= sum(shards.values()) <= 8
+    edges = sorted((a, b, shards[b], shards[a]) for a, b in [*cliques, (0, 6)])
+    assert rows(spark.read.parquet(f"{options['output']}/edges")) == edges
+    cut = sum(ours != theirs for *_, ours, theirs in edges) / len(edges)
+    assert f"{cut:.1%} of the edges are cut" in capsys.readouterr().out
+
+
+def test_the_stored_backbone_loses_nothing_when_it_is_pruned_again(spark, tmp_path):
+    graph_of(spark, [*ROADS, (1, 4, 9), (1, 5, 6), (1, 2, 7)]).edges.write.parquet(f"{tmp_path}/in")
+    run_job(spark, "route-backbone", arcs=f"{tmp_path}/in", output=f"{tmp_path}/first")
+    stored = f"{tmp_path}/first/backbone"
+    assert rows(spark.read.parquet(stored)) == sorted([*ROADS, (1, 4, 9)])
+    again = run_job(spark, "route-backbone", arcs=stored, output=f"{tmp_path}/second")
+    assert again.where("NOT kept").isEmpty()
