@@ -4,13 +4,14 @@ This one loop finds maxima, path costs, depths, reachability and component label
 depends on the receiver's state, so offers to a hub are combined before they are shuffled.
 
 While many vertices change, all of them travel through the shuffle with the offers. Once few do, the
-last checkpoint rests where it is, and only the offers and what changed since then travel.
+last checkpoint rests where it is, and only the offers and what changed since then travel. The
+longer the frontier stays narrow, the more seldom those changes are merged into the whole state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
-from itertools import cycle
+import math
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from edgeloom.plans.storage import Saved, without_estimate
 STEPS_PER_CHECKPOINT = 4
 # With at most this share of the vertices active, the others rest.
 NARROW_FRONTIER = 1 / 16
+# They rest for at most so many supersteps, as each one carries all that has changed meanwhile.
+LONGEST_REST = 32
 
 
 def age_of(name: str) -> str:
@@ -38,41 +41,32 @@ def spread_in_stages(
     greatest: bool = False,
     limit: int | None = None,
 ) -> Iterator[Progress]:
-    """Run :func:`spread`, yielding each checkpoint. A yielded state can be passed as ``start``.
+    """Run :func:`spread`, yielding each checkpoint of the whole state, which can be a ``start``.
 
     The metrics are ``active``, the number of vertices that still have something to offer, and
     ``reached``, the number that hold a value.
     """
-    aggregates = []
-    for name, offer in offers.items():
-        offered = F.when(F.expr(f"dst IS NOT NULL AND {age_of(name)} = 0"), offer)
-        held = own(name)
-        best = F.greatest(held, F.max(offered)) if greatest else F.least(held, F.min(offered))
-        age = F.when(best.eqNullSafe(held), own(age_of(name)) + 1).otherwise(0)
-        aggregates += [best.alias(name), age.alias(age_of(name))]
-    active = _is_active(offers)
-    reached = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in offers))
     first_ages = {
         age_of(name): F.expr(f"IF({name} IS NULL, NULL, 0)")
         for name in offers
         if age_of(name) not in start.columns
     }
-    step = adjacency.superstep(aggregates, active)
-
-    def if_narrow(state: Saved, steps: int) -> DataFrame | None:
-        if state.metrics["active"] > NARROW_FRONTIER * state.rows:
-            return None
-        return _follow_frontier(without_estimate(state.frame), step, steps, offers, greatest)
-
-    return adjacency.settle(
-        start.withColumns(first_ages),
-        step,
-        active,
-        shortcut=if_narrow,
-        stride=STEPS_PER_CHECKPOINT,
-        limit=limit,
-        reached=F.count_if(reached),
-    )
+    stages, most = _Stages(adjacency, offers, greatest), math.inf if limit is None else limit
+    done, state = stages.wide(start.withColumns(first_ages), min(STEPS_PER_CHECKPOINT, most))
+    yield Progress(done, state)
+    rested = 0
+    while state.metrics["active"] and done < most:
+        previous = state
+        if previous.metrics["active"] > NARROW_FRONTIER * previous.rows:
+            steps, state = stages.wide(previous.frame, min(STEPS_PER_CHECKPOINT, most - done))
+            rested = 0
+        else:
+            rest = min(max(rested, STEPS_PER_CHECKPOINT), LONGEST_REST, most - done)
+            steps, state = stages.narrow(previous, rest)
+            rested += steps
+        previous.release()
+        done += steps
+        yield Progress(done, state)
 
 
 def spread(
@@ -110,33 +104,86 @@ def max_value(graph: Graph, value: str) -> DataFrame:
     return graph.vertices.agg(F.max(value).alias("max_value"))
 
 
-def _is_active(names: Collection[str]) -> Column:
-    return F.expr(" OR ".join(f"{age_of(name)} = 0" for name in names))
-
-
-def _follow_frontier(
-    resting: DataFrame, step: Step, steps: int, names: Collection[str], greatest: bool
-) -> DataFrame:
-    """The checkpointed state ``resting`` after so many ``steps``, which do not shuffle it.
-
-    A step's receivers come out partitioned like the checkpoint, so they are compared with it in
-    place, and those that gained nothing drop out.
-    """
-    better, best = (">", "max") if greatest else ("<", "min")
-    columns = [column for name in names for column in (name, age_of(name))]
-    old = resting.selectExpr("id", *(f"{name} AS old_{name}" for name in columns)).hint("merge")
-    gains = {name: f"nvl({name} {better} old_{name}, {name} IS NOT NULL)" for name in names}
-
-    def after(done: int) -> Iterator[str]:
-        for name, gained in gains.items():
-            yield f"IF({gained}, {name}, old_{name}) AS {name}"
-            yield f"IF({gained}, {age_of(name)}, old_{age_of(name)} + {done}) AS {age_of(name)}"
-
-    changes = resting.where(_is_active(names))
-    for done in range(1, steps + 1):
-        gainers = step(changes).join(old, "id", "left").where(" OR ".join(gains.values()))
-        changes = gainers.selectExpr("id", *after(done))
-    aged = resting.withColumns({age_of(name): F.col(age_of(name)) + steps for name in names})
-    merged = [f"{merge}({name}) AS {name}" for merge, name in zip(cycle([best, "min"]), columns)]
-    # A checkpoint's plan is not adaptive, so this union safely keeps the partitions of its sides.
-    return aged.union(changes).groupBy("id").agg(*map(F.expr, merged))
+class _Stages:
+    """The two ways from one checkpoint of the whole state to the next."""
+
+    def __init__(self, adjacency: Adjacency, offers: Mapping[str, Column], greatest: bool):
+        aggregates = []
+        for name, offer in offers.items():
+            offered = F.when(F.expr(f"dst IS NOT NULL AND {age_of(name)} = 0"), offer)
+            held = own(name)
+            best = F.greatest(held, F.max(offered)) if greatest else F.least(held, F.min(offered))
+            age = F.when(best.eqNullSafe(held), own(age_of(name)) + 1).otherwise(0)
+            aggregates += [best.alias(name), age.alias(age_of(name))]
+        self._adjacency = adjacency
+        self._ages = {name: age_of(name) for name in offers}
+        self._better, self._best = (">", F.max) if greatest else ("<", F.min)
+        self._active = F.expr(" OR ".join(f"{age} = 0" for age in self._ages.values()))
+        self._step = adjacency.superstep(aggregates, self._active)
+
+    def wide(self, state: DataFrame, steps: int) -> Progress:
+        """Take so many ``steps`` that each shuffle all of ``state``."""
+        return Progress(steps, self._save(_repeated(self._step, state, steps)))
+
+    def narrow(self, state: Saved, steps: int) -> Progress:
+        """Take up to so many ``steps`` that neither shuffle nor sort ``state``, and write it once.
+
+        A long stage caches the resting values, and its checkpoints on the way hold only the
+        changes. It ends early once these are many.
+        """
+        resting = without_estimate(state.frame)
+        old = resting.selectExpr("id", *(f"{name} AS old_{name}" for name in self._ages))
+        frontier, step = resting.where(self._active), self._step_beside(old)
+        if steps <= STEPS_PER_CHECKPOINT:
+            return self._merge(resting, _repeated(step, frontier, steps), steps)
+        old.persist()
+        try:
+            for done, changes in self._adjacency.settle(
+                frontier, step, self._active, stride=STEPS_PER_CHECKPOINT, limit=steps
+            ):
+                if changes.rows > NARROW_FRONTIER * state.rows:
+                    break
+        finally:
+            old.unpersist()
+        merged = self._merge(resting, changes.frame, done)
+        changes.release()
+        return merged
+
+    def _step_beside(self, old: DataFrame) -> Step:
+        """A superstep over the vertices that have gained on their checkpointed ``old`` values.
+
+        Its receivers come out partitioned like the checkpoint, so they are compared with it in
+        place, and those that gained nothing drop out. Only a value that has gained has an age.
+        """
+        gains, columns = [], []
+        for name, age in self._ages.items():
+            gained = f"nvl({name} {self._better} old_{name}, {name} IS NOT NULL)"
+            gains.append(gained)
+            columns.append(f"IF({gained}, {name}, old_{name}) AS {name}")
+            columns.append(f"IF({gained}, {age}, NULL) AS {age}")
+
+        def step(changes: DataFrame) -> DataFrame:
+            compared = self._step(changes).join(old.hint("merge"), "id", "left")
+            return compared.where(" OR ".join(gains)).selectExpr("id", *columns)
+
+        return step
+
+    def _merge(self, resting: DataFrame, changes: DataFrame, steps: int) -> Progress:
+        aged = resting.withColumns({age: F.col(age) + steps for age in self._ages.values()})
+        merged = []
+        for name, age in self._ages.items():
+            merged += [self._best(name).alias(name), F.min(age).alias(age)]
+        # A checkpoint's plan is not adaptive, so this union safely keeps its sides' partitions.
+        return Progress(steps, self._save(aged.union(changes).groupBy("id").agg(*merged)))
+
+    def _save(self, state: DataFrame) -> Saved:
+        reached = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in self._ages))
+        metrics = {"active": F.count_if(self._active), "reached": F.count_if(reached)}
+        # Sorted once here, the state joins any number of supersteps as it lies.
+        return self._adjacency.save(state.sortWithinPartitions("id"), **metrics)
+
+
+def _repeated(step: Step, state: DataFrame, times: int) -> DataFrame:
+    for _ in range(times):
+        state = step(state)
+    return state

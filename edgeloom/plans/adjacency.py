@@ -176,6 +176,10 @@ class Adjacency:
         receiver = F.expr("coalesce(dst, id) AS id")
         return lambda state: scatter(state).groupBy(receiver).agg(*aggregates)
 
+    def save(self, state: DataFrame, **metrics: Column) -> Saved:
+        """Checkpoint the result of supersteps, partitioned like the lists, with its ``metrics``."""
+        return checkpoint(state, self.partitions, **metrics)
+
     def iterate(
         self,
         state: DataFrame,
@@ -183,24 +187,19 @@ class Adjacency:
         *,
         limit: int | None = None,
         stride: int = STEPS_PER_CHECKPOINT,
-        shortcut: Callable[[Saved, int], DataFrame | None] | None = None,
         **metrics: Column,
     ) -> Iterator[Progress]:
         """Apply ``step`` up to ``limit`` times, with a checkpoint after every ``stride`` steps.
 
         Each checkpoint is yielded with ``metrics`` measured on it, and is removed once the next
-        one is complete. At least one is yielded, and the last one stays. Where a
-        ``shortcut`` gives the state so many steps after a checkpoint, it replaces those steps.
+        one is complete. At least one is yielded, and the last one stays.
         """
         done, previous = 0, None
         while previous is None or limit is None or done < limit:
             steps = stride if limit is None else min(stride, limit - done)
-            if previous and shortcut and (ahead := shortcut(previous, steps)) is not None:
-                state = ahead
-            else:
-                for _ in range(steps):
-                    state = step(state)
-            saved = checkpoint(state, self.partitions, **metrics)
+            for _ in range(steps):
+                state = step(state)
+            saved = self.save(state, **metrics)
             if previous:
                 previous.release()
             done, previous, state = done + steps, saved, saved.frame

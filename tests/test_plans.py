@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.operators.propagation import spread, spread_in_stages
+from edgeloom.plans import adjacency as loops
 from edgeloom.plans import files
 from edgeloom.plans.adjacency import Adjacency, own, sent
 from edgeloom.plans.joins import lookup, tiled_join
@@ -124,16 +125,21 @@ def test_hubs_and_copies_of_one_edge_are_sharded(spark, nothing_is_small, broadc
         assert figures == (sum(dst == vertex for _, dst, _ in edges), 1, len(weights), sum(weights))
 
 
+def lose_executor(spark) -> None:
+    """Drop all cached blocks and shuffle outputs."""
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+
 def test_a_loop_survives_losing_all_caches_and_shuffles_and_keeps_one_checkpoint(spark):
     graph = graph_of(spark, [(n, n + 1) for n in range(10)])
     before = files.entries(spark, shared_folder(spark))
     with Adjacency(graph.pairs) as adjacency:
         start = graph.ids.selectExpr("id", "id AS low")
         for _, state in spread_in_stages(adjacency, start, {"low": F.col("low")}):
-            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-                cached.unpersist(True)
-            executor = spark._jvm.org.apache.spark.SparkEnv.get()
-            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+            lose_executor(spark)
     assert keyed(state.frame.select("id", "low")) == dict.fromkeys(range(11), 0)
     assert len(files.entries(spark, shared_folder(spark))) == len(before) + 1
 
@@ -152,6 +158,61 @@ def test_late_supersteps_shuffle_only_the_frontier(spark, nothing_is_small, monk
     assert keyed(state.frame) == {vertex: (5, steps - hop) for vertex, hop in hops.items()}
 
 
+def test_a_long_narrow_search_seldom_writes_the_resting_state_and_outlives_its_executor(
+    spark, monkeypatch
+):
+    graph = graph_of(spark, [*((0, n) for n in range(1, 2001)), *((-n, -n - 1) for n in range(30))])
+    start = graph.ids.selectExpr("id", "IF(id = 0, 0, NULL) AS hops")
+    before, written = files.entries(spark, shared_folder(spark)), []
+
+    def then_lose_executor(frame, partitions, **metrics):
+        saved = checkpoint(frame, partitions, **metrics)
+        written.append(saved.rows)
+        lose_executor(spark)
+        return saved
+
+    with Adjacency(graph.pairs) as adjacency:
+        monkeypatch.setattr(loops, "checkpoint", then_lose_executor)
+        shuffled = record_shuffles(monkeypatch)
+        steps, state = spread(adjacency, start, {"hops": F.expr("hops + 1")})
+    assert written == [2031, 2031, 2031, 4, 8, 2031, 4, 8, 10, 2031]
+    assert shuffled[0] > 4 * 2000 and max(shuffled[1:]) < 50
+    hops = {n: 1 if n > 0 else -n for n in range(-30, 2001)}
+    assert keyed(state.frame) == {vertex: (hop, steps - hop) for vertex, hop in hops.items()}
+    assert len(files.entries(spark, shared_folder(spark))) == len(before) + 1
+    in_place = plan_of(state.frame.join(state.frame.select("id").hint("merge"), "id"))
+    assert "Sort [" not in in_place and "Exchange" not in in_place
+
+
+def test_every_stage_equals_plain_supersteps_while_the_frontier_narrows_and_widens(spark):
+    # Vertex 0 reaches a fan dearly at once, and cheaply over a long chain that then goes on.
+    edges = [(0, 100, 90), (14, 100, 0), *((n, n + 1, 1) for n in range(40))]
+    edges += [(100, n, n % 5) for n in range(101, 300)] + [(n, 3, 0) for n in range(101, 300, 9)]
+    graph, origins = graph_of(spark, edges), {"near": 0, "far": 25}
+    start = graph.ids.withColumns({n: F.expr(f"IF(id = {o}, 0, NULL)") for n, o in origins.items()})
+
+    def after(steps: int, origin: int) -> dict:
+        state = {origin: (0, 0)}
+        for _ in range(steps):
+            offers = [(dst, state[src][0] + weight) for src, dst, weight in edges if src in state]
+            state = {vertex: (cost, age + 1) for vertex, (cost, age) in state.items()}
+            for vertex, cost in offers:
+                if vertex not in state or cost < state[vertex][0]:
+                    state[vertex] = cost, 0
+        return state
+
+    offers, stages = {name: F.expr(f"{name} + weight") for name in origins}, []
+    with Adjacency(graph.edges) as adjacency:
+        for steps, state in spread_in_stages(adjacency, start, offers, limit=35):
+            near, far = (after(steps, origin) for origin in origins.values())
+            assert keyed(state.frame) == {
+                vertex: near.get(vertex, (None, None)) + far.get(vertex, (None, None))
+                for vertex in (*range(41), *range(100, 300))
+            }
+            stages.append(steps)
+    assert stages == [4, 8, 12, 16, 20, 24, 28, 35]
+
+
 def test_savepoints_skip_half_written_states_and_other_inputs(spark, tmp_path):
     numbers = spark.range(5)
     savepoints = Savepoints(str(tmp_path), [numbers], ("job", 1))
