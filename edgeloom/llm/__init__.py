@@ -8,7 +8,7 @@ from edgeloom.llm.collocations import mine_collocations
 from edgeloom.llm.decontamination import drop_contaminated, find_benchmark_passages
 from edgeloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from edgeloom.llm.line_dedup import dedup_lines
-from edgeloom.llm.mixing import measure_texts, mix_sources, repeat_for_mix
+from edgeloom.llm.mixing import cut_partial_copies, measure_texts, mix_sources, repeat_for_mix
 from edgeloom.llm.neighbours import nearest_neighbours
 from edgeloom.llm.packing import pack_harmonic
 from edgeloom.llm.sharding import assign_shards, write_shards
@@ -17,13 +17,14 @@ from edgeloom.llm.token_matrices import pack_best_fit, read_matrices, write_matr
 from edgeloom.llm.tokens import Tokenizer
 from edgeloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from edgeloom.llm.url_filter import Rule, judge_urls
-from edgeloom.llm.whitening import apply_whitening, whiten
+from edgeloom.llm.whitening import apply_whitening, read_whitening, whiten, write_whitening
 
 __all__ = [
     "Rule",
     "Tokenizer",
     "apply_whitening",
     "assign_shards",
+    "cut_partial_copies",
     "dedup_lines",
     "drop_contaminated",
     "drop_near_duplicates",
@@ -40,6 +41,7 @@ __all__ = [
     "pack_best_fit",
     "pack_harmonic",
     "read_matrices",
+    "read_whitening",
     "repeat_for_mix",
     "score_toxicity",
     "train_toxicity",
@@ -47,4 +49,5 @@ __all__ = [
     "whiten",
     "write_matrices",
     "write_shards",
+    "write_whitening",
 ]

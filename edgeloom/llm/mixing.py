@@ -91,6 +91,19 @@ def repeat_for_mix(mixed: DataFrame) -> DataFrame:
     return repeated.withColumn("length", F.expr("if(epoch < copies, size, partial)"))
 
 
+def cut_partial_copies(uses: DataFrame) -> DataFrame:
+    """End the ``text`` of each row of :func:`repeat_for_mix` after its first ``length`` words.
+
+    The words are those of :func:`measure_texts`, and keep their case and the space between them.
+    Whole copies, null texts, rows without a ``length`` or ``size`` and all other columns stay as
+    they are. Nothing is shuffled.
+    """
+    length = F.col("length").cast("int")
+    words = F.split("text", r"(?<=\S)(?=\s)", length + 1)
+    cut = F.array_join(F.slice(words, 1, length), "")
+    return uses.withColumn("text", F.when(F.expr("length < size"), cut).otherwise(F.col("text")))
+
+
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Add ``size``, the words between ASCII white space, and a ``quality`` of at most 1.
 

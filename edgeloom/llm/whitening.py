@@ -14,7 +14,7 @@ become a Python object on the way.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgeloom.functions.rows import summary_table
 from edgeloom.llm.tasks import working_name
 from edgeloom.plans.joins import lookup
 from edgeloom.plans.sizing import WIDEST_STEP, parallelism
@@ -36,6 +37,9 @@ FEWEST_BLOCK_ROWS = 256
 # The squares of larger entries could add up to infinity.
 LARGEST_ENTRY = 1e140
 
+_STORED_MODEL = """`rows` bigint, origin array<double>, shift array<double>,
+    axes array<array<double>>, variances array<double>, total_variance double"""
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -113,6 +117,26 @@ def apply_whitening(
     return _Blocks(vectors, column, block_bytes, model).times(model.matrix)
 
 
+def write_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store ``model``, to the last digit, as a Parquet table at the new ``path``.
+
+    Queries and later rows must be whitened by the same model as the rows they are compared with.
+    """
+    fields = tuple(np.asarray(value).tolist() for value in astuple(model))
+    summary_table(spark, [fields], _STORED_MODEL).write.parquet(path)
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that :func:`write_whitening` stored at ``path``."""
+    stored = spark.read.schema(_STORED_MODEL).parquet(path).take(2)
+    if len(stored) != 1 or None in tuple(stored[0]):
+        raise ValueError(f"{path} does not hold one whitening model")
+    rows, *arrays, total_variance = stored[0]
+    origin, shift, axes, variances = (np.array(values, float) for values in arrays)
+    axes = axes.reshape(len(origin), len(variances))
+    return Whitening(rows, origin, shift, axes, variances, total_variance)
+
+
 def covariance(
     vectors: DataFrame, column: str = "embedding", block_bytes: int = BLOCK_BYTES
 ) -> np.ndarray:

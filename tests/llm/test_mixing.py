@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from edgeloom.llm import queries
-from edgeloom.llm.mixing import measure_texts, mix_sources, repeat_for_mix
+from edgeloom.llm.mixing import cut_partial_copies, measure_texts, mix_sources, repeat_for_mix
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.samples import keyed, rows, table
 from tests.settings import session_settings
@@ -104,6 +104,31 @@ def test_sizes_and_richness_of_odd_texts(spark):
         assert measured[doc] == (len(words), pytest.approx(richness))
 
 
+def test_a_partial_copy_ends_after_its_last_word_and_keeps_its_spacing(spark):
+    # Made-up texts; a no-break space and a line separator lie within words.
+    texts = [*ODD_TEXTS, " A\tb\xa0c \r\n\N{GRINNING FACE}\vd\u2028e\ff ", "spam  " * 50_000]
+    content, expected = [], {}
+    for text in texts:
+        ends = [word.end() for word in re.finditer(r"[^\x20\x09-\x0D]+", text or "")]
+        for length in (None, 1, 2, 3, 4, 5, 49_999):
+            is_partial = length is not None and length < len(ends)
+            expected[len(content)] = text[: ends[length - 1]] if is_partial else text
+            content.append((len(content), text, len(ends), length))
+    uses = table(spark, content, "use long, text string, size long, length long")
+    assert keyed(cut_partial_copies(uses).select("use", "text")) == expected
+    assert not cut_partial_copies(uses.limit(0)).collect()
+
+
+def test_the_texts_of_a_mix_have_as_many_words_as_the_targets(spark):
+    content = [(n, "rare" if n < 4 else "web", "word " * (7 + n % 2)) for n in range(20)]
+    docs = table(spark, content, "doc_id long, source string, text string")
+    mix = mix_sources(measure_texts(docs), table(spark, [("rare", 47), ("web", 103)], WEIGHTS))
+    words = Counter()
+    for row in cut_partial_copies(repeat_for_mix(mix)).collect():
+        words[row.source] += len(row.text.split())
+    assert words == {"rare": 47, "web": 103}
+
+
 def test_the_ready_made_query_meets_every_target(spark, tables):
     sizes = Counter()
     for row in spark.read.parquet(f"{tables}/documents.parquet").collect():

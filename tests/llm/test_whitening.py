@@ -1,13 +1,15 @@
 """Whitening on block matrices equals a singular value decomposition in one place."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from edgeloom.llm import queries, whitening
-from edgeloom.llm.whitening import apply_whitening, whiten
+from edgeloom.llm.whitening import apply_whitening, read_whitening, whiten, write_whitening
 from tests.samples import keyed, rows, table
 
 VECTORS = "vec_id bigint, embedding array<double>, block int, number int, whitened int, `a.b` int"
@@ -72,6 +74,22 @@ def test_copies_of_one_vector_and_an_empty_table(spark):
     assert result.isEmpty() and model.rows == 0 and not len(model.explained)
 
 
+@pytest.mark.parametrize("count", [0, 1, 9], ids=["no rows", "no components", "fitted"])
+def test_a_stored_model_comes_back_exactly_and_is_never_replaced(spark, tmp_path, count):
+    points = np.random.default_rng(3).normal(1e9, size=(count, 3))
+    _, model = whiten(vectors_of(spark, enumerate(points.tolist())), components=2)
+    path = str(tmp_path / "model")
+    write_whitening(spark, model, path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_whitening(spark, model, path)
+    assert all(map(np.array_equal, astuple(read_whitening(spark, path)), astuple(model)))
+
+
+def test_another_table_is_no_model(spark, tables):
+    with pytest.raises(ValueError, match="does not hold one whitening model"):
+        read_whitening(spark, f"{tables}/embeddings.parquet")
+
+
 def test_the_ready_made_query_whitens_fixed_point_vectors(spark, tables):
     stored = pq.read_table(f"{tables}/embeddings.parquet").sort_by("vec_id")
     points = np.floor(64 * np.array(stored["embedding"].to_pylist())).astype(int) + 1_000_000
