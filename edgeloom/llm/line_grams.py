@@ -9,6 +9,7 @@ Lines are rows of ``id``, ``size`` and ``words``, an array of that many hashes.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -17,38 +18,54 @@ from pyspark.sql import functions as F
 from edgeloom.llm.edit_similarity import share_of
 from edgeloom.plans.joins import lookup
 from edgeloom.plans.sessions import with_settings
+from edgeloom.plans.sizing import WIDEST_STEP, parallelism
 from edgeloom.plans.storage import materialize
 from edgeloom.plans.unions import concatenate
 
 # Runs of this many words hardly ever recur by chance.
 SCREEN_WORDS = 4
 # All n-grams are counted in so many parts, so that only one part's shuffle is on disk at a time.
-COUNTING_PARTS = 3
+COUNTING_PARTS = 2
 BANDS_PER_DOUBLING = 2
+# The screen sorts n-grams in arrays of about this many. An entry is one long: a hash of the n-gram
+# above so many bits of a hash of its line. Either colliding only makes a line look less unusual.
+GRAMS_PER_ARRAY = 2**17
+OWNER_BITS = 34
+# Every so-manyth n-gram is probed, to find those that alone would overfill an array.
+PROBE_STRIDE = 499
+COMMON_PROBES = 16
+MOST_COMMON_GRAMS = 2**18
 
 # Most words become a key of their own when n-grams are counted, and larger tasks would spill.
 _SMALL_TASKS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
+_WHILE_SCREENING = {
+    # A task fills all its arrays at once, and walks along each without copying it for every entry.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**17),
+    "spark.sql.codegen.wholeStage": "true",
+}
+_ARRAYS_PER_TASK = 16
 
 
 def screened(lines: DataFrame, edited_share: Fraction) -> DataFrame:
     """The saved ``lines`` with ``may_match``, which is false where no other can be similar."""
-    width = _usable_width(SCREEN_WORDS, edited_share)
-    parts = (
-        _grams(lines, width)
-        .where(f"pmod(gram, {COUNTING_PARTS}) = {part}")
-        .groupBy("gram")
-        .agg(F.min("id").alias("id"), F.expr("count(1) AS count"))
-        .where("count = 1")
-        .groupBy("id")
-        .agg(F.expr("count(1) AS own"))
-        for part in range(COUNTING_PARTS)
-    )
-    counts = concatenate(map(saved_by_small_tasks, parts)).groupBy("id").agg(F.expr("sum(own) own"))
-    may_match = F.expr(f"coalesce(own, 0) <= {_spoilable(width, edited_share)}")
-    return lines.join(counts, "id", "left").select(*lines.columns, may_match.alias("may_match"))
+    spark, width = lines.sparkSession, _usable_width(SCREEN_WORDS, edited_share)
+    total = lines.agg(F.sum(F.col("size") + width - 1)).first()[0] or 1
+    parts = min(COUNTING_PARTS, math.ceil(total / GRAMS_PER_ARRAY / _ARRAYS_PER_TASK))
+    arrays = math.ceil(total / GRAMS_PER_ARRAY / parts)
+    tasks = min(WIDEST_STEP, max(parallelism(spark), math.ceil(arrays / _ARRAYS_PER_TASK)))
+    settings = _SMALL_TASKS | _WHILE_SCREENING | {"spark.sql.shuffle.partitions": str(tasks)}
+
+    owned = lines.withColumn("owner", F.shiftrightunsigned(F.xxhash64("id"), 64 - OWNER_BITS))
+    entries = _entries(owned.select("owner", "size", "words"), width, arrays * parts)
+    counted = (_shared(entries.where(f"slot DIV {arrays} = {part}")) for part in range(parts))
+    saved = [materialize(with_settings(part, settings), spark).frame for part in counted]
+    counts = concatenate(saved).groupBy("owner").agg(F.expr("sum(shared) AS shared"))
+    own = f"size + {width - 1} - coalesce(shared, 0)"
+    may_match = F.expr(f"{own} <= {_spoilable(width, edited_share)} AS may_match")
+    return owned.join(counts, "owner", "left").select(*lines.columns, may_match)
 
 
 def rarest_pairs(lines: DataFrame, edited_share: Fraction) -> DataFrame:
@@ -90,6 +107,44 @@ def saved_by_small_tasks(frame: DataFrame) -> DataFrame:
     return materialize(with_settings(frame, _SMALL_TASKS), frame.sparkSession).frame
 
 
+def _entries(lines: DataFrame, width: int, slots: int) -> DataFrame:
+    """An ``entry`` for each n-gram, and the ``slot`` of the array in which it meets its equals.
+
+    A common n-gram is known to recur and need not meet them. Its entries have 0 for its hash, and
+    are dealt to all arrays. Which n-grams the probes find thus changes only the balance.
+    """
+    first = f"int(owner % {PROBE_STRIDE})"
+    common = materialize(
+        _grams(lines.where(f"{first} < size + {width - 1}"), width, first, PROBE_STRIDE)
+        .groupBy("gram")
+        .agg(F.expr("count(1) AS probes"))
+        .where(f"probes >= {COMMON_PROBES}")
+        .orderBy(F.desc("probes"), "gram")
+        .limit(MOST_COMMON_GRAMS)
+    ).frame
+    return (
+        _grams(lines, width)
+        .join(F.broadcast(common), "gram", "left")
+        .selectExpr(
+            f"if(probes IS NULL, gram >>> {64 - OWNER_BITS}, owner) % {slots} AS slot",
+            f"if(probes IS NULL, gram << {OWNER_BITS}, 0) | owner AS entry",
+        )
+    )
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """``(owner, shared)``: how many of each line's :func:`_entries` have an n-gram that recurs."""
+    alike = ("0", "get(entries, place - 1)", "get(entries, place + 1)")
+    return (
+        entries.groupBy("slot")
+        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
+        .selectExpr("entries", "posexplode_outer(entries) AS (place, entry)")
+        .where(" OR ".join(f"(entry ^ {other}) >>> {OWNER_BITS} = 0" for other in alike))
+        .groupBy(F.expr(f"entry & {2**OWNER_BITS - 1} AS owner"))
+        .agg(F.expr("count(1) AS shared"))
+    )
+
+
 def _rarest(grams: DataFrame, width: int, edited_share: Fraction) -> DataFrame:
     """One more of each line's rarest ``grams`` than can be spoiled, as ``bucket`` and ``count``.
 
@@ -119,10 +174,10 @@ def _usable_width(wanted: int, edited_share: Fraction) -> int:
     return max(width for width in range(1, wanted + 1) if width * edited_share <= 1)
 
 
-def _grams(lines: DataFrame, width: int) -> DataFrame:
+def _grams(lines: DataFrame, width: int, first: str = "0", stride: int = 1) -> DataFrame:
     """A row with the hash ``gram`` for each run of ``width`` words, also across a line's ends."""
     run = ", ".join(f"coalesce(get(words, place - {back}), 0)" for back in range(width))
-    places = F.expr(f"explode_outer(sequence(0, size + {width - 2})) AS place")
+    places = F.expr(f"explode_outer(sequence({first}, size + {width - 2}, {stride})) AS place")
     kept = lines.drop("words").columns
     return lines.select("*", places).selectExpr(*kept, f"xxhash64({run}) AS gram")
 

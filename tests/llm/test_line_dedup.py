@@ -1,6 +1,7 @@
 """Line deduplication against a plain SimHash and a comparison of all pairs of lines."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,11 +9,12 @@ import pytest
 import regex
 import xxhash
 
-from edgeloom.llm import line_dedup, queries
+from edgeloom.llm import line_dedup, line_grams, queries
 from edgeloom.llm.edit_similarity import are_similar
 from edgeloom.llm.line_dedup import dedup_lines, fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.samples import keyed, table
+from tests.stages import recorded_stages
 
 SPARK_HASH_SEED = 42
 BYTES = (0, 8, 16, 24)
@@ -211,6 +213,31 @@ def test_lines_of_one_template_meet_in_linear_work(spark, monkeypatch):
     assert met[0] < 20 * 500 and met[1] < 2.2 * met[0]
 
 
+def test_the_screen_counts_every_gram_without_shuffling_a_row_for_each(spark, monkeypatch):
+    monkeypatch.setattr(line_grams, "GRAMS_PER_ARRAY", 2000, raising=False)
+    monkeypatch.setattr(line_grams, "PROBE_STRIDE", 7, raising=False)
+    draw = random.Random(16)
+    lines = [draw.sample(range(99, 10**9), draw.randint(1, 90)) for _ in range(1500)]
+    # One passage is common enough to be dealt to all arrays, and the others occur just twice.
+    passage = list(range(1, 13))
+    lines = [passage * (n % 2) + lines[n - 1][: n % 15] + own for n, own in enumerate(lines)]
+    grams = [list(zip(*(([0] * 3 + line + [0] * 3)[n:] for n in range(4)))) for line in lines]
+    counts = Counter(gram for line in grams for gram in line)
+    own = [sum(counts[gram] == 1 for gram in line) for line in grams]
+    sizes = enumerate(map(len, lines))
+    expected = {n: own[n] <= min(4 * size // 5, size // 4 * 4) for n, size in sizes}
+
+    spelled = [(n, len(line), " ".join(map(str, line))) for n, line in enumerate(lines)]
+    frame = table(spark, spelled, "id bigint, size int, line string")
+    saved = line_grams.saved_by_small_tasks(
+        frame.selectExpr("id", "size", "CAST(split(line, ' ') AS array<int>) AS words")
+    )
+    with recorded_stages(spark) as stages:
+        found = keyed(line_grams.screened(saved, Fraction(1, 5)).select("id", "may_match"))
+    assert found == expected and 100 < sum(found.values()) < 1400
+    assert sum(stage.rows_shuffled for stage in stages) < counts.total() / 3
+
+
 def test_the_ready_made_query_keeps_the_first_line_of_every_group(spark, tables):
     texts = keyed(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
     written = [(doc, *line) for doc in sorted(texts) for line in enumerate(texts[doc].split("\n"))]
