@@ -2,8 +2,9 @@
 
 That takes the least cost between the ends of every edge. Costs to and from a few hubs give each
 edge its best detour through one, and by the triangle inequality a lower bound (Goldberg and
-Harrelson, 2005). The two meet for most edges. For the others, a search from the edge's source finds
-the detours that avoid all hubs, and goes only as far as could still pay off.
+Harrelson, 2005). The two meet for most edges. For the others, searches from both ends of the edge
+find the detours that avoid all hubs. Each goes half as far as could still pay off, and so visits
+far fewer vertices than one search over the whole distance.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from edgeloom.operators.landmarks import landmark_costs
 from edgeloom.operators.paths import is_usable
 from edgeloom.operators.propagation import STEPS_PER_CHECKPOINT
 from edgeloom.plans.adjacency import Adjacency, own, sent
-from edgeloom.plans.joins import attach, lookup
+from edgeloom.plans.joins import attach, lookup, tiled_join
 from edgeloom.plans.storage import materialize, tidy
 from edgeloom.plans.unions import concatenate
 
 HUBS = 24
 # A vertex lies in the searches of many origins, so each edge carries many messages.
 MESSAGE_BYTES = 1024
+# Two halves are matched for each edge, so a source with more open edges searches all the way.
+FEW_OPEN_EDGES = 16
 
 
 @tidy
@@ -49,10 +52,10 @@ def route_backbone(edges: DataFrame, hubs: int = HUBS) -> DataFrame:
             f"greatest(0, {', '.join(gaps)}) AS at_least",
         )
     ).frame
-    radii = bounded.where("at_least < at_most").groupBy("src").agg(F.expr("max(at_most) radius"))
+    undecided = bounded.where("at_least < at_most").select("src", "dst", "at_most")
     local = pairs.where(~F.col("src").isin(chosen) & ~F.col("dst").isin(chosen))
     return (
-        bounded.join(_costs_within(local, radii), ["src", "dst"], "left")
+        bounded.join(_detours(local, undecided), ["src", "dst"], "left")
         .withColumn("cost", F.least("at_most", "cost"))
         .selectExpr(*pairs.columns, "cost", "cost = weight AS kept")
     )
@@ -75,6 +78,38 @@ def _hub_distances(pairs: DataFrame, count: int) -> tuple[list, DataFrame]:
     return chosen, materialize(costs.groupBy("id").agg(*by_hub).toDF("id", "from", "to")).frame
 
 
+@tidy
+def _detours(edges: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(src, dst, cost)`` of paths for the ``wanted`` pairs; the least, if below ``at_most``.
+
+    That bound is split into a part ``ahead`` of the source and one ``behind`` the target. A cheaper
+    path ends within the first, or leaves it by an edge that ends within the second.
+    """
+    counts = wanted.groupBy("src").agg(F.expr(f"count(1) <= {FEW_OPEN_EDGES} AS halved"))
+    half = F.expr("IF(halved, at_most / 2, 0)").cast(wanted.schema["at_most"].dataType)
+    split = materialize(
+        lookup(wanted, counts, "src")
+        .withColumn("behind", half)
+        .selectExpr("src", "dst", "at_most", "at_most - behind AS ahead", "behind")
+    ).frame
+    halved = split.where("behind > 0")
+    outward = _costs_within(edges, split.groupBy("src").agg(F.expr("max(ahead) AS radius")))
+    radii = reverse(halved).groupBy("src").agg(F.expr("max(behind) AS radius"))
+    inward = _costs_within(reverse(edges), radii)
+
+    begun = halved.join(outward.toDF("src", "via", "cost"), "src").where("cost < ahead")
+    onward = edges.selectExpr("src AS via", "dst AS beyond", "weight")
+    crossing = (
+        tiled_join(materialize(begun).frame, onward, "via")
+        .where("ahead <= cost + weight AND cost + weight < at_most")
+        .selectExpr("src", "dst", "beyond", "cost + weight AS cost")
+    )
+    met = lookup(crossing, inward.toDF("dst", "beyond", "rest"), ["dst", "beyond"])
+    paths = concatenate([outward, met.selectExpr("src", "dst", "cost + rest")])
+    return materialize(paths.groupBy("src", "dst").agg(F.min("cost").alias("cost"))).frame
+
+
+@tidy
 def _costs_within(edges: DataFrame, radii: DataFrame) -> DataFrame:
     """``(src, dst, cost)`` for all that each ``src`` reaches for less than its ``radius``.
 
@@ -94,7 +129,8 @@ def _costs_within(edges: DataFrame, radii: DataFrame) -> DataFrame:
         while True:
             saved = adjacency.repeat(state, step, STEPS_PER_CHECKPOINT, fresh=F.count_if("fresh"))
             if not saved.metrics["fresh"]:
-                return concatenate([*ended, saved.frame]).selectExpr("src", "id AS dst", "cost")
+                reached = concatenate([*ended, saved.frame])
+                return materialize(reached.selectExpr("src", "id AS dst", "cost")).frame
             running = saved.frame.where("fresh").selectExpr("src", "true AS running").distinct()
             marked = materialize(lookup(saved.frame, running, "src", "left")).frame
             saved.release()

@@ -28,7 +28,7 @@ _Arguments, _Result = ParamSpec("_Arguments"), TypeVar("_Result")
 
 # Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_WHILE_CHECKPOINTING = {
+_WHILE_CHECKPOINTING = _WHILE_WRITING | {
     # A checkpoint of an adaptive plan forgets how its rows are partitioned.
     "spark.sql.adaptive.enabled": "false",
     # Without stage numbers in their names, all supersteps run the same compiled classes.
@@ -160,7 +160,7 @@ def checkpoint(frame: DataFrame, partitions: int, **metrics: Column) -> Saved:
 def free_spent_shuffles(spark: SparkSession) -> None:
     """Have Spark remove the shuffles that no plan refers to now, and not within half an hour.
 
-    :func:`materialize` frees its own, unless the plan runs Python.
+    :func:`checkpoint` frees its own, and so does :func:`materialize` unless the plan runs Python.
     """
     spark._jvm.System.gc()
 

@@ -26,6 +26,7 @@ from tests.samples import (
     rows,
     table,
 )
+from tests.stages import recorded_stages
 
 UNREACHED = (None, None, None)
 VERTEX = st.integers(0, 7)
@@ -109,6 +110,21 @@ def test_the_backbone_is_exact_with_hubs_bridges_and_long_detours(spark):
     assert rows(verdicts) == brute_force.backbone(edges)
 
 
+def test_searches_for_long_detours_meet_halfway(spark):
+    # Every source has a dear edge to a target, and a fan two thirds of that far away.
+    sources, fan = range(100, 160), range(1000, 1300)
+    edges = [(n, -n, 9) for n in sources] + [(n, 0, 6) for n in sources] + [(0, n, 1) for n in fan]
+    edges += [(1000, -n, n % 3) for n in sources[:9]]
+    # The only hub lies elsewhere.
+    edges += [edge for n in range(2000, 2150) for edge in ((1, n, 1), (n, 1, 1))]
+    with recorded_stages(spark) as stages:
+        verdicts = rows(backbone.route_backbone(graph_of(spark, edges).edges, hubs=1))
+    cheaper = {(n, -n): 7 + n % 3 for n in sources[:9]}
+    costs = [(*edge, cheaper.get(edge[:2], edge[2])) for edge in sorted(edges)]
+    assert verdicts == [(*row, row[2] == row[3]) for row in costs]
+    assert max(stage.rows_shuffled for stage in stages) < len(sources) * len(fan) / 5
+
+
 def test_a_detour_far_from_the_source_frees_the_vertices_behind_it(spark, monkeypatch):
     monkeypatch.setattr(dominators, "STOPS_PER_MASK", 3)
     edges = [(n, n + 1) for n in range(10)] + [(2, 100), (100, 101), (101, 102), (102, 5)]

@@ -1,5 +1,6 @@
 """The shared plan shapes: that they are right, spread hot keys, and clean up after themselves."""
 
+import time
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -40,6 +41,19 @@ def test_saved_results_lie_in_the_shared_folder_until_released(spark, save):
     assert spark.conf.getAll == settings
 
 
+def test_a_checkpoint_frees_the_shuffles_behind_it(spark):
+    def shuffle_files() -> set[str]:
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        names = disk.getAllFiles().mkString("\n").splitlines()
+        return {name for name in names if "shuffle_" in name}
+
+    before, counts = shuffle_files(), spark.range(99).groupBy(F.col("id") % 9).count()
+    saved, deadline = checkpoint(counts, 3), time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before and len(rows(saved.frame)) == 9
+
+
 def test_steps_widen_with_their_rows_up_to_a_limit():
     assert width_for(cores=8, rows=10**5) == 8
     assert width_for(cores=8, rows=2**24, row_bytes=512) == 64
