@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
-from edgeloom.plans.adjacency import Adjacency
+from edgeloom.plans.adjacency import Adjacency, last
+from edgeloom.plans.storage import tidy
 
+# Every edge carries a number for each axis, so only this many axes are in a shuffle at a time.
+AXES_PER_PASS = 8
 
+
+@tidy
 def embed_vertices(
     graph: Graph, dimensions: int = 32, iterations: int = 3, seed: int = 0
 ) -> DataFrame:
@@ -22,14 +27,20 @@ def embed_vertices(
     if dimensions < 1 or iterations < 1:
         raise ValueError(f"dimensions and iterations must be positive: {dimensions}, {iterations}")
     axes = [f"axis_{index}" for index in range(dimensions)]
-    noise = (
+    noise = [
         f"xxhash64(id, {seed}L, {index}) / pow(2, 63) AS {axis}" for index, axis in enumerate(axes)
-    )
+    ]
     # Dividing at the sender alone differs from symmetric normalisation only in vector lengths.
     mix = [F.expr(f"sum({axis} / (out_degree + 1)) AS {axis}") for axis in axes]
-    with Adjacency(both_ways(graph.undirected_pairs()), message_bytes=8 * dimensions) as adjacency:
-        start = adjacency.lists.select("id").distinct().selectExpr("id", *noise)
-        state = adjacency.repeat(start, adjacency.superstep(mix), iterations)
+    edges = both_ways(graph.undirected_pairs())
+    with Adjacency(edges, message_bytes=16 * AXES_PER_PASS) as adjacency:
+        vectors = ids = adjacency.save(adjacency.lists.select("id").distinct()).frame
+        for first in range(0, dimensions, AXES_PER_PASS):
+            some = slice(first, first + AXES_PER_PASS)
+            start, step = ids.selectExpr("id", *noise[some]), adjacency.superstep(mix[some])
+            _, mixed = last(adjacency.iterate(start, step, limit=iterations, stride=1))
+            vectors = vectors.join(mixed.frame.hint("merge"), "id")
+        state = adjacency.save(vectors)
     length = "sqrt(" + " + ".join(f"{axis} * {axis}" for axis in axes) + ")"
     unit = ", ".join(f"{axis} / length" for axis in axes)
     return state.frame.selectExpr("*", f"{length} AS length").selectExpr(

@@ -11,7 +11,8 @@ from edgeloom.learning.embeddings import embed_vertices
 from edgeloom.learning.link_prediction import pair_evidence, predict_links
 from edgeloom.learning.relationships import classify_relationships
 from edgeloom.learning.roles import role_clusters
-from tests.samples import graph_of, keyed, rows, table
+from tests.samples import graph_of, keyed, random_edges, rows, table
+from tests.stages import recorded_stages
 
 # Made-up persons in circles of ten, each circle of about one age.
 AGES = {person: 20 + person // 10 * 8 + person % 3 for person in range(60)}
@@ -141,6 +142,18 @@ def test_embeddings_bring_unlinked_members_of_a_circle_together(spark):
     assert all(closeness(n, n + 1) > closeness(n, (n + 10) % 60) for n in held_out)
 
 
+def test_longer_embeddings_need_no_larger_shuffle(spark):
+    graph, largest, vectors = graph_of(spark, random_edges(18, 1000, 3000)), {}, {}
+    for dimensions in (8, 20):
+        with recorded_stages(spark) as stages:
+            vectors[dimensions] = keyed(embed_vertices(graph, dimensions, iterations=2))
+        largest[dimensions] = max(stage.bytes_shuffled for stage in stages)
+    assert largest[20] < 1.2 * largest[8]
+    for vertex, longer in vectors[20].items():
+        length = sum(x * x for x in longer[:8]) ** 0.5
+        assert [x / length for x in longer[:8]] == pytest.approx(vectors[8][vertex])
+
+
 def test_identical_vertices_share_a_role(spark):
     roles = role_clusters(graph_of(spark, [(1, 2), (2, 3), (3, 1)]))
     assert keyed(roles) == {1: 0, 2: 0, 3: 0}
