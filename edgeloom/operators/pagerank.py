@@ -22,6 +22,7 @@ from edgeloom.operators.landmarks import origin_blocks, origin_rows
 from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Adjacency, Progress, last, own, sent
 from edgeloom.plans.numbering import numbered, unchanged
 from edgeloom.plans.savepoints import Savepoints
+from edgeloom.plans.sizing import is_small
 from edgeloom.plans.storage import Saved, tidy
 from edgeloom.plans.unions import concatenate
 
@@ -136,6 +137,7 @@ class Ranker:
         """
         if iterations < 0:
             raise ValueError(f"iterations must not be negative, got {iterations}")
+        plain = start is None and all(not n.weight and n.origin is None for n in lanes.values())
         start = self._ids if start is None else start
         first, following = {}, {}
         for name, lane in lanes.items():
@@ -145,6 +147,9 @@ class Ranker:
                 first[earlier(name, back)] = F.expr("CAST(NULL AS double)")
                 following[earlier(name, back)] = own(earlier(name, back - 1))
         sums = {name: F.sum(name) for name in following}
+        if plain and len(following) > 1 and iterations and not is_small(self.graph.edges):
+            state = start.withColumns(first)
+            return self._follow_flow(lanes, state, iterations, stride, sums | metrics)
         stays = None
         if all(lane.origin is None and not lane.remember for lane in lanes.values()):
             # Whoever is linked to gets a message in every iteration, and needs nothing else.
@@ -162,6 +167,43 @@ class Ranker:
         ranks = (rescaled(state, name).alias(name) for name in lanes)
         return self.restore(state.frame.select("id", *ranks))
 
+    def _follow_flow(
+        self,
+        lanes: Mapping[str, Lane],
+        state: DataFrame,
+        iterations: int,
+        stride: int,
+        metrics: Mapping[str, Column],
+    ) -> Iterator[Progress]:
+        """:meth:`iterate` for lanes that differ only in damping, with one number in a message.
+
+        The flow is what the first ranks become if they are passed on without damping or reset.
+        Iteration k moves a rank with the damping d by d^k times the change in its vertex's flow.
+        So only the flow is shuffled, and all ranks, also the remembered ones, are updated in place.
+        """
+        scatter, inflow = self.adjacency.scatter(), F.expr("sum(_flow / out_degree) AS _flow")
+        state = state.withColumn("_flow", F.lit(1.0))
+        flow, spent = state.select("id", "_flow"), []
+        for iteration in range(1, iterations + 1):
+            messages = scatter(flow).where("dst IS NOT NULL")
+            passed = self.adjacency.save(messages.groupBy(F.expr("dst AS id")).agg(inflow))
+            flow, now = passed.frame, F.expr("coalesce(_inflow, 0D)")
+            moved = {"_flow": now}
+            for name, lane in lanes.items():
+                moved[name] = F.col(name) + lane.damping**iteration * (now - F.col("_flow"))
+                for back in range(1, lane.remember + 1):
+                    moved[earlier(name, back)] = F.col(earlier(name, back - 1))
+            arrived = flow.toDF("id", "_inflow").hint("merge")
+            state = state.join(arrived, "id", "left").withColumns(moved).drop("_inflow")
+            if iteration % stride and iteration < iterations:
+                spent.append(passed)
+                continue
+            saved = self.adjacency.save(state, **metrics)
+            for table in spent if iteration < iterations else [*spent, passed]:
+                table.release()
+            state, spent = saved.frame, [saved, passed]
+            yield Progress(iteration, saved)
+
 
 @tidy
 def pagerank(

@@ -18,10 +18,13 @@ from tests.samples import (
     id_table,
     keyed,
     plan_of,
+    random_edges,
     record_plans,
     rows,
     table,
 )
+from tests.settings import session_settings
+from tests.stages import recorded_stages
 
 
 @pytest.fixture
@@ -160,3 +163,20 @@ def test_the_stability_search_runs_on_numbers_and_breaks_ties_by_true_ids(
         ranks = brute_force.page_ranks(ids, edges, iteration)
         assert vertex == sorted(ids, key=lambda v: -round(ranks[v], 9))[position - 1]
         assert rank == pytest.approx(ranks[vertex])
+
+
+def test_all_dampings_and_remembered_ranks_of_a_large_graph_share_one_message(spark):
+    graph = graph_of(spark, random_edges(19, 2000, 6000), ids=range(2010))
+    lanes = pagerank.damping_lanes(pagerank.DAMPINGS, remember=2)
+    names = [pagerank.earlier(name, back) for name in lanes for back in range(3)]
+
+    def run() -> tuple[list, int]:
+        with pagerank.Ranker(graph) as ranker, recorded_stages(spark) as stages:
+            _, state = adjacency.last(ranker.iterate(lanes, 7, stride=3))
+        ranks = [rank for row in rows(state.frame.select("id", *names)) for rank in row]
+        return ranks, max(stage.bytes_shuffled // (stage.rows_shuffled or 1) for stage in stages)
+
+    side_by_side, wide = run()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        from_one_flow, narrow = run()
+    assert from_one_flow == pytest.approx(side_by_side, rel=1e-12) and narrow < wide / 3
