@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.changes import ADD, is_valid_change
 from edgeloom.plans.ordering import positions
+from edgeloom.plans.sizing import with_small_tasks
 from edgeloom.plans.storage import materialize, tidy
 
 _PAIR = ["src", "dst"]
@@ -27,14 +28,15 @@ def link_history(links: DataFrame, changes: DataFrame) -> DataFrame:
     )
     # A stored link is an add without a time, which sorts first.
     stored = links.select(*_PAIR, F.lit(True).alias("live")).dropna()
-    events = materialize(edits.unionByName(stored, allowMissingColumns=True).distinct()).frame
+    mentions = with_small_tasks(edits.unionByName(stored, allowMissingColumns=True))
+    events = materialize(mentions.distinct()).frame
     busiest = events.groupBy(*_PAIR).count().agg(F.max("count")).first()[0] or 0
 
     in_order = positions(events, _PAIR, ["changed_at", "change_id"], "n", busiest)
     numbered = materialize(in_order).frame
     before = numbered.selectExpr(*_PAIR, "n + 1 AS n", "live AS was_live")
     flips = numbered.join(before, [*_PAIR, "n"], "left").where("live <> coalesce(was_live, false)")
-    return (
+    periods = (
         positions(flips, _PAIR, ["n"], "flip", busiest)
         .groupBy(*_PAIR, F.expr("int((flip + 1) DIV 2) AS period"))
         .agg(
@@ -42,6 +44,7 @@ def link_history(links: DataFrame, changes: DataFrame) -> DataFrame:
             F.expr("max(IF(live, NULL, changed_at)) AS valid_to"),
         )
     )
+    return materialize(periods, links.sparkSession).frame
 
 
 def links_as_of(history: DataFrame, instant: datetime) -> DataFrame:

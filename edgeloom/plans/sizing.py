@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.plans.sessions import with_settings
+
 SMALL_BYTES = 16 * 2**20
 BYTES_PER_PARTITION = 128 * 2**20
 ROW_BYTES = 64
@@ -14,6 +16,9 @@ ROWS_PER_CORE = 50_000
 CORES_FOR_ANY_STEP = 64
 # A shuffle has width x width blocks. Beyond this width it is cheaper to let partitions spill.
 WIDEST_STEP = 32_768
+# Narrow rows take many times their stored size once a task sorts them or groups them by hash.
+SMALL_TASK_BYTES = 16 * 2**20
+SHUFFLED_PER_STORED_BYTE = 4
 
 _SCAN_OPERATORS = {"LogicalRelation", "Project", "Filter", "Generate"}
 
@@ -34,6 +39,22 @@ def width_for(cores: int, rows: int, row_bytes: int = ROW_BYTES) -> int:
     return max(busy, min(fitting, WIDEST_STEP))
 
 
+def with_small_tasks(frame: DataFrame) -> DataFrame:
+    """``frame`` in a private session whose tasks grow in number, not in size, with its files."""
+    stored, leaves = 0, _optimized_plan(frame).collectLeaves().iterator()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        stored += leaf.stats().sizeInBytes() if leaf.nodeName() == "LogicalRelation" else 0
+    fitting = min(WIDEST_STEP, math.ceil(stored * SHUFFLED_PER_STORED_BYTE / SMALL_TASK_BYTES))
+    width = max(fitting, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(SMALL_TASK_BYTES // SHUFFLED_PER_STORED_BYTE),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SMALL_TASK_BYTES),
+        "spark.sql.shuffle.partitions": str(width),
+    }
+    return with_settings(frame, settings)
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is low enough for any one task to hold it."""
     threshold = min(SMALL_BYTES, frame.sparkSession._jconf.autoBroadcastJoinThreshold())
