@@ -66,17 +66,50 @@ def _match(graph: Graph, pattern: Pattern, part: Edge | Sequence) -> DataFrame:
     if not part:
         raise ValueError("a pattern needs at least one edge")
     matches = _match(graph, pattern, part[0])
-    for following in part[1:]:
-        left, right = (materialize(m).frame for m in (matches, _match(graph, pattern, following)))
+    for count, following in enumerate(part[1:], start=1):
+        left = materialize(matches).frame
+        if _shape(pattern, part[:count]) == _shape(pattern, following):
+            right = left.select(_names(part[:count])).toDF(*_names(following))
+        else:
+            right = materialize(_match(graph, pattern, following)).frame
         shared = [name for name in left.columns if name in right.columns]
         if not shared:
             raise ValueError(f"{right.columns} share no vertex with the edges before them")
         key = F.struct(*shared).alias("_shared")
-        joined = tiled_join(left.select("*", key), right.select("*", key).drop(*shared), "_shared")
-        matches = _narrow(graph, pattern, joined.drop("_shared"), left.columns, right.columns)
+        sides = (side.select("*", key).drop(*shared) for side in (left, right))
+        joined = tiled_join(*sides, "_shared").select("*", "_shared.*")
+        named = joined.select(_names(part[: count + 1]))
+        matches = _narrow(graph, pattern, named, left.columns, right.columns)
     return matches
 
 
+def _edges(part: Edge | Sequence) -> list[Edge]:
+    if not part:
+        raise ValueError("a pattern needs at least one edge")
+    return [part] if isinstance(part, Edge) else [edge for inner in part for edge in _edges(inner)]
+
+
+def _names(part: Edge | Sequence) -> list[str]:
+    """The vertices of ``part``, in the order of their first mention."""
+    return list(dict.fromkeys(name for edge in _edges(part) for name in (edge.src, edge.dst)))
+
+
+def _shape(pattern: Pattern, part: Edge | Sequence) -> set[tuple]:
+    """All conditions on ``part``, without its names. Parts of one shape have the same matches."""
+    names = _names(part)
+    conditions = [
+        *(("required", edge.where, edge.src, edge.dst) for edge in _edges(part)),
+        *(("forbidden", edge.where, edge.src, edge.dst) for edge in pattern.forbidden),
+        *(("vertex", where, name) for name, where in pattern.vertices.items()),
+        *(("ascending", "", *pair) for pair in pattern.ascending),
+    ]
+    return {
+        (kind, where if isinstance(where, str) else id(where), *map(names.index, ends))
+        for kind, where, *ends in conditions
+        if set(ends) <= set(names)
+    }
+
+
 def _pairs(graph: Graph, edge: Edge) -> DataFrame:
     """The distinct ends of the fitting edges, under the pattern's names."""
     fitting = graph.edges.where(edge.where)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.sizing import parallelism, width_for
+from edgeloom.plans.sizing import is_small, parallelism, width_for
 from edgeloom.plans.storage import materialize
 from edgeloom.plans.unions import concatenate
 
@@ -68,16 +68,21 @@ def tiled_join(
     )
     width = width_for(parallelism(left.sparkSession), int(matched.metrics["matches"]))
     keys, tiling = [on, "_row", "_column"], matched.frame.drop("matches")
-    left = _deal(left, tiling, on, own="_row", every="_column")
-    right = _deal(right, tiling, on, own="_column", every="_row")
+    how = "inner"
+    if not is_small(tiling):
+        # Looking up every key would shuffle both sides once more. Few keys have a second tile.
+        tiling, how = materialize(tiling.where("_rows > 1 OR _columns > 1")).frame, "left"
+    left = _deal(lookup(left, tiling, on, how), own="_row", every="_column")
+    right = _deal(lookup(right, tiling, on, how), own="_column", every="_row")
     joined = left.repartition(width, *keys).join(right.repartition(width, *keys), keys)
     return joined.drop("_row", "_column")
 
 
-def _deal(side: DataFrame, tiling: DataFrame, on: str, own: str, every: str) -> DataFrame:
-    """Put each row that has partners in one band of its key's tiles, with a copy per tile."""
-    return lookup(side, tiling, on).select(
-        *side.columns,
-        F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own),
-        F.expr(f"explode(sequence(0L, {every}s - 1)) AS {every}"),
+def _deal(side: DataFrame, own: str, every: str) -> DataFrame:
+    """Put each row in one band of its key's tiles, by default one, with a copy per tile."""
+    columns = side.drop("_rows", "_columns").columns
+    return side.select(
+        *columns,
+        F.pmod(F.xxhash64(*columns), F.expr(f"coalesce({own}s, 1)")).alias(own),
+        F.expr(f"explode(sequence(0L, coalesce({every}s, 1) - 1)) AS {every}"),
     )

@@ -25,6 +25,7 @@ from edgeloom.plans import files
 from edgeloom.plans.storage import shared_folder
 from tests import brute_force
 from tests.samples import graph_of, hub_edges, keyed, random_edges, rows, table
+from tests.stages import recorded_stages
 
 FANS = "id bigint, hubs array<bigint>, wanted int"
 
@@ -211,3 +212,21 @@ def test_motifs_with_conditions_loops_and_forbidden_edges(spark):
     assert rows(find_motifs(graph_of(spark, edges), pattern).select(*"xyz")) == expected != []
     with pytest.raises(ValueError, match="share no vertex"):
         find_motifs(graph_of(spark, edges), Pattern([Edge("a", "b"), Edge("c", "d")]))
+
+
+@pytest.mark.parametrize("vertices", [{}, {"c": "id % 2 = 0"}])
+def test_like_halves_of_a_pattern_are_matched_once(spark, nothing_is_small, vertices):
+    pairs = {edge[:2] for edge in random_edges(20, 60, 400)}
+    halves = [[Edge("a", stop), Edge(stop, "d")] for stop in "bc"]
+    pattern = Pattern(halves, [Edge("a", "d")], vertices, [("b", "c")])
+    with recorded_stages(spark) as stages:
+        found = rows(find_motifs(graph_of(spark, sorted(pairs)), pattern))
+    walks = [(a, b, d) for a, b in pairs for via, d in pairs if via == b]
+    paths = [path for path in walks if len(set(path)) == 3 and path[::2] not in pairs]
+    assert found == sorted(
+        (a, b, d, c)
+        for a, b, d in paths
+        for start, c, end in paths
+        if (a, d) == (start, end) and b < c and not (vertices and c % 2)
+    )
+    assert vertices or sum(stage.rows_shuffled for stage in stages) < 8 * len(paths)
