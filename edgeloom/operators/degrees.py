@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph
 from edgeloom.plans.joins import attach
+from edgeloom.plans.sizing import with_small_tasks
+from edgeloom.plans.storage import materialize
 from edgeloom.plans.unions import concatenate
 
 
 def degrees(graph: Graph) -> DataFrame:
     """``(id, in_degree, out_degree)`` for every vertex. A self-loop adds one to each."""
     ends = graph.edges.selectExpr("stack(2, src, 0L, 1L, dst, 1L, 0L) AS (id, incoming, outgoing)")
-    return (
+    counted = (
         ends.union(graph.vertices.selectExpr("id", "0L", "0L"))
         .groupBy("id")
         .agg(F.sum("incoming").alias("in_degree"), F.sum("outgoing").alias("out_degree"))
     )
+    return materialize(with_small_tasks(counted), counted.sparkSession).frame
 
 
 def degree_kinds(graph: Graph) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import pytest
 
+from edgeloom.graph import build_graph
+from edgeloom.operators.degrees import degrees
 from edgeloom.operators.history import link_history
 from edgeloom.plans import sizing
 from edgeloom.plans.storage import materialize
@@ -30,3 +32,10 @@ def test_the_history_is_built_by_small_tasks(spark, links):
         periods = link_history(links, changes).collect()
     assert len(periods) == LINKS and sum(row.valid_to is not None for row in periods) == 10
     assert max(stage.rows_fetched / stage.tasks for stage in stages) < LINKS / 3
+
+
+def test_degrees_are_counted_by_small_tasks(spark, links):
+    with recorded_stages(spark) as stages:
+        counted = degrees(build_graph(spark.range(LINKS), links)).collect()
+    assert sorted(counted) == [(vertex, 1, 1) for vertex in range(LINKS)]
+    assert max(stage.rows_fetched / stage.tasks for stage in stages) < LINKS / 3
