@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,8 @@ LARGEST_FILTER_BITS = 2**28
 COUNTERS_PER_BUCKET = 2**22
 TEXT_BYTES_PER_BUCKET = 16 * 2**20
 WINDOW_BYTES = 256
+# A task adds up the equal windows of its runs within so many bytes of them.
+COMBINED_BYTES = 32 * 2**20
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -79,7 +82,9 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
             word, pair = (frequent.value[at >> 6] >> (at & 63) & 1 == 1 for at in places)
             yield from _windows(run, word, pair & run.goes_on, max_words)
 
-    stream = materialize(texts.mapInArrow(windows, "window string, count long"))
+    stream = materialize(
+        texts.mapInArrow(lambda batches: _combined(windows(batches)), "window string, count long")
+    )
     frequent.unpersist()
     width = width_for(parallelism(spark), stream.rows, WINDOW_BYTES)
     counted = (
@@ -180,6 +185,20 @@ def _windows(
             yield pa.record_batch({"window": window, "count": batch["count_all"]})
 
 
+def _combined(windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``windows`` with the counts of equal ones added up, a bounded stretch at a time."""
+    held, size = [], 0
+    for batch in chain(windows, [None]):
+        if batch is not None:
+            held.append(batch)
+            size += batch.nbytes
+        if held and (batch is None or size >= COMBINED_BYTES):
+            grouped = pa.Table.from_batches(held).group_by("window", use_threads=False)
+            for summed in grouped.aggregate([("count", "sum")]).to_batches():
+                yield pa.record_batch({"window": summed["window"], "count": summed["count_sum"]})
+            held, size = [], 0
+
+
 def _beginnings(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
     """The frequent beginnings of sorted windows, and those that may go on in another batch."""
     for batch in batches:

@@ -14,6 +14,7 @@ from edgeloom.llm.collocations import mine_collocations
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.samples import rows, table
 from tests.settings import session_settings
+from tests.stages import recorded_stages
 
 LANGUAGES = ["en", "en", "pt br%", "", None, "und"]
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -90,3 +91,13 @@ def test_scores_are_exact_beyond_64_bits_and_only_the_top_is_kept(spark, monkeyp
 def test_no_words_give_no_phrases(spark, texts):
     docs = documents(spark, [(None, text) for text in texts]).withColumn("lang", F.lit(None))
     assert not mine_collocations(docs).collect()
+
+
+def test_a_task_sends_a_window_once_however_many_of_its_batches_have_it(spark):
+    text = " ".join(f"w{n}" for n in range(50))
+    texts = spark.range(0, 400, 1, 1).select(F.lit("en").alias("group"), F.lit(text).alias("text"))
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}
+    with session_settings(spark, small_batches), recorded_stages(spark) as stages:
+        counts = Counter(count for _, count in phrase_counts.count_phrases(texts, 2, 5).collect())
+    assert counts == {400: 50 + 49, 400 * 50: 1}
+    assert max(stage.rows_shuffled for stage in stages) < 200
