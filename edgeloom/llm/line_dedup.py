@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.edit_similarity import are_similar, let, share_of, sizes_fit
 from edgeloom.llm.groups import connected_groups, merge_labels, mixed_buckets, relabel
-from edgeloom.llm.line_grams import rarest_pairs, rarest_words, saved_by_small_tasks, screened
+from edgeloom.llm.line_grams import (
+    rarest_runs,
+    rarest_words,
+    saved_by_small_tasks,
+    screened,
+    search_widths,
+)
 from edgeloom.llm.tasks import working_name
 from edgeloom.plans.joins import attach, lookup, tiled_join
 from edgeloom.plans.storage import Saved, materialize, tidy
@@ -28,7 +34,7 @@ from edgeloom.plans.unions import concatenate
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 BLOCK_BITS = 16
 FINGERPRINT_BITS = 160
-# The bucket of a word pair that occurs more often than this is crowded, and is not paired up.
+# The bucket of a run of words that occurs more often than this is crowded, and is not paired up.
 CROWDED = 16
 
 # One sum counts eight bits of the word hashes at once, each in a byte of its own, for as many
@@ -140,18 +146,24 @@ def _similar_lines(texts: DataFrame, edited_share: Fraction) -> DataFrame:
     )
     lines = saved.frame.drop("line")
     labels = _verified(_neighbours(_pigeonholes(saved)), lines, edited_share)
-    members = materialize(
-        rarest_pairs(relabel(lines, labels), edited_share),
-        crowded=F.count_if(F.col("count") > CROWDED),
-    )
-    if not members.rows:
-        return labels
-    rare, crowded = (members.frame.where(f"count {side} {CROWDED}") for side in ("<=", ">"))
-    pairs = concatenate([_bucket_mates(rare), _neighbours(crowded)])
-    merged = _verified(pairs, lines, edited_share)
-    labels = merge_labels(labels, merged)
-    if not members.metrics["crowded"]:
-        return labels
+    waiting = relabel(lines, labels)
+    for width in search_widths(edited_share):
+        members = materialize(
+            rarest_runs(waiting, width, edited_share), crowded=F.count_if(F.col("count") > CROWDED)
+        )
+        if not members.rows:
+            return labels
+        # Every link that is still missing joins two of these lines, so only their words move on.
+        filed = members.frame.groupBy("id", "label").agg(F.max("count").alias("count"))
+        lines = materialize(lines.drop("label", "count").join(filed, "id")).frame
+        rare, crowded = (members.frame.where(f"count {side} {CROWDED}") for side in ("<=", ">"))
+        pairs = concatenate([_bucket_mates(rare), _neighbours(crowded)])
+        merged = _verified(pairs, lines, edited_share)
+        labels = merge_labels(labels, merged)
+        if not members.metrics["crowded"]:
+            return labels
+        waiting = relabel(lines.where(f"count > {CROWDED}").drop("count"), merged)
+    lines = lines.drop("count")
     return merge_labels(labels, _within_crowds(relabel(crowded, merged), lines, edited_share))
 
 

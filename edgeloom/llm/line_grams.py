@@ -24,6 +24,9 @@ from edgeloom.plans.unions import concatenate
 
 # Runs of this many words hardly ever recur by chance.
 SCREEN_WORDS = 4
+# In a large corpus even a line's rarer word pairs recur by chance, so triples are searched first.
+# Pairs then serve the few lines that have too many common triples.
+SEARCH_WORDS = (3, 2)
 # All n-grams are counted in so many parts, so that only one part's shuffle is on disk at a time.
 COUNTING_PARTS = 2
 BANDS_PER_DOUBLING = 2
@@ -68,13 +71,17 @@ def screened(lines: DataFrame, edited_share: Fraction) -> DataFrame:
     return owned.join(counts, "owner", "left").select(*lines.columns, may_match)
 
 
-def rarest_pairs(lines: DataFrame, edited_share: Fraction) -> DataFrame:
+def search_widths(edited_share: Fraction) -> list[int]:
+    """The widths at which to use :func:`rarest_runs` in turn."""
+    return sorted({_usable_width(width, edited_share) for width in SEARCH_WORDS}, reverse=True)
+
+
+def rarest_runs(lines: DataFrame, width: int, edited_share: Fraction) -> DataFrame:
     """``lines`` without ``words``, once for each ``bucket`` in which they may meet another group.
 
-    Two similar lines with different values of ``label`` share a bucket. A bucket is a pair of
-    neighbouring words, and comes with its ``count`` among all the lines.
+    Two similar lines with different values of ``label`` share a bucket. A bucket is a run of
+    ``width`` words, and comes with its ``count`` among all the lines.
     """
-    width = _usable_width(2, edited_share)
     return _rarest(_grams(lines, width), width, edited_share)
 
 

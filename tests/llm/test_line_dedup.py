@@ -249,3 +249,19 @@ def test_the_ready_made_query_keeps_the_first_line_of_every_group(spark, tables)
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
+
+
+def test_lines_whose_word_pairs_all_recur_by_chance_are_not_compared(spark, monkeypatch):
+    # Made-up lines from so few words that their pairs recur as in a very large corpus.
+    draw, met, open_pairs = random.Random(5), [], line_dedup._open_pairs
+    vocabulary = prose(draw, 60)
+    firsts = [draw.choices(vocabulary, k=30) for _ in range(300)]
+
+    def counting(pairs, edited_share):
+        opened = open_pairs(pairs, edited_share)
+        met.append(opened.distinct().count())
+        return opened
+
+    monkeypatch.setattr(line_dedup, "_open_pairs", counting)
+    assert len(staying(spark, firsts + [edited(draw, line, 2) for line in firsts])) == len(firsts)
+    assert sum(met) < 10 * len(firsts)
