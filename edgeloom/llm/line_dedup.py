@@ -26,8 +26,10 @@ from edgeloom.llm.line_grams import (
     screened,
     search_widths,
 )
+from edgeloom.llm.sieves import sieve
 from edgeloom.llm.tasks import working_name
 from edgeloom.plans.joins import attach, lookup, tiled_join
+from edgeloom.plans.sizing import SMALL_BYTES, estimated_bytes, is_file_scan, is_small
 from edgeloom.plans.storage import Saved, materialize, tidy
 from edgeloom.plans.unions import concatenate
 
@@ -36,6 +38,8 @@ BLOCK_BITS = 16
 FINGERPRINT_BITS = 160
 # The bucket of a run of words that occurs more often than this is crowded, and is not paired up.
 CROWDED = 16
+# Fewer stored bytes are read by so few tasks that it pays to deal out all their lines by a shuffle.
+WIDE_SCAN_BYTES = 2 * SMALL_BYTES
 
 # One sum counts eight bits of the word hashes at once, each in a byte of its own, for as many
 # words as a signed byte can count. Those counts are then added up in the halves of wider sums.
@@ -64,8 +68,12 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     if not 0 < similarity <= 1:
         raise ValueError("need 0 < similarity <= 1")
     edited_share, lines = 1 - Fraction(str(similarity)), _lines(docs)
+    is_wide = is_file_scan(docs) and estimated_bytes(docs) >= WIDE_SCAN_BYTES
+    suspects = _suspects(lines, edited_share, is_wide)
+    if not is_small(suspects):
+        lines = sieve(suspects, "digest")(lines).where("listed")
     found = materialize(
-        lookup(lines, _suspects(lines, edited_share), _DIGEST).selectExpr(
+        lookup(lines, suspects, _DIGEST).selectExpr(
             "id", "copies", "struct(document, number) AS place", "if(may_match, line, NULL) line"
         )
     ).frame
@@ -122,12 +130,11 @@ def fingerprints(lines: DataFrame, blocks: int) -> DataFrame:
 
 
 @tidy
-def _suspects(lines: DataFrame, edited_share: Fraction) -> DataFrame:
+def _suspects(lines: DataFrame, edited_share: Fraction, is_wide: bool) -> DataFrame:
     """The digest, an ``id`` and the ``copies`` of each line that repeats or ``may_match``."""
     # Words that share one of these short hashes only make a line look less unusual than it is.
     distinct = saved_by_small_tasks(
-        lines.groupBy(*_DIGEST)
-        .agg(F.expr("first(line) line"), F.expr("count(1) copies"))
+        _distinct(lines, is_wide)
         .select(*_DIGEST, "copies", _hashed_words("line", F.hash).alias("words"))
         .withColumns({"size": F.size("words"), "id": F.monotonically_increasing_id()})
     ).where("size > 0")
@@ -135,6 +142,18 @@ def _suspects(lines: DataFrame, edited_share: Fraction) -> DataFrame:
     return materialize(suspects.drop("words", "size")).frame
 
 
+def _distinct(lines: DataFrame, is_wide: bool) -> DataFrame:
+    """Each digest with its ``line`` and ``copies``. Of a wide scan, only repeats are shuffled."""
+    single = []
+    if is_wide:
+        repeated = materialize(lines.groupBy("digest").count().where("count > 1")).frame
+        marked = sieve(repeated, "digest")(lines)
+        single = [marked.where("NOT listed").selectExpr(*_DIGEST, "line", "1L")]
+        lines = marked.where("listed")
+    grouped = lines.groupBy(*_DIGEST).agg(F.expr("first(line) line"), F.expr("count(1) copies"))
+    return concatenate([grouped, *single])
+
+
 @tidy
 def _similar_lines(texts: DataFrame, edited_share: Fraction) -> DataFrame:
     """``(id, label)`` for those of ``texts(id, copies, line)`` that are linked to another."""

@@ -43,6 +43,7 @@ MOST_COMMON_GRAMS = 2**18
 _SMALL_TASKS = {
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "parquet.block.size": str(16 * 2**20),
 }
 _WHILE_SCREENING = {
     # A task fills all its arrays at once, and walks along each without copying it for every entry.

@@ -12,6 +12,7 @@ import xxhash
 from edgeloom.llm import line_dedup, line_grams, queries
 from edgeloom.llm.edit_similarity import are_similar
 from edgeloom.llm.line_dedup import dedup_lines, fingerprints
+from edgeloom.plans.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.samples import keyed, table
 from tests.stages import recorded_stages
@@ -265,3 +266,15 @@ def test_lines_whose_word_pairs_all_recur_by_chance_are_not_compared(spark, monk
     monkeypatch.setattr(line_dedup, "_open_pairs", counting)
     assert len(staying(spark, firsts + [edited(draw, line, 2) for line in firsts])) == len(firsts)
     assert sum(met) < 10 * len(firsts)
+
+
+def test_lines_that_match_nothing_are_never_shuffled(spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(line_dedup, "WIDE_SCAN_BYTES", 0, raising=False)
+    # Made-up lines of few but long words, so that their text outweighs all their hashes.
+    draw = random.Random(6)
+    texts = [" ".join(draw.randbytes(400).hex() for _ in range(5)) for _ in range(500)]
+    docs = materialize(documents(spark, list(enumerate(texts + texts[:5])))).frame
+    with recorded_stages(spark) as stages:
+        removed = keyed(dedup_lines(docs).select("doc_id", "removed_lines"))
+    assert removed == {n: [0] * (n >= len(texts)) for n in range(len(texts) + 5)}
+    assert sum(stage.bytes_shuffled for stage in stages) < sum(map(len, texts)) / 2
