@@ -18,11 +18,13 @@ class Graph:
 
     Both tables may have further attribute columns. Parallel edges and self-loops are allowed.
     The constructor checks only the columns; :func:`build_graph` and
-    :func:`fill_missing_vertices` make a valid graph from rows that may not be one.
+    :func:`fill_missing_vertices` make a valid graph from rows that may not be one. The former
+    also keeps the ``listed_edges``, among which are those with an unknown end.
     """
 
     vertices: DataFrame
     edges: DataFrame
+    listed_edges: DataFrame | None = None
 
     def __post_init__(self) -> None:
         _check_columns(self.vertices, self.edges)
@@ -37,6 +39,11 @@ class Graph:
         """The edges without their attributes."""
         return self.edges.select("src", "dst")
 
+    @property
+    def listed_pairs(self) -> DataFrame:
+        """:attr:`pairs` and maybe some with an unknown end, for a step that looks up both ends."""
+        return self.pairs if self.listed_edges is None else self.listed_edges.select("src", "dst")
+
     def distinct_pairs(self) -> DataFrame:
         """Each ``(src, dst)`` of two different vertices once."""
         return self.pairs.where("src <> dst").distinct()
@@ -64,10 +71,10 @@ def build_graph(
     known_edges = attach(edges, ids, "src", "dst", how="left_semi")
     attributes = _attributes(vertices)
     if not attributes:
-        return Graph(ids, known_edges)
+        return Graph(ids, known_edges, edges)
     order = [part for key in (*prefer, *attributes) for part in (F.isnull(key), key)]
     first = F.min_by(F.struct(*attributes), F.struct(*order)).alias("first")
-    return Graph(listed.groupBy("id").agg(first).select("id", "first.*"), known_edges)
+    return Graph(listed.groupBy("id").agg(first).select("id", "first.*"), known_edges, edges)
 
 
 def fill_missing_vertices(

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-RUN_BYTES = 4 * 2**20
-
-
-def make_importable(spark: SparkSession) -> None:
-    """Let the Python workers of a single-machine session import the library from where it lies.
+from edgeloom.plans.sessions import make_importable
 
-    On a cluster the library is installed or shipped with ``--py-files`` instead.
-    """
-    context = spark.sparkContext
-    if context.master != "local" and not context.master.startswith("local["):
-        return
-    root = str(Path(__file__).resolve().parents[2])
-    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+RUN_BYTES = 4 * 2**20
 
 
 def working_name(label: str) -> str:

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from edgeloom.functions.ranks import best_first, comparable, damping_literal, damping_value
 from edgeloom.functions.rows import one_row_each
 from edgeloom.graph import Graph
+from edgeloom.operators import block_ranks
 from edgeloom.operators.landmarks import origin_blocks, origin_rows
 from edgeloom.plans.adjacency import STEPS_PER_CHECKPOINT, Adjacency, Progress, last, own, sent
+from edgeloom.plans.blocks import cut_into_blocks
 from edgeloom.plans.numbering import numbered, unchanged
 from edgeloom.plans.savepoints import Savepoints
 from edgeloom.plans.sizing import is_small
@@ -269,6 +271,10 @@ def converged_pagerank(
     if not 0 < tolerance < 1:
         raise ValueError(f"tolerance must lie between 0 and 1, got {tolerance}")
     damping = Lane(1 - reset_prob).damping
+    if blocks := cut_into_blocks(graph):
+        with blocks:
+            state = block_ranks.settled_ranks(blocks, tolerance, reset_prob)
+        return _with_attributes(_final_ranks(state), graph)
     sends = F.col("gained") > reset_prob * tolerance / (1 + tolerance)
     inflow = damping * F.coalesce(F.sum(sent(F.expr("gained / out_degree"))), F.lit(0.0))
     held_back = own(F.when(sends, 0.0).otherwise(F.col("gained")))
