@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.rows import summary_table
 from edgeloom.graph import Graph
+from edgeloom.operators import block_balls
 from edgeloom.plans.adjacency import Adjacency, Progress, last, own
 from edgeloom.plans.unions import concatenate
 from edgeloom.plans.storage import tidy
@@ -59,8 +60,12 @@ def approx_closeness(graph: Graph, precision: int = REACH_PRECISION) -> DataFram
     The closeness is the sum of 1 / distance over them (Boldi and Vigna, "In-core computation of
     geometric centralities with HyperBall", 2013).
     """
-    _, state = last(_grow_balls(graph, precision, stride=3, limit=None))
-    return state.frame.selectExpr("id", "size - 1 AS reached_by", "closeness")
+    if blocks := block_balls.seeded_blocks(graph, precision):
+        with blocks:
+            balls = block_balls.closeness(blocks, precision)
+    else:
+        balls = last(_grow_balls(graph, precision, stride=3, limit=None)).state.frame
+    return balls.selectExpr("id", "size - 1 AS reached_by", "closeness")
 
 
 @tidy

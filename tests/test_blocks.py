@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from edgeloom.graph import build_graph
-from edgeloom.operators import pagerank
+from edgeloom.operators import pagerank, sketches
 from edgeloom.plans import blocks
 from tests import brute_force
 from tests.samples import keyed, random_edges, table
@@ -58,3 +58,24 @@ def test_a_vertex_that_would_overfill_its_block_is_left_to_split_lists(spark, gr
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
     star = build_graph(spark.range(500), spark.range(500).selectExpr("0L AS src", "id AS dst"))
     assert blocks.cut_into_blocks(star) is None
+
+
+def distances_to() -> dict[str, list[int]]:
+    """For each vertex, the fewest edges from each other vertex that reaches it."""
+    linkers, found = {vertex: set() for vertex in IDS}, {vertex: [] for vertex in IDS}
+    for src, dst in EDGES:
+        linkers[dst].add(src)
+    for vertex in IDS:
+        seen, rim, hops = {vertex}, {vertex}, 0
+        while rim := set().union(*(linkers[known] for known in rim)) - seen:
+            seen, hops = seen | rim, hops + 1
+            found[vertex] += [hops] * len(rim)
+    return found
+
+
+def test_closeness_is_near_the_truth(spark, graph):
+    with shuffles_edges_once(spark):
+        found = keyed(sketches.approx_closeness(graph))
+    truth = {v: (len(hops), sum(1 / n for n in hops)) for v, hops in distances_to().items()}
+    assert all(found[v] == pytest.approx(truth[v], rel=0.15, abs=1) for v in IDS)
+    assert {found[v] for v in IDS if not truth[v][0]} == {(0, 0)}
