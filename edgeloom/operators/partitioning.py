@@ -11,15 +11,18 @@ import math
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from edgeloom.graph import Graph, both_ways
 from edgeloom.plans.adjacency import Adjacency
+from edgeloom.plans.blocks import Block, Blocks, Parcel, best_of_each, cut_into_blocks
 from edgeloom.plans.joins import attach
-from edgeloom.plans.numbering import numbered
+from edgeloom.plans.numbering import numbered, unchanged
 from edgeloom.plans.ordering import positions
-from edgeloom.plans.storage import tidy
+from edgeloom.plans.storage import Saved, tidy
 from edgeloom.plans.unions import concatenate
 
 SWEEPS = 20
@@ -28,6 +31,9 @@ CROWDING = 4
 # If all moved at once, neighbours would only swap places.
 RESTING_SHARE = 0.25
 
+# The first, second, third and fifth prime of XXH64.
+_PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5
+
 
 @tidy
 def partition_graph(
@@ -36,26 +42,23 @@ def partition_graph(
     """``(id, shard)``, from 0. No shard has more than ``imbalance`` times its share, rounded up."""
     if shards < 1 or imbalance < 1 or sweeps < 1:
         raise ValueError("need shards >= 1, imbalance >= 1 and sweeps >= 1")
-    compact, restore = numbered(graph)
-    state = compact.ids.selectExpr("id", f"int(pmod(xxhash64(id), {shards})) part", "0 AS sweep")
-    sizes, saved = [0] * shards, None
-    with Adjacency(both_ways(compact.distinct_pairs())) as adjacency:
-        scatter = adjacency.scatter()
-        for _ in range(sweeps):
-            previous = saved
-            saved = adjacency.repeat(state, lambda rows: _move(scatter(rows), sizes), 1)
-            if previous:
-                previous.release()
-            state = saved.frame
-            counted = dict(state.groupBy("part").count().collect())
-            sizes[:] = (counted.get(part, 0) for part in range(shards))
+    has_text_ids = isinstance(graph.vertices.schema["id"].dataType, StringType)
+    number = F.xxhash64("id") if has_text_ids else F.col("id")
+    if blocks := cut_into_blocks(graph, simple=True, seed=F.xxhash64(number)):
+        with blocks:
+            saved, restore = _sweep_blocks(blocks, shards, sweeps), unchanged
+    else:
+        compact, restore = numbered(graph)
+        saved, number = _sweep_lists(compact, shards, sweeps), F.col("id")
     capacity = math.ceil(Fraction(str(imbalance)) * saved.rows / shards)
-    return restore(_within_capacity(state, sizes, capacity).toDF("id", "shard"))
+    balanced = _within_capacity(saved.frame, _sizes(saved.frame, shards), capacity, number)
+    return restore(balanced.toDF("id", "shard"))
 
 
 def shard_edges(graph: Graph, assigned: DataFrame) -> DataFrame:
     """``(src, dst, shard, dst_shard)``: each pair of different vertices in its source's shard."""
-    placed = attach(graph.distinct_pairs(), assigned.select("id", "shard"), "src", "dst")
+    pairs = graph.listed_pairs.where("src <> dst").distinct()
+    placed = attach(pairs, assigned.select("id", "shard"), "src", "dst")
     return placed.withColumnRenamed("src_shard", "shard")
 
 
@@ -67,10 +70,59 @@ def cut_counts(assigned: DataFrame, edges: DataFrame) -> DataFrame:
     return assigned.join(counts, "id", "left").fillna(0, ["out_edges", "cut_edges"])
 
 
+def _sweep_lists(graph: Graph, shards: int, sweeps: int) -> Saved:
+    """``(id, part, votes)`` after so many ``sweeps``, from a row for each vote."""
+    state = graph.ids.selectExpr("id", f"int(pmod(xxhash64(id), {shards})) part", "0 AS sweep")
+    sizes, saved = [0] * shards, None
+    with Adjacency(both_ways(graph.distinct_pairs())) as adjacency:
+        scatter = adjacency.scatter()
+        for _ in range(sweeps):
+            if previous := saved:
+                state, sizes[:] = saved.frame, _sizes(saved.frame, shards)
+            saved = adjacency.repeat(state, lambda rows: _move(scatter(rows), sizes), 1)
+            if previous:
+                previous.release()
+    return saved
+
+
+def _sweep_blocks(blocks: Blocks, shards: int, sweeps: int) -> Saved:
+    """The same moves by the same chances, from arrays of votes."""
+
+    def move(done: int, block: Block) -> dict[str, np.ndarray]:
+        seeds = block.read("seeds")
+        if not done:
+            return {"part": seeds % shards}
+        sizes = block.read("sizes").reshape(-1, shards).sum(axis=0) * (done > 1)
+        vertices, parts, votes = block.count_votes(own_votes=0)
+        drawn = _hash_on(seeds.view(np.uint64), np.full(block.size, done - 1))[vertices]
+        chance = (_hash_on(drawn, parts) >> 11) / 2.0**53
+        appeal = votes * np.array(_draws(sizes.tolist()))[parts] * (1 + chance / 100)
+        is_own = parts == block.read("labels")[vertices]
+        appeal[is_own & ((drawn >> 11) / 2.0**53 < RESTING_SHARE)] = math.inf
+        chosen = best_of_each(vertices, appeal)
+        return {"part": parts[chosen], "votes": votes[chosen]}
+
+    def vote(done: int, block: Block) -> list[Parcel]:
+        parts = move(done, block)["part"]
+        sizes = np.bincount(parts, minlength=shards)
+        return block.cast_votes(parts) + block.tell_all("sizes", sizes)
+
+    return blocks.loop(vote, move, f"id {blocks.id_type}, part int, votes bigint", limit=sweeps)
+
+
+def _sizes(state: DataFrame, shards: int) -> list[int]:
+    counted = dict(state.groupBy("part").count().collect())
+    return [counted.get(part, 0) for part in range(shards)]
+
+
+def _draws(sizes: list[int]) -> list[float]:
+    mean = max(sum(sizes), 1) / len(sizes)
+    return [math.exp(-CROWDING * max(0, size / mean - 1)) for size in sizes]
+
+
 def _move(messages: DataFrame, sizes: list[int]) -> DataFrame:
     """Each vertex's next ``part``, and the ``votes`` of its neighbours there."""
-    mean = max(sum(sizes), 1) / len(sizes)
-    draws = F.lit([math.exp(-CROWDING * max(0, size / mean - 1)) for size in sizes])
+    draws = F.lit(_draws(sizes))
     appeal = F.col("votes") * draws[F.col("part")] * (1 + _chance("id", "sweep", "part") / 100)
     rests = F.col("is_own") & (_chance("id", "sweep") < RESTING_SHARE)
     score = F.when(rests, math.inf).otherwise(appeal)
@@ -83,7 +135,9 @@ def _move(messages: DataFrame, sizes: list[int]) -> DataFrame:
     )
 
 
-def _within_capacity(state: DataFrame, sizes: list[int], capacity: int) -> DataFrame:
+def _within_capacity(
+    state: DataFrame, sizes: list[int], capacity: int, tie: Column | str = "id"
+) -> DataFrame:
     """``(id, part)``, after the least attached vertices of overfull parts have filled up others."""
     excess = [max(0, size - capacity) for size in sizes]
     if not any(excess):
@@ -91,7 +145,7 @@ def _within_capacity(state: DataFrame, sizes: list[int], capacity: int) -> DataF
     leaving, left_before = (F.lit(n)[F.col("part")] for n in (excess, [0, *accumulate(excess)]))
     room_so_far = F.lit(list(accumulate(max(0, capacity - size) for size in sizes)))
     refuge = F.size(F.filter(room_so_far, lambda room: room < left_before + F.col("position")))
-    moved = positions(state.where(leaving > 0), ["part"], ["votes", "id"]).select(
+    moved = positions(state.where(leaving > 0), ["part"], ["votes", tie]).select(
         "id", F.when(F.col("position") <= leaving, refuge).otherwise(F.col("part"))
     )
     return concatenate([state.where(leaving == 0).select("id", "part"), moved])
@@ -100,3 +154,13 @@ def _within_capacity(state: DataFrame, sizes: list[int], capacity: int) -> DataF
 def _chance(*keys: str) -> Column:
     """A number in [0, 1) that is random but for the ``keys``, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
+
+
+def _hash_on(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """XXH64 of 32-bit ``numbers`` with these ``hashes`` as seeds, as in :func:`_chance`."""
+    first, second, third, fifth = map(np.uint64, _PRIMES)
+    mixed = (hashes + fifth + 4) ^ (numbers.astype(np.uint64) * first)
+    mixed = (mixed << 23 | mixed >> 41) * second + third
+    mixed = (mixed ^ mixed >> 33) * second
+    mixed = (mixed ^ mixed >> 29) * third
+    return mixed ^ mixed >> 32

@@ -7,6 +7,7 @@ import pytest
 
 from edgeloom.graph import build_graph
 from edgeloom.operators import pagerank, sketches
+from edgeloom.operators.partitioning import partition_graph
 from edgeloom.plans import blocks
 from tests import brute_force
 from tests.samples import keyed, random_edges, table
@@ -79,3 +80,10 @@ def test_closeness_is_near_the_truth(spark, graph):
     truth = {v: (len(hops), sum(1 / n for n in hops)) for v, hops in distances_to().items()}
     assert all(found[v] == pytest.approx(truth[v], rel=0.15, abs=1) for v in IDS)
     assert {found[v] for v in IDS if not truth[v][0]} == {(0, 0)}
+
+
+def test_blocks_and_lists_choose_the_same_shards(spark, graph, monkeypatch):
+    with shuffles_edges_once(spark):
+        found = keyed(partition_graph(graph, 4, sweeps=5))
+    monkeypatch.setattr(blocks, "FEWEST_EDGES", 2 * len(EDGES))
+    assert found == keyed(partition_graph(graph, 4, sweeps=5))
