@@ -39,6 +39,21 @@ def closeness(blocks: Blocks, precision: int) -> DataFrame:
     ).frame
 
 
+def pairs_by_hops(blocks: Blocks, precision: int, max_hops: int) -> list[int]:
+    """The total size of all balls, for each radius from 1 to ``max_hops``."""
+
+    def totals(radius: int, block: Block) -> dict[str, np.ndarray]:
+        return _widened(block, precision, radius)[0] | {"hops": np.arange(radius) + 1}
+
+    by_block = blocks.loop(
+        lambda radius, block: _spread(block, *_widened(block, precision, radius)),
+        totals,
+        "hops int, pairs bigint",
+        limit=max_hops,
+    )
+    return [pairs for _, pairs in sorted(by_block.frame.groupBy("hops").sum("pairs").collect())]
+
+
 def _widened(block: Block, precision: int, radius: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """A block's state at this ``radius``, and which of its balls have just changed."""
     registers = 2**precision

@@ -78,8 +78,12 @@ def approx_hop_distribution(
     """
     if max_hops < 1:
         raise ValueError(f"max_hops must be at least 1, got {max_hops}")
-    balls = _grow_balls(graph, precision, stride=1, limit=max_hops)
-    pairs = [int(state.metrics["pairs"] or 0) for _, state in balls]
+    if blocks := block_balls.seeded_blocks(graph, precision):
+        with blocks:
+            pairs = block_balls.pairs_by_hops(blocks, precision, max_hops)
+    else:
+        balls = _grow_balls(graph, precision, stride=1, limit=max_hops)
+        pairs = [int(state.metrics["pairs"] or 0) for _, state in balls]
     pairs += pairs[-1:] * (max_hops - len(pairs))
     rows = enumerate(accumulate(pairs, max), start=1)
     return summary_table(graph.vertices.sparkSession, rows, "hops int, pairs bigint")

@@ -87,3 +87,11 @@ def test_blocks_and_lists_choose_the_same_shards(spark, graph, monkeypatch):
         found = keyed(partition_graph(graph, 4, sweeps=5))
     monkeypatch.setattr(blocks, "FEWEST_EDGES", 2 * len(EDGES))
     assert found == keyed(partition_graph(graph, 4, sweeps=5))
+
+
+def test_pairs_by_hops_are_near_the_truth(spark, graph):
+    with shuffles_edges_once(spark):
+        found = keyed(sketches.approx_hop_distribution(graph, max_hops=6))
+    lengths = [length for hops in distances_to().values() for length in hops]
+    truth = {hops: len(IDS) + sum(n <= hops for n in lengths) for hops in range(1, 7)}
+    assert found == pytest.approx(truth, rel=0.15)
