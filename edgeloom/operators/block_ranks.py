@@ -51,5 +51,27 @@ def settled_ranks(blocks: Blocks, tolerance: float, reset_prob: float) -> Saved:
     )
 
 
+def final_ranks(blocks: Blocks, names: Sequence[str], damping: float, iterations: int) -> Saved:
+    """``id`` and the raw ranks of the last iterations, latest first, with their sums measured.
+
+    There must be no more ``names`` for them than ``iterations``.
+    """
+
+    def iterate(done: int, block: Block) -> list[Parcel]:
+        rank, back = _rank(block, damping, done), iterations - done
+        remembered = block.keep(**dict.fromkeys(names[back : back + 1], rank))
+        return _share_out(block, rank) + remembered + block.keep_unread(*names)
+
+    def finish(done: int, block: Block) -> dict[str, np.ndarray]:
+        return {names[0]: _rank(block, damping, done)} | {n: block.read(n) for n in names[1:]}
+
+    schema = ", ".join([f"id {blocks.id_type}", *(f"{name} double" for name in names)])
+    return blocks.loop(iterate, finish, schema, limit=iterations, **{n: F.sum(n) for n in names})
+
+
+def _rank(block: Block, damping: float, done: int) -> np.ndarray:
+    return 1 - damping + damping * block.pushed_sums("shares") if done else np.ones(block.size)
+
+
 def _share_out(block: Block, ranks: np.ndarray, kind: type = np.float64) -> list[Parcel]:
     return block.push_sums("shares", ranks / np.maximum(block.out_degree, 1), kind)

@@ -104,24 +104,39 @@ class Ranker:
 
     ``weights`` defines the edge attributes that lanes may name, as expressions over the edges.
     With ``on_numbers``, the runs on a large graph have numbers in place of text ids, and
-    ``restore`` gives a result its true ids back.
+    ``restore`` gives a result its true ids back. With ``in_blocks``, a large graph is cut into
+    ``blocks`` instead, which serve the runs without weights, origins or a start of their own.
     """
 
     def __init__(
-        self, graph: Graph, weights: Mapping[str, Column] | None = None, on_numbers: bool = False
+        self,
+        graph: Graph,
+        weights: Mapping[str, Column] | None = None,
+        on_numbers: bool = False,
+        in_blocks: bool = False,
     ):
         weights = weights or {}
         attributes = (value.cast("double").alias(name) for name, value in weights.items())
         self.graph = graph
+        self.blocks = cut_into_blocks(graph) if in_blocks else None
+        on_numbers = on_numbers and not self.blocks
         looped, self.restore = numbered(graph) if on_numbers else (graph, unchanged)
-        self._ids = looped.ids
-        self.adjacency = Adjacency(looped.edges.select("src", "dst", *attributes), list(weights))
+        self._ids, self._weights = looped.ids, list(weights)
+        self._edges = looped.edges.select("src", "dst", *attributes)
+        self._adjacency = None if self.blocks else Adjacency(self._edges, self._weights)
 
     def __enter__(self) -> Ranker:
         return self
 
     def __exit__(self, *_error) -> None:
-        self.adjacency.release()
+        for placed in filter(None, (self.blocks, self._adjacency)):
+            placed.release()
+
+    @property
+    def adjacency(self) -> Adjacency:
+        """The edge lists. Beside blocks, they are placed only once a run needs them."""
+        self._adjacency = self._adjacency or Adjacency(self._edges, self._weights)
+        return self._adjacency
 
     def iterate(
         self,
@@ -163,9 +178,18 @@ class Ranker:
             start.withColumns(first), step, limit=iterations, stride=stride, **sums, **metrics
         )
 
+    def final(self, lanes: Mapping[str, Lane], iterations: int = ITERATIONS) -> Saved:
+        """The last state of :meth:`iterate`."""
+        (name, lane), *others = lanes.items()
+        single = not (others or lane.weight) and lane.origin is None
+        if self.blocks and single and iterations > lane.remember:
+            names = [earlier(name, back) for back in range(lane.remember + 1)]
+            return block_ranks.final_ranks(self.blocks, names, lane.damping, iterations)
+        return last(self.iterate(lanes, iterations)).state
+
     def ranks(self, lanes: Mapping[str, Lane], iterations: int = ITERATIONS) -> DataFrame:
         """``id`` and each lane's rank after ``iterations``, rescaled to a mean of 1."""
-        _, state = last(self.iterate(lanes, iterations))
+        state = self.final(lanes, iterations)
         ranks = (rescaled(state, name).alias(name) for name in lanes)
         return self.restore(state.frame.select("id", *ranks))
 
@@ -224,7 +248,7 @@ def pagerank(
         graph = graph.where_edges((F.col(weight) > 0) & ~F.isnan(weight))
         weights = {"weight": F.col(weight)}
     lane = Lane(1 - reset_prob, "weight" if weight else None)
-    with Ranker(graph, weights, on_numbers=True) as ranker:
+    with Ranker(graph, weights, on_numbers=True, in_blocks=not weight) as ranker:
         ranks = ranker.ranks({"pagerank": lane}, iterations)
     return _with_attributes(ranks, graph)
 

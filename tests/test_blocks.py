@@ -95,3 +95,17 @@ def test_pairs_by_hops_are_near_the_truth(spark, graph):
     lengths = [length for hops in distances_to().values() for length in hops]
     truth = {hops: len(IDS) + sum(n <= hops for n in lengths) for hops in range(1, 7)}
     assert found == pytest.approx(truth, rel=0.15)
+
+
+def test_a_fixed_number_of_iterations(spark, graph):
+    with shuffles_edges_once(spark):
+        found = keyed(pagerank.pagerank(graph))
+    assert found == pytest.approx(ranks(), rel=1e-12)
+
+
+def test_a_run_remembers_its_last_ranks(graph):
+    with pagerank.Ranker(graph, in_blocks=True) as ranker:
+        state = ranker.final({"rank": pagerank.Lane(remember=2)}, 4)
+    for back in range(3):
+        rank = pagerank.rescaled(state, pagerank.earlier("rank", back))
+        assert keyed(state.frame.select("id", rank)) == pytest.approx(ranks(4 - back), rel=1e-12)
