@@ -69,6 +69,53 @@ def final_ranks(blocks: Blocks, names: Sequence[str], damping: float, iterations
     return blocks.loop(iterate, finish, schema, limit=iterations, **{n: F.sum(n) for n in names})
 
 
+def ranks_from_flows(
+    blocks: Blocks,
+    columns: Mapping[str, tuple[float, int]],
+    iterations: int,
+    stride: int,
+    metrics: Mapping[str, Column],
+) -> Iterator[tuple[int, Saved]]:
+    """Yield the raw ranks after every ``stride`` iterations, and after the last.
+
+    Each of the ``columns`` has a damping factor, and lies so many iterations back. Only the
+    undamped flow crosses the edges; every rank is a weighted sum of its vertex's saved flows.
+    """
+
+    def flow(done: int, block: Block) -> np.ndarray:
+        return block.read(f"flow_{done}") if done else np.ones(block.size)
+
+    def send(done: int, block: Block) -> list[Parcel]:
+        return _share_out(block, flow(done, block))
+
+    def receive(done: int, block: Block) -> list[Parcel]:
+        return block.keep(**{f"flow_{done}": block.pushed_sums("shares")})
+
+    def ranks(done: int, block: Block) -> dict[str, np.ndarray]:
+        sums = {name: np.zeros(block.size) for name in columns}
+        for step in range(done + 1):
+            arrived = flow(step, block)
+            for name, (damping, back) in columns.items():
+                if step <= done - back:
+                    sums[name] += damping**step * (1 - damping * (step < done - back)) * arrived
+        unborn = (name for name, (_, back) in columns.items() if back > done)
+        return sums | dict.fromkeys(unborn, np.full(block.size, None))
+
+    schema = ", ".join([f"id {blocks.id_type}", *(f"{name} double" for name in columns)])
+    flows, state = [], None
+    for done in range(1, iterations + 1):
+        sent = blocks.step(flows[-1].frame if flows else None, partial(send, done - 1))
+        flows.append(materialize(blocks.step(sent, partial(receive, done))))
+        if done % stride and done < iterations:
+            continue
+        spent = [state] if state else []
+        saved = concatenate(table.frame for table in flows)
+        state = blocks.rows(saved, partial(ranks, done), schema, **metrics)
+        for table in spent if done < iterations else spent + flows:
+            table.release()
+        yield done, state
+
+
 def _rank(block: Block, damping: float, done: int) -> np.ndarray:
     return 1 - damping + damping * block.pushed_sums("shares") if done else np.ones(block.size)
 

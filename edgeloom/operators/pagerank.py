@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import starmap
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -164,6 +165,15 @@ class Ranker:
                 first[earlier(name, back)] = F.expr("CAST(NULL AS double)")
                 following[earlier(name, back)] = own(earlier(name, back - 1))
         sums = {name: F.sum(name) for name in following}
+        if plain and iterations and self.blocks:
+            columns = {
+                earlier(name, back): (lane.damping, back)
+                for name, lane in lanes.items()
+                for back in range(lane.remember + 1)
+            }
+            measured = sums | metrics
+            run = block_ranks.ranks_from_flows(self.blocks, columns, iterations, stride, measured)
+            return starmap(Progress, run)
         if plain and len(following) > 1 and iterations and not is_small(self.graph.edges):
             state = start.withColumns(first)
             return self._follow_flow(lanes, state, iterations, stride, sums | metrics)
@@ -185,7 +195,9 @@ class Ranker:
         if self.blocks and single and iterations > lane.remember:
             names = [earlier(name, back) for back in range(lane.remember + 1)]
             return block_ranks.final_ranks(self.blocks, names, lane.damping, iterations)
-        return last(self.iterate(lanes, iterations)).state
+        # A run in blocks saves every flow, and needs no states in between.
+        stride = max(iterations, 1) if self.blocks else STEPS_PER_CHECKPOINT
+        return last(self.iterate(lanes, iterations, stride=stride)).state
 
     def ranks(self, lanes: Mapping[str, Lane], iterations: int = ITERATIONS) -> DataFrame:
         """``id`` and each lane's rank after ``iterations``, rescaled to a mean of 1."""
@@ -277,8 +289,8 @@ def damping_sweep(
 ) -> DataFrame:
     """``(damping, id, pagerank)``: every vertex ranked under each damping factor."""
     lanes = damping_lanes(dampings)
-    with Ranker(graph, on_numbers=True) as ranker:
-        _, state = last(ranker.iterate(lanes, iterations))
+    with Ranker(graph, on_numbers=True, in_blocks=True) as ranker:
+        state = ranker.final(lanes, iterations)
     return ranks_by_damping(replace(state, frame=ranker.restore(state.frame)), lanes)
 
 

@@ -72,7 +72,7 @@ def ranking_stability(
     is true on the rows of the repeating iteration only. The order may still change later on.
     """
     lanes = {"pagerank": Lane(1 - reset_prob, remember=STEPS_PER_CHECKPOINT - 1)}
-    with Ranker(graph, on_numbers=True) as ranker:
+    with Ranker(graph, on_numbers=True, in_blocks=True) as ranker:
         return _list_until_stable(ranker, ranker.iterate(lanes, max_iter), k, max_iter)[0]
 
 
@@ -117,7 +117,7 @@ def stability_by_damping(
     differs from it. Either is null if that never happens.
     """
     lanes = damping_lanes(dampings, remember=SWEEP_STRIDE - 1)
-    with Ranker(graph, on_numbers=True) as ranker:
+    with Ranker(graph, on_numbers=True, in_blocks=True) as ranker:
         run = ranker.iterate(lanes, max_iter, stride=SWEEP_STRIDE)
         history = list(_top_lists(ranker, run, lanes, k))
     rows = []
@@ -149,7 +149,7 @@ def convergence_trace(
         changes[f"max_change_{back}"] = F.expr(f"max({change})")
 
     rows = []
-    with Ranker(graph, on_numbers=True) as ranker:
+    with Ranker(graph, on_numbers=True, in_blocks=True) as ranker:
         lanes = {"pagerank": Lane(1 - reset_prob, remember=STEPS_PER_CHECKPOINT)}
         for done, state in ranker.iterate(lanes, iterations, **changes):
             if not state.rows:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from edgeloom.graph import build_graph
-from edgeloom.operators import pagerank, sketches
+from edgeloom.operators import pagerank, rank_tuning, sketches
 from edgeloom.operators.partitioning import partition_graph
 from edgeloom.plans import blocks
 from tests import brute_force
@@ -109,3 +109,26 @@ def test_a_run_remembers_its_last_ranks(graph):
     for back in range(3):
         rank = pagerank.rescaled(state, pagerank.earlier("rank", back))
         assert keyed(state.frame.select("id", rank)) == pytest.approx(ranks(4 - back), rel=1e-12)
+
+
+def places(damping: float, iterations: int) -> dict:
+    scores = ranks(iterations, damping)
+    order = sorted(IDS, key=lambda vertex: (-round(scores[vertex], 9), vertex))
+    return {vertex: place for place, vertex in enumerate(order, start=1)}
+
+
+def test_positions_under_several_dampings(spark, graph):
+    with shuffles_edges_once(spark, rows_per_vertex=12):
+        found = keyed(rank_tuning.position_shift(graph, [0.5, 0.85], iterations=4))
+    low, usual = places(0.5, 4), places(0.85, 4)
+    assert found == {v: (usual[v], *sorted([low[v], usual[v]])) for v in IDS}
+
+
+def test_every_state_of_a_sweep_remembers_its_earlier_ranks(graph):
+    with pagerank.Ranker(graph, in_blocks=True) as ranker:
+        for done, state in ranker.iterate(pagerank.damping_lanes([0.5], remember=3), 3, stride=2):
+            for back in range(done + 1):
+                rank = pagerank.rescaled(state, pagerank.earlier("rank_0", back))
+                found = keyed(state.frame.select("id", rank))
+                assert found == pytest.approx(ranks(done - back, 0.5), rel=1e-12)
+            assert (state.metrics[pagerank.earlier("rank_0", 3)] is None) == (done < 3)
