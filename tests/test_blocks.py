@@ -132,3 +132,11 @@ def test_every_state_of_a_sweep_remembers_its_earlier_ranks(graph):
                 found = keyed(state.frame.select("id", rank))
                 assert found == pytest.approx(ranks(done - back, 0.5), rel=1e-12)
             assert (state.metrics[pagerank.earlier("rank_0", 3)] is None) == (done < 3)
+
+
+def test_agreement_between_dampings(spark, graph):
+    with shuffles_edges_once(spark, rows_per_vertex=12):
+        (found,) = rank_tuning.rank_agreement(graph, [0.5, 0.85], iterations=4).collect()
+    low, usual, count = places(0.5, 4), places(0.85, 4), len(IDS)
+    correlation = 1 - 6 * sum((low[v] - usual[v]) ** 2 for v in IDS) / (count**3 - count)
+    assert found[2:] == pytest.approx((correlation, sum(max(low[v], usual[v]) <= 10 for v in IDS)))
