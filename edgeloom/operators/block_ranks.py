@@ -116,6 +116,39 @@ def ranks_from_flows(
         yield done, state
 
 
+def traced_ranks(blocks: Blocks, damping: float, iterations: int, noise: float) -> DataFrame:
+    """``(iteration, total_rank, mean_change, max_change)``, for one or more iterations.
+
+    Each block sums up its own vertices as it goes, so no earlier ranks have to be stored.
+    """
+
+    def traced(done: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        rank = _rank(block, damping, done)
+        if not done:
+            return rank, np.zeros(0)
+        change = np.abs(rank - block.read("rank"))
+        change[change < noise] = 0
+        figures = done, block.size, rank.sum(), change.sum(), change.max(initial=0)
+        return rank, np.append(block.read("trace"), figures)
+
+    def iterate(done: int, block: Block) -> list[Parcel]:
+        rank, trace = traced(done, block)
+        return block.keep(rank=rank, trace=trace) + _share_out(block, rank)
+
+    names = ["iteration", "vertices", "rank", "change", "largest"]
+    by_block = blocks.loop(
+        iterate,
+        lambda done, block: dict(zip(names, traced(done, block)[1].reshape(done, -1).T)),
+        ", ".join(f"{name} double" for name in names),
+        limit=iterations,
+    )
+    return by_block.frame.groupBy(F.expr("int(iteration) AS iteration")).agg(
+        F.expr("sum(rank) AS total_rank"),
+        F.expr("try_divide(sum(change), sum(vertices)) AS mean_change"),
+        F.expr("max(largest) AS max_change"),
+    )
+
+
 def _rank(block: Block, damping: float, done: int) -> np.ndarray:
     return 1 - damping + damping * block.pushed_sums("shares") if done else np.ones(block.size)
 

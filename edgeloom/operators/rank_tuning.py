@@ -25,6 +25,7 @@ from edgeloom.functions.ranks import (
 )
 from edgeloom.functions.rows import summary_table
 from edgeloom.graph import Graph
+from edgeloom.operators.block_ranks import traced_ranks
 from edgeloom.operators.pagerank import (
     DAMPINGS,
     ITERATIONS,
@@ -141,6 +142,19 @@ def convergence_trace(
 
     ``total_rank`` falls short of the number of vertices by what has leaked at dead ends.
     """
+    lane = Lane(1 - reset_prob, remember=STEPS_PER_CHECKPOINT)
+    with Ranker(graph, on_numbers=True, in_blocks=True) as ranker:
+        if ranker.blocks and iterations > 0:
+            trace = traced_ranks(ranker.blocks, lane.damping, iterations, NOISE)
+            rows = sorted(map(tuple, trace.where("mean_change IS NOT NULL").collect()))
+        else:
+            rows = _remembered_trace(ranker, lane, iterations)
+    schema = "iteration int, total_rank double, mean_change double, max_change double"
+    return summary_table(graph.vertices.sparkSession, rows, schema)
+
+
+def _remembered_trace(ranker: Ranker, lane: Lane, iterations: int) -> list[tuple]:
+    """The rows of :func:`convergence_trace`, measured on the checkpoints of a run."""
     changes = {}
     for back in range(STEPS_PER_CHECKPOINT):
         moved = f"abs({earlier('pagerank', back)} - {earlier('pagerank', back + 1)})"
@@ -149,17 +163,14 @@ def convergence_trace(
         changes[f"max_change_{back}"] = F.expr(f"max({change})")
 
     rows = []
-    with Ranker(graph, on_numbers=True, in_blocks=True) as ranker:
-        lanes = {"pagerank": Lane(1 - reset_prob, remember=STEPS_PER_CHECKPOINT)}
-        for done, state in ranker.iterate(lanes, iterations, **changes):
-            if not state.rows:
-                break
-            for iteration in range(len(rows) + 1, done + 1):
-                back = done - iteration
-                figures = (earlier("pagerank", back), f"mean_change_{back}", f"max_change_{back}")
-                rows.append((iteration, *(state.metrics[name] for name in figures)))
-    schema = "iteration int, total_rank double, mean_change double, max_change double"
-    return summary_table(graph.vertices.sparkSession, rows, schema)
+    for done, state in ranker.iterate({"pagerank": lane}, iterations, **changes):
+        if not state.rows:
+            break
+        for iteration in range(len(rows) + 1, done + 1):
+            back = done - iteration
+            figures = (earlier("pagerank", back), f"mean_change_{back}", f"max_change_{back}")
+            rows.append((iteration, *(state.metrics[name] for name in figures)))
+    return rows
 
 
 def sweep_positions(sweep: DataFrame) -> DataFrame:

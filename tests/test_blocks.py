@@ -140,3 +140,11 @@ def test_agreement_between_dampings(spark, graph):
     low, usual, count = places(0.5, 4), places(0.85, 4), len(IDS)
     correlation = 1 - 6 * sum((low[v] - usual[v]) ** 2 for v in IDS) / (count**3 - count)
     assert found[2:] == pytest.approx((correlation, sum(max(low[v], usual[v]) <= 10 for v in IDS)))
+
+
+def test_blocks_and_lists_trace_the_same_changes(spark, graph, monkeypatch):
+    with shuffles_edges_once(spark):
+        found = keyed(rank_tuning.convergence_trace(graph, iterations=7))
+    monkeypatch.setattr(blocks, "FEWEST_EDGES", 2 * len(EDGES))
+    expected = keyed(rank_tuning.convergence_trace(graph, iterations=7))
+    assert found == {step: pytest.approx(row, rel=1e-9) for step, row in expected.items()}
