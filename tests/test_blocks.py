@@ -148,3 +148,11 @@ def test_blocks_and_lists_trace_the_same_changes(spark, graph, monkeypatch):
     monkeypatch.setattr(blocks, "FEWEST_EDGES", 2 * len(EDGES))
     expected = keyed(rank_tuning.convergence_trace(graph, iterations=7))
     assert found == {step: pytest.approx(row, rel=1e-9) for step, row in expected.items()}
+
+
+def test_every_slice_of_a_sweep_equals_a_single_run(spark, graph):
+    with shuffles_edges_once(spark):
+        sweep = pagerank.damping_sweep(graph, iterations=4).collect()
+    for damping in pagerank.DAMPINGS:
+        found = {vertex: rank for value, vertex, rank in sweep if float(value) == damping}
+        assert found == pytest.approx(ranks(4, damping), rel=1e-12)
