@@ -8,6 +8,7 @@ import pytest
 from edgeloom.graph import build_graph
 from edgeloom.operators import pagerank, rank_tuning, sketches
 from edgeloom.operators.partitioning import partition_graph
+from edgeloom.operators.rank_statistics import rank_distribution_stats
 from edgeloom.plans import blocks
 from tests import brute_force
 from tests.samples import keyed, random_edges, table
@@ -156,3 +157,12 @@ def test_every_slice_of_a_sweep_equals_a_single_run(spark, graph):
     for damping in pagerank.DAMPINGS:
         found = {vertex: rank for value, vertex, rank in sweep if float(value) == damping}
         assert found == pytest.approx(ranks(4, damping), rel=1e-12)
+
+
+def test_the_spread_of_a_sweep(spark, graph):
+    with shuffles_edges_once(spark):
+        found = keyed(rank_distribution_stats(pagerank.damping_sweep(graph, [0.5, 0.85], 3)))
+    assert len(found) == 2
+    for damping, figures in found.items():
+        variance = sum((rank - 1) ** 2 for rank in ranks(3, float(damping)).values()) / len(IDS)
+        assert figures == pytest.approx((len(IDS), 1, variance**0.5 / len(IDS)))
