@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from edgeloom.operators.pagerank import ITERATIONS, Lane, Ranker, pagerank
 from edgeloom.operators.paths import breadth_first_tree
 from edgeloom.operators.propagation import spread
 from edgeloom.plans.adjacency import Adjacency, own, sent
+from edgeloom.plans.blocks import Block, Blocks, Parcel, cut_into_blocks
 from edgeloom.plans.ordering import top_per_group
 from edgeloom.plans.storage import materialize, tidy
 
@@ -43,6 +45,9 @@ def hubs_and_authorities(graph: Graph, iterations: int = ITERATIONS) -> DataFram
     """
     if iterations < 1:
         raise ValueError(f"iterations must be positive, got {iterations}")
+    if blocks := cut_into_blocks(graph):
+        with blocks:
+            return _scores_in_blocks(blocks, iterations)
 
     def received(score: str) -> Column:
         return F.coalesce(F.sum(sent(score)), F.lit(0.0))
@@ -68,6 +73,34 @@ def hubs_and_authorities(graph: Graph, iterations: int = ITERATIONS) -> DataFram
     return scores
 
 
+def _scores_in_blocks(blocks: Blocks, iterations: int) -> DataFrame:
+    """Hub scores go along the edges and authorities back, so one copy of the edges serves both."""
+
+    def hubs(done: int, block: Block) -> np.ndarray:
+        if not done:
+            return np.ones(block.size)
+        return np.bincount(block.sources, block.offered("credits"), block.size).astype(float)
+
+    def half_step(done: int, block: Block) -> list[Parcel]:
+        if done % 2 == 0:
+            hub = hubs(done, block)
+            return block.push_sums("praise", hub) + block.tell_all("total", hub.sum(keepdims=True))
+        authority = block.pushed_sums("praise") / (block.read("total").sum() or 1)
+        kept = block.keep(authority=authority) if done == 2 * iterations - 1 else []
+        return block.offer("credits", authority) + kept
+
+    sums = {"hub": F.sum("hub"), "authority": F.sum("authority")}
+    state = blocks.loop(
+        half_step,
+        lambda done, block: {"hub": hubs(done, block), "authority": block.read("authority")},
+        f"id {blocks.id_type}, hub double, authority double",
+        limit=2 * iterations,
+        **sums,
+    )
+    scaled = ((F.col(name) / (state.metrics[name] or 1.0)).alias(name) for name in sums)
+    return state.frame.select("id", *scaled)
+
+
 @tidy
 def click_depth(graph: Graph) -> DataFrame:
     """``(id, depth, via)``: the fewest links from the most linked vertex to every other."""

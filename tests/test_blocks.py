@@ -7,6 +7,7 @@ import pytest
 
 from edgeloom.graph import build_graph
 from edgeloom.operators import pagerank, rank_tuning, sketches
+from edgeloom.operators.link_analysis import hubs_and_authorities
 from edgeloom.operators.partitioning import partition_graph
 from edgeloom.operators.rank_statistics import rank_distribution_stats
 from edgeloom.plans import blocks
@@ -166,3 +167,17 @@ def test_the_spread_of_a_sweep(spark, graph):
     for damping, figures in found.items():
         variance = sum((rank - 1) ** 2 for rank in ranks(3, float(damping)).values()) / len(IDS)
         assert figures == pytest.approx((len(IDS), 1, variance**0.5 / len(IDS)))
+
+
+def test_hubs_and_authorities_go_both_ways_over_one_copy_of_the_edges(spark, graph):
+    with shuffles_edges_once(spark):
+        found = keyed(hubs_and_authorities(graph, iterations=7))
+    hub = dict.fromkeys(IDS, 1)
+    for _ in range(7):
+        authority, earlier_hub, hub = dict.fromkeys(IDS, 0), hub, dict.fromkeys(IDS, 0)
+        for src, dst in EDGES:
+            authority[dst] += earlier_hub[src]
+        for src, dst in EDGES:
+            hub[src] += authority[dst]
+    hubs, authorities = sum(hub.values()), sum(authority.values())
+    assert found == {v: pytest.approx((hub[v] / hubs, authority[v] / authorities)) for v in IDS}
