@@ -39,12 +39,14 @@ class Neighbours:
                 F.count_if("outward").alias("out_degree"),
             )
         ).frame
-        self.pairs = attach(stored.frame, self.degrees.select("id", "degree"), "a", "b").selectExpr(
+        ranked = attach(stored.frame, self.degrees.select("id", "degree"), "a", "b").selectExpr(
             "IF(a_degree <= b_degree, a, b) AS id",
             "IF(a_degree <= b_degree, b, a) AS other",
             "IF(a_degree <= b_degree, a_to_b, b_to_a) AS outward",
             "IF(a_degree <= b_degree, b_to_a, a_to_b) AS inward",
+            "greatest(a_degree, b_degree) AS other_degree",
         )
+        self._ranked, self.pairs = ranked, ranked.drop("other_degree")
 
     def lists(self, **further: Column) -> DataFrame:
         """``(id, above)``: each vertex's higher neighbours, with ``further`` lists of its pairs."""
@@ -55,30 +57,47 @@ class Neighbours:
         return materialize(grouped).frame
 
     def shared_linkers(self) -> DataFrame:
-        """``pairs`` with ``shared``: the number of vertices that have an edge to both ends."""
-        lists = self.lists(
-            targets=F.expr("IF(outward, other, NULL)"),
-            linkers=F.expr("IF(inward, other, NULL)"),
-            pairs=F.struct("other", "outward", "inward"),
+        """``pairs`` with ``shared``: the number of vertices that have an edge to both ends.
+
+        ``in_degrees`` is the sum of both ends' numbers of linkers.
+        """
+        ascending = "sort_array(collect_list(struct(other_degree, other, outward, inward))) pairs"
+        # No list is long, and few pairs of one vertex meet before the shuffle.
+        grouped = self._ranked.repartition("id").groupBy("id").agg(F.expr(ascending))
+        lists = materialize(grouped.join(self.degrees.select("id", "in_degree"), "id")).frame
+
+        def sides(pairs: str) -> list[str]:
+            names = {"outward": "targets", "inward": "linkers"}
+            return [f"filter({pairs}, p -> p.{way}).other AS {name}" for way, name in names.items()]
+
+        pairs = lists.selectExpr("*", "posexplode(pairs) AS (place, pair)")
+        # Only the neighbours that come after the other end can be on its list too.
+        later = sides("slice(pairs, place + 2, size(pairs))")
+        both = attach(
+            pairs.selectExpr("id", "in_degree", "pair.*", *later),
+            lists.selectExpr("id", *sides("pairs")).join(self.degrees, "id", "right"),
+            "other",
         )
-        pairs = lists.select("*", F.inline("pairs")).drop("pairs")
-        both = attach(pairs, lists.drop("pairs"), "other")
         # A triangle of id, other and a higher third counts for the side opposite a common linker.
         credits = both.selectExpr(
             """stack(3,
-                id, array_repeat(other, size(array_intersect(linkers, other_linkers))),
-                other, IF(outward, array_intersect(targets, other_above), NULL),
-                id, IF(inward, array_intersect(above, other_targets), NULL)
-            ) AS (id, others)"""
-        ).selectExpr("id", "explode(others) AS other", "false", "false", "1L")
+                id, array(other), outward, inward, in_degree + other_in_degree,
+                coalesce(array_size(array_intersect(linkers, other_linkers)), 0),
+                other,
+                IF(outward, array_intersect(targets, concat(other_targets, other_linkers)), NULL),
+                false, false, 0L, 1,
+                id, IF(inward, array_intersect(concat(targets, linkers), other_targets), NULL),
+                false, false, 0L, 1
+            ) AS (id, others, outward, inward, in_degrees, shared)"""
+        )
         return (
-            pairs.selectExpr("id", "other", "outward", "inward", "0L AS shared")
-            .union(credits)
+            credits.withColumn("other", F.explode("others"))
             .groupBy("id", "other")
             .agg(
                 F.bool_or("outward").alias("outward"),
                 F.bool_or("inward").alias("inward"),
                 F.sum("shared").alias("shared"),
+                F.max("in_degrees").alias("in_degrees"),
             )
         )
 
@@ -114,13 +133,8 @@ def link_relatedness(graph: Graph) -> DataFrame:
 
     A vertex's linkers are the vertices with an edge to it; ``jaccard`` compares those of both ends.
     """
-    neighbours = Neighbours(graph.pairs)
-    edges = attach(directed(neighbours.shared_linkers()), neighbours.degrees, "src", "dst")
-    return edges.selectExpr(
-        "src",
-        "dst",
-        "shared AS shared_linkers",
-        "shared / (src_in_degree + dst_in_degree - shared) AS jaccard",
+    return directed(Neighbours(graph.pairs).shared_linkers()).selectExpr(
+        "src", "dst", "shared AS shared_linkers", "shared / (in_degrees - shared) AS jaccard"
     )
 
 
