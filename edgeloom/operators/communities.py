@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeloom.graph import Graph, both_ways
 from edgeloom.plans.adjacency import Adjacency, last
+from edgeloom.plans.blocks import Block, best_of_each, cut_into_blocks
 from edgeloom.plans.joins import lookup
+from edgeloom.plans.ordering import positions
+from edgeloom.plans.sizing import is_small
+from edgeloom.plans.storage import materialize, tidy
 
 
 def core_numbers(graph: Graph) -> DataFrame:
@@ -41,6 +46,45 @@ def label_communities(graph: Graph, iterations: int = 5) -> DataFrame:
     Each vertex takes the most frequent label among its own and its neighbours', the smallest among
     equals. Votes are counted per label first, so no task holds all the labels around a hub.
     """
+    in_blocks = iterations > 0 and not is_small(graph.edges)
+    labels = _labels_in_blocks(graph, iterations) if in_blocks else None
+    if labels is None:
+        labels = _labels_on_lists(graph, iterations)
+    sizes = labels.groupBy("community").agg(F.count("*").alias("members"))
+    return lookup(labels, sizes, "community")
+
+
+@tidy
+def _labels_in_blocks(graph: Graph, iterations: int) -> DataFrame | None:
+    """``(id, community)`` if blocks suit the graph. A label is an id's place among all ids."""
+    # A pair keeps one of its own directions, so that a much linked vertex fills no block.
+    pairs = (
+        graph.pairs.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .agg(F.expr("bool_or(src < dst) AS forward"))
+        .selectExpr("IF(forward, a, b) AS src", "IF(forward, b, a) AS dst")
+    )
+    placed = Graph(positions(graph.ids, [], ["id"]), pairs)
+    if not (blocks := cut_into_blocks(placed, simple=True, seed=F.col("position"))):
+        return None
+
+    def elect(done: int, block: Block) -> np.ndarray:
+        if not done:
+            return block.read("seeds")
+        vertices, labels, votes = block.count_votes(own_votes=1)
+        return labels[best_of_each(vertices, votes)]
+
+    with blocks:
+        state = blocks.loop(
+            lambda done, block: block.cast_votes(elect(done, block)),
+            lambda done, block: {"place": block.read("seeds"), "label": elect(done, block)},
+            f"id {blocks.id_type}, place bigint, label bigint",
+            limit=iterations,
+        ).frame
+    names = state.selectExpr("place AS label", "id AS community")
+    return materialize(lookup(state, names, "label").select("id", "community")).frame
+
+
+def _labels_on_lists(graph: Graph, iterations: int) -> DataFrame:
     receiver = F.expr("coalesce(dst, id) AS id")
     winner = F.expr("min(struct(-`count`, community)).community AS community")
     with Adjacency(both_ways(graph.undirected_pairs())) as adjacency:
@@ -50,6 +94,4 @@ def label_communities(graph: Graph, iterations: int = 5) -> DataFrame:
             return scatter(state).groupBy(receiver, "community").count().groupBy("id").agg(winner)
 
         start = graph.vertices.selectExpr("id", "id AS community")
-        state = adjacency.repeat(start, step, iterations)
-    sizes = state.frame.groupBy("community").agg(F.count("*").alias("members"))
-    return lookup(state.frame, sizes, "community")
+        return adjacency.repeat(start, step, iterations).frame

@@ -11,7 +11,6 @@ from edgeloom.graph import Graph
 from edgeloom.operators.communities import label_communities
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.pagerank import ITERATIONS, Lane, Ranker, earlier, rescaled
-from edgeloom.plans.adjacency import last
 from edgeloom.plans.joins import attach, lookup
 from edgeloom.plans.storage import materialize, tidy
 from edgeloom.plans.unions import concatenate
@@ -63,7 +62,6 @@ def detect_link_farms(
     graph = Graph(graph.ids, edges.frame)
     ranked = materialize(_rank_flows(graph), passed=F.expr("sum(passed * out_degree)"))
     vertices, passed = ranked.frame, ranked.metrics["passed"] or 0.0
-    links = materialize(attach(edges.frame, vertices, "src")).frame
 
     # An ordinary vertex has what an unlinked one has, and the mean link's rank for each link.
     unlinked, per_link = 1 - passed / max(ranked.rows, 1), passed / max(edges.rows, 1)
@@ -77,13 +75,13 @@ def detect_link_farms(
             & (F.col("inner_share") >= rules.min_inner_share)
         )
 
-    support = materialize(_support(links, rules)).frame
+    support = materialize(_support(edges.frame, vertices, rules)).frame
     funnels = materialize(suspects(_funnels(support, vertices, unlinked, rules))).frame
     supporters = lookup(support.selectExpr("src AS id", "dst AS farm"), funnels, "farm")
 
     labels = label_communities(graph).select("id", "community")
     labelled = materialize(vertices.join(labels, "id")).frame
-    communities = suspects(_communities(links, labelled, unlinked, rules))
+    communities = suspects(_communities(edges.frame, labelled, unlinked, rules))
     others = communities.join(funnels.select("beneficiary"), "beneficiary", "left_anti")
     found = (
         supporters,
@@ -94,9 +92,9 @@ def detect_link_farms(
     return members.join(vertices, "id").select("farm", "id", "pagerank", *_EVIDENCE)
 
 
-def _support(links: DataFrame, rules: FarmRules) -> DataFrame:
+def _support(links: DataFrame, vertices: DataFrame, rules: FarmRules) -> DataFrame:
     """The links from supporters; a link back from the target does not count against one."""
-    modest = links.where(
+    modest = attach(links, vertices, "src").where(
         (F.col("src_out_degree") <= rules.supporter_targets)
         & (F.col("src_in_degree") <= rules.supporter_linkers + 1)
     )
@@ -135,7 +133,7 @@ def _communities(
     links: DataFrame, labelled: DataFrame, unlinked: float, rules: FarmRules
 ) -> DataFrame:
     inner = (
-        attach(links, labelled.select("id", "community"), "src", "dst")
+        attach(links, labelled.select("id", "community", "passed"), "src", "dst")
         .where("src_community = dst_community")
         .groupBy(F.col("dst_community").alias("community"))
         .agg(
@@ -170,8 +168,8 @@ def _communities(
 def _rank_flows(graph: Graph) -> DataFrame:
     """``id``, ``pagerank``, the degrees, and what each out-edge ``passed`` to its target."""
     lane = Lane(remember=1)
-    with Ranker(graph) as ranker:
-        _, state = last(ranker.iterate({"rank": lane}, ITERATIONS))
+    with Ranker(graph, in_blocks=True) as ranker:
+        state = ranker.final({"rank": lane}, ITERATIONS)
     rank = rescaled(state, "rank")
     share = F.try_divide(rank / F.col("rank"), F.col("out_degree"))
     return state.frame.join(degrees(graph), "id").select(

@@ -7,6 +7,7 @@ import pytest
 
 from edgeloom.graph import build_graph
 from edgeloom.operators import pagerank, rank_tuning, sketches
+from edgeloom.operators.communities import label_communities
 from edgeloom.operators.link_analysis import hubs_and_authorities
 from edgeloom.operators.partitioning import partition_graph
 from edgeloom.operators.rank_statistics import rank_distribution_stats
@@ -113,6 +114,18 @@ def test_a_run_remembers_its_last_ranks(graph):
         assert keyed(state.frame.select("id", rank)) == pytest.approx(ranks(4 - back), rel=1e-12)
 
 
+def test_blocks_and_lists_elect_the_same_labels(spark, graph, monkeypatch):
+    def run() -> tuple[dict, int]:
+        with recorded_stages(spark) as stages:
+            found = keyed(label_communities(graph))
+        return found, sum(stage.rows_shuffled for stage in stages)
+
+    in_blocks, few = run()
+    monkeypatch.setattr(blocks, "FEWEST_EDGES", 2 * len(EDGES))
+    on_lists, many = run()
+    assert in_blocks == on_lists and few < many / 2
+
+
 def places(damping: float, iterations: int) -> dict:
     scores = ranks(iterations, damping)
     order = sorted(IDS, key=lambda vertex: (-round(scores[vertex], 9), vertex))
