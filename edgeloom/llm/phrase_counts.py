@@ -3,7 +3,8 @@
 Every word of the corpus opens one window of the words from there on. A phrase occurs as often as
 there are windows that begin with it, and sorted windows that begin alike lie together (Berberich
 and Bedathur, 2013). So one sort by ranges counts the phrases of all lengths, and a very common
-phrase spans several tasks like any other stretch of the stream.
+phrase spans several tasks like any other stretch of the stream. Windows travel in sorted bundles,
+which compress well and are cut only where a range ends.
 
 A window ends before the first word, or pair of words, that is known to be rare. A first pass finds
 those by counting hashes. Its only error is to take something rare for frequent, which makes a
@@ -13,8 +14,9 @@ window longer than it need be and changes no count.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,9 +42,12 @@ TEXT_BYTES_PER_BUCKET = 16 * 2**20
 WINDOW_BYTES = 256
 # A task adds up the equal windows of its runs within so many bytes of them.
 COMBINED_BYTES = 32 * 2**20
+WINDOWS_PER_BUNDLE = 512
+WINDOWS_PER_BATCH = 2**16
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_BUNDLE = "windows binary, counts binary"
 _IS_BREAK = bytes(code in PHRASE_BREAKS for code in range(256))
 
 
@@ -82,15 +87,25 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
             word, pair = (frequent.value[at >> 6] >> (at & 63) & 1 == 1 for at in places)
             yield from _windows(run, word, pair & run.goes_on, max_words)
 
+    def beginnings(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _beginnings(_merged(bundles), min_count)
+
     stream = materialize(
-        texts.mapInArrow(lambda batches: _combined(windows(batches)), "window string, count long")
+        texts.mapInArrow(
+            lambda batches: map(_bundled, _combined(windows(batches))), f"sample binary, {_BUNDLE}"
+        ),
+        windows=F.expr("coalesce(sum(length(counts) DIV 8), 0)"),
     )
     frequent.unpersist()
-    width = width_for(parallelism(spark), stream.rows, WINDOW_BYTES)
+    width = width_for(parallelism(spark), stream.metrics["windows"], WINDOW_BYTES)
+    samples = stream.frame.select("sample").repartitionByRange(width, "sample")
+    firsts = samples.withColumn("part", F.spark_partition_id()).groupBy("part").agg(F.min("sample"))
+    borders = sorted(bytes(first) for _, first in firsts.collect())[1:]
     counted = (
-        stream.frame.repartitionByRange(width, "window")
-        .sortWithinPartitions("window")
-        .mapInArrow(lambda batches: _beginnings(batches, min_count), "phrase string, count long")
+        stream.frame.mapInArrow(lambda batches: _ranged(batches, borders), f"part long, {_BUNDLE}")
+        .repartition(4 * width, "part")
+        .groupBy("part")
+        .applyInArrow(beginnings, "phrase string, count long")
         .groupBy("phrase")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)
@@ -199,6 +214,52 @@ def _combined(windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
 
 
+def _bundled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Sorted bundles: ``windows`` as lines, their ``counts``, and one window as a ``sample``."""
+    batch = batch.sort_by("window")
+    bounds = np.append(np.arange(0, len(batch), WINDOWS_PER_BUNDLE), len(batch))
+    # Samples from the same place in every bundle would leave the ranges between them too wide.
+    picked = np.random.default_rng(len(batch)).integers(bounds[:-1], bounds[1:])
+    windows = batch["window"].cast(pa.binary())
+    return pa.record_batch(
+        {
+            "sample": pc.binary_slice(windows.take(picked), 0, WINDOW_BYTES),
+            "windows": pc.binary_join(pa.ListArray.from_arrays(bounds, windows), b"\n"),
+            "counts": as_binary(batch["count"].to_numpy(), bounds).cast(pa.binary()),
+        }
+    )
+
+
+def _ranged(bundles: Iterator[pa.RecordBatch], borders: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """``bundles`` cut at the ``borders``, each with the ``part`` of the order that it lies in."""
+    for batch in bundles:
+        pieces = []
+        for lines, counts in zip(batch["windows"], batch["counts"]):
+            windows, counts = lines.as_py().split(b"\n"), counts.as_py()
+            first, last = (bisect_right(borders, windows[end]) for end in (0, -1))
+            cuts = [bisect_left(windows, border) for border in borders[first:last]]
+            pieces += (
+                {"part": part, "windows": b"\n".join(windows[a:b]), "counts": counts[8 * a : 8 * b]}
+                for part, (a, b) in enumerate(pairwise([0, *cuts, len(windows)]), first)
+                if a < b
+            )
+        if pieces:
+            yield pa.RecordBatch.from_pylist(pieces)
+
+
+def _merged(bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of one range's ``bundles`` in order, with their counts."""
+    opened = (
+        {
+            "window": pc.split_pattern(batch["windows"].cast(pa.string()), "\n").flatten(),
+            "count": np.frombuffer(as_bytes(batch["counts"])[0], np.int64),
+        }
+        for batch in bundles
+    )
+    windows = pa.Table.from_batches(map(pa.record_batch, opened)).combine_chunks()
+    yield from windows.sort_by("window").to_batches(WINDOWS_PER_BATCH)
+
+
 def _beginnings(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
     """The frequent beginnings of sorted windows, and those that may go on in another batch."""
     for batch in batches:
