@@ -47,8 +47,14 @@ def with_small_tasks(frame: DataFrame) -> DataFrame:
         stored += leaf.stats().sizeInBytes() if leaf.nodeName() == "LogicalRelation" else 0
     fitting = min(WIDEST_STEP, math.ceil(stored * SHUFFLED_PER_STORED_BYTE / SMALL_TASK_BYTES))
     width = max(fitting, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    scanned = SMALL_TASK_BYTES // SHUFFLED_PER_STORED_BYTE
+    broadcast = min(scanned, frame.sparkSession._jconf.autoBroadcastJoinThreshold())
     settings = {
-        "spark.sql.files.maxPartitionBytes": str(SMALL_TASK_BYTES // SHUFFLED_PER_STORED_BYTE),
+        "spark.sql.files.maxPartitionBytes": str(scanned),
+        # Every task holds all of a broadcast table, and one all of a hot key that is not split.
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(SMALL_TASK_BYTES),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SMALL_TASK_BYTES),
         "spark.sql.shuffle.partitions": str(width),
     }

@@ -7,6 +7,7 @@ from edgeloom.operators.degrees import degrees
 from edgeloom.operators.history import link_history
 from edgeloom.plans import sizing
 from edgeloom.plans.storage import materialize
+from tests.samples import plan_of
 from tests.settings import session_settings
 from tests.stages import recorded_stages
 
@@ -39,3 +40,11 @@ def test_degrees_are_counted_by_small_tasks(spark, links):
         counted = degrees(build_graph(spark.range(LINKS), links)).collect()
     assert sorted(counted) == [(vertex, 1, 1) for vertex in range(LINKS)]
     assert max(stage.rows_fetched / stage.tasks for stage in stages) < LINKS / 3
+
+
+def test_no_task_that_counts_degrees_holds_all_the_ids(spark, links):
+    vertices = materialize(spark.range(LINKS)).frame
+    generous = {"spark.sql.autoBroadcastJoinThreshold": "64m"}
+    with session_settings(spark, generous):
+        edges = sizing.with_small_tasks(build_graph(vertices, links).edges)
+        assert "Broadcast" not in plan_of(edges) and edges.count() == LINKS
