@@ -15,8 +15,13 @@ from edgeloom.graph import Graph, both_ways
 from edgeloom.operators.components import connected_components, random_labels
 from edgeloom.plans.adjacency import Adjacency, Step
 from edgeloom.plans.joins import attach, lookup
+from edgeloom.plans.ordering import positions
+from edgeloom.plans.sizing import is_small
 from edgeloom.plans.storage import materialize, tidy
 
+# A vertex weighs its options in one task for every so much of its strength.
+STRENGTH_PER_TASK = 50_000
+
 
 class Partition(NamedTuple):
     """``(id, community)`` for every vertex, and its modularity."""
@@ -52,6 +57,10 @@ def modularity_communities(
         raise ValueError(f"min_gain must be positive, got {min_gain}")
     pairs = materialize(graph.undirected_pairs())
     membership = random_labels(graph.ids)
+    if not is_small(pairs.frame):
+        # Only the order of the labels matters, and small numbers shrink far more in a shuffle.
+        placed = positions(membership, [], ["label"])
+        membership = materialize(placed.selectExpr("id", "position AS label")).frame
     edges = both_ways(
         attach(pairs.frame, membership, "src", "dst").selectExpr(
             "src_label AS src", "dst_label AS dst", "1L AS weight"
@@ -111,14 +120,25 @@ def _move_vertices(
 def _choose(state: DataFrame, scatter: Step, ends: int) -> DataFrame:
     """Add each vertex's ``favourite`` community, and the links to and the total of its own."""
     totals = state.groupBy("community").agg(F.sum("strength").alias("total"))
+    strength = "coalesce(dst_strength, strength)"
     options = (
         scatter(lookup(state, totals, "community"))
-        .groupBy(F.expr("coalesce(dst, id) AS id"), "community", "total")
+        .selectExpr(
+            "coalesce(dst, id) AS id",
+            f"pmod(community, {strength} DIV {STRENGTH_PER_TASK} + 1) AS task",
+            "community",
+            "total",
+            f"{strength} AS strength",
+            # The sign marks a loop, and a null the vertex's own row.
+            "IF(dst = id, -weight, weight) AS weight",
+        )
+        .repartition("id", "task")
+        .groupBy("id", "task", "community", "total")
         .agg(
-            F.expr("max(coalesce(dst_strength, strength)) AS strength"),
-            F.expr("coalesce(sum(weight), 0) AS links"),
-            F.expr("sum(IF(dst = id, weight, 0)) AS loops"),
-            F.expr("bool_or(dst IS NULL) AS own"),
+            F.expr("max(strength) AS strength"),
+            F.expr("coalesce(sum(abs(weight)), 0) AS links"),
+            F.expr("sum(greatest(-weight, 0)) AS loops"),
+            F.expr("bool_or(weight IS NULL) AS own"),
         )
     )
     gain = f"links - loops - strength / {ends}D * (total - IF(own, strength, 0))"

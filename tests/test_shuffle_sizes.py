@@ -4,8 +4,12 @@ from itertools import combinations
 
 import pytest
 
+from edgeloom.graph import both_ways
+from edgeloom.operators import modularity
 from edgeloom.operators.triangles import link_relatedness
-from tests.samples import graph_of, rows
+from edgeloom.plans.adjacency import Adjacency
+from tests.samples import graph_of, keyed, rows
+from tests.settings import session_settings
 from tests.stages import recorded_stages
 
 
@@ -15,3 +19,19 @@ def test_relatedness_takes_the_degrees_along_with_the_lists(spark, nothing_is_sm
         found = rows(link_relatedness(graph_of(spark, edges)))
     assert found == [(a, b, a % 20, pytest.approx(a % 20 / (b % 20))) for a, b in edges]
     assert sum(stage.rows_shuffled >= len(edges) for stage in stages) <= 6
+
+
+@pytest.mark.parametrize("strength_per_task, tasks", [(100, 1), (20, 2)])
+def test_only_a_strong_vertex_spreads_its_options_over_tasks(
+    spark, monkeypatch, strength_per_task, tasks
+):
+    monkeypatch.setattr(modularity, "STRENGTH_PER_TASK", strength_per_task, raising=False)
+    clique = both_ways(graph_of(spark, list(combinations(range(30), 2))).edges)
+    state = spark.range(30).selectExpr("id", "29L AS strength", "id AS community")
+    wide = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with Adjacency(clique.selectExpr("*", "29L AS dst_strength")) as adjacency:
+        with session_settings(spark, wide), recorded_stages(spark) as stages:
+            choices = modularity._choose(state, adjacency.scatter(), 30 * 29)
+            found = keyed(choices.select("id", "favourite"))
+    assert found == dict.fromkeys(range(29), 29) | {29: 28}
+    assert stages[-1].rows_fetched <= 30 * tasks
