@@ -13,8 +13,10 @@ _FIRST_LETTER, _LETTERS = 0x10000, 0x100000
 
 
 def share_of(count: str, share: Fraction) -> str:
-    """SQL for this ``share`` of ``count``, rounded down exactly."""
-    return f"int(decimal(bigint({count})) * {share.numerator} DIV {share.denominator})"
+    """SQL for this ``share`` of the 32-bit ``count``, rounded down exactly."""
+    # Decimals are slow, and needed only where the product may pass 64 bits.
+    widened = f"bigint({count})" if share.numerator < 2**32 else f"decimal(bigint({count}))"
+    return f"int({widened} * {share.numerator} DIV {share.denominator})"
 
 
 def sizes_fit(one: str, other: str, edited_share: Fraction) -> Column:

@@ -107,7 +107,7 @@ def fingerprints(lines: DataFrame, blocks: int) -> DataFrame:
     numbered = F.posexplode_outer(F.array_distinct(_words("line"))).alias("place", "word")
     hashed = (
         lines.select(*keys, numbered)
-        .where("word <> ''")
+        .where("word IS NOT NULL")
         .withColumns({f"hash{n // 8}": F.xxhash64(F.lit(n // 8), "word") for n in narrow[::8]})
     )
     chunks = hashed.groupBy(*keys, F.expr(f"place DIV {_WORDS_PER_CHUNK}")).agg(
@@ -290,12 +290,12 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    """The normalised words of a line; the first and the last may be empty."""
-    return F.split(F.lower(line), f"[^{WORD_CHARACTERS}]+")
+    """The normalised words of a line."""
+    return F.regexp_extract_all(F.lower(line), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
 def _hashed_words(line: str, hash_of: Callable[[Column], Column]) -> Column:
-    return F.transform(F.array_remove(_words(line), ""), lambda word: hash_of(word))
+    return F.transform(_words(line), lambda word: hash_of(word))
 
 
 def _without(text: Column, numbers: Column) -> Column:

@@ -38,6 +38,9 @@ OWNER_BITS = 34
 PROBE_STRIDE = 499
 COMMON_PROBES = 16
 MOST_COMMON_GRAMS = 2**18
+# A bucket is one long, which sorts rarest first: its n-gram's count above so many bits of the hash.
+# N-grams that agree in both share a bucket, which only brings more lines together.
+BUCKET_HASH_BITS = 40
 
 # Most words become a key of their own when n-grams are counted, and larger tasks would spill.
 _SMALL_TASKS = {
@@ -81,7 +84,7 @@ def rarest_runs(lines: DataFrame, width: int, edited_share: Fraction) -> DataFra
     """``lines`` without ``words``, once for each ``bucket`` in which they may meet another group.
 
     Two similar lines with different values of ``label`` share a bucket. A bucket is a run of
-    ``width`` words, and comes with its ``count`` among all the lines.
+    ``width`` words, and comes with its ``count`` among all the lines, as far as it has room for it.
     """
     return _rarest(_grams(lines, width), width, edited_share)
 
@@ -159,21 +162,25 @@ def _rarest(grams: DataFrame, width: int, edited_share: Fraction) -> DataFrame:
     Those that only one group has come first and need no bucket; most lines have enough of them.
     ``rest`` counts a line's grams from this one on: all that it can share with a first match here.
     """
-    columns = grams.drop("gram").columns
+    columns, bits = grams.drop("gram").columns, BUCKET_HASH_BITS
+    bucket = f"(least(count, {2 ** (63 - bits) - 1}) << {bits}) | (gram >>> {64 - bits})"
     mixed = (
         grams.groupBy("gram")
         .agg(F.expr("count(1) AS count"), F.expr("min(label) < max(label) AS mixed"))
         .where("mixed")
+        .selectExpr("gram", f"{bucket} AS bucket")
     )
     needed = f"size(shared) - (size + {width - 1}) + {_spoilable(width, edited_share)} + 1"
-    firsts = f"posexplode(array_distinct(slice(sort_array(shared), 1, {needed}))) AS (place, first)"
+    firsts = f"array_distinct(slice(sort_array(shared), 1, {needed}))"
     return (
         lookup(grams, mixed, "gram")
+        # A task of the join has few grams of any one line, so lists made there would save nothing.
+        .repartition("id")
         .groupBy(columns)
-        .agg(F.expr("collect_list(struct(count, gram AS bucket)) AS shared"))
+        .agg(F.expr("collect_list(bucket) AS shared"))
         .where(f"{needed} > 0")
-        .selectExpr(*columns, "size(shared) AS shared", firsts)
-        .selectExpr(*columns, "first.*", "shared - place AS rest")
+        .selectExpr(*columns, "size(shared) AS shared", f"posexplode({firsts}) AS (place, bucket)")
+        .selectExpr(*columns, f"bucket >> {bits} AS count", "bucket", "shared - place AS rest")
     )
 
 

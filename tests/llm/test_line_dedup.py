@@ -10,7 +10,7 @@ import regex
 import xxhash
 
 from edgeloom.llm import line_dedup, line_grams, queries
-from edgeloom.llm.edit_similarity import are_similar
+from edgeloom.llm.edit_similarity import are_similar, share_of
 from edgeloom.llm.line_dedup import dedup_lines, fingerprints
 from edgeloom.plans.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
@@ -278,3 +278,31 @@ def test_lines_that_match_nothing_are_never_shuffled(spark, nothing_is_small, mo
         removed = keyed(dedup_lines(docs).select("doc_id", "removed_lines"))
     assert removed == {n: [0] * (n >= len(texts)) for n in range(len(texts) + 5)}
     assert sum(stage.bytes_shuffled for stage in stages) < sum(map(len, texts)) / 2
+
+
+@pytest.mark.parametrize("numerator", [1, 2**32 - 1, 2**32, 10**16 + 1])
+def test_shares_are_exact_and_take_decimals_only_beyond_64_bits(spark, capsys, numerator):
+    share, counts = Fraction(numerator, numerator + 1), [0, 1, 5, 2**31 - 1]
+    sizes = materialize(table(spark, [(count,) for count in counts], "size int")).frame
+    shares = sizes.selectExpr("size", f"{share_of('size', share)} AS share")
+    assert keyed(shares) == {count: int(count * share) for count in counts}
+    shares.explain()
+    assert ("decimal(" in capsys.readouterr().out) == (numerator >= 2**32)
+
+
+@pytest.mark.parametrize("bits", [2, 40, 61])
+def test_similar_lines_share_a_bucket_though_hashes_or_counts_coincide(spark, monkeypatch, bits):
+    monkeypatch.setattr(line_grams, "BUCKET_HASH_BITS", bits)
+    draw = random.Random(17)
+    lines = [draw.choices(range(1, 4), k=draw.randint(5, 11)) for _ in range(200)]
+    rows = [(n, n, len(line), line) for n, line in enumerate(lines)]
+    frame = table(spark, rows, "id bigint, label bigint, size int, words array<bigint>")
+    buckets = [set() for _ in lines]
+    for member in line_grams.rarest_runs(frame, 3, Fraction(1, 5)).collect():
+        buckets[member.id].add(member.bucket)
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(lines), 2)
+        if 5 * edit_distance(one, other) <= max(len(one), len(other))
+    ]
+    assert len(links) > 50 and all(buckets[a] & buckets[b] for a, b in links)
