@@ -27,8 +27,8 @@ def sizes_fit(one: str, other: str, edited_share: Fraction) -> Column:
 def are_similar(one: str, other: str, edited_share: Fraction) -> Column:
     """Whether editing ``edited_share`` of the longer of two arrays of hashes makes them equal.
 
-    The edit distance takes quadratic time. So it is worked out only where a linear bound from above
-    and one from below leave the answer open, and without the arrays' equal starts and ends.
+    The edit distance takes quadratic time. So it is worked out only where cheaper bounds from above
+    and from below leave the answer open, and without the arrays' equal starts and ends.
     """
     edits = F.expr(share_of(f"greatest(size({one}), size({other}))", edited_share))
 
@@ -52,10 +52,20 @@ def are_similar(one: str, other: str, edited_share: Fraction) -> Column:
     def from_the_end(a: Column, b: Column) -> Column:
         return _after_common_start(F.reverse(a), F.reverse(b), decide)
 
+    def too_few_left(words: Column, lacking: Column) -> Column:
+        return F.size(words) - F.size(lacking) < F.greatest(F.size(one), F.size(other)) - edits
+
+    def lacks_uses(a: Column, b: Column) -> Column:
+        def uses(lacking: Column) -> Column:
+            return F.filter(a, lambda word: F.array_contains(lacking, word))
+
+        return too_few_left(a, let(F.array_except(a, b), uses))
+
     a, b = F.col(one), F.col(other)
     return (
-        F.when(in_place(a, b), True)
-        .when(F.size(F.array_except(a, b)) > edits, False)
+        F.when(too_few_left(a, F.array_except(a, b)), False)
+        .when(in_place(a, b), True)
+        .when(lacks_uses(b, a) | lacks_uses(a, b), False)
         .otherwise(_after_common_start(a, b, from_the_end))
     )
 

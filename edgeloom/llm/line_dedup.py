@@ -16,6 +16,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from edgeloom.llm.edit_similarity import are_similar, let, share_of, sizes_fit
 from edgeloom.llm.groups import connected_groups, merge_labels, mixed_buckets, relabel
@@ -29,7 +30,14 @@ from edgeloom.llm.line_grams import (
 from edgeloom.llm.sieves import sieve
 from edgeloom.llm.tasks import working_name
 from edgeloom.plans.joins import attach, lookup, tiled_join
-from edgeloom.plans.sizing import SMALL_BYTES, estimated_bytes, is_file_scan, is_small
+from edgeloom.plans.sessions import with_settings
+from edgeloom.plans.sizing import (
+    SMALL_BYTES,
+    estimated_bytes,
+    hash_join_settings,
+    is_file_scan,
+    is_small,
+)
 from edgeloom.plans.storage import Saved, materialize, tidy
 from edgeloom.plans.unions import concatenate
 
@@ -49,6 +57,12 @@ _BOTH_HALVES = 2**32 + 1
 _SUMS_PER_BLOCK = BLOCK_BITS // 2
 _DIGEST = ["digest", "checksum"]
 _MEMBER = "struct(id, label, size)"
+_WHILE_SEARCHING = {
+    # Looking up every hash in a dictionary takes longer than writing it.
+    "parquet.enable.dictionary": "false",
+    # A task gathers short lists for so many lines or documents before it resorts to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**16),
+}
 
 
 @tidy
@@ -67,7 +81,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     if not 0 < similarity <= 1:
         raise ValueError("need 0 < similarity <= 1")
-    edited_share, lines = 1 - Fraction(str(similarity)), _lines(docs)
+    edited_share = 1 - Fraction(str(similarity))
+    lines = _lines(with_settings(docs, _WHILE_SEARCHING | hash_join_settings(docs.sparkSession)))
     is_wide = is_file_scan(docs) and estimated_bytes(docs) >= WIDE_SCAN_BYTES
     suspects = _suspects(lines, edited_share, is_wide)
     if not is_small(suspects):
@@ -86,7 +101,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         lookup(places, firsts, "label")
         .where("place <> first")
         .groupBy(F.col("place.document").alias(document))
-        .agg(F.sort_array(F.collect_set("place.number")).alias(numbers))
+        .agg(F.sort_array(F.collect_set("place.number")).alias(numbers)),
+        docs.sparkSession,
     ).frame
     return (
         lookup(docs.withColumn(document, _document()), removals, document, "left")
@@ -99,12 +115,14 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def fingerprints(lines: DataFrame, blocks: int) -> DataFrame:
     """Replace ``line`` by ``blocks``: the SimHash of its distinct words, as 16-bit numbers.
 
-    The other columns must identify a row. Lines without words are left out.
+    A line is a text, or an array of its words or their hashes. The other columns must identify a
+    row. Lines without words are left out.
     """
     keys = [name for name in lines.columns if name != "line"]
-    narrow, sums = range(blocks * BLOCK_BITS // 8), range(blocks * _SUMS_PER_BLOCK)
+    words = "line" if isinstance(lines.schema["line"].dataType, ArrayType) else _words("line")
+    narrow, sums = range(blocks * BLOCK_BITS // 8), range(_SUMS_PER_BLOCK)
     # With a plain explode, Spark would split each line a second time, to test for an empty array.
-    numbered = F.posexplode_outer(F.array_distinct(_words("line"))).alias("place", "word")
+    numbered = F.posexplode_outer(F.array_distinct(words)).alias("place", "word")
     hashed = (
         lines.select(*keys, numbered)
         .where("word IS NOT NULL")
@@ -114,19 +132,23 @@ def fingerprints(lines: DataFrame, blocks: int) -> DataFrame:
         F.expr("count(1) AS words"),
         *(F.expr(f"sum((hash{n // 8} >> {n % 8}) & {_EVERY_BYTE}) AS bytes{n}") for n in narrow),
     )
+    # Each block gets a row, so that one short aggregate serves them all.
+    rows = ", ".join(f"{n}, bytes{2 * n}, bytes{2 * n + 1}" for n in range(blocks))
+    apart = chunks.selectExpr(*keys, "words", f"stack({blocks}, {rows}) AS (block, lanes0, lanes1)")
     two_bytes = 0xFF * _BOTH_HALVES
-    counted = chunks.groupBy(*keys).agg(
+    counted = apart.groupBy(*keys, "block").agg(
         # Added to a count, this carries into bit 30 exactly if most words have the bit set.
         F.expr(f"({2**30 - 1} - sum(words) DIV 2) * {_BOTH_HALVES} AS bias"),
-        *(F.expr(f"sum((bytes{n // 4} >> {n % 4 * 8}) & {two_bytes}) AS sum{n}") for n in sums),
+        *(F.expr(f"sum((lanes{n // 4} >> {n % 4 * 8}) & {two_bytes}) AS sum{n}") for n in sums),
+    )
+    halves = " | ".join(f"((((sum{n} + bias) >> 30) & {_BOTH_HALVES}) << {n})" for n in sums)
+    ordered = ", ".join(f"max(if(block = {n}, bits, NULL))" for n in range(blocks))
+    return (
+        counted.withColumn("halves", F.expr(halves))
+        .withColumn("bits", F.expr(f"int((halves | (halves >> 24)) & {2**BLOCK_BITS - 1})"))
+        .groupBy(*keys)
+        .agg(F.expr(f"array({ordered}) AS blocks"))
     )
-    votes = [
-        f"shiftleft(shiftright(sum{n} + bias, 30) & {_BOTH_HALVES}, {n % _SUMS_PER_BLOCK})"
-        for n in sums
-    ]
-    halves = ", ".join(" | ".join(votes[n : n + _SUMS_PER_BLOCK]) for n in sums[::_SUMS_PER_BLOCK])
-    folded = f"transform(array({halves}), x -> int((x | shiftright(x, 24)) & {2**BLOCK_BITS - 1}))"
-    return counted.selectExpr(*keys, f"{folded} AS blocks")
 
 
 @tidy
@@ -160,11 +182,11 @@ def _similar_lines(texts: DataFrame, edited_share: Fraction) -> DataFrame:
     # The most copied line of a bucket is likely to be the one that the others were made from.
     saved = materialize(
         texts.withColumn("words", _hashed_words("line", F.xxhash64)).selectExpr(
-            "id", "id AS label", "-copies AS rank", "size(words) AS size", "words", "line"
+            "id", "id AS label", "-copies AS rank", "size(words) AS size", "words"
         )
     )
-    lines = saved.frame.drop("line")
-    labels = _verified(_neighbours(_pigeonholes(saved)), lines, edited_share)
+    lines = saved.frame
+    labels = _verified(_with_pivots(_pigeonholes(saved)), lines, edited_share)
     waiting = relabel(lines, labels)
     for width in search_widths(edited_share):
         members = materialize(
@@ -219,31 +241,47 @@ def _pigeonholes(lines: Saved) -> DataFrame:
     The blocks widen with the number of lines, so that unrelated ones seldom share a bucket.
     """
     bits = max(BLOCK_BITS, lines.rows.bit_length() + 1)
-    digits = f"array_join(transform(blocks, block -> lpad(bin(block), {BLOCK_BITS}, '0')), '')"
-    starts = f"explode(sequence(1, {FINGERPRINT_BITS - bits + 1}, {bits})) AS start"
+    starts = range(0, FINGERPRINT_BITS - bits + 1, bits)
+    buckets = ", ".join(f"xxhash64({start}, {_bits(start, start + bits)})" for start in starts)
+    hashed = lines.frame.withColumnRenamed("words", "line").repartition("id")
     return materialize(
-        fingerprints(lines.frame.drop("words").repartition("id"), FINGERPRINT_BITS // BLOCK_BITS)
-        .withColumn("digits", F.expr(digits))
-        .selectExpr("*", starts)
-        .withColumn("bucket", F.expr(f"xxhash64(start, substr(digits, start, {bits}))"))
-        .select("id", "label", "rank", "size", "bucket")
+        fingerprints(hashed, FINGERPRINT_BITS // BLOCK_BITS)
+        .selectExpr("id", "label", "rank", "size", f"explode(array({buckets})) AS bucket")
     ).frame
 
 
+def _bits(start: int, end: int) -> str:
+    """SQL for the numbers among ``blocks`` that hold these bits, with their other bits cleared."""
+    wanted, pieces = 2**end - 2**start, range(start // BLOCK_BITS, (end - 1) // BLOCK_BITS + 1)
+    return ", ".join(f"blocks[{n}] & {(wanted >> n * BLOCK_BITS) % 2**BLOCK_BITS}" for n in pieces)
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Pairs ``(x, y)`` of each member and the first of its bucket, if that holds several groups."""
+    pivots = _firsts(members, "bucket").where("mixed")
+    met = lookup(members.selectExpr("bucket", f"{_MEMBER} AS x"), pivots, "bucket")
+    return met.select("x", "y")
+
+
+def _firsts(members: DataFrame, *keys: str) -> DataFrame:
+    """The member ``y`` of least rank for all ``keys``, and whether groups are ``mixed`` there."""
+    fields = ", ".join(f"min_by({name}, rank) AS {name}" for name in ("id", "label", "size"))
+    mixed = F.expr("min(label) < max(label) AS mixed")
+    return members.groupBy(*keys).agg(F.expr(f"struct({fields}) AS y"), mixed)
+
+
 def _neighbours(members: DataFrame) -> DataFrame:
-    """Pairs ``(x, y)`` that connect each bucket, at most one for each member.
+    """Pairs ``(x, y)`` that connect the groups of each bucket, at most one for each member.
 
     A line is paired with the first of its size, and that one with the first of the next smaller.
     So copies that were cut off at different lengths connect too, though no one resembles all.
     """
-    firsts = members.groupBy("bucket", "size").agg(
-        F.expr("min_by(id, rank) AS id"), F.expr("min_by(label, rank) AS label")
-    )
-    firsts = firsts.selectExpr("bucket", "size", f"{_MEMBER} AS y")
     keys = ["bucket", "size"]
-    level = lookup(members.selectExpr(*keys, f"{_MEMBER} AS x"), firsts, keys)
-    chained = firsts.withColumn("x", F.lag("y").over(Window.partitionBy("bucket").orderBy("size")))
-    return concatenate(pairs.select("x", "y") for pairs in (level, chained))
+    smaller = F.lag("y").over(Window.partitionBy("bucket").orderBy("size"))
+    firsts = _firsts(members, *keys).withColumn("smaller", smaller)
+    firsts = firsts.where("mixed OR smaller.label <> y.label")
+    met = lookup(members.selectExpr(*keys, f"{_MEMBER} AS x"), firsts, keys)
+    return met.selectExpr("x", "if(x.id = y.id, smaller, y) AS y")
 
 
 def _bucket_mates(members: DataFrame) -> DataFrame:
@@ -291,7 +329,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _words(line: str) -> Column:
     """The normalised words of a line."""
-    return F.regexp_extract_all(F.lower(line), F.lit(f"[{WORD_CHARACTERS}]+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(f"[a-z[{WORD_CHARACTERS}]]+"), 0)
 
 
 def _hashed_words(line: str, hash_of: Callable[[Column], Column]) -> Column:

@@ -54,6 +54,8 @@ _WHILE_SCREENING = {
     "spark.sql.codegen.wholeStage": "true",
 }
 _ARRAYS_PER_TASK = 16
+# Most n-grams do not recur, so fewer arrays carry the rest back to their lines.
+_ARRAYS_PER_TALLY = 4
 
 
 def screened(lines: DataFrame, edited_share: Fraction) -> DataFrame:
@@ -66,13 +68,16 @@ def screened(lines: DataFrame, edited_share: Fraction) -> DataFrame:
     settings = _SMALL_TASKS | _WHILE_SCREENING | {"spark.sql.shuffle.partitions": str(tasks)}
 
     owned = lines.withColumn("owner", F.shiftrightunsigned(F.xxhash64("id"), 64 - OWNER_BITS))
-    entries = _entries(owned.select("owner", "size", "words"), width, arrays * parts)
-    counted = (_shared(entries.where(f"slot DIV {arrays} = {part}")) for part in range(parts))
-    saved = [materialize(with_settings(part, settings), spark).frame for part in counted]
-    counts = concatenate(saved).groupBy("owner").agg(F.expr("sum(shared) AS shared"))
-    own = f"size + {width - 1} - coalesce(shared, 0)"
+    owners = owned.select("owner", "size", "words")
+    common, own = _common(owners, width), f"size + {width - 1}"
+    for part in range(parts):
+        grams = _grams(owners, width).where(f"(gram >>> {64 - OWNER_BITS}) % {parts} = {part}")
+        shared = _shared(_entries(grams, common, arrays), math.ceil(arrays / _ARRAYS_PER_TALLY))
+        counts = materialize(with_settings(shared, settings), spark).frame
+        owned = owned.join(counts.toDF("owner", f"shared{part}"), "owner", "left")
+        own += f" - coalesce(shared{part}, 0)"
     may_match = F.expr(f"{own} <= {_spoilable(width, edited_share)} AS may_match")
-    return owned.join(counts, "owner", "left").select(*lines.columns, may_match)
+    return owned.select(*lines.columns, may_match)
 
 
 def search_widths(edited_share: Fraction) -> list[int]:
@@ -86,7 +91,7 @@ def rarest_runs(lines: DataFrame, width: int, edited_share: Fraction) -> DataFra
     Two similar lines with different values of ``label`` share a bucket. A bucket is a run of
     ``width`` words, and comes with its ``count`` among all the lines, as far as it has room for it.
     """
-    return _rarest(_grams(lines, width), width, edited_share)
+    return _rarest(lines, _grams(lines, width), width, edited_share)
 
 
 def rarest_words(lines: DataFrame, edited_share: Fraction) -> DataFrame:
@@ -96,17 +101,17 @@ def rarest_words(lines: DataFrame, edited_share: Fraction) -> DataFrame:
     apart the lines that share a passage. A bucket holds a band of lengths: a line is at ``home``
     in its own, and visits those of its shorter partners.
     """
-    uses = lines.withColumn("word", F.explode("words")).drop("words")
+    uses = lines.selectExpr("id", "label", "crowd", "explode(words) AS word")
     words = (
         uses.groupBy(uses.columns)
         .count()
         .withColumn("use", F.expr("explode(sequence(1L, count))"))
-        .select(*lines.drop("words", "crowd").columns, F.expr("xxhash64(crowd, word, use) AS gram"))
+        .selectExpr("id", "label", "xxhash64(crowd, word, use) AS gram")
     )
     shortest = f"size - {share_of('size', edited_share)}"
     first, own = (f"int(log2({size}) * {BANDS_PER_DOUBLING})" for size in (shortest, "size"))
     return (
-        _rarest(words, 1, edited_share)
+        _rarest(lines.drop("crowd"), words, 1, edited_share)
         .withColumn("band", F.expr(f"explode(sequence({first}, {own}))"))
         .withColumns({"bucket": F.xxhash64("bucket", "band"), "home": F.expr(f"band = {own}")})
         .drop("band", "count")
@@ -118,14 +123,10 @@ def saved_by_small_tasks(frame: DataFrame) -> DataFrame:
     return materialize(with_settings(frame, _SMALL_TASKS), frame.sparkSession).frame
 
 
-def _entries(lines: DataFrame, width: int, slots: int) -> DataFrame:
-    """An ``entry`` for each n-gram, and the ``slot`` of the array in which it meets its equals.
-
-    A common n-gram is known to recur and need not meet them. Its entries have 0 for its hash, and
-    are dealt to all arrays. Which n-grams the probes find thus changes only the balance.
-    """
+def _common(lines: DataFrame, width: int) -> DataFrame:
+    """Saved ``(gram, probes)`` for the n-grams that many of the probes hit."""
     first = f"int(owner % {PROBE_STRIDE})"
-    common = materialize(
+    return materialize(
         _grams(lines.where(f"{first} < size + {width - 1}"), width, first, PROBE_STRIDE)
         .groupBy("gram")
         .agg(F.expr("count(1) AS probes"))
@@ -133,36 +134,49 @@ def _entries(lines: DataFrame, width: int, slots: int) -> DataFrame:
         .orderBy(F.desc("probes"), "gram")
         .limit(MOST_COMMON_GRAMS)
     ).frame
-    return (
-        _grams(lines, width)
-        .join(F.broadcast(common), "gram", "left")
-        .selectExpr(
-            f"if(probes IS NULL, gram >>> {64 - OWNER_BITS}, owner) % {slots} AS slot",
-            f"if(probes IS NULL, gram << {OWNER_BITS}, 0) | owner AS entry",
-        )
+
+
+def _entries(grams: DataFrame, common: DataFrame, slots: int) -> DataFrame:
+    """An ``entry`` for each n-gram, and the ``slot`` of the array in which it meets its equals.
+
+    A common n-gram is known to recur and need not meet them. Its entries have 0 for its hash, and
+    are dealt to all arrays. Which n-grams the probes find thus changes only the balance.
+    """
+    return grams.join(F.broadcast(common), "gram", "left").selectExpr(
+        f"if(probes IS NULL, gram >>> 32, owner) % {slots} AS slot",
+        f"if(probes IS NULL, gram << {OWNER_BITS}, 0) | owner AS entry",
     )
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """``(owner, shared)``: how many of each line's :func:`_entries` have an n-gram that recurs."""
+def _shared(entries: DataFrame, tallies: int) -> DataFrame:
+    """``(owner, shared)``: how many of each line's :func:`_entries` have an n-gram that recurs.
+
+    A task finds few such entries of any one line, so their owners travel in ``tallies`` arrays and
+    are counted only where those arrive.
+    """
     alike = ("0", "get(entries, place - 1)", "get(entries, place + 1)")
     return (
         entries.groupBy("slot")
         .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
         .selectExpr("entries", "posexplode_outer(entries) AS (place, entry)")
         .where(" OR ".join(f"(entry ^ {other}) >>> {OWNER_BITS} = 0" for other in alike))
-        .groupBy(F.expr(f"entry & {2**OWNER_BITS - 1} AS owner"))
+        .selectExpr(f"entry & {2**OWNER_BITS - 1} AS owner")
+        .groupBy(F.expr(f"owner % {tallies} AS tally"))
+        .agg(F.expr("collect_list(owner) AS owners"))
+        .selectExpr("tally", "explode_outer(owners) AS owner")
+        .groupBy("tally", "owner")
         .agg(F.expr("count(1) AS shared"))
+        .drop("tally")
     )
 
 
-def _rarest(grams: DataFrame, width: int, edited_share: Fraction) -> DataFrame:
+def _rarest(lines: DataFrame, grams: DataFrame, width: int, edited_share: Fraction) -> DataFrame:
     """One more of each line's rarest ``grams`` than can be spoiled, as ``bucket`` and ``count``.
 
     Those that only one group has come first and need no bucket; most lines have enough of them.
     ``rest`` counts a line's grams from this one on: all that it can share with a first match here.
     """
-    columns, bits = grams.drop("gram").columns, BUCKET_HASH_BITS
+    columns, bits = lines.drop("words").columns, BUCKET_HASH_BITS
     bucket = f"(least(count, {2 ** (63 - bits) - 1}) << {bits}) | (gram >>> {64 - bits})"
     mixed = (
         grams.groupBy("gram")
@@ -176,8 +190,9 @@ def _rarest(grams: DataFrame, width: int, edited_share: Fraction) -> DataFrame:
         lookup(grams, mixed, "gram")
         # A task of the join has few grams of any one line, so lists made there would save nothing.
         .repartition("id")
-        .groupBy(columns)
+        .groupBy("id")
         .agg(F.expr("collect_list(bucket) AS shared"))
+        .join(lines.drop("words"), "id")
         .where(f"{needed} > 0")
         .selectExpr(*columns, "size(shared) AS shared", f"posexplode({firsts}) AS (place, bucket)")
         .selectExpr(*columns, f"bucket >> {bits} AS count", "bucket", "shared - place AS rest")
@@ -191,7 +206,9 @@ def _usable_width(wanted: int, edited_share: Fraction) -> int:
 
 def _grams(lines: DataFrame, width: int, first: str = "0", stride: int = 1) -> DataFrame:
     """A row with the hash ``gram`` for each run of ``width`` words, also across a line's ends."""
-    run = ", ".join(f"coalesce(get(words, place - {back}), 0)" for back in range(width))
+    words = [f"coalesce(get(words, place - {back}), 0L)" for back in range(width)]
+    # Two words go into each number that is hashed, which halves the work.
+    run = ", ".join(" << 32 ^ ".join(words[n : n + 2]) for n in range(0, width, 2))
     places = F.expr(f"explode_outer(sequence({first}, size + {width - 2}, {stride})) AS place")
     kept = lines.drop("words").columns
     return lines.select("*", places).selectExpr(*kept, f"xxhash64({run}) AS gram")

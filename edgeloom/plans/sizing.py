@@ -61,6 +61,16 @@ def with_small_tasks(frame: DataFrame) -> DataFrame:
     return with_settings(frame, settings)
 
 
+def hash_join_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a join sorts nothing if all partitions of one side turn out small."""
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return {
+        advisory: str(min(SMALL_TASK_BYTES, sizes.byteStringAsBytes(spark.conf.get(advisory)))),
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(SMALL_TASK_BYTES),
+    }
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's size estimate for ``frame`` is low enough for any one task to hold it."""
     threshold = min(SMALL_BYTES, frame.sparkSession._jconf.autoBroadcastJoinThreshold())

@@ -12,13 +12,18 @@ import xxhash
 from edgeloom.llm import line_dedup, line_grams, queries
 from edgeloom.llm.edit_similarity import are_similar, share_of
 from edgeloom.llm.line_dedup import dedup_lines, fingerprints
+from edgeloom.plans import sizing
+from edgeloom.plans.sessions import with_settings
 from edgeloom.plans.storage import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_linked
 from tests.samples import keyed, table
+from tests.settings import session_settings
 from tests.stages import recorded_stages
 
 SPARK_HASH_SEED = 42
 BYTES = (0, 8, 16, 24)
+# The JVM only ever interprets a method of more bytes.
+LONGEST_COMPILED_METHOD = 8000
 
 
 def words_of(line: str) -> list[str]:
@@ -306,3 +311,42 @@ def test_similar_lines_share_a_bucket_though_hashes_or_counts_coincide(spark, mo
         if 5 * edit_distance(one, other) <= max(len(one), len(other))
     ]
     assert len(links) > 50 and all(buckets[a] & buckets[b] for a, b in links)
+
+
+def test_fingerprints_of_words_are_those_of_their_text(spark):
+    draw = random.Random(18)
+    lines = [words_of(" ".join(prose(draw, size))) for size in (1, 127, 128, 900)]
+    found = fingerprints(table(spark, list(enumerate(lines)), "number int, line array<string>"), 5)
+    assert keyed(found) == dict(enumerate(map(simhash, lines)))
+
+
+def test_the_code_for_fingerprints_is_short_enough_to_be_compiled(spark, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        fingerprints(spark.range(9).selectExpr("id", "string(id) AS line"), 10).explain("codegen")
+    sizes = regex.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_the_other_columns_of_a_line_do_not_travel_with_each_of_its_runs(spark):
+    draw = random.Random(19)
+    lines = 2 * [draw.sample(range(1, 10**9), 30) for _ in range(50)]
+    rows = [(n, n, 30, line, draw.randbytes(10_000)) for n, line in enumerate(lines)]
+    schema = "id bigint, label bigint, size int, words array<bigint>, note binary"
+    saved = materialize(table(spark, rows, schema)).frame
+    with recorded_stages(spark) as stages:
+        members = line_grams.rarest_runs(saved, 3, Fraction(1, 5)).collect()
+    assert {(row.id, bytes(row.note)) for row in members} == {(row[0], row[-1]) for row in rows}
+    assert sum(stage.bytes_shuffled for stage in stages) < 2 * 10_000 * len(rows)
+
+
+def test_joins_with_small_partitions_are_not_sorted(spark, nothing_is_small, capsys):
+    one, other = (spark.range(99).selectExpr(f"id * {step} AS key") for step in (1, 2))
+    joined = with_settings(one.join(other, "key"), sizing.hash_join_settings(spark))
+    assert len(joined.collect()) == 50
+    joined.explain()
+    assert "Sort" not in capsys.readouterr().out.partition("Initial Plan")[0]
+
+
+def test_the_result_belongs_to_the_session_of_the_documents(spark):
+    found = dedup_lines(documents(spark, [(0, "a b\na b")]))
+    assert found.sparkSession is spark and found.first().text == "a b"
